@@ -1,0 +1,244 @@
+"""Windows and joins that stay exact and parallel when one group holds a large share of the rows.
+
+A fixed price on a busy day can put a third of all rows into one group, and a plain window or join
+would hand that group to one task. The operators here look at a bounded sample to find such groups
+and cut them into pieces of about `spark.tieout.rowsPerPiece` rows. The sample only decides how work
+is spread: every row is processed and results never depend on it. Without hot groups the plans are
+the plain ones.
+
+A large input is read several times, so pass scans or `reusable` results.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tieout.sources.paths import SharedPath
+from tieout.sources.scratch import materialize
+
+ROWS_PER_PIECE_SETTING = "spark.tieout.rowsPerPiece"
+DEFAULT_ROWS_PER_PIECE = 250_000
+
+# Pieces grow rather than exceed this number, which bounds the sample and everything broadcast here.
+MAX_PIECES = 100_000
+SAMPLES_PER_PIECE = 16
+MAX_BROADCAST_ROWS = 100_000
+
+# A row with its identifier takes about this much room in Parquet.
+STORED_BYTES_PER_ROW = 32
+MAX_FILES_TO_MEASURE = 64
+
+
+def rows_per_piece(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all files behind `rows` together amount to one piece at most. Starts no job."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    if not 0 < len(files) <= MAX_FILES_TO_MEASURE:
+        return False
+    stored = sum(SharedPath.from_uri(spark, file).size() for file in files)
+    return stored <= rows_per_piece(spark) * STORED_BYTES_PER_ROW
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """`rows`, fit to be read repeatedly: stored first unless computing them again is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+@dataclass(frozen=True)
+class Measure:
+    """`F.sum`, `F.min` or `F.max` of a value over a part of each row's group."""
+
+    fold: Callable[[Column], Column]
+    value: Column
+    frame: str
+
+    def over(self, groups: WindowSpec, order: Sequence[str], own_row: bool = True) -> WindowSpec:
+        if self.frame == "overall":
+            return groups.orderBy(*order).rowsBetween(
+                Window.unboundedPreceding, Window.unboundedFollowing
+            )
+        # A frame that ends at the group's last row costs Spark quadratic time; sort backwards.
+        ordered = groups.orderBy(*(map(F.desc, order) if self.frame == "remaining" else order))
+        through = 0 if own_row and self.frame != "preceding" else -1
+        return ordered.rowsBetween(Window.unboundedPreceding, through)
+
+    def join(self, other_pieces: Column, own_piece: Column) -> Column:
+        if self.frame == "overall":
+            return other_pieces
+        if self.fold is F.sum:
+            return F.coalesce(other_pieces + own_piece, other_pieces, own_piece)
+        return {F.min: F.least, F.max: F.greatest}[self.fold](other_pieces, own_piece)
+
+
+def running(fold: Callable[[Column], Column], value: Column) -> Measure:
+    """From the group's first row through the current one."""
+    return Measure(fold, value, "running")
+
+
+def preceding(fold: Callable[[Column], Column], value: Column) -> Measure:
+    """Over the group's rows before the current one."""
+    return Measure(fold, value, "preceding")
+
+
+def remaining(fold: Callable[[Column], Column], value: Column) -> Measure:
+    """From the current row through the group's last one."""
+    return Measure(fold, value, "remaining")
+
+
+def overall(fold: Callable[[Column], Column], value: Column) -> Measure:
+    """Over the whole group."""
+    return Measure(fold, value, "overall")
+
+
+def position() -> Measure:
+    """The row's number in its group, from 1."""
+    return running(F.sum, F.lit(1))
+
+
+def over_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """Add one column per measure, as a window partitioned by `keys` and sorted by `order` would.
+
+    `order` is ascending with nulls first and should tell the rows of a group apart. Null keys
+    form groups like any other value.
+    """
+    return reduce(DataFrame.unionByName, over_groups_apart(rows, keys, order, **measures))
+
+
+def over_groups_apart(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+) -> list[DataFrame]:
+    """`over_groups` as one frame of ordinary groups and, if there are any, one of hot groups.
+
+    The first is still partitioned by `keys`, so further steps within its groups need no shuffle.
+    """
+    cuts = _find_cuts(rows, keys, order)
+    if cuts is None:
+        return [_windowed(rows, keys, order, measures)]
+    grouped = rows.withColumn("_group", _packed(keys))
+    ordinary = grouped.join(F.broadcast(cuts.table.select("_group")), "_group", "left_anti")
+    hot = _number_pieces(grouped, cuts, order)
+    return [
+        _windowed(ordinary.select(rows.columns), keys, order, measures),
+        _windowed_in_pieces(hot, order, measures).select(*rows.columns, *measures),
+    ]
+
+
+def _windowed(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    groups = Window.partitionBy(*keys)
+    return rows.withColumns(
+        {name: m.fold(m.value).over(m.over(groups, order)) for name, m in measures.items()}
+    )
+
+
+def _windowed_in_pieces(
+    hot: DataFrame, order: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    """Measure each piece on its own, then add what the group's other pieces contribute."""
+    piece = ["_group", "_piece"]
+    per_piece = hot.groupBy(*piece).agg(*(m.fold(m.value).alias(n) for n, m in measures.items()))
+    groups = Window.partitionBy("_group")
+    carried = per_piece.select(
+        *piece,
+        *(
+            m.fold(name).over(m.over(groups, ["_piece"], own_row=False)).alias(f"_other_{name}")
+            for name, m in measures.items()
+        ),
+    )
+    measured = _windowed(hot, piece, order, measures)
+    types = {name: measured.schema[name].dataType for name in measures}
+    return measured.join(F.broadcast(carried), piece, "left").withColumns(
+        {n: m.join(F.col(f"_other_{n}"), F.col(n)).cast(types[n]) for n, m in measures.items()}
+    )
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """Per hot `_group`, the sorted `_cuts` between its pieces; at most MAX_PIECES in all."""
+
+    table: DataFrame
+    most_per_group: int
+
+
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Cut after every SAMPLES_PER_PIECE sampled rows of a group; None if no group has that many.
+
+    The cuts are stored, so a task that is run again puts every row into the same piece.
+    """
+    if is_small(rows):
+        return None
+    total = rows.count()
+    piece_rows = max(rows_per_piece(rows.sparkSession), total // MAX_PIECES)
+    if total <= piece_rows:
+        return None
+    samples_per_piece = min(SAMPLES_PER_PIECE, piece_rows)
+    sample = rows.select(_packed(keys).alias("_group"), _packed(order).alias("_cut")).sample(
+        fraction=samples_per_piece / piece_rows, seed=0
+    )
+    place = F.row_number().over(Window.partitionBy("_group").orderBy("_cut"))
+    table = materialize(
+        sample.withColumn("_place", place)
+        .where(F.col("_place") % samples_per_piece == 0)
+        .groupBy("_group")
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+    )
+    most = table.agg(F.max(F.size("_cuts"))).first()[0]
+    return _Cuts(table, most) if most else None
+
+
+def _packed(columns: Sequence[str]) -> Column:
+    """Columns as one value that sorts like them and, in a join, equals itself despite nulls."""
+    return F.struct(*columns) if columns else F.lit(0)
+
+
+def _number_pieces(grouped: DataFrame, cuts: _Cuts, order: Sequence[str]) -> DataFrame:
+    """The rows of hot groups with their `_piece`, found by a binary search in the group's cuts."""
+    hot = grouped.join(F.broadcast(cuts.table), "_group").withColumn("_piece", F.lit(0))
+    for bit in reversed(range(cuts.most_per_group.bit_length())):
+        step = 1 << bit
+        beyond = F.get("_cuts", F.col("_piece") + (step - 1)) < _packed(order)
+        hot = hot.withColumn("_piece", F.col("_piece") + F.when(beyond, step).otherwise(0))
+    return hot.drop("_cuts")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `rows` to a `table` with at most one row per key, however many rows share a key.
+
+    `how` is left, inner, left_semi or left_anti. A null key equals a null key. A table whose
+    rows were counted and found few is broadcast. Otherwise the rows of each hot key are salted
+    and its table row is repeated for every salt.
+    """
+    renamed = table.withColumnsRenamed({key: f"_{key}" for key in keys})
+    same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+    helpers = [f"_{key}" for key in keys]
+    if is_small(rows):
+        return rows.join(renamed, reduce(and_, same), how).drop(*helpers)
+    few = min(MAX_BROADCAST_ROWS, rows_per_piece(rows.sparkSession))
+    if table.limit(few + 1).count() <= few:
+        return rows.join(F.broadcast(renamed), reduce(and_, same), how).drop(*helpers)
+    cuts = _find_cuts(rows, keys, order=[])
+    if cuts is not None:
+        salts = F.broadcast(cuts.table.select("_group", F.size("_cuts").alias("_last_salt")))
+        last_salt = F.coalesce("_last_salt", F.lit(0))
+        rows = (
+            rows.withColumn("_group", _packed(keys))
+            .join(salts, "_group", "left")
+            .select(*rows.columns, F.pmod(F.hash(*rows.columns), last_salt + 1).alias("_salt"))
+        )
+        renamed = (
+            renamed.withColumn("_group", F.struct(*(F.col(f"_{k}").alias(k) for k in keys)))
+            .join(salts, "_group", "left")
+            .select(*renamed.columns, F.explode(F.sequence(F.lit(0), last_salt)).alias("_copy"))
+        )
+        same.append(F.col("_salt") == F.col("_copy"))
+    return rows.join(renamed, reduce(and_, same), how).drop(*helpers, "_salt", "_copy")
