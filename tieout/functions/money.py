@@ -27,10 +27,21 @@ def to_cents(amount: Column) -> Column:
     return (amount * 100).cast("long")
 
 
-def from_cents(cents: Column) -> Column:
-    return (cents.cast("decimal(14,0)") / 100).cast(MONEY)
-
-
 def sum_or_zero(amount: Column) -> Column:
     """The sum of the non-null amounts, 0 if there are none."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)
+
+
+def size_band(amount: Column) -> Column:
+    """The order of magnitude, in steps of half a power of ten; null for zero."""
+    return F.floor(2 * F.log10(F.abs(amount)))
+
+
+def roundness(amount: Column) -> Column:
+    """Whether the amount is in whole 'thousands', whole 'units' or has 'cents'."""
+    cents = to_cents(amount)
+    return (
+        F.when(cents % 100_000 == 0, "thousands")
+        .when(cents % 100 == 0, "units")
+        .when(cents.isNotNull(), "cents")
+    )

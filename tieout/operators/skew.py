@@ -242,3 +242,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         )
         same.append(F.col("_salt") == F.col("_copy"))
     return rows.join(renamed, reduce(and_, same), how).drop(*helpers, "_salt", "_copy")
+
+
+def restrict(rows: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose `keys` occur in `touched`. The first key must not be null.
+
+    Its range is also applied as a plain filter, so a table that is clustered by it is mostly
+    skipped rather than read.
+    """
+    lowest, highest = touched.agg(F.min(keys[0]), F.max(keys[0])).first()
+    near = rows.where(F.col(keys[0]).between(lowest, highest))
+    return lookup(near, reusable(touched.select(*keys).distinct()), keys, "left_semi")

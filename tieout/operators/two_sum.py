@@ -1,0 +1,81 @@
+"""Which totals are the sum of two parts of their group, and in how many ways.
+
+No join can answer this without forming every pair of parts, and no known method does much less
+work than comparing every distinct total with every distinct part. So rows are first reduced to
+distinct values, a large group is split into tiles of bounded size, and each tile is searched with
+array operations that put out at most one row per total.
+
+Tiles go by remainder: if a + b = c, then a's and c's remainders fix b's. Each sum thus lies in
+exactly one tile, and a group with m remainders costs m copies of its values.
+"""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tieout import schemas
+from tieout.operators.skew import lookup, reusable, rows_per_piece
+
+MAX_VALUES_PER_TILE = 20_000
+
+
+def sums_of_two(values: DataFrame, keys: Sequence[str], is_part: Column) -> DataFrame:
+    """Per total that is a sum: `keys`, `value`, its number of `ways` and the least `smaller` part.
+
+    `values` has a row per group, role and distinct positive integer `value`, with its number of
+    `copies`. Copies of a part count as different parts. Keys must not be null.
+    """
+    tile_values = min(MAX_VALUES_PER_TILE, rows_per_piece(values.sparkSession))
+    # A divisor that ends in 1 spreads round amounts over all remainders.
+    divisor = (10 * F.floor(F.count("*") / tile_values) + 1).alias("divisor")
+    sized = lookup(values, reusable(values.groupBy(*keys).agg(divisor)), keys)
+
+    own, other = F.col("value") % F.col("divisor"), F.col("other")
+
+    def place(role: str, smaller: Column, total: Column) -> Column:
+        return F.struct(F.lit(role).alias("role"), smaller.alias("row"), total.alias("column"))
+
+    as_part = F.array(
+        place("smaller", own, other), place("larger", other, (own + other) % F.col("divisor"))
+    )
+    places = F.when(is_part, as_part).otherwise(F.array(place("total", other, own)))
+    tiles = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("divisor") - 1))).select(
+        *keys, "value", "copies", F.inline(places)
+    )
+    found = schemas.schema(
+        *values.select(*keys, "value").schema, ways=schemas.COUNT, smaller=schemas.COUNT
+    )
+    return (
+        tiles.groupBy(*keys, "row", "column")
+        .applyInArrow(_tile_search([*keys, "value"]), found)
+        .groupBy(*keys, "value")
+        .agg(F.sum("ways").alias("ways"), F.min("smaller").alias("smaller"))
+    )
+
+
+def _tile_search(kept: list[str]) -> Callable[[pa.Table], pa.Table]:
+    """Defined in here, the search travels to executors without their having this package."""
+
+    def search(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("value")
+        role, value, copies = (tile[name].to_numpy() for name in ("role", "value", "copies"))
+        small, small_copies = value[role == "smaller"], copies[role == "smaller"]
+        large = np.append(value[role == "larger"], np.iinfo(np.int64).max)
+        large_copies = copies[role == "larger"]
+        ways, least = np.zeros((2, len(tile)), np.int64)
+        for row in np.flatnonzero(role == "total"):
+            wanted = value[row] - small[: small.searchsorted(value[row] // 2, "right")]
+            at = large.searchsorted(wanted)
+            hits = np.flatnonzero(large[at] == wanted)
+            if hits.size:
+                left, right = small_copies[hits], large_copies[at[hits]]
+                halves = small[hits] == wanted[hits]
+                ways[row] = np.where(halves, left * (left - 1) // 2, left * right).sum()
+                least[row] = small[hits[0]]
+        found = tile.select(kept).append_column("ways", [ways]).append_column("smaller", [least])
+        return found.filter(ways > 0)
+
+    return search

@@ -1,5 +1,6 @@
 """Column types and the schemas of every table the library reads or keeps."""
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -31,12 +32,24 @@ def schema(*base: StructField, **columns: DataType) -> StructType:
     return StructType([*base, *(StructField(name, kind) for name, kind in columns.items())])
 
 
-SYSTEM_TRX = schema(trxid=TEXT, amount=MONEY, type=TEXT, transactiontime=TIME, filename=TEXT)
+def no_rows(spark: SparkSession, shape: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, and so drops from joins and unions."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in shape)
+    return spark.range(1).selectExpr(*nulls).where("false")
+
+
+SYSTEM_CSV = schema(trxid=TEXT, amount=MONEY, type=TEXT, transactiontime=TIME)
+BANK_CSV = schema(uniqueidentifier=TEXT, amount=MONEY, date=DAY)
+
+SYSTEM_TRX = schema(*SYSTEM_CSV, filename=TEXT)
 BANK_TRX = schema(
     uniqueidentifier=TEXT, amount=MONEY, type=TEXT, bank=TEXT, date=DAY, reconcilefile=TEXT
 )
 RECONCILIATION_MAP = schema(trxid=TEXT, uniqueidentifier=TEXT)
 
+CELLS = schema(file=TEXT, day=DAY, type=TEXT, amount=MONEY)
+ITEMS = schema(*schema(side=TEXT, id=TEXT), *CELLS, bank=TEXT, transactiontime=TIME)
+
 CSV_LINES = schema(filename=TEXT, line_no=COUNT, line=TEXT)
 SYSTEM_FEED = schema(*SYSTEM_TRX, line_no=COUNT)
 BANK_FEED = schema(

@@ -1,9 +1,9 @@
 """The books: the tables that last from run to run, together in one folder."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tieout import schemas
@@ -11,61 +11,67 @@ from tieout.sources.paths import SharedPath
 from tieout.sources.table import Table
 
 
+@dataclass(frozen=True)
+class TableSpec:
+    """A table's name and shape; see `Table` for `key` and `cluster_by`."""
+
+    name: str
+    schema: StructType
+    key: Sequence[str]
+    cluster_by: Sequence[str] = ()
+
+
+LEDGER = TableSpec("system_trx", schemas.SYSTEM_TRX, ["trxid"], ["filename", "transactiontime"])
+STATEMENTS = TableSpec(
+    "bank_trx", schemas.BANK_TRX, ["uniqueidentifier"], ["reconcilefile", "date"]
+)
+PAIR_MAP = TableSpec("reconciliation_map", schemas.RECONCILIATION_MAP, ["trxid"])
+REJECTED = {
+    side: TableSpec(f"rejected_{side}_files", schemas.REJECTED_FILES, ["filename"])
+    for side in (schemas.SYSTEM, schemas.BANK)
+}
+
+
 class Books:
-    """Tables are created by their first commit.
+    """Tables are created by their first commit. Each takes one writing job at a time.
 
     `start_from` names a folder with existing `system_trx.parquet`, `bank_trx.parquet` and
     `reconciliation_map.parquet`. New books take these as their opening rows without copying them.
     """
 
-    def __init__(self, folder: SharedPath, start_from: str | None = None):
-        self.folder = folder
+    def __init__(self, spark: SparkSession, folder: object, start_from: str | None = None):
+        self.spark = spark
+        self.folder = SharedPath(spark, folder)
         self.start_from = start_from
 
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str, start_from: str | None = None) -> "Books":
-        return cls(SharedPath(spark, folder), start_from)
+    def table(self, spec: TableSpec) -> Table:
+        """Open a table at its latest version."""
+        has_base = self.start_from and spec in (LEDGER, STATEMENTS, PAIR_MAP)
+        base = f"{self.start_from}/{spec.name}.parquet" if has_base else None
+        return Table(self.folder / spec.name, spec.schema, spec.key, spec.cluster_by, base)
 
     @property
-    def spark(self) -> SparkSession:
-        return self.folder.spark
-
-    def table(
-        self, name: str, schema: StructType, key: Sequence[str], cluster_by: Sequence[str] = ()
-    ) -> Table:
-        """Open any table of the books by name."""
-        return Table(self.folder / name, schema, key, cluster_by)
-
-    def opening_table(
-        self, name: str, schema: StructType, key: Sequence[str], cluster_by: Sequence[str] = ()
-    ) -> Table:
-        """Open one of the three tables that `start_from` may supply."""
-        base = f"{self.start_from}/{name}.parquet" if self.start_from else None
-        return Table(self.folder / name, schema, key, cluster_by, base)
-
-    @cached_property
-    def system(self) -> Table:
+    def reports(self) -> SharedPath:
+        """Where reports go unless a job is given another folder."""
+        return self.folder / "reports"
+
+    @property
+    def system(self) -> DataFrame:
         """The ledger: the company's own transactions."""
-        order = ["filename", "transactiontime"]
-        return self.opening_table("system_trx", schemas.SYSTEM_TRX, ["trxid"], order)
+        return self.table(LEDGER).read()
 
-    @cached_property
-    def bank(self) -> Table:
+    @property
+    def bank(self) -> DataFrame:
         """The statement rows of all banks."""
-        order = ["reconcilefile", "date"]
-        return self.opening_table("bank_trx", schemas.BANK_TRX, ["uniqueidentifier"], order)
+        return self.table(STATEMENTS).read()
 
-    @cached_property
-    def pair_map(self) -> Table:
+    @property
+    def pair_map(self) -> DataFrame:
         """Which statement row each transaction was last paired with."""
-        return self.opening_table("reconciliation_map", schemas.RECONCILIATION_MAP, ["trxid"])
+        return self.table(PAIR_MAP).read()
 
-    @cached_property
-    def rejected_files(self) -> Table:
-        """The files whose latest delivery had a bad line."""
-        return self.table("rejected_files", schemas.REJECTED_FILES, ["side", "filename"])
-
-    @cached_property
-    def run_summaries(self) -> Table:
-        """The summary of each run that a backfill caught up on."""
-        return self.table("run_summaries", schemas.RUN_SUMMARIES, ["filename"])
+    @property
+    def rejected_files(self) -> DataFrame:
+        """The files of both sides whose latest delivery had a bad line."""
+        system, bank = (self.table(spec).read() for spec in REJECTED.values())
+        return system.unionByName(bank)

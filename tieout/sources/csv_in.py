@@ -2,12 +2,14 @@
 
 Every line after the header stands alone. Files are read as text, so a large one is split over
 many tasks, and are checked against the format strictly: a bad line is kept with its reason.
+A file too large to be written in one go may come as a folder of its name, whose `part-*` files,
+joined in the order of their names, are its text.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -16,12 +18,13 @@ from tieout.functions.csv_fields import field_text, split_fields
 from tieout.functions.money import parse_amount
 from tieout.functions.names import CSV_SUFFIX, decoded_file_name, is_csv
 from tieout.functions.times import parse_day, parse_time
-from tieout.operators.skew import reusable
-from tieout.schemas import BANK, SYSTEM
+from tieout.operators.skew import lookup
+from tieout.schemas import BANK, CSV_LINES, SYSTEM, no_rows
 from tieout.sources.paths import SharedPath
 from tieout.sources.scratch import materialize
 
 HEADER_LINE = 1
+_FILE_IN_PATH = r"([^/]+\.csv)(?:/part-[^/]*)?$"
 
 
 @dataclass(frozen=True)
@@ -63,8 +66,16 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     Adds the layout's columns and `reason`, which is null for a good line and otherwise the first
     of 'fields', 'key', 'amount' and 'date' that applies.
     """
-    data = lines.where(is_csv(F.col("filename")) & (F.col("line_no") != HEADER_LINE))
-    return _with_fields(data, layout)
+    return _with_fields(_data_lines(lines), layout)
+
+
+def good_rows(parsed: DataFrame) -> DataFrame:
+    """The parsed lines without a fault, as typed rows with their file and line number."""
+    return parsed.where(F.col("reason").isNull()).drop("line", "reason")
+
+
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(is_csv(F.col("filename")) & (F.col("line_no") != HEADER_LINE))
 
 
 def _with_fields(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -87,56 +98,54 @@ def csv_names(folder: SharedPath) -> list[str]:
     """The names of the folder's CSV files in import order, empty files included."""
     if not folder.exists():
         raise FileNotFoundError(f"no such folder: {folder}")
-    names = [n for n in folder.file_names() if n.endswith(CSV_SUFFIX) and not n.startswith(".")]
+    names = [n for n in folder.names() if n.endswith(CSV_SUFFIX) and not n.startswith(".")]
     if hidden := [name for name in names if name.startswith("_")]:
-        raise ValueError(f"Spark skips files whose name starts with '_'; rename {hidden} in {folder}")
+        raise ValueError(f"Spark skips names that start with '_'; rename {hidden} in {folder}")
     return names
 
 
 def read_folder(folder: SharedPath, layout: Layout) -> DataFrame:
     """The folder's CSV files, parsed as by `parse_lines`. `line` is kept for bad lines only."""
-    return parse_scanned(scan_text(folder.spark.read, str(folder)), layout)
+    if not csv_names(folder):
+        return parse_lines(no_rows(folder.spark, CSV_LINES), layout)
+    return parse_scanned(folder.spark, scan_text(folder.spark.read, folder), layout)
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Each line of the folder's CSV files with the file and the byte at which its split starts."""
-    text = reader.options(pathGlobFilter=f"*{CSV_SUFFIX}", lineSep="\n").format("text").load(folder)
+def scan_text(reader: DataFrameReader | DataStreamReader, folder: SharedPath) -> DataFrame:
+    """Each line of the folder's CSV files with its path and the byte at which its split starts."""
+    text = reader.option("lineSep", "\n").format("text").load(folder.glob(f"*{CSV_SUFFIX}"))
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     return text.select(
-        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         line.alias("line"),
     )
 
 
-def parse_scanned(scanned: DataFrame, layout: Layout) -> DataFrame:
-    """Parse and number the lines of `scan_text`, reading the files once and shuffling no line.
+def parse_scanned(spark: SparkSession, scanned: DataFrame, layout: Layout) -> DataFrame:
+    """Parse and number the lines of `scan_text`, reading the files once and sorting no line.
 
     A task numbers its lines consecutively. Once these numbers are stored, a line's place in its
     file is its distance from its split's first line plus the sizes of the file's earlier splits.
     """
-    counted = scanned.withColumn("_ordinal", F.monotonically_increasing_id())
-    staged = materialize(
-        _with_fields(counted, layout).withColumn(
-            "line", F.when(F.col("reason").isNotNull(), F.col("line"))
-        )
-    )
-    splits = staged.groupBy("_file", "_split").agg(
-        F.min("_ordinal").alias("_first"), F.count("*").alias("_lines")
-    )
-    earlier = F.sum("_lines").over(Window.partitionBy("_file").orderBy("_split")) - F.col("_lines")
-    offsets = splits.select(
-        "_file",
-        "_split",
-        decoded_file_name(F.col("_file")).alias("filename"),
-        (earlier + 1 - F.col("_first")).alias("_offset"),
+    split = ["_path", "_split"]
+    parsed = _with_fields(scanned.withColumn("_ordinal", F.monotonically_increasing_id()), layout)
+    bad_line = F.when(F.col("reason").isNotNull(), F.col("line"))
+    staged = materialize(parsed.withColumn("line", bad_line), spark)
+    splits = (
+        staged.groupBy(*split)
+        .agg(F.min("_ordinal").alias("_first"), F.count("*").alias("_lines"))
+        .withColumn("filename", decoded_file_name(F.regexp_extract("_path", _FILE_IN_PATH, 1)))
     )
-    numbered = staged.join(reusable(offsets), ["_file", "_split"]).select(
+    through = F.sum("_lines").over(Window.partitionBy("filename").orderBy(*split))
+    offset = through - F.col("_lines") + 1 - F.col("_first")
+    offsets = materialize(splits.select(*split, "filename", offset.alias("_offset")))
+    numbered = lookup(staged, offsets, split, "inner").select(
         "filename",
         (F.col("_ordinal") + F.col("_offset")).alias("line_no"),
         "line",
         *layout.columns,
         "reason",
     )
-    return numbered.where(F.col("line_no") != HEADER_LINE)
+    return _data_lines(numbered)

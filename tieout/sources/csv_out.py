@@ -2,26 +2,31 @@
 
 Tasks write the files in parallel into a staging folder, a large group as several of them. Only when
 all are complete does the earlier edition leave the folder and the new one move in. The earlier
-files are not destroyed: they go to `_superseded/`, which no import reads.
+files are not destroyed: they are kept in `_superseded/`, which no import reads.
 """
 
+import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
-from fnmatch import fnmatchcase
 from typing import NamedTuple
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tieout.functions.names import CSV_SUFFIX
+from tieout import schemas
+from tieout.functions.names import CSV_SUFFIX, decoded_file_name
+from tieout.operators.skew import lookup
 from tieout.sources.paths import OwnFolder, SharedPath
 
 SUPERSEDED = "_superseded"
 
 # Null is an empty field and empty text a quoted one; quotes are doubled and nothing is trimmed.
-CSV_OPTIONS = {
+_WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
     "nullValue": "",
@@ -32,12 +37,16 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# The reader only tells empty text from null if its `nullValue` is a text that never occurs.
+_READ_OPTIONS = _WRITE_OPTIONS | {
+    "nullValue": "\0null\0",
+    "emptyValue": "",
+    "multiLine": True,
+    "mode": "FAILFAST",
+}
 
 _UNSAFE_IN_NAMES = set('/\\:%*?[]{}"<>|') | set(map(chr, range(32)))
 
-# Gives a file's name from its stem, its index among the stem's files and their number.
-Naming = Callable[[str, int, int], str]
-
 
 class Published(NamedTuple):
     """A file in the folder and the group whose rows it holds (None without groups)."""
@@ -46,35 +55,51 @@ class Published(NamedTuple):
     group: str | None
 
 
-def by_unix_time(unix_time: int) -> Naming:
-    """`<stem>_<unix time>.csv`, or just the time without a stem; further files take later seconds."""
-    return lambda stem, index, _: "_".join(filter(None, [stem, f"{unix_time + index}"])) + CSV_SUFFIX
+@dataclass(frozen=True)
+class DeliveryNames:
+    """`<group>_<unix time>.csv`, or just the time without groups. They replace every CSV file."""
+
+    unix_time: int
+
+    def name(self, stem: str, index: int, count: int) -> str:
+        """A group's further files take the following seconds."""
+        return _joined(stem, str(self.unix_time + index)) + CSV_SUFFIX
 
+    def replaces(self, name: str) -> bool:
+        return name.endswith(CSV_SUFFIX)
 
-def by_title(title: str) -> Naming:
-    """`<title>_<stem>.csv`; several files are told apart by `.part-<index>` before the suffix."""
 
-    def name(stem: str, index: int, count: int) -> str:
-        part = f".part-{index:06d}" if count > 1 else ""
-        return "_".join(filter(None, [title, stem])) + part + CSV_SUFFIX
+@dataclass(frozen=True)
+class ReportNames:
+    """`<title>_<group>.csv`. They replace the reports of that title, or those of `only_group`."""
 
-    return name
+    title: str
+    only_group: str | None = None
+
+    def name(self, stem: str, index: int, count: int) -> str:
+        """A group's several files are told apart by `.part-<index>` before the suffix."""
+        return _joined(self.title, stem) + (f".part-{index:06d}" if count > 1 else "") + CSV_SUFFIX
+
+    def replaces(self, name: str) -> bool:
+        if self.only_group is None:
+            return name.startswith(self.title) and name.endswith(CSV_SUFFIX)
+        start = re.escape(_joined(self.title, _stem(self.only_group)))
+        return bool(re.fullmatch(rf"{start}(\.part-\d+)?\.csv", name))
 
 
 def publish_csv(
     rows: DataFrame,
     folder: SharedPath,
     columns: Sequence[str],
-    naming: Naming,
+    names: DeliveryNames | ReportNames,
     *,
-    replaces: str = f"*{CSV_SUFFIX}",
     order: Sequence[str] = (),
     per: str | None = None,
     groups: Iterable[str] = (),
 ) -> list[Published]:
-    """Write `columns` as files with a header each, in place of the folder's files named `replaces`.
+    """Write `columns` as files with a header each, in place of the folder's earlier edition.
 
-    With `per`, no file mixes values of that column, and the lower-cased value is the stem of the
+    With `per`, no file mixes values of that column, and the lower-cased value is part of the
     name. Each of `groups` gets a file even if it has no rows. Taken in the order of their names, a
     group's files are sorted by `order`, nulls last.
     """
@@ -89,35 +114,52 @@ def publish_csv(
         for group in sorted(parts):
             by_stem[_stem(group)] += [(group, part) for part in parts[group]]
 
-        _supersede(folder, replaces)
+        archive = (folder / SUPERSEDED).unique_child(f"{datetime.now(UTC):%Y%m%dT%H%M%S}")
+        for name in filter(names.replaces, folder.file_names()):
+            (folder / name).move_to(archive / name)
         published = []
         for stem, files in by_stem.items():
             for index, (group, part) in enumerate(files):
-                published.append(Published(naming(stem, index, len(files)), group))
+                published.append(Published(names.name(stem, index, len(files)), group))
                 part.move_to(folder / published[-1].name)
         return published
 
 
+def read_published(folder: SharedPath, files: list[Published], shape: StructType) -> DataFrame:
+    """The rows that `publish_csv` wrote, each with the `group` of its file."""
+    spark = folder.spark
+    if not files:
+        return schemas.no_rows(spark, schemas.schema(*shape, group=schemas.TEXT))
+    rows = spark.read.schema(shape).options(**_READ_OPTIONS).csv(folder.glob(f"*{CSV_SUFFIX}"))
+    named = rows.withColumn("name", decoded_file_name(F.col("_metadata.file_name")))
+    listing = pa.table([pa.array(column, pa.string()) for column in zip(*files)], Published._fields)
+    return lookup(named, spark.createDataFrame(listing), ["name"], "inner").drop("name")
+
+
 def _write_parts(
-    rows: DataFrame, target: SharedPath, columns: Sequence[str], order: Sequence[str], per: str | None
+    rows: DataFrame,
+    target: SharedPath,
+    columns: Sequence[str],
+    order: Sequence[str],
+    per: str | None,
 ) -> dict[str | None, list[SharedPath]]:
-    """Sorting by range spreads a large group over many tasks and numbers its files in order."""
-    ascending = [F.asc_nulls_last(column) for column in order]
-    if per is None:
-        ordered = rows.orderBy(*ascending) if order else rows
-        ordered.select(*columns).write.options(**CSV_OPTIONS).csv(str(target))
-        return {None: _part_files(target)}
+    """Sorting by range spreads a large group over many tasks; without an order nothing moves."""
     # Spelled in hex, every value makes a folder name; as it is never null, Spark keeps our order.
-    labelled = rows.withColumn("group", F.concat_ws("", F.lit("x"), F.hex(per)))
-    ordered = labelled.orderBy("group", *ascending).select(*columns, "group")
-    ordered.write.options(**CSV_OPTIONS).partitionBy("group").csv(str(target))
-    return {
-        bytes.fromhex(name.removeprefix("group=x")).decode(): _part_files(target / name)
-        for name in target.folder_names()
-    }
+    label = F.concat_ws("", F.lit("x"), F.hex(per)) if per else F.lit("x")
+    labelled = rows.withColumn("group", label)
+    if order:
+        labelled = labelled.orderBy("group", *map(F.asc_nulls_last, order))
+    writer = labelled.select(*columns, "group").write.options(**_WRITE_OPTIONS)
+    writer.partitionBy("group").csv(str(target))
 
+    def group_of(name: str) -> str | None:
+        return bytes.fromhex(name.removeprefix("group=x")).decode() if per else None
 
-def _part_files(folder: SharedPath) -> list[SharedPath]:
+    return {group_of(name): part_files(target / name) for name in target.folder_names()}
+
+
+def part_files(folder: SharedPath) -> list[SharedPath]:
+    """The files that Spark wrote to a folder, in the order of its tasks."""
     names = [name for name in folder.file_names() if name.startswith("part-")]
     return [folder / name for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
 
@@ -128,8 +170,5 @@ def _stem(group: str | None) -> str:
     return f"%{ord(stem[0]):02X}{stem[1:]}" if stem.startswith((".", "_")) else stem
 
 
-def _supersede(folder: SharedPath, pattern: str) -> None:
-    archive = (folder / SUPERSEDED).unique_child(f"{datetime.now(UTC):%Y%m%dT%H%M%S}")
-    for name in folder.file_names():
-        if fnmatchcase(name, pattern) and not name.startswith("."):
-            (folder / name).move_to(archive / name)
+def _joined(*words: str) -> str:
+    return "_".join(filter(None, words))

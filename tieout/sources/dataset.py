@@ -7,6 +7,10 @@ from tieout import schemas
 from tieout.sources.books import Books
 from tieout.sources.scratch import work_folder
 
+FILES_PER_BATCH = 10_000
+# By default Spark's file streams skip a file that is a week older than the newest they have seen.
+NEVER_TOO_OLD = "36500d"
+
 
 class Dataset:
     """Read-only access to the tables. Schemas are fixed, so opening one starts no job."""
@@ -54,6 +58,26 @@ class Dataset:
     def requests(self) -> DataFrame:
         return self._read("run_requests", schemas.RUN_REQUESTS)
 
+    @property
+    def system_stream(self) -> DataFrame:
+        return self._stream("system_feed", schemas.SYSTEM_FEED)
+
+    @property
+    def bank_stream(self) -> DataFrame:
+        return self._stream("bank_feed", schemas.BANK_FEED)
+
+    def _stream(self, name: str, schema: StructType) -> DataFrame:
+        """Written as a glob, a stream's path may name a single file as well as a folder."""
+        return feed_stream(self.spark, f"{self.folder}/{{{name}.parquet}}", schema)
+
     def working_books(self) -> Books:
         """New books that start from the stored tables here, which themselves never change."""
-        return Books(work_folder(self.spark, "books"), start_from=self.folder)
+        return Books(self.spark, work_folder(self.spark, "books"), start_from=self.folder)
+
+
+def feed_stream(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files that are in a folder or arrive there later."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxFileAge", NEVER_TOO_OLD).parquet(folder)

@@ -1,5 +1,6 @@
 """Names and small control files on any file system Spark can reach. Rows never pass through here."""
 
+import re
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -37,6 +38,13 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def glob(self, pattern: str) -> str:
+        """A path for Spark's readers that matches `pattern` within this folder."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.location) + "/" + pattern
+
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 
@@ -44,6 +52,9 @@ class SharedPath:
         """The files directly in this folder, in byte order; none if it doesn't exist."""
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isFile())
 
+    def names(self) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
     def folder_names(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
@@ -78,7 +89,7 @@ class OwnFolder(SharedPath):
 
     def __init__(self, parent: SharedPath, prefix: str):
         super().__init__(parent.spark, parent.unique_child(prefix))
-        self._fs.mkdirs(self._path)
+        self.make_folder()
 
     def __enter__(self) -> "OwnFolder":
         return self

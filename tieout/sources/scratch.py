@@ -26,23 +26,27 @@ def shared_folder(spark: SparkSession) -> SharedPath:
     return SharedPath(spark, location)
 
 
-def work_folder(spark: SparkSession, job: str) -> SharedPath:
-    """A fresh place for the output of a job that wasn't given one. It is kept."""
-    return shared_folder(spark).unique_child(job)
+def work_folder(spark: SparkSession, job: str, given: str | None = None) -> SharedPath:
+    """The place for a job's output: the `given` folder, or else a fresh one, which is kept."""
+    return SharedPath(spark, given) if given else shared_folder(spark).unique_child(job)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into Parquet and read them back.
+def save(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    """Write `rows` as a Parquet table to a folder that must be new, and return that table."""
+    rows.write.parquet(str(folder))
+    return folder.spark.read.schema(rows.schema).parquet(str(folder))
+
+
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into Parquet and read them back, in another `session` if given.
 
     Like a checkpoint this cuts the lineage; unlike one, later readers still prune columns and
     the planner knows the true size. The files go when the application or the enclosing
     `scratch_scope` ends.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     scratch = _scoped_scratch.get() or OwnFolder(shared_folder(spark), "scratch").remove_at_exit()
-    location = str(scratch.unique_child("rows"))
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return save(rows, SharedPath(spark, scratch.unique_child("rows")))
 
 
 @contextmanager

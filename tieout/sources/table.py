@@ -12,8 +12,9 @@ table's. Nothing is overwritten or deleted.
 
 import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,11 +29,19 @@ class ConcurrentCommit(RuntimeError):
     """Another job changed the table after this one opened it; open it again and repeat the job."""
 
 
+class Step(NamedTuple):
+    """Names a change that may be attempted again after a stop, such as one batch of a stream."""
+
+    writer: str
+    number: int = 0
+
+
 class Table:
     """The table at `folder` as of its opening, plus this object's own commits.
 
     `base` names existing Parquet data that a new table starts from without copying or changing
     it. Rows are sorted by `cluster_by` within each file, so filters on those columns skip data.
+    Every method that changes the table does nothing if its `step` has been committed before.
     """
 
     def __init__(
@@ -45,7 +54,7 @@ class Table:
     ):
         self.folder, self.schema = folder, schema
         self.key, self.cluster_by = list(key), list(cluster_by)
-        self._manifest = {"version": 0, "base": base, "folders": [], "label": None, "note": None}
+        self._manifest = {"version": 0, "base": base, "folders": [], "steps": {}, "note": None}
         versions = [name for name in (folder / "_versions").file_names() if name.endswith(".json")]
         if versions:
             self._manifest = json.loads((folder / "_versions" / versions[-1]).read_text())
@@ -59,88 +68,106 @@ class Table:
         """The latest text a job committed along with its rows."""
         return self._manifest["note"]
 
-    def read(self) -> DataFrame:
-        """The current rows. The result keeps showing this version whatever is committed later."""
-        rows = self._scan(self._manifest["folders"], _ADDED)
+    def read(self, with_writer: bool = False) -> DataFrame:
+        """The current rows. The result keeps showing this version whatever is committed later.
+
+        `with_writer` adds `writer`: that of the step which added the row, else empty text.
+        """
+        folders = self._manifest["folders"]
+        rows = self._scan(folders, _ADDED)
         if self._manifest["base"]:
             base = self.folder.spark.read.schema(self.schema).parquet(self._manifest["base"])
-            rows = base.withColumn("_version", F.lit(0).cast("long")).unionByName(rows)
-        if any(folder.endswith(_WITHDRAWN) for folder in self._manifest["folders"]):
-            gone = self._scan(self._manifest["folders"], _WITHDRAWN).alias("gone")
-            same_key = [F.col(f"kept.{name}") == F.col(f"gone.{name}") for name in self.key]
+            rows = base.withColumns({"_version": F.lit(0), "writer": F.lit("")}).unionByName(rows)
+        if any(folder.endswith(_WITHDRAWN) for folder in folders):
+            gone = self._scan(folders, _WITHDRAWN).alias("gone")
+            same_key = [F.col(f"kept.{key}").eqNullSafe(F.col(f"gone.{key}")) for key in self.key]
             later = F.col("gone._version") > F.col("kept._version")
             rows = rows.alias("kept").join(gone, [*same_key, later], "left_anti")
-        return rows.drop("_version")
+        return rows.select(*self.schema.names, *(["writer"] if with_writer else []))
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows whose keys the table lacks."""
-        self.commit(rows.withColumn(WEIGHT, F.lit(1)), label)
+        self.commit(rows.withColumn(WEIGHT, F.lit(1)), step)
+
+    def upsert(self, rows: DataFrame, step: Step | None = None) -> None:
+        """Add rows, each replacing the stored row of its key. Unchanged rows aren't written."""
+        row = F.struct(*self.schema.names)
+        stored = self.read().select(*self.key, row.alias("_old"))
+        both = self._typed(rows).select(*self.key, row.alias("_new")).join(stored, self.key, "left")
+        changes = F.array(
+            F.col("_new").withField(WEIGHT, F.lit(1)), F.col("_old").withField(WEIGHT, F.lit(-1))
+        )
+        changed = both.where(~F.col("_new").eqNullSafe(F.col("_old")))
+        self.commit(changed.select(F.inline(changes)), step)
 
     def restate(
-        self, before: DataFrame, after: DataFrame, label: str | None = None, note: str | None = None
+        self, before: DataFrame, after: DataFrame, step: Step | None = None, note: str | None = None
     ) -> None:
         """Replace the table's rows `before` by `after`. Rows that are in both aren't written."""
-        names = self.schema.names
-        both = after.select(*self._typed(), F.lit(1).alias(WEIGHT)).unionByName(
-            before.select(*self._typed(), F.lit(-1).alias(WEIGHT))
-        )
-        net = both.groupBy(*names).agg(F.sum(WEIGHT).alias(WEIGHT))
-        self.commit(net.where(F.col(WEIGHT) != 0), label, note)
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows, each replacing the stored row of its key if there is one."""
-        self.restate(self.read().join(rows.select(self.key), self.key, "left_semi"), rows, label)
-
-    def commit(self, changes: DataFrame, label: str | None = None, note: str | None = None) -> None:
-        """Add the rows of `weight` 1 and withdraw those of weight -1, in one step.
-
-        A job that may be repeated after a stop passes a `label`; if the table's last labelled
-        commit has the same one, this commit has already happened and is skipped.
-        """
-        if self.has_committed(label):
+        added = self._typed(after).withColumn(WEIGHT, F.lit(1))
+        withdrawn = self._typed(before).withColumn(WEIGHT, F.lit(-1))
+        both = added.unionByName(withdrawn).groupBy(*self.schema.names)
+        self.commit(both.agg(F.sum(WEIGHT).alias(WEIGHT)), step, note)
+
+    def commit(self, changes: DataFrame, step: Step | None = None, note: str | None = None) -> None:
+        """Add the rows of `weight` 1 and withdraw those of weight -1, all at once."""
+        if step and self.has_committed(step):
             return
-        written = self._write(changes)
+        writer = F.lit(step.writer if step else "").alias("writer")
+        written = self._write(self._typed(changes.where(F.col(WEIGHT) != 0), WEIGHT, writer))
         update = {"folders": self._manifest["folders"] + written, "note": note or self.note}
-        if label:
-            update |= {"label": label, "labelled_folders": written}
-        if written or label or note or self.version == 0:
-            self._publish(update)
-
-    def has_committed(self, label: str | None) -> bool:
-        return label is not None and label == self._manifest["label"]
-
-    def changes(self, label: str) -> DataFrame:
-        """The rows, with their `weight`, that the last labelled commit added and withdrew."""
-        if not self.has_committed(label):
-            raise LookupError(f"the last labelled commit of {self.folder} is not {label!r}")
-        folders = self._manifest["labelled_folders"]
+        if step:
+            done = {"number": step.number, "folders": written}
+            update["steps"] = self._manifest["steps"] | {step.writer: done}
+        if written or step or note or self.version == 0:
+            self.publish(update)
+
+    def has_committed(self, step: Step) -> bool:
+        done = self._manifest["steps"].get(step.writer)
+        return done is not None and done["number"] >= step.number
+
+    def last_changes(self, writer: str) -> DataFrame:
+        """The rows, with their `weight`, that the writer's latest step added and withdrew."""
+        folders = self._manifest["steps"][writer]["folders"]
         added = self._scan(folders, _ADDED).withColumn(WEIGHT, F.lit(1))
         withdrawn = self._scan(folders, _WITHDRAWN).withColumn(WEIGHT, F.lit(-1))
-        return added.unionByName(withdrawn).drop("_version")
+        return added.unionByName(withdrawn).select(*self.schema.names, WEIGHT)
 
     def compact(self) -> None:
         """Write the current rows anew, so that reading no longer combines many changes."""
-        written = self._write(self.read().withColumn(WEIGHT, F.lit(1)))
-        self._publish({"base": None, "folders": written})
+        rows = self.read(with_writer=True).withColumn(WEIGHT, F.lit(1))
+        written = self._write(rows.repartitionByRange(*self.cluster_by, *self.key))
+        self.publish({"base": None, "folders": written})
 
-    def _typed(self) -> list[Column]:
-        return [F.col(field.name).cast(field.dataType) for field in self.schema]
+    def publish(self, update: dict) -> None:
+        """Make written folders count, by the single rename that creates the next manifest."""
+        manifest = self._manifest | update | {"version": self.version + 1}
+        versions = self.folder / "_versions"
+        draft = versions.unique_child("draft")
+        draft.write_text(json.dumps(manifest, indent=1))
+        try:
+            draft.move_to(versions / f"{manifest['version']:08d}.json")
+        except FileExistsError:
+            raise ConcurrentCommit(f"{self.folder} has changed since it was opened") from None
+        self._manifest = manifest
+
+    def _typed(self, rows: DataFrame, *extra: object) -> DataFrame:
+        return rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema), *extra)
 
     def _scan(self, folders: Sequence[str], change: str) -> DataFrame:
-        spark = self.folder.spark
-        stored = schemas.schema(*self.schema, _version=schemas.COUNT)
+        stored = schemas.schema(*self.schema, writer=schemas.TEXT, _version=schemas.COUNT)
         paths = [f"{self.folder}/{folder}" for folder in folders if folder.endswith(change)]
-        if paths:
-            return spark.read.schema(stored).parquet(*paths)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in stored)
-        return spark.range(1).select(*nulls).where(F.lit(False))
+        if not paths:
+            return schemas.no_rows(self.folder.spark, stored)
+        return self.folder.spark.read.schema(stored).parquet(*paths)
 
     def _write(self, changes: DataFrame) -> list[str]:
         target = self.folder.unique_child("data")
         (
             changes.select(
-                *self._typed(),
-                F.lit(self.version + 1).cast("long").alias("_version"),
+                *self.schema.names,
+                "writer",
+                F.lit(self.version + 1).cast(schemas.COUNT).alias("_version"),
                 F.when(F.col(WEIGHT) > 0, "added").otherwise("withdrawn").alias("change"),
             )
             .sortWithinPartitions("change", *self.cluster_by)
@@ -148,14 +175,3 @@ class Table:
             .parquet(str(target))
         )
         return [f"{target.name}/{name}" for name in target.folder_names()]
-
-    def _publish(self, update: dict) -> None:
-        manifest = self._manifest | update | {"version": self.version + 1}
-        versions = self.folder / "_versions"
-        draft = versions.unique_child("draft")
-        draft.write_text(json.dumps(manifest, indent=1))
-        try:
-            draft.move_to(versions / f"{manifest['version']:08d}.json")
-        except FileExistsError:
-            raise ConcurrentCommit(f"{self.folder} has changed since it was opened") from None
-        self._manifest = manifest
