@@ -17,7 +17,6 @@ from tieout.plans.importing import (
     unknown_firsts,
 )
 from tieout.sources.csv_in import HEADER_LINE, Layout, parse_lines
-from tieout.sources.paths import SharedPath
 from tieout.sources.scratch import materialize
 
 
@@ -28,12 +27,6 @@ def bad_lines(parsed: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def quarantine(lines: DataFrame, folder: SharedPath) -> DataFrame:
-    """Store `bad_lines` as a Parquet table in a folder that must be new, and return that table."""
-    lines.write.parquet(str(folder))
-    return folder.spark.read.schema(lines.schema).parquet(str(folder))
-
-
 def file_log(lines: DataFrame, layout: Layout, stored: DataFrame) -> DataFrame:
     """Per file in a table of lines: whether it is ignored, rejected or loaded, and what it adds."""
     parsed = parse_lines(lines, layout).select("filename", "line_no", layout.key, "reason")

@@ -12,17 +12,17 @@ from tieout.functions.money import type_from_sign
 from tieout.functions.names import bank_of_file
 from tieout.operators.firsts import first_per_key
 from tieout.operators.skew import lookup
-from tieout.sources.books import Books
+from tieout.sources.books import LEDGER, REJECTED, STATEMENTS, Books
 from tieout.sources.csv_in import BANK_LAYOUT, SYSTEM_LAYOUT, Layout, csv_names, read_folder
 from tieout.sources.paths import SharedPath
-from tieout.sources.table import Table
+from tieout.sources.table import Step, Table
 
 SYSTEM_ORDER = ["filename", "line_no"]
 BANK_ORDER = ["reconcilefile", "filename", "line_no"]
 
 
 def normalized(bank_feed: DataFrame) -> DataFrame:
-    """Signed statement rows as the books keep them: amount and type apart, bank from the file name."""
+    """Signed statement rows as the books keep them: amount and type apart, and with their bank."""
     return bank_feed.withColumns(
         {
             "amount": F.abs("amount"),
@@ -44,7 +44,7 @@ def new_bank_rows(feed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def unknown_firsts(rows: DataFrame, stored: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Repeats collapse before the join, which then sees each key once and reads only stored keys."""
+    """Repeats collapse before the join, which so sees each key once and reads only stored keys."""
     return first_per_key(rows, key, order).join(stored.select(key), key, "left_anti")
 
 
@@ -67,52 +67,55 @@ def accepted_rows(lines: DataFrame, rejected: DataFrame) -> DataFrame:
     return lookup(rows, rejected.select("filename"), ["filename"], "left_anti")
 
 
-def screen(books: Books, lines: DataFrame, layout: Layout, names: list[str]) -> DataFrame:
-    """The typed rows of the sound files among `names`; the others go on the list of rejected files.
+def run_file(system_folder: SharedPath) -> str:
+    """The file that a run reconciles: the folder's greatest CSV name.
 
-    A file that was rejected before and is now sound leaves the list.
+    The name stands even if its file is rejected, so that the run doesn't silently fall back to an
+    older file.
     """
-    listed = books.rejected_files
-    delivered = (F.col("side") == layout.side) & F.col("filename").isin(names)
-    listed.restate(listed.read().where(delivered), rejected_files(lines, layout))
-    return accepted_rows(lines, listed.read().where(delivered))
+    names = csv_names(system_folder)
+    if not names:
+        raise FileNotFoundError(f"no system CSV file in {system_folder}")
+    return names[-1]
 
 
-def import_system_folder(books: Books, folder: SharedPath) -> str:
-    """Add the folder's sound files to the ledger, and return the run's file: the greatest name.
+def import_system_folder(books: Books, folder: SharedPath) -> None:
+    """Add the folder's sound files to the ledger and list the others as rejected."""
+    ledger = books.table(LEDGER)
+    ledger.append(new_system_rows(_sound_rows(books, folder, SYSTEM_LAYOUT), ledger.read()))
 
-    That name stands even if its file is rejected, so that the run doesn't silently fall back to
-    an older file.
-    """
-    names = csv_names(folder)
-    if not names:
-        raise FileNotFoundError(f"no system CSV file in {folder}")
-    rows = screen(books, read_folder(folder, SYSTEM_LAYOUT), SYSTEM_LAYOUT, names)
-    books.system.append(new_system_rows(rows, books.system.read()))
-    return names[-1]
 
+def import_bank_folder(books: Books, folder: SharedPath, reconcilefile: str) -> None:
+    """Add the folder's sound statement files to the books, tagged with the run's system file."""
+    statements = books.table(STATEMENTS)
+    rows = _sound_rows(books, folder, BANK_LAYOUT).withColumn("reconcilefile", F.lit(reconcilefile))
+    statements.append(new_bank_rows(rows, statements.read()))
 
-def import_bank_folder(books: Books, folder: SharedPath, run_file: str | None) -> None:
-    """Add the folder's sound statement files to the bank table, tagged with the run's system file."""
-    names = csv_names(folder)
-    rows = screen(books, read_folder(folder, BANK_LAYOUT), BANK_LAYOUT, names)
-    tagged = rows.withColumn("reconcilefile", F.lit(run_file).cast(schemas.TEXT))
-    books.bank.append(new_bank_rows(tagged, books.bank.read()))
+
+def _sound_rows(books: Books, folder: SharedPath, layout: Layout) -> DataFrame:
+    """The typed rows of the sound files. One that was rejected before leaves the list."""
+    lines = read_folder(folder, layout)
+    listed = books.table(REJECTED[layout.side])
+    delivered = F.col("filename").isin(csv_names(folder))
+    listed.restate(listed.read().where(delivered), rejected_files(lines, layout))
+    return accepted_rows(lines, listed.read())
 
 
-def merge_system_feed(books: Books, feed: DataFrame, label: str) -> DataFrame:
+def merge_system_feed(books: Books, feed: DataFrame, job: str) -> DataFrame:
     """Add a feed's unknown transactions to the ledger and return them.
 
-    Repeating the merge under the same `label` returns the same rows and adds nothing.
+    Repeating the merge under the same `job` name returns the same rows and adds nothing.
     """
-    return _merge(books.system, new_system_rows(feed, books.system.read()), label)
+    ledger = books.table(LEDGER)
+    return _append_once(ledger, new_system_rows(feed, ledger.read()), job)
 
 
-def merge_bank_feed(books: Books, feed: DataFrame, label: str) -> DataFrame:
+def merge_bank_feed(books: Books, feed: DataFrame, job: str) -> DataFrame:
     """`merge_system_feed` for signed statement rows and the bank table."""
-    return _merge(books.bank, new_bank_rows(feed, books.bank.read()), label)
+    statements = books.table(STATEMENTS)
+    return _append_once(statements, new_bank_rows(feed, statements.read()), job)
 
 
-def _merge(table: Table, rows: DataFrame, label: str) -> DataFrame:
-    table.append(rows, label)
-    return table.changes(label).select(table.schema.names)
+def _append_once(table: Table, rows: DataFrame, job: str) -> DataFrame:
+    table.append(rows, Step(job))
+    return table.last_changes(job).select(table.schema.names)

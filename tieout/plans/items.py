@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from tieout.operators.pairing import none_null, with_match_flag, with_partner
 from tieout.operators.skew import reusable
-from tieout.schemas import BANK, DAY, SYSTEM, TEXT, TIME
+from tieout.schemas import BANK, CELLS, DAY, SYSTEM, TEXT, TIME
 from tieout.scope import Scope
 
-CELL = ["file", "day", "type", "amount"]
-ITEM = ["side", "id", *CELL, "bank", "transactiontime"]
+CELL = CELLS.names
 
 
 def is_system() -> Column:
@@ -97,16 +96,11 @@ def leftovers(items: DataFrame) -> DataFrame:
 
 
 def cell_sizes(items: DataFrame) -> DataFrame:
-    """Per cell, `system_rows`, `bank_rows` and `pairs`.
+    """Per cell, its `system_rows` and `bank_rows`; items with nulls are grouped alike.
 
-    A cell pairs as many rows as its smaller side has. Counting needs neither ids nor ranks, and
-    tasks count before they shuffle, so even the largest cell travels as a few rows.
+    Counting needs neither ids nor ranks, and tasks count before they shuffle, so even the largest
+    cell travels as a few rows.
     """
-    counts = items.groupBy(*CELL).agg(
+    return items.groupBy(*CELL).agg(
         F.count_if(is_system()).alias("system_rows"), F.count_if(~is_system()).alias("bank_rows")
     )
-    return counts.withColumn("pairs", pair_count(F.col("system_rows"), F.col("bank_rows")))
-
-
-def pair_count(system_rows: Column, bank_rows: Column) -> Column:
-    return F.when(none_null(CELL), F.least(system_rows, bank_rows)).otherwise(0)

@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 
 from tieout.operators.chains import chain_ends
 from tieout.operators.skew import lookup, over_groups, overall, reusable
-from tieout.plans.items import CELL, all_items, bank_items, is_system, paired, partnered, system_items
+from tieout.plans.items import (
+    CELL,
+    all_items,
+    bank_items,
+    is_system,
+    paired,
+    partnered,
+    system_items,
+)
 from tieout.schemas import TOTAL
+from tieout.sources.books import PAIR_MAP, Books
 from tieout.sources.scratch import materialize
-from tieout.sources.table import Table
 
 ENTRY = ["trxid", "uniqueidentifier"]
 
@@ -23,19 +31,26 @@ def fresh_entries(items: DataFrame) -> DataFrame:
     return paired(items).select(ENTRY)
 
 
-def upsert_pairs(pair_map: Table, items: DataFrame) -> None:
-    """Store the items' pairs: new transactions are added, known ones overwritten, all else kept."""
-    pair_map.upsert(reusable(fresh_entries(items)))
+def upsert_pairs(books: Books, items: DataFrame) -> DataFrame:
+    """Store the items' pairs, overwriting those of known transactions, and return the whole map."""
+    pair_map = books.table(PAIR_MAP)
+    pair_map.upsert(fresh_entries(items))
+    return pair_map.read()
 
 
-def rebuild(pair_map: Table, items: DataFrame) -> None:
-    """Replace every entry that names one of the items by the items' pairs, in one commit."""
-    ids = items.withColumn("named", F.lit(True))
-    statements = ids.where(~is_system()).select(F.col("id").alias("uniqueidentifier"), "named")
-    ledger = ids.where(is_system()).select(F.col("id").alias("trxid"), F.col("named").alias("own"))
-    entries = lookup(pair_map.read(), statements, ["uniqueidentifier"]).join(ledger, "trxid", "left")
-    touched = entries.where(F.col("named") | F.col("own"))
+def rebuild(books: Books, items: DataFrame) -> DataFrame:
+    """Replace every entry that names one of the items by their pairs, and return the whole map."""
+    pair_map = books.table(PAIR_MAP)
+    ids = items.select("side", "id", F.lit(True))
+    statements = ids.where(~is_system()).drop("side").toDF("uniqueidentifier", "names_statement")
+    ledger = ids.where(is_system()).drop("side").toDF("trxid", "names_transaction")
+    touched = (
+        lookup(pair_map.read(), statements, ["uniqueidentifier"])
+        .join(ledger, "trxid", "left")
+        .where(F.col("names_statement") | F.col("names_transaction"))
+    )
     pair_map.restate(touched, fresh_entries(items))
+    return pair_map.read()
 
 
 def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:

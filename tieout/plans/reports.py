@@ -7,16 +7,15 @@ hide a row that the summary counts as unmatched; `pair_map.stale_entries` lists
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.schemas import BANK_TRX, REJECTED_FILES, SYSTEM_TRX
-from tieout.sources.csv_out import Published, by_title, publish_csv
+from tieout.schemas import BANK_TRX, REJECTED_FILES, SUMMARY, SYSTEM_TRX
+from tieout.sources.csv_out import ReportNames, publish_csv
 from tieout.sources.paths import SharedPath
 from tieout.sources.scratch import materialize
 
 SYSTEM_REPORT = "missing_system_trx"
 BANK_REPORT = "missing_bank_trx"
 REJECTED_REPORT = "rejected_files"
-
-_BANK_REPORT_ORDER = ["date", "amount", "uniqueidentifier"]
+SUMMARY_REPORT = "summary"
 
 
 def missing_system(system: DataFrame, pair_map: DataFrame) -> DataFrame:
@@ -32,56 +31,43 @@ def missing_bank(bank: DataFrame, pair_map: DataFrame) -> DataFrame:
 def report_missing_system(system: DataFrame, pair_map: DataFrame, folder: SharedPath) -> DataFrame:
     """Replace the report of uncovered transactions, ordered by time and amount; return its rows."""
     missing = materialize(missing_system(system, pair_map))
-    publish_csv(
-        missing,
-        folder,
-        SYSTEM_TRX.names,
-        by_title(SYSTEM_REPORT),
-        replaces=f"{SYSTEM_REPORT}.*",
-        order=["transactiontime", "amount", "trxid"],
-    )
+    order = ["transactiontime", "amount", "trxid"]
+    publish_csv(missing, folder, SYSTEM_TRX.names, ReportNames(SYSTEM_REPORT), order=order)
     return missing
 
 
-def report_missing_bank(bank: DataFrame, pair_map: DataFrame, folder: SharedPath) -> DataFrame:
-    """Replace all banks' reports of uncovered rows, ordered by date and amount; return their rows.
+def report_missing_bank(
+    bank: DataFrame, pair_map: DataFrame, folder: SharedPath, only_bank: str | None = None
+) -> DataFrame:
+    """Replace each bank's report of uncovered rows, ordered by date and amount; return the rows.
 
-    A bank whose rows are all covered gets a report with only the header.
+    With `only_bank`, the other banks' reports stay as they are. A bank whose rows are all covered
+    gets a report with only the header.
     """
+    if only_bank is None:
+        banks = [row.bank for row in bank.select("bank").distinct().collect()]
+    else:
+        bank, banks = bank.where(F.col("bank") == only_bank), [only_bank]
     missing = materialize(missing_bank(bank, pair_map))
-    names = [row.bank for row in bank.select("bank").distinct().collect()]
-    _publish_bank_reports(missing, folder, names, replaces=f"{BANK_REPORT}*")
-    return missing
-
-
-def reissue_bank_report(bank: DataFrame, pair_map: DataFrame, name: str, folder: SharedPath) -> DataFrame:
-    """Replace the report of the bank called `name` only, and return its rows."""
-    missing = materialize(missing_bank(bank.where(F.col("bank") == name), pair_map))
-    _publish_bank_reports(missing, folder, [name], replaces=None)
-    return missing
-
-
-def _publish_bank_reports(
-    missing: DataFrame, folder: SharedPath, banks: list[str], replaces: str | None
-) -> list[Published]:
-    return publish_csv(
+    publish_csv(
         missing,
         folder,
         BANK_TRX.names,
-        by_title(BANK_REPORT),
-        replaces=replaces,
-        order=_BANK_REPORT_ORDER,
+        ReportNames(BANK_REPORT, only_bank),
+        order=["date", "amount", "uniqueidentifier"],
         per="bank",
         groups=banks,
     )
+    return missing
 
 
-def report_rejected_files(rejected: DataFrame, folder: SharedPath) -> None:
-    publish_csv(
-        rejected,
-        folder,
-        REJECTED_FILES.names,
-        by_title(REJECTED_REPORT),
-        replaces=f"{REJECTED_REPORT}.*",
-        order=["side", "filename"],
-    )
+def report_rejected_files(rejected: DataFrame, folder: SharedPath) -> DataFrame:
+    names = ReportNames(REJECTED_REPORT)
+    publish_csv(rejected, folder, REJECTED_FILES.names, names, order=["side", "filename"])
+    return rejected
+
+
+def report_summary(summary: DataFrame, folder: SharedPath) -> DataFrame:
+    stored = materialize(summary)
+    publish_csv(stored, folder, SUMMARY.names, ReportNames(SUMMARY_REPORT))
+    return stored

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.times import parse_day
-from tieout.plans.items import all_items, cell_sizes
+from tieout.operators.pairing import none_null
+from tieout.plans.items import CELL, all_items, cell_sizes
 from tieout.schemas import SUMMARY, TEXT, TOTAL
 from tieout.scope import latest_file
 
@@ -27,40 +28,34 @@ LABELS = {
 ROLLUP_LEVELS = {"type": 0b000, "day": 0b001, "file": 0b011, "total": 0b111}
 
 
-def _cell_figures(items: DataFrame) -> DataFrame:
-    """What each cell with system rows adds to the four numbers that can be summed."""
-    return (
-        cell_sizes(items)
-        .where(F.col("system_rows") > 0)
-        .select(
-            F.col("file").alias("filename"),
-            "day",
-            "type",
-            F.col("system_rows").alias("processed"),
-            F.col("pairs").alias("matched"),
-            (F.col("amount") * F.col("system_rows")).cast(TOTAL).alias("sum_all"),
-            F.when(F.col("pairs") > 0, F.col("amount") * F.col("pairs"))
-            .cast(TOTAL)
-            .alias("sum_matched"),
-        )
+def summarize(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The six numbers: one row in all, or one per group of `filename`, `day` or `type`."""
+    return summarize_cells(cell_sizes(items), by)
+
+
+def summarize_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`summarize` from `cell_sizes`: a cell pairs as many rows as its smaller side has."""
+    amount, rows = F.col("amount"), F.col("system_rows")
+    pairs = F.when(none_null(CELL), F.least("system_rows", "bank_rows")).otherwise(0)
+    figures = cells.where(rows > 0).select(
+        F.col("file").alias("filename"),
+        "day",
+        "type",
+        rows.alias("processed"),
+        pairs.alias("matched"),
+        (amount * rows).cast(TOTAL).alias("sum_all"),
+        F.when(pairs > 0, amount * pairs).cast(TOTAL).alias("sum_matched"),
     )
+    return figures.groupBy(*by).agg(*_added_up())
 
 
 def _added_up() -> list[Column]:
     processed, matched = (F.coalesce(F.sum(name), F.lit(0)) for name in ("processed", "matched"))
-    return six_numbers(processed, matched, F.sum("sum_all"), F.sum("sum_matched"))
-
-
-def six_numbers(processed: Column, matched: Column, sum_all: Column, sum_matched: Column) -> list[Column]:
+    sum_all, sum_matched = F.sum("sum_all"), F.sum("sum_matched")
     values = [processed, matched, processed - matched, sum_all, sum_matched, sum_all - sum_matched]
     return [value.cast(field.dataType).alias(field.name) for value, field in zip(values, SUMMARY)]
 
 
-def summarize(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The six numbers: one row in all, or one per group of `filename`, `day` or `type`."""
-    return _cell_figures(items).groupBy(*by).agg(*_added_up())
-
-
 def labelled(summary: DataFrame) -> DataFrame:
     """A one-row summary as six lines of `position`, `label` and `value`."""
     lines = [
