@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.money import roundness, size_band
-from tieout.operators.skew import lookup, over_groups, position, reusable
+from tieout.operators.sizes import reusable
+from tieout.operators.skew import lookup, over_groups, position
 from tieout.plans.items import open_items
 from tieout.schemas import CREDIT, DEBIT
 from tieout.sources.scratch import materialize

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import over_groups, overall, position, reusable, running
+from tieout.operators.sizes import reusable
+from tieout.operators.skew import over_groups, overall, position, running
 
 
 def least_total_distance(

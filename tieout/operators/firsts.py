@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import over_groups, position, reusable
+from tieout.operators.sizes import reusable
+from tieout.operators.skew import over_groups, position
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 

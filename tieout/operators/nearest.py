@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.pairing import none_null
-from tieout.operators.skew import over_groups, preceding, remaining, reusable
+from tieout.operators.sizes import reusable
+from tieout.operators.skew import over_groups, preceding, remaining
 
 
 def nearest_offer(

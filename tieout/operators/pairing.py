@@ -11,7 +11,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import over_groups, over_groups_apart, overall, running
+from tieout.operators.skew import (
+    KEY_HASH,
+    key_hash,
+    over_groups,
+    over_groups_apart,
+    overall,
+    running,
+)
 
 
 def none_null(columns: Sequence[str]) -> Column:
@@ -49,19 +56,20 @@ def with_partner(
     Ordinary groups are shuffled once. Only the rows of hot groups, whose pieces were ranked
     apart, are shuffled again to meet their partners.
     """
-    parts = over_groups_apart(
+    ordinary, *hot = over_groups_apart(
         rows,
         keys,
         order,
         _left=running(F.sum, is_left.cast("int")),
         _right=running(F.sum, (~is_left).cast("int")),
     )
-    couple = Window.partitionBy(*keys, "_rank").orderBy("_is_left")
+    couple = Window.partitionBy(KEY_HASH, *keys, "_rank").orderBy("_is_left")
     other = F.coalesce(F.lag("_own").over(couple), F.lead("_own").over(couple))
 
-    def meet(ranked: DataFrame) -> DataFrame:
+    def meet(ranked: DataFrame, place: Column) -> DataFrame:
         prepared = ranked.select(
             *rows.columns,
+            place.alias(KEY_HASH),
             _rank(is_left).alias("_rank"),
             is_left.alias("_is_left"),
             F.when(none_null(keys), F.struct(*take)).alias("_own"),
@@ -70,7 +78,8 @@ def with_partner(
             *rows.columns, *(F.col("_other")[name].alias(f"partner_{name}") for name in take)
         )
 
-    return reduce(DataFrame.unionByName, map(meet, parts))
+    scattered = [meet(part, F.xxhash64(key_hash(keys), _rank(is_left))) for part in hot]
+    return reduce(DataFrame.unionByName, scattered, meet(ordinary, F.col(KEY_HASH)))
 
 
 def _rank(is_left: Column) -> Column:

@@ -12,43 +12,21 @@ A large input is read several times, so pass scans or `reusable` results.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tieout.sources.paths import SharedPath
-from tieout.sources.scratch import materialize
+from tieout.operators.sizes import expected_rows, is_small, reusable, rows_per_piece
 
-ROWS_PER_PIECE_SETTING = "spark.tieout.rowsPerPiece"
-DEFAULT_ROWS_PER_PIECE = 250_000
-
-# Pieces grow rather than exceed this number, which bounds the sample and everything broadcast here.
+# Pieces grow rather than exceed this number, which bounds the sample and all that is made from it.
 MAX_PIECES = 100_000
 SAMPLES_PER_PIECE = 16
-MAX_BROADCAST_ROWS = 100_000
-
-# A row with its identifier takes about this much room in Parquet.
-STORED_BYTES_PER_ROW = 32
-MAX_FILES_TO_MEASURE = 64
-
-
-def rows_per_piece(spark: SparkSession) -> int:
-    return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all files behind `rows` together amount to one piece at most. Starts no job."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    if not 0 < len(files) <= MAX_FILES_TO_MEASURE:
-        return False
-    stored = sum(SharedPath.from_uri(spark, file).size() for file in files)
-    return stored <= rows_per_piece(spark) * STORED_BYTES_PER_ROW
+MAX_BROADCAST_ROWS = 250_000
 
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """`rows`, fit to be read repeatedly: stored first unless computing them again is cheaper."""
-    return rows if is_small(rows) else materialize(rows)
+# The hash of a row's keys. Hot groups are looked up by it, and it leads every sort, because Spark
+# orders rows fastest when their first column tells them apart. Groups that share it stay separate.
+KEY_HASH = "_key_hash"
 
 
 @dataclass(frozen=True)
@@ -110,7 +88,8 @@ def over_groups(
     `order` is ascending with nulls first and should tell the rows of a group apart. Null keys
     form groups like any other value.
     """
-    return reduce(DataFrame.unionByName, over_groups_apart(rows, keys, order, **measures))
+    parts = over_groups_apart(rows, keys, order, **measures)
+    return reduce(DataFrame.unionByName, parts).drop(KEY_HASH)
 
 
 def over_groups_apart(
@@ -118,18 +97,21 @@ def over_groups_apart(
 ) -> list[DataFrame]:
     """`over_groups` as one frame of ordinary groups and, if there are any, one of hot groups.
 
-    The first is still partitioned by `keys`, so further steps within its groups need no shuffle.
+    The first is still partitioned by KEY_HASH and `keys`, so further steps within its groups need
+    no shuffle.
     """
-    cuts = _find_cuts(rows, keys, order)
+    hashed = rows.withColumn(KEY_HASH, key_hash(keys))
+    cuts = _find_cuts(hashed, order)
     if cuts is None:
-        return [_windowed(rows, keys, order, measures)]
-    grouped = rows.withColumn("_group", _packed(keys))
-    ordinary = grouped.join(F.broadcast(cuts.table.select("_group")), "_group", "left_anti")
-    hot = _number_pieces(grouped, cuts, order)
-    return [
-        _windowed(ordinary.select(rows.columns), keys, order, measures),
-        _windowed_in_pieces(hot, order, measures).select(*rows.columns, *measures),
-    ]
+        return [_windowed(hashed, [KEY_HASH, *keys], order, measures)]
+    ordinary = hashed.join(F.broadcast(cuts.table.select(KEY_HASH)), KEY_HASH, "left_anti")
+    hot = _windowed_in_pieces(_number_pieces(hashed, cuts, order), keys, order, measures)
+    parts = [_windowed(ordinary, [KEY_HASH, *keys], order, measures), hot]
+    return [part.select(*hashed.columns, *measures) for part in parts]
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
 
 
 def _windowed(
@@ -142,12 +124,12 @@ def _windowed(
 
 
 def _windowed_in_pieces(
-    hot: DataFrame, order: Sequence[str], measures: dict[str, Measure]
+    hot: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
     """Measure each piece on its own, then add what the group's other pieces contribute."""
-    piece = ["_group", "_piece"]
+    piece = [*keys, "_piece"]
     per_piece = hot.groupBy(*piece).agg(*(m.fold(m.value).alias(n) for n, m in measures.items()))
-    groups = Window.partitionBy("_group")
+    groups = Window.partitionBy(*keys)
     carried = per_piece.select(
         *piece,
         *(
@@ -155,93 +137,91 @@ def _windowed_in_pieces(
             for name, m in measures.items()
         ),
     )
-    measured = _windowed(hot, piece, order, measures)
+    rehashed = hot.withColumn(KEY_HASH, key_hash(piece))
+    measured = _windowed(rehashed, [KEY_HASH, *piece], order, measures)
     types = {name: measured.schema[name].dataType for name in measures}
-    return measured.join(F.broadcast(carried), piece, "left").withColumns(
+    return _join(measured, F.broadcast(carried), piece, "left").withColumns(
         {n: m.join(F.col(f"_other_{n}"), F.col(n)).cast(types[n]) for n, m in measures.items()}
     )
 
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Per hot `_group`, the sorted `_cuts` between its pieces; at most MAX_PIECES in all."""
+    """Per hot KEY_HASH, the sorted `_cuts` between its pieces; at most MAX_PIECES in all."""
 
     table: DataFrame
     most_per_group: int
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+def _find_cuts(hashed: DataFrame, order: Sequence[str]) -> _Cuts | None:
     """Cut after every SAMPLES_PER_PIECE sampled rows of a group; None if no group has that many.
 
-    The cuts are stored, so a task that is run again puts every row into the same piece.
+    The cuts become part of the plan, so a task that is run again puts every row where it was.
     """
-    if is_small(rows):
-        return None
-    total = rows.count()
-    piece_rows = max(rows_per_piece(rows.sparkSession), total // MAX_PIECES)
+    total = expected_rows(hashed)
+    piece_rows = max(rows_per_piece(hashed.sparkSession), total // MAX_PIECES)
     if total <= piece_rows:
         return None
     samples_per_piece = min(SAMPLES_PER_PIECE, piece_rows)
-    sample = rows.select(_packed(keys).alias("_group"), _packed(order).alias("_cut")).sample(
-        fraction=samples_per_piece / piece_rows, seed=0
-    )
-    place = F.row_number().over(Window.partitionBy("_group").orderBy("_cut"))
-    table = materialize(
-        sample.withColumn("_place", place)
+    sample = hashed.sample(fraction=samples_per_piece / piece_rows, seed=0)
+    place = F.row_number().over(Window.partitionBy(KEY_HASH).orderBy("_cut"))
+    per_group = (
+        sample.select(KEY_HASH, F.struct(*order).alias("_cut"))
+        .withColumn("_place", place)
         .where(F.col("_place") % samples_per_piece == 0)
-        .groupBy("_group")
+        .groupBy(KEY_HASH)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )
-    most = table.agg(F.max(F.size("_cuts"))).first()[0]
-    return _Cuts(table, most) if most else None
-
-
-def _packed(columns: Sequence[str]) -> Column:
-    """Columns as one value that sorts like them and, in a join, equals itself despite nulls."""
-    return F.struct(*columns) if columns else F.lit(0)
+    found = per_group.toArrow()
+    if not found.num_rows:
+        return None
+    table = hashed.sparkSession.createDataFrame(found, per_group.schema)
+    return _Cuts(table, pc.max(pc.list_value_length(found["_cuts"])).as_py())
 
 
-def _number_pieces(grouped: DataFrame, cuts: _Cuts, order: Sequence[str]) -> DataFrame:
+def _number_pieces(hashed: DataFrame, cuts: _Cuts, order: Sequence[str]) -> DataFrame:
     """The rows of hot groups with their `_piece`, found by a binary search in the group's cuts."""
-    hot = grouped.join(F.broadcast(cuts.table), "_group").withColumn("_piece", F.lit(0))
+    hot = hashed.join(F.broadcast(cuts.table), KEY_HASH).withColumns(
+        {"_piece": F.lit(0), "_sought": F.struct(*order)}
+    )
     for bit in reversed(range(cuts.most_per_group.bit_length())):
         step = 1 << bit
-        beyond = F.get("_cuts", F.col("_piece") + (step - 1)) < _packed(order)
+        beyond = F.get("_cuts", F.col("_piece") + (step - 1)) < F.col("_sought")
         hot = hot.withColumn("_piece", F.col("_piece") + F.when(beyond, step).otherwise(0))
-    return hot.drop("_cuts")
+    return hot.drop("_cuts", "_sought")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` with at most one row per key, however many rows share a key.
 
-    `how` is left, inner, left_semi or left_anti. A null key equals a null key. A table whose
-    rows were counted and found few is broadcast. Otherwise the rows of each hot key are salted
-    and its table row is repeated for every salt.
+    `how` is left, inner, left_semi or left_anti. A null key equals a null key. A table that was
+    measured and found small is broadcast. Otherwise the rows of each hot key are salted and its
+    table row is repeated for every salt. Both sides' keys must have the same types.
     """
-    renamed = table.withColumnsRenamed({key: f"_{key}" for key in keys})
-    same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
-    helpers = [f"_{key}" for key in keys]
     if is_small(rows):
-        return rows.join(renamed, reduce(and_, same), how).drop(*helpers)
-    few = min(MAX_BROADCAST_ROWS, rows_per_piece(rows.sparkSession))
-    if table.limit(few + 1).count() <= few:
-        return rows.join(F.broadcast(renamed), reduce(and_, same), how).drop(*helpers)
-    cuts = _find_cuts(rows, keys, order=[])
-    if cuts is not None:
-        salts = F.broadcast(cuts.table.select("_group", F.size("_cuts").alias("_last_salt")))
-        last_salt = F.coalesce("_last_salt", F.lit(0))
-        rows = (
-            rows.withColumn("_group", _packed(keys))
-            .join(salts, "_group", "left")
-            .select(*rows.columns, F.pmod(F.hash(*rows.columns), last_salt + 1).alias("_salt"))
-        )
-        renamed = (
-            renamed.withColumn("_group", F.struct(*(F.col(f"_{k}").alias(k) for k in keys)))
-            .join(salts, "_group", "left")
-            .select(*renamed.columns, F.explode(F.sequence(F.lit(0), last_salt)).alias("_copy"))
-        )
-        same.append(F.col("_salt") == F.col("_copy"))
-    return rows.join(renamed, reduce(and_, same), how).drop(*helpers, "_salt", "_copy")
+        return _join(rows, table, keys, how)
+    if expected_rows(table) <= min(MAX_BROADCAST_ROWS, rows_per_piece(rows.sparkSession)):
+        return _join(rows, F.broadcast(table), keys, how)
+    cuts = _find_cuts(rows.select(key_hash(keys).alias(KEY_HASH)), [KEY_HASH])
+    if cuts is None:
+        return _join(rows, table, keys, how)
+
+    salts = F.broadcast(cuts.table.select(KEY_HASH, F.size("_cuts").alias("_last_salt")))
+    last_salt = F.coalesce("_last_salt", F.lit(0))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn(KEY_HASH, key_hash(keys)).join(salts, KEY_HASH, "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    spread = salted(rows, F.pmod(F.hash(*rows.columns), last_salt + 1))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), last_salt)))
+    return _join(spread, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    theirs = {key: f"_table_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in theirs.items()]
+    return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
 def restrict(rows: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:

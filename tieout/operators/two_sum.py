@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout import schemas
-from tieout.operators.skew import lookup, reusable, rows_per_piece
+from tieout.operators.sizes import reusable, rows_per_piece
+from tieout.operators.skew import lookup
 
 MAX_VALUES_PER_TILE = 20_000
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout import schemas
-from tieout.operators.skew import restrict, reusable
+from tieout.operators.sizes import reusable
+from tieout.operators.skew import restrict
 from tieout.plans.importing import (
     merge_bank_feed,
     merge_system_feed,

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.names import is_csv
 from tieout.operators.firsts import first_per_key
-from tieout.operators.skew import lookup, reusable
+from tieout.operators.sizes import reusable
+from tieout.operators.skew import lookup
 from tieout.plans.importing import (
     BANK_ORDER,
     SYSTEM_ORDER,

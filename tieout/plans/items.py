@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.pairing import none_null, with_match_flag, with_partner
-from tieout.operators.skew import reusable
+from tieout.operators.sizes import reusable
 from tieout.schemas import BANK, CELLS, DAY, SYSTEM, TEXT, TIME
 from tieout.scope import Scope
 

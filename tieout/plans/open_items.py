@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tieout.functions.times import microseconds_between
 from tieout.operators.firsts import first_per_group
 from tieout.operators.pairing import none_null, with_partner
-from tieout.operators.skew import lookup, reusable
+from tieout.operators.sizes import reusable
+from tieout.operators.skew import lookup
 from tieout.plans.items import flagged, is_system, leftovers, open_items
 from tieout.schemas import CREDIT, DEBIT, TOTAL
 from tieout.sources.scratch import materialize

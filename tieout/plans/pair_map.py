@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.chains import chain_ends
-from tieout.operators.skew import lookup, over_groups, overall, reusable
+from tieout.operators.sizes import reusable
+from tieout.operators.skew import lookup, over_groups, overall
 from tieout.plans.items import (
     CELL,
     all_items,

@@ -5,7 +5,8 @@ cells it touches again and stores only the difference.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import restrict, reusable
+from tieout.operators.sizes import reusable
+from tieout.operators.skew import restrict
 from tieout.plans.items import all_items, is_system, open_items, paired
 from tieout.schemas import CELLS, DAY, ITEMS, MONEY, RECONCILIATION_MAP, TEXT, schema
 from tieout.sources.books import Books, TableSpec

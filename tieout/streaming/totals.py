@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import sum_or_zero
 from tieout.functions.times import hour_start
-from tieout.operators.skew import restrict, reusable
+from tieout.operators.sizes import reusable
+from tieout.operators.skew import restrict
 from tieout.plans.items import CELL, is_system
 from tieout.plans.summary import summarize_cells
 from tieout.schemas import CELLS, COUNT, CREDIT, DAY, DEBIT, SUMMARY, TEXT, TIME, TOTAL, schema
