@@ -9,7 +9,7 @@ AMOUNT_PATTERN = r"[+-]?[0-9]++(?:\.[0-9]++)?"
 
 
 def parse_amount(text: Column) -> Column:
-    """A plain decimal number rounded half away from zero to cents; null if it is none or too big."""
+    """A plain decimal number rounded half away from zero to cents; null if none or too big."""
     return F.when(text.rlike(rf"\A{AMOUNT_PATTERN}\z"), text.try_cast(MONEY))
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.times import time_literal
+from tieout.operators.joins import lookup
 from tieout.operators.sizes import reusable
-from tieout.operators.skew import lookup, over_groups, preceding
+from tieout.operators.windows import over_groups, preceding
 from tieout.schemas import DIFFERENCE
 from tieout.sources.scratch import materialize
 

@@ -9,15 +9,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import chain
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.sources.scratch import materialize
 
-REGULARIZATION = 1e-4
-MAX_ITERATIONS = 40
+REGULARIZATION = 1e-3
+TOLERANCE = 1e-3
 
 # One example of each label with this trait alone keeps the fit defined on empty or one-sided data.
 _PRIOR = "prior"
@@ -31,27 +31,33 @@ class TraitModel:
     weights: Mapping[str, float]
 
     def probability(self, traits: Mapping[str, Column]) -> Column:
-        weights = F.create_map(*map(F.lit, chain.from_iterable(self.weights.items())))
-        terms = (F.coalesce(F.try_element_at(weights, t), F.lit(0.0)) for t in _spelled(traits))
+        terms = (self._weight(name, value) for name, value in traits.items())
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
+    def _weight(self, name: str, value: Column) -> Column:
+        own = {name: 0.0} | {k: w for k, w in self.weights.items() if k.split("=")[0] == name}
+        weights = F.create_map(*map(F.lit, chain.from_iterable(own.items())))
+        return F.coalesce(F.try_element_at(weights, spelled(name, value)), F.lit(0.0))
+
 
 def fit(examples: DataFrame, traits: Mapping[str, Column], label: Column) -> TraitModel:
     """Learn how likely the boolean `label` is true."""
-    observed = examples.select(F.array(*_spelled(traits)), label.cast("double"))
-    prior = examples.sparkSession.range(2).select(F.lit([_PRIOR]), F.col("id").cast("double"))
-    counted = observed.union(prior).toDF("traits", "label").groupBy("traits", "label").count()
+    values = [value.alias(name) for name, value in traits.items()]
+    counted = examples.groupBy(*values, label.cast("double").alias("label")).count()
+    words = F.array(*(spelled(name, F.col(name)) for name in traits))
+    prior = examples.sparkSession.range(2).select(F.lit([_PRIOR]), "id", F.lit(1))
+    observed = counted.select(words.alias("traits"), "label", "count").union(prior)
     # In a fixed order, the same examples give the same model to the last digit.
-    patterns = materialize(counted.coalesce(1).sortWithinPartitions("traits", "label"))
+    patterns = materialize(observed.repartition(1).sortWithinPartitions("traits", "label"))
 
     vocabulary = CountVectorizer(inputCol="traits", outputCol="features").fit(patterns)
-    fitted = LogisticRegression(
-        weightCol="count", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, standardization=False
+    fitted = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=REGULARIZATION, tol=TOLERANCE
     ).fit(vocabulary.transform(patterns))
     weights = dict(zip(vocabulary.vocabulary, fitted.coefficients.toArray().tolist()))
     return TraitModel(fitted.intercept, weights)
 
 
-def _spelled(traits: Mapping[str, Column]) -> list[Column]:
-    """`name=value`, or just the name for a null value."""
-    return [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()]
+def spelled(name: str, value: Column) -> Column:
+    """A trait as the text `name=value`, or just its name for a null value."""
+    return F.concat_ws("=", F.lit(name), value.cast("string"))

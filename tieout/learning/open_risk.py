@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.functions.money import roundness, size_band
 from tieout.learning import logistic
 from tieout.operators.pairing import none_null
-from tieout.operators.skew import over_groups, overall, running
+from tieout.operators.windows import over_groups, overall, running
 from tieout.plans.items import CELL, is_system
 from tieout.schemas import CREDIT, DEBIT
 from tieout.sources.scratch import materialize

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.money import roundness, size_band
+from tieout.learning.logistic import spelled
+from tieout.operators.joins import lookup
 from tieout.operators.sizes import reusable
-from tieout.operators.skew import lookup, over_groups, position
+from tieout.operators.windows import over_groups, position
 from tieout.plans.items import open_items
 from tieout.schemas import CREDIT, DEBIT
 from tieout.sources.scratch import materialize
@@ -24,9 +26,8 @@ def rank_open_items(items: DataFrame) -> DataFrame:
     The score is 0 for an item that has its source's commonest value in every trait.
     """
     opened = materialize(open_items(items))
-    traits = _traits()
-    bits = {name: F.col("bits")[_spelled(name, value)] for name, value in traits.items()}
-    oddest = F.greatest(*(F.struct(b.alias("bits"), F.lit(n).alias("name")) for n, b in bits.items()))
+    bits = {name: F.col("bits")[spelled(name, value)] for name, value in _traits().items()}
+    named = (F.struct(b.alias("bits"), F.lit(name).alias("name")) for name, b in bits.items())
     scored = lookup(opened, _surprises(items, opened), SOURCE).select(
         "side",
         "id",
@@ -35,7 +36,7 @@ def rank_open_items(items: DataFrame) -> DataFrame:
         "type",
         "amount",
         F.round(sum(bits.values()), 6).alias("score"),
-        oddest["name"].alias("oddest"),
+        F.greatest(*named)["name"].alias("oddest"),
     )
     sortable = reusable(scored.withColumn("ordinariness", -F.col("score")))
     ranked = over_groups(sortable, [], ["ordinariness", "side", "id"], position=position())
@@ -44,10 +45,13 @@ def rank_open_items(items: DataFrame) -> DataFrame:
 
 def _surprises(items: DataFrame, opened: DataFrame) -> DataFrame:
     """Per source, a map of `bits` by trait value. Traits have few values, so the map is small."""
-    spelled = F.array(*(_spelled(name, value) for name, value in _traits().items()))
+    traits = _traits()
+    values = F.array(*(spelled(name, F.col(name)) for name in traits))
     paired = items.withColumn("rows", F.lit(1)).unionByName(opened.withColumn("rows", F.lit(-1)))
     histograms = (
-        paired.select(*SOURCE, "rows", F.posexplode(spelled).alias("trait", "value"))
+        paired.groupBy(*SOURCE, *(value.alias(name) for name, value in traits.items()))
+        .agg(F.sum("rows").alias("rows"))
+        .select(*SOURCE, "rows", F.posexplode(values).alias("trait", "value"))
         .groupBy(*SOURCE, "trait", "value")
         .agg((F.sum("rows") + 1).alias("rows"))
     )
@@ -67,7 +71,3 @@ def _traits() -> dict[str, Column]:
         "weekday": F.weekday("day"),
         "hour": F.hour("transactiontime"),
     }
-
-
-def _spelled(name: str, value: Column) -> Column:
-    return F.concat_ws("=", F.lit(name), value.cast("string"))

@@ -1,4 +1,4 @@
-"""The least total distance at which the smaller of two sets of numbers can be paired into the larger.
+"""The least total distance at which the smaller of two sets of numbers pairs into the larger.
 
 After Karp and Li, "Two special cases of the assignment problem" (1975). Walk through a group in
 ascending order, one step up at each number of the larger side and one down at each of the smaller.
@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.sizes import reusable
-from tieout.operators.skew import over_groups, overall, position, running
+from tieout.operators.windows import over_groups, overall, position, running
 
 
 def least_total_distance(
     rows: DataFrame, keys: Sequence[str], *, is_left: Column, value: str, tiebreak: str
 ) -> DataFrame:
-    """Per group with both sides: `left_rows`, `right_rows` and `least_total`. No nulls in `value`."""
+    """Per group with both sides: `left_rows`, `right_rows`, `least_total`. No `value` is null."""
     left, right = is_left.cast("int"), (~is_left).cast("int")
     walked = over_groups(
         rows,

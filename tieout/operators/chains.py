@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import lookup
+from tieout.operators.joins import lookup
 from tieout.sources.scratch import materialize
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.sizes import reusable
-from tieout.operators.skew import over_groups, position
+from tieout.operators.windows import over_groups, position
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 

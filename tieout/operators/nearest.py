@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.operators.pairing import none_null
 from tieout.operators.sizes import reusable
-from tieout.operators.skew import over_groups, preceding, remaining
+from tieout.operators.windows import over_groups, preceding, remaining
 
 
 def nearest_offer(

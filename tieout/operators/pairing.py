@@ -11,11 +11,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import (
-    KEY_HASH,
-    key_hash,
+from tieout.operators.hot_groups import KEY_HASH, HotGroups, key_hash
+from tieout.operators.windows import (
+    Measure,
     over_groups,
-    over_groups_apart,
+    over_pieces,
+    over_whole_groups,
     overall,
     running,
 )
@@ -28,24 +29,23 @@ def none_null(columns: Sequence[str]) -> Column:
 def with_match_flag(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_left: Column
 ) -> DataFrame:
-    """Add `matched`, and `opposite_rows`: the number of rows of the other side in the group.
+    """Add the row's `rank` on its side of the group, the group's `opposite_rows`, and `matched`.
 
-    A row is matched if its rank is within that number, which takes one shuffle and one sort.
+    A row is matched if its rank is within the opposite rows, which takes one shuffle and one sort.
     """
-    left, right = is_left.cast("int"), (~is_left).cast("int")
     counted = over_groups(
         rows,
         keys,
         order,
-        _left=running(F.sum, left),
-        _right=running(F.sum, right),
-        _lefts=overall(F.sum, left),
-        _rights=overall(F.sum, right),
+        **_rows_so_far(is_left),
+        _lefts=overall(F.sum, is_left.cast("int")),
+        _rights=overall(F.sum, (~is_left).cast("int")),
     )
-    opposite = F.when(~none_null(keys), 0).when(is_left, F.col("_rights")).otherwise(F.col("_lefts"))
+    other_side = F.when(is_left, F.col("_rights")).otherwise(F.col("_lefts"))
+    opposite = F.when(none_null(keys), other_side).otherwise(0)
     return counted.select(
-        *rows.columns, (_rank(is_left) <= opposite).alias("matched"), opposite.alias("opposite_rows")
-    )
+        *rows.columns, _rank(is_left).alias("rank"), opposite.alias("opposite_rows")
+    ).withColumn("matched", F.col("rank") <= F.col("opposite_rows"))
 
 
 def with_partner(
@@ -56,30 +56,31 @@ def with_partner(
     Ordinary groups are shuffled once. Only the rows of hot groups, whose pieces were ranked
     apart, are shuffled again to meet their partners.
     """
-    ordinary, *hot = over_groups_apart(
-        rows,
-        keys,
-        order,
-        _left=running(F.sum, is_left.cast("int")),
-        _right=running(F.sum, (~is_left).cast("int")),
-    )
     couple = Window.partitionBy(KEY_HASH, *keys, "_rank").orderBy("_is_left")
     other = F.coalesce(F.lag("_own").over(couple), F.lead("_own").over(couple))
+    own, ranks = F.when(none_null(keys), F.struct(*take)), _rows_so_far(is_left)
 
-    def meet(ranked: DataFrame, place: Column) -> DataFrame:
-        prepared = ranked.select(
-            *rows.columns,
-            place.alias(KEY_HASH),
-            _rank(is_left).alias("_rank"),
-            is_left.alias("_is_left"),
-            F.when(none_null(keys), F.struct(*take)).alias("_own"),
-        )
-        return prepared.withColumn("_other", other).select(
-            *rows.columns, *(F.col("_other")[name].alias(f"partner_{name}") for name in take)
+    def meet(ranked: DataFrame) -> DataFrame:
+        return (
+            ranked.withColumns({"_rank": _rank(is_left), "_is_left": is_left, "_own": own})
+            .withColumn("_other", other)
+            .select(*rows.columns, *(F.col("_other")[n].alias(f"partner_{n}") for n in take))
         )
 
-    scattered = [meet(part, F.xxhash64(key_hash(keys), _rank(is_left))) for part in hot]
-    return reduce(DataFrame.unionByName, scattered, meet(ordinary, F.col(KEY_HASH)))
+    hot = HotGroups.find(rows, keys, order)
+    if hot is None:
+        return meet(over_whole_groups(rows, keys, order, ranks))
+    ordinary = over_whole_groups(hot.ordinary_rows(rows), keys, order, ranks)
+    hot_rows = hot.hot_rows(rows)
+    by_couple = over_pieces(hot_rows, hot_rows, keys, order, ranks).withColumn(
+        KEY_HASH, F.xxhash64(key_hash(keys), _rank(is_left))
+    )
+    return meet(ordinary).unionByName(meet(by_couple))
+
+
+def _rows_so_far(is_left: Column) -> dict[str, Measure]:
+    left, right = is_left.cast("int"), (~is_left).cast("int")
+    return {"_left": running(F.sum, left), "_right": running(F.sum, right)}
 
 
 def _rank(is_left: Column) -> Column:

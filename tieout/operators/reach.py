@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tieout.operators.pairing import with_partner
 from tieout.operators.sizes import reusable
-from tieout.operators.skew import over_groups, position, preceding, running
+from tieout.operators.windows import over_groups, position, preceding, running
 
 # At one point of the line, ranges open before offers are made and close after.
 _OPENING, _OFFER, _CLOSING = range(3)

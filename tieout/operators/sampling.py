@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.firsts import first_per_group
+from tieout.operators.joins import lookup
 from tieout.operators.sizes import reusable
-from tieout.operators.skew import lookup
 
 _DRAW_RANGE = 2.0**64
 

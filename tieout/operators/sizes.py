@@ -1,27 +1,40 @@
-"""How large a frame is, so that small inputs skip the precautions that large ones need."""
+"""How large a frame is, so that small inputs skip the precautions that large ones need.
+
+Sizes only choose between plans that give the same rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.sources.paths import SharedPath
 from tieout.sources.scratch import materialize
 
-ROWS_PER_PIECE_SETTING = "spark.tieout.rowsPerPiece"
-DEFAULT_ROWS_PER_PIECE = 250_000
+ROWS_PER_TASK_SETTING = "spark.tieout.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 1_000_000
+MAX_BROADCAST_ROWS = 250_000
 
 # A row with its identifier takes about this much room in Parquet.
 STORED_BYTES_PER_ROW = 32
 MAX_FILES_TO_MEASURE = 64
 
 
-def rows_per_piece(spark: SparkSession) -> int:
+def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one group a single task may be given."""
-    return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all files behind `rows` together amount to one piece at most. Starts no job."""
-    stored = _rows_by_file_size(rows)
-    return stored is not None and stored <= rows_per_piece(rows.sparkSession)
+    """Whether one task could take all files behind `rows`, by default 32 MB. Starts no job."""
+    return _is_stored_within(rows, rows_per_task(rows.sparkSession))
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether all files behind `rows` could be broadcast, at most 8 MB. Starts no job."""
+    return _is_stored_within(rows, _broadcast_limit(rows.sparkSession))
+
+
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` are tiny or, lying in many files, are counted and found to be few."""
+    return expected_rows(rows) <= _broadcast_limit(rows.sparkSession)
 
 
 def expected_rows(rows: DataFrame) -> int:
@@ -35,6 +48,15 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return min(MAX_BROADCAST_ROWS, rows_per_task(spark))
+
+
+def _is_stored_within(rows: DataFrame, limit: int) -> bool:
+    stored = _rows_by_file_size(rows)
+    return stored is not None and stored <= limit
+
+
 def _rows_by_file_size(rows: DataFrame) -> int | None:
     spark, files = rows.sparkSession, rows.inputFiles()
     if not 0 < len(files) <= MAX_FILES_TO_MEASURE:

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout import schemas
-from tieout.operators.sizes import reusable, rows_per_piece
-from tieout.operators.skew import lookup
+from tieout.operators.joins import lookup
+from tieout.operators.sizes import reusable, rows_per_task
 
 MAX_VALUES_PER_TILE = 20_000
 
@@ -29,7 +29,7 @@ def sums_of_two(values: DataFrame, keys: Sequence[str], is_part: Column) -> Data
     `values` has a row per group, role and distinct positive integer `value`, with its number of
     `copies`. Copies of a part count as different parts. Keys must not be null.
     """
-    tile_values = min(MAX_VALUES_PER_TILE, rows_per_piece(values.sparkSession))
+    tile_values = min(MAX_VALUES_PER_TILE, rows_per_task(values.sparkSession))
     # A divisor that ends in 1 spreads round amounts over all remainders.
     divisor = (10 * F.floor(F.count("*") / tile_values) + 1).alias("divisor")
     sized = lookup(values, reusable(values.groupBy(*keys).agg(divisor)), keys)

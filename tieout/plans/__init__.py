@@ -1 +1 @@
-"""The reconciliation logic: functions from DataFrames to DataFrames, and the jobs that store them."""
+"""The jobs of a reconciliation, as functions from DataFrames and books to DataFrames."""

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout import schemas
+from tieout.operators.joins import Touched
 from tieout.operators.sizes import reusable
-from tieout.operators.skew import restrict
 from tieout.plans.importing import (
     merge_bank_feed,
     merge_system_feed,
@@ -17,37 +17,44 @@ from tieout.plans.pair_map import fresh_entries, upsert_pairs
 from tieout.plans.summary import summarize
 from tieout.scope import Period
 from tieout.session import side_by_side
-from tieout.sources.books import Books, TableSpec
+from tieout.sources.books import LEDGER, STATEMENTS, Books
 from tieout.sources.scratch import materialize
+from tieout.sources.table import TableSpec
 
 RUN_SUMMARIES = TableSpec("run_summaries", schemas.RUN_SUMMARIES, ["filename"])
+WRITER = "backfill"
 
 
 def backfill(
-    books: Books, system_feed: DataFrame, bank_feed: DataFrame, period: Period, job: str
+    books: Books, system_feed: DataFrame, bank_feed: DataFrame, period: Period
 ) -> DataFrame:
     """Import and reconcile every run in the feeds; store and return a summary per run.
 
     The outcome is that of doing the runs one by one in name order. A key belongs to the first run
-    that brings it and no cell spans two runs, so all runs share one import and one pairing.
-    Starting again under the same `job` name resumes after a stop; other feeds need another name.
+    that brings it and no cell spans two runs, so all runs share one import and one pairing. Added
+    rows are signed, so starting again after a stop also counts those of the first attempt.
     """
-    system_added, bank_added = side_by_side(
+    side_by_side(
         books.spark,
-        lambda: merge_system_feed(books, system_feed, job),
-        lambda: merge_bank_feed(books, bank_feed, job),
+        lambda: merge_system_feed(books, system_feed, WRITER),
+        lambda: merge_bank_feed(books, bank_feed, WRITER),
     )
+    signed = (books.table(spec).read(with_writer=True) for spec in (LEDGER, STATEMENTS))
+    added = all_items(*(rows.where(F.col("writer") == WRITER) for rows in signed))
     delivered = system_feed.select("filename").union(bank_feed.select("reconcilefile")).toDF("file")
     runs = materialize(
-        delivered.unionByName(all_items(system_added, bank_added), allowMissingColumns=True)
+        delivered.unionByName(added, allowMissingColumns=True)
         .groupBy("file")
         .agg(
+            F.bool_or(F.isnull("side")).alias("delivered"),
             F.count_if(F.col("side") == schemas.SYSTEM).alias("system_added"),
             F.count_if(F.col("side") == schemas.BANK).alias("bank_added"),
         )
+        .where("delivered")
+        .drop("delivered")
     )
     in_period = all_items(period.system_rows(books.system), period.bank_rows(books.bank))
-    items = restrict(in_period, runs, ["file"])
+    items = Touched(runs, ["file"]).rows_of(in_period)
     summaries = (
         runs.withColumnRenamed("file", "filename")
         .join(summarize(items, ["filename"]), "filename", "left")
@@ -69,7 +76,7 @@ def partner_changes(
     """
     new_rows = all_items(new_system_rows(system_feed, system), new_bank_rows(bank_feed, bank))
     added = materialize(new_rows)
-    stored = reusable(restrict(all_items(system, bank), added, CELL))
+    stored = reusable(Touched(added, CELL).rows_of(all_items(system, bank)))
     before = fresh_entries(stored).toDF("trxid", "old_uniqueidentifier")
     after = fresh_entries(stored.unionByName(added)).toDF("trxid", "new_uniqueidentifier")
     old, new = F.col("old_uniqueidentifier"), F.col("new_uniqueidentifier")

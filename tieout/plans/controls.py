@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import signed_amount, sum_or_zero
 from tieout.functions.times import plus_seconds, time_literal, whole_seconds_between
+from tieout.operators.joins import lookup
 from tieout.operators.pairing import none_null
 from tieout.operators.sizes import reusable
-from tieout.operators.skew import lookup
 from tieout.plans.items import CELL, flagged, is_system, system_items
 from tieout.schemas import CREDIT, DEBIT, TOTAL
 from tieout.sources.scratch import materialize

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.names import is_csv
 from tieout.operators.firsts import first_per_key
+from tieout.operators.joins import lookup, narrowed
 from tieout.operators.sizes import reusable
-from tieout.operators.skew import lookup
 from tieout.plans.importing import (
     BANK_ORDER,
     SYSTEM_ORDER,
@@ -93,13 +93,14 @@ def bank_conflicts(feed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _beside_kept_row(feed: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def _beside_kept_row(
+    feed: DataFrame, stored: DataFrame, key: str, order: Sequence[str]
+) -> DataFrame:
     """Each distinct feed line with `kept`: its key's stored row or else its first feed row."""
     row = F.struct(*(name for name in stored.columns if name != key))
     firsts = first_per_key(feed, key, order).select(key, row.alias("first"))
-    kept = firsts.join(stored.select(key, row.alias("stored")), key, "left").select(
-        key, F.coalesce("stored", "first").alias("kept")
-    )
+    known = narrowed(stored, feed, [key]).select(key, row.alias("stored"))
+    kept = firsts.join(known, key, "left").select(key, F.coalesce("stored", "first").alias("kept"))
     return lookup(reusable(feed.distinct()), reusable(kept), [key])
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import sum_or_zero
 from tieout.operators.assignment import least_total_distance
+from tieout.operators.joins import lookup
 from tieout.operators.nearest import nearest_offer
 from tieout.operators.pairing import none_null
 from tieout.operators.reach import pair_within_reach
 from tieout.plans.items import CELL, is_system, leftovers, open_items, paired, partnered
-from tieout.schemas import DIFFERENCE, TOTAL
+from tieout.schemas import DEBIT, DIFFERENCE, TOTAL
 from tieout.sources.scratch import materialize
 
 GROUP = ["file", "day", "type"]
@@ -115,3 +116,37 @@ def pairs_within_tolerance(items: DataFrame, tolerance: Decimal) -> DataFrame:
         amount.alias("system_amount"),
         F.col("partner_amount").alias("bank_amount"),
     )
+
+
+def pairs_net_of_fees(items: DataFrame, tariffs: DataFrame, slack: Decimal) -> DataFrame:
+    """As many pairs as possible whose difference is the fee of the statement row's bank.
+
+    `tariffs` has a `fixed` part and a `rate` per `bank`. A bank takes its fee off a credit and
+    adds it to a debit. That is undone on each open statement row, which then seeks an open
+    transaction within `slack` of the result.
+    """
+    sign = F.when(F.col("type") == DEBIT, 1).otherwise(-1)
+    gross = F.try_divide(F.col("amount") - sign * F.col("fixed"), 1 + sign * F.col("rate"))
+    opened = leftovers(items.select("side", "id", "bank", *CELL))
+    priced = lookup(opened, tariffs, ["bank"]).select(
+        *opened.columns, gross.try_cast(DIFFERENCE).alias("gross")
+    )
+    pairs = pair_within_reach(
+        priced.where(is_system() | (F.col("gross") > 0)),
+        GROUP,
+        is_seeker=~is_system(),
+        low=F.col("gross") - slack,
+        high=F.col("gross") + slack,
+        point=F.col("amount"),
+        tiebreak="id",
+        take=["id", "amount"],
+    )
+    return pairs.select(
+        F.col("partner_id").alias("trxid"),
+        F.col("id").alias("uniqueidentifier"),
+        "bank",
+        *GROUP,
+        F.col("partner_amount").alias("system_amount"),
+        F.col("amount").alias("bank_amount"),
+        F.abs(F.col("amount") - F.col("partner_amount")).cast(DIFFERENCE).alias("fee"),
+    )

@@ -11,11 +11,11 @@ from tieout import schemas
 from tieout.functions.money import type_from_sign
 from tieout.functions.names import bank_of_file
 from tieout.operators.firsts import first_per_key
-from tieout.operators.skew import lookup
+from tieout.operators.joins import lookup, narrowed
 from tieout.sources.books import LEDGER, REJECTED, STATEMENTS, Books
 from tieout.sources.csv_in import BANK_LAYOUT, SYSTEM_LAYOUT, Layout, csv_names, read_folder
 from tieout.sources.paths import SharedPath
-from tieout.sources.table import Step, Table
+from tieout.sources.table import Table
 
 SYSTEM_ORDER = ["filename", "line_no"]
 BANK_ORDER = ["reconcilefile", "filename", "line_no"]
@@ -45,7 +45,8 @@ def new_bank_rows(feed: DataFrame, stored: DataFrame) -> DataFrame:
 
 def unknown_firsts(rows: DataFrame, stored: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Repeats collapse before the join, which so sees each key once and reads only stored keys."""
-    return first_per_key(rows, key, order).join(stored.select(key), key, "left_anti")
+    known = narrowed(stored.select(key), rows, [key])
+    return first_per_key(rows, key, order).join(known, key, "left_anti")
 
 
 def rejected_files(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -96,26 +97,24 @@ def _sound_rows(books: Books, folder: SharedPath, layout: Layout) -> DataFrame:
     """The typed rows of the sound files. One that was rejected before leaves the list."""
     lines = read_folder(folder, layout)
     listed = books.table(REJECTED[layout.side])
-    delivered = F.col("filename").isin(csv_names(folder))
-    listed.restate(listed.read().where(delivered), rejected_files(lines, layout))
+    delivered = schemas.texts(books.spark, filename=csv_names(folder))
+    listed_before = listed.read().join(delivered, "filename", "left_semi")
+    listed.restate(listed_before, rejected_files(lines, layout))
     return accepted_rows(lines, listed.read())
 
 
-def merge_system_feed(books: Books, feed: DataFrame, job: str) -> DataFrame:
-    """Add a feed's unknown transactions to the ledger and return them.
-
-    Repeating the merge under the same `job` name returns the same rows and adds nothing.
-    """
+def merge_system_feed(books: Books, feed: DataFrame, writer: str = "merge") -> DataFrame:
+    """Add a feed's unknown transactions to the ledger, signed by `writer`, and return them."""
     ledger = books.table(LEDGER)
-    return _append_once(ledger, new_system_rows(feed, ledger.read()), job)
+    return _append(ledger, new_system_rows(feed, ledger.read()), writer)
 
 
-def merge_bank_feed(books: Books, feed: DataFrame, job: str) -> DataFrame:
+def merge_bank_feed(books: Books, feed: DataFrame, writer: str = "merge") -> DataFrame:
     """`merge_system_feed` for signed statement rows and the bank table."""
     statements = books.table(STATEMENTS)
-    return _append_once(statements, new_bank_rows(feed, statements.read()), job)
+    return _append(statements, new_bank_rows(feed, statements.read()), writer)
 
 
-def _append_once(table: Table, rows: DataFrame, job: str) -> DataFrame:
-    table.append(rows, Step(job))
-    return table.last_changes(job).select(table.schema.names)
+def _append(table: Table, rows: DataFrame, writer: str) -> DataFrame:
+    table.append(rows, table.next_step(writer))
+    return table.last_changes(writer).select(table.schema.names)

@@ -27,6 +27,21 @@ def pair_details(items: DataFrame) -> DataFrame:
     )
 
 
+def candidate_ranks(items: DataFrame) -> DataFrame:
+    """Every item's `rank` by id among its like, and how many `candidates` the other side has.
+
+    It is matched if the candidates last until its turn. Items with a null have no cell or rank.
+    """
+    return flagged(items).select(
+        "side",
+        "id",
+        *CELL,
+        F.when(none_null(CELL), F.col("rank")).alias("rank"),
+        F.col("opposite_rows").alias("candidates"),
+        "matched",
+    )
+
+
 def status_ledger(items: DataFrame) -> DataFrame:
     """Every item, 'matched' or 'open', with its partner and the bank that is involved."""
     return partnered(items, ["id", "bank"]).select(

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tieout.functions.money import signed_amount, sum_or_zero
 from tieout.functions.times import microseconds_between
 from tieout.operators.firsts import first_per_group
+from tieout.operators.joins import lookup
 from tieout.operators.pairing import none_null, with_partner
 from tieout.operators.sizes import reusable
-from tieout.operators.skew import lookup
-from tieout.plans.items import flagged, is_system, leftovers, open_items
+from tieout.plans.items import CELL, flagged, is_system, leftovers, open_items
 from tieout.schemas import CREDIT, DEBIT, TOTAL
 from tieout.sources.scratch import materialize
 
@@ -49,8 +50,8 @@ def largest(items: DataFrame, count: int) -> DataFrame:
     return ranked.select("side", "id", "bank", place, "amount", "type", "day")
 
 
-def reasons(items: DataFrame, near_days: int) -> DataFrame:
-    """Each open item's likeliest cause, from the most to the least certain.
+def with_reasons(items: DataFrame, near_days: int) -> DataFrame:
+    """Each open item with the `reason` that is its likeliest cause, the most certain first.
 
     'incomplete' lacks a day, type or amount, and 'surplus' lost to a lower id in its cell.
     Otherwise an open item of the other side with the same amount may lie in an 'other_file', on an
@@ -58,7 +59,7 @@ def reasons(items: DataFrame, near_days: int) -> DataFrame:
     """
     lot = ["side", "day", "type", "amount"]
     unmatched = flagged(items).where(~F.col("matched"))
-    opened = materialize(unmatched.select("id", "opposite_rows", *lot))
+    opened = materialize(unmatched.select("id", "file", "opposite_rows", *lot))
 
     # Among distinct lots, one amount has only a few rows for each day of the calendar.
     same_amount = Window.partitionBy("amount", "type").orderBy(F.unix_date("day"))
@@ -73,13 +74,34 @@ def reasons(items: DataFrame, near_days: int) -> DataFrame:
         .when(F.col("opposite_rows") > 0, "surplus")
         .otherwise(F.coalesce("hint", F.lit("unexplained")))
     )
-    return lookup(opened, reusable(hints), lot).select("side", "id", reason.alias("reason"))
+    return lookup(opened, reusable(hints), lot).select("side", "id", *CELL, reason.alias("reason"))
 
 
 def _has_both_sides(window: WindowSpec) -> Column:
     return F.min(is_system()).over(window) != F.max(is_system()).over(window)
 
 
+def reconciliation_statement(items: DataFrame, near_days: int) -> DataFrame:
+    """Per file, the way from the ledger's net flow to that of the banks, by cause.
+
+    The `net_amount` of section 'system' and of the corrections 'system_only' and 'bank_only', which
+    have a line for each reason, add up to that of section 'bank'.
+    """
+    signed = signed_amount(F.col("amount"), F.col("type"))
+    flows = items.select("file", F.col("side").alias("section"), signed.alias("net"))
+    corrections = with_reasons(items, near_days).select(
+        "file",
+        F.concat("side", F.lit("_only")).alias("section"),
+        "reason",
+        F.when(is_system(), -signed).otherwise(signed).alias("net"),
+    )
+    return (
+        corrections.unionByName(flows, allowMissingColumns=True)
+        .groupBy("file", "section", "reason")
+        .agg(F.count("*").alias("row_count"), sum_or_zero(F.col("net")).alias("net_amount"))
+    )
+
+
 def reversals(items: DataFrame) -> DataFrame:
     """Open debits and credits of the ledger that cancel each other on their day, in time order."""
     typed = items.where(F.col("type").isin(DEBIT, CREDIT))

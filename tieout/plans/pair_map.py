@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.chains import chain_ends
+from tieout.operators.joins import lookup
 from tieout.operators.sizes import reusable
-from tieout.operators.skew import lookup, over_groups, overall
+from tieout.operators.windows import over_groups, overall
 from tieout.plans.items import (
     CELL,
     all_items,
@@ -101,8 +102,8 @@ def duplicate_bank_ids(system: DataFrame, bank: DataFrame, pair_map: DataFrame)
 def with_named_rows(entries: DataFrame, system: DataFrame, bank: DataFrame) -> DataFrame:
     """Add the items an entry names as structs `system` and `statement`; null for an absent row."""
     details = F.struct(*CELL, "bank", "transactiontime")
-    statements = bank_items(bank).select(F.col("id").alias("uniqueidentifier"), details.alias("statement"))
-    ledger = system_items(system).select(F.col("id").alias("trxid"), details.alias("system"))
+    statements = bank_items(bank).select("id", details).toDF("uniqueidentifier", "statement")
+    ledger = system_items(system).select("id", details).toDF("trxid", "system")
     return lookup(reusable(lookup(entries, statements, ["uniqueidentifier"])), ledger, ["trxid"])
 
 
@@ -117,8 +118,8 @@ def _first_problem() -> Column:
 
 def faulty_entries(system: DataFrame, bank: DataFrame, pair_map: DataFrame) -> DataFrame:
     """The entries whose rows are absent or don't share a cell, with the first `problem`."""
-    checked = with_named_rows(pair_map, system, bank).select(*ENTRY, _first_problem().alias("problem"))
-    return checked.where(F.col("problem").isNotNull())
+    named = with_named_rows(pair_map, system, bank)
+    return named.select(*ENTRY, _first_problem().alias("problem")).where(F.isnotnull("problem"))
 
 
 def keep_stored_pairs(system: DataFrame, bank: DataFrame, pair_map: DataFrame) -> DataFrame:
@@ -133,7 +134,8 @@ def keep_stored_pairs(system: DataFrame, bank: DataFrame, pair_map: DataFrame) -
         .agg(F.min("trxid").alias("trxid"))
     )
     statements = bank_items(bank).withColumnRenamed("id", "uniqueidentifier")
-    kept = materialize(claims.join(statements, ["uniqueidentifier", *CELL], "left_semi").select(ENTRY))
+    holding = claims.join(statements, ["uniqueidentifier", *CELL], "left_semi")
+    kept = materialize(holding.select(ENTRY))
     rest = all_items(
         system.join(kept.select("trxid"), "trxid", "left_anti"),
         bank.join(kept.select("uniqueidentifier"), "uniqueidentifier", "left_anti"),
@@ -152,13 +154,12 @@ def conflict_cases(items: DataFrame, pair_map: DataFrame) -> DataFrame:
     """
     fresh = fresh_entries(items).withColumnRenamed("uniqueidentifier", "fresh")
     stored = pair_map.select("trxid", F.col("uniqueidentifier").alias("stored")).dropna()
-    contradicts = F.coalesce(F.col("fresh") != F.col("stored"), F.lit(False))
+    contradicts = F.coalesce(F.col("fresh") != F.col("stored"), F.lit(False)).alias("links")
+    node = F.coalesce("stored", "fresh").alias("node")
     owners = materialize(
-        fresh.join(stored, "trxid", "full").select(
-            "trxid", "fresh", F.coalesce("stored", "fresh").alias("node"), contradicts.alias("links")
-        )
+        fresh.join(stored, "trxid", "full").select("trxid", "fresh", node, contradicts)
     )
-    links = owners.where("links").select(F.col("fresh").alias("node"), F.col("node").alias("target"))
+    links = owners.where("links").select("fresh", "node").toDF("node", "target")
     placed = lookup(owners, chain_ends(links), ["node"]).select(
         "trxid", "links", "in_loop", F.coalesce("end", "node").alias("end")
     )

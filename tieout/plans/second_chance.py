@@ -1,14 +1,14 @@
 """Pairing open items whose amounts agree but whose file, day or sign doesn't."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.reach import pair_within_reach
+from tieout.operators.sizes import reusable
 from tieout.plans.items import CELL, is_system, leftovers, paired, partnered
-from tieout.schemas import CREDIT, DEBIT
+from tieout.schemas import CREDIT, DEBIT, TEXT
 from tieout.sources.scratch import materialize
 
 LOT = ["day", "type", "amount"]
@@ -24,15 +24,25 @@ class Rule:
     opposite_type: bool = False
 
     def apply(self, items: DataFrame) -> DataFrame:
-        """The items with `partner_id`. Statement rows are moved to where their partners lie."""
+        """Give the transactions that this rule pairs their `uniqueidentifier` and `rule`.
+
+        Statement rows are moved to where their partners lie, and leave once they are paired.
+        """
         kind = F.col("type")
         opposite = F.when(kind == DEBIT, CREDIT).when(kind == CREDIT, DEBIT)
         meeting = {
+            "_free": F.when(F.isnull("rule"), True),
             "_day": F.date_sub("day", F.when(is_system(), 0).otherwise(self.days_later)),
             "_type": F.when(is_system(), kind).otherwise(opposite) if self.opposite_type else kind,
         }
         keys = ["amount", *meeting, *(["file"] if self.same_file else [])]
-        return partnered(items.withColumns(meeting), keys=keys).drop(*meeting)
+        tried = partnered(items.withColumns(meeting), keys=keys)
+        outcome = {
+            "uniqueidentifier": F.coalesce("uniqueidentifier", "partner_id"),
+            "rule": F.when(F.isnull("partner_id"), F.col("rule")).otherwise(self.name),
+        }
+        kept = tried.where(is_system() | F.isnull("partner_id"))
+        return kept.withColumns(outcome).select(items.columns)
 
 
 WATERFALL = (
@@ -48,18 +58,20 @@ WATERFALL = (
 def waterfall(items: DataFrame, rules: tuple[Rule, ...] = WATERFALL) -> DataFrame:
     """Each transaction with its partner and the first `rule` that found one, else 'open'.
 
-    A pass sees only what earlier ones left, so all but the first work on a fraction of the rows.
+    The first pass settles most rows, and the others only ever see what it leaves.
     """
-    remaining, settled = items.select("side", "id", *CELL), []
-    for rule in rules:
-        tried = materialize(rule.apply(remaining).where(is_system() | F.isnull("partner_id")))
-        settled.append(tried.where(F.isnotnull("partner_id")).withColumn("rule", F.lit(rule.name)))
-        remaining = tried.where(F.isnull("partner_id")).drop("partner_id")
-    settled.append(remaining.withColumns({"partner_id": F.lit(None), "rule": F.lit("open")}))
+    no_text = F.lit(None).cast(TEXT)
+    untried = items.select("side", "id", *CELL).withColumns(
+        {"uniqueidentifier": no_text, "rule": no_text}
+    )
+    first = materialize(rules[0].apply(untried))
+    rest = first.where(F.isnull("rule"))
+    for number, rule in enumerate(rules[1:]):
+        rest = rule.apply(reusable(rest) if number else rest)
     return (
-        reduce(DataFrame.unionByName, settled)
-        .where(is_system())
-        .select(F.col("id").alias("trxid"), F.col("partner_id").alias("uniqueidentifier"), "rule")
+        first.where(F.isnotnull("rule"))
+        .unionByName(rest.where(is_system()).fillna({"rule": "open"}))
+        .select(F.col("id").alias("trxid"), "uniqueidentifier", "rule")
     )
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import to_cents
 from tieout.functions.times import plus_seconds
+from tieout.operators.joins import lookup
 from tieout.operators.sizes import reusable
-from tieout.operators.skew import lookup, over_groups, preceding, running
 from tieout.operators.two_sum import sums_of_two
+from tieout.operators.windows import over_groups, preceding, running
 from tieout.plans.items import is_system, open_items, paired
 from tieout.schemas import MONEY, SYSTEM
 from tieout.sources.scratch import materialize

@@ -25,6 +25,7 @@ LABELS = {
     "total_discrepancies": "Total discrepancies",
 }
 
+# The grouping id of each level: a set bit stands for a column that is rolled up.
 ROLLUP_LEVELS = {"type": 0b000, "day": 0b001, "file": 0b011, "total": 0b111}
 
 
@@ -75,8 +76,8 @@ def rollup(items: DataFrame) -> DataFrame:
     # Rolling up no rows gives no grand total, so an empty line joins in and its groups drop out.
     blank = items.sparkSession.range(1).select(F.lit(None).cast(TEXT).alias("filename"))
     finest = summarize(items, groups).unionByName(blank, allowMissingColumns=True)
-    level = F.coalesce(*(F.when(F.grouping_id() == id_, name) for name, id_ in ROLLUP_LEVELS.items()))
-    totals = finest.rollup(*groups).agg(level.alias("level"), *_added_up())
+    levels = (F.when(F.grouping_id() == bits, name) for name, bits in ROLLUP_LEVELS.items())
+    totals = finest.rollup(*groups).agg(F.coalesce(*levels).alias("level"), *_added_up())
     wanted = (F.col("processed") > 0) | (F.col("level") == "total")
     return totals.where(wanted).select("level", *groups, *SUMMARY.names)
 
@@ -95,8 +96,13 @@ def summarize_requests(requests: DataFrame, system: DataFrame, bank: DataFrame)
         first.alias("first"),
         last.alias("last"),
     )
-    daily = summarize(all_items(system, bank), ["filename", "day"]).withColumnRenamed("filename", "file")
-    covered = (F.col("filename") == F.col("file")) & F.col("day").between(F.col("first"), F.col("last"))
+    daily = summarize(all_items(system, bank), ["filename", "day"])
+    in_range = F.col("day").between(F.col("first"), F.col("last"))
+    covered = (F.col("filename") == F.col("file")) & in_range
     request = ["request_id", "valid", "filename"]
-    totals = asked.join(daily, covered, "left").groupBy(*request).agg(*_added_up())
-    return totals.select(*request, *(F.when(F.col("valid"), F.col(n)).alias(n) for n in SUMMARY.names))
+    return (
+        asked.join(daily.withColumnRenamed("filename", "file"), covered, "left")
+        .groupBy(*request)
+        .agg(*_added_up())
+        .select(*request, *(F.when(F.col("valid"), F.col(n)).alias(n) for n in SUMMARY.names))
+    )

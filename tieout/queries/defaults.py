@@ -12,6 +12,8 @@ WEEK_END = datetime(2025, 3, 30)
 # How many days a bank may take to post a payment, and by what share its amount may be off.
 POSTING_DAYS = 3
 AMOUNT_TOLERANCE = Decimal("0.02")
+# How far rounding may move an amount from what a bank's tariff predicts.
+FEE_SLACK = Decimal("0.05")
 
 # Each model learns from what lies before its cutoff and predicts what follows.
 RISK_CUTOFF = date(2025, 3, 3)

@@ -30,6 +30,14 @@ def quarantine_bad_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return save(system.unionByName(bank), work_folder(spark, "quarantine"))
 
 
+def import_rejected_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The files that an import would turn away, each with the place and kind of its first fault."""
+    data = Dataset(spark, sf_dir)
+    system = importing.rejected_files(parse_lines(data.system_lines, SYSTEM_LAYOUT), SYSTEM_LAYOUT)
+    bank = importing.rejected_files(parse_lines(data.bank_lines, BANK_LAYOUT), BANK_LAYOUT)
+    return system.unionByName(bank)
+
+
 def import_file_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Account for every delivered file: ignored, rejected or loaded, and the rows that it adds."""
     data = Dataset(spark, sf_dir)
@@ -44,13 +52,13 @@ def import_file_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merge_system_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the staged transactions whose ids the ledger lacks, and return those that are added."""
     data = Dataset(spark, sf_dir)
-    return importing.merge_system_feed(data.working_books(), data.system_feed, "merge")
+    return importing.merge_system_feed(data.working_books(), data.system_feed)
 
 
 def merge_bank_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the staged statement rows whose ids are unknown, and return those that are added."""
     data = Dataset(spark, sf_dir)
-    return importing.merge_bank_feed(data.working_books(), data.bank_feed, "merge")
+    return importing.merge_bank_feed(data.working_books(), data.bank_feed)
 
 
 def system_key_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:

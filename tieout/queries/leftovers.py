@@ -18,7 +18,14 @@ def open_item_aging(spark: SparkSession, sf_dir: str, as_of: date = CLOSING_DAY)
 
 def open_item_reasons(spark: SparkSession, sf_dir: str, near_days: int = POSTING_DAYS) -> DataFrame:
     """Every open row with its likeliest cause, which routes it to the right clerk."""
-    return open_items.reasons(history(spark, sf_dir), near_days)
+    return open_items.with_reasons(history(spark, sf_dir), near_days).select("side", "id", "reason")
+
+
+def reconciliation_statement(
+    spark: SparkSession, sf_dir: str, near_days: int = POSTING_DAYS
+) -> DataFrame:
+    """The statement that an accountant signs: per file, from the ledger's total to the banks'."""
+    return open_items.reconciliation_statement(history(spark, sf_dir), near_days)
 
 
 def largest_open_items(spark: SparkSession, sf_dir: str, count: int = 100) -> DataFrame:

@@ -13,8 +13,9 @@ def reconcile_map_upsert(
 ) -> DataFrame:
     """Store the newest run's pairs; return the map, each entry 'inserted', 'updated' or 'kept'."""
     data = Dataset(spark, sf_dir)
+    before = data.pair_map
     after = pair_map.upsert_pairs(data.working_books(), latest_run(data, from_date, to_date))
-    return pair_map.describe_changes(data.pair_map, after)
+    return pair_map.describe_changes(before, after)
 
 
 def map_rebuild_scope(

@@ -1,12 +1,14 @@
 """Models that learn from the books up to a cutoff and judge what comes after it."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.learning import fees, open_risk, pair_scores, unusual, volume
+from tieout.plans.discrepancies import pairs_net_of_fees
 from tieout.plans.pair_map import with_named_rows
-from tieout.queries.defaults import FORECAST_CUTOFF, REVIEW_CUTOFF, RISK_CUTOFF
+from tieout.queries.defaults import FEE_SLACK, FORECAST_CUTOFF, REVIEW_CUTOFF, RISK_CUTOFF
 from tieout.queries.inputs import history
 from tieout.sources.dataset import Dataset
 from tieout.sources.scratch import materialize
@@ -26,6 +28,12 @@ def learn_bank_fees(
     return fees.predict_fees(_reviews(Dataset(spark, sf_dir)), cutoff)
 
 
+def match_net_of_fees(spark: SparkSession, sf_dir: str, slack: Decimal = FEE_SLACK) -> DataFrame:
+    """Pair the open rows that differ by just what the clerks' verdicts show their bank charges."""
+    tariffs = fees.fit_tariffs(fees.fee_cases(_reviews(Dataset(spark, sf_dir))))
+    return pairs_net_of_fees(history(spark, sf_dir), tariffs, slack)
+
+
 def learn_open_risk(spark: SparkSession, sf_dir: str, cutoff: date = RISK_CUTOFF) -> DataFrame:
     """How likely each later transaction is to stay open, judged before its statements arrive."""
     return open_risk.predict_open_risk(history(spark, sf_dir), cutoff)

@@ -42,8 +42,7 @@ def reconcile_backfill(
 ) -> DataFrame:
     """Catch up on all runs in the staged feeds: store their rows and pairs, and summarize each."""
     data, period = Dataset(spark, sf_dir), Period.parse(from_date, to_date)
-    books = data.working_books()
-    return backfill.backfill(books, data.system_feed, data.bank_feed, period, "backfill")
+    return backfill.backfill(data.working_books(), data.system_feed, data.bank_feed, period)
 
 
 def rematch_after_import(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,6 +58,13 @@ def match_pairs(
     return matching.pair_details(latest_run(Dataset(spark, sf_dir), from_date, to_date))
 
 
+def match_candidate_ranks(
+    spark: SparkSession, sf_dir: str, from_date: str = FROM_DATE, to_date: str = TO_DATE
+) -> DataFrame:
+    """Why each row of the newest run is paired or not: its place in line and its candidates."""
+    return matching.candidate_ranks(latest_run(Dataset(spark, sf_dir), from_date, to_date))
+
+
 def match_status_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every row of both sides with its status and partner, for audit and reporting."""
     return save(matching.status_ledger(history(spark, sf_dir)), work_folder(spark, "status-ledger"))

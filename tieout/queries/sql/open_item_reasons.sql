@@ -1,12 +1 @@
-SELECT side, id,
-       CASE WHEN day IS NULL OR type IS NULL OR amount IS NULL THEN 'incomplete'
-            WHEN EXISTS (FROM items x WHERE x.side <> o.side AND x.amount = o.amount
-                         AND x.day = o.day AND x.type = o.type AND x.file = o.file) THEN 'surplus'
-            WHEN EXISTS (FROM leftovers x WHERE x.side <> o.side AND x.amount = o.amount
-                         AND x.day = o.day AND x.type = o.type) THEN 'other_file'
-            WHEN EXISTS (FROM leftovers x WHERE x.side <> o.side AND x.amount = o.amount
-                         AND abs(x.day - o.day) <= 3 AND x.type = o.type) THEN 'other_day'
-            WHEN EXISTS (FROM leftovers x WHERE x.side <> o.side AND x.amount = o.amount
-                         AND x.day = o.day) THEN 'other_type'
-            ELSE 'unexplained' END AS reason
-FROM open_items o
+SELECT side, id, reason FROM explained_items

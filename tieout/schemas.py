@@ -1,5 +1,8 @@
 """Column types and the schemas of every table the library reads or keeps."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
@@ -38,6 +41,12 @@ def no_rows(spark: SparkSession, shape: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).where("false")
 
 
+def texts(spark: SparkSession, **columns: Sequence[str | None]) -> DataFrame:
+    """A frame of text `columns` from a listing. Sent through Arrow, it needs no Python worker."""
+    arrays = {name: pa.array(values, pa.string()) for name, values in columns.items()}
+    return spark.createDataFrame(pa.table(arrays))
+
+
 SYSTEM_CSV = schema(trxid=TEXT, amount=MONEY, type=TEXT, transactiontime=TIME)
 BANK_CSV = schema(uniqueidentifier=TEXT, amount=MONEY, date=DAY)
 

@@ -1,25 +1,10 @@
 """The books: the tables that last from run to run, together in one folder."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tieout import schemas
 from tieout.sources.paths import SharedPath
-from tieout.sources.table import Table
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """A table's name and shape; see `Table` for `key` and `cluster_by`."""
-
-    name: str
-    schema: StructType
-    key: Sequence[str]
-    cluster_by: Sequence[str] = ()
-
+from tieout.sources.table import Table, TableSpec
 
 LEDGER = TableSpec("system_trx", schemas.SYSTEM_TRX, ["trxid"], ["filename", "transactiontime"])
 STATEMENTS = TableSpec(
@@ -48,7 +33,15 @@ class Books:
         """Open a table at its latest version."""
         has_base = self.start_from and spec in (LEDGER, STATEMENTS, PAIR_MAP)
         base = f"{self.start_from}/{spec.name}.parquet" if has_base else None
-        return Table(self.folder / spec.name, spec.schema, spec.key, spec.cluster_by, base)
+        return Table(self.folder / spec.name, spec, base)
+
+    def tables(self) -> dict[str, Table]:
+        """Every table that some job has created here, by name."""
+        found = {name: Table.found_at(self.folder / name) for name in self.folder.folder_names()}
+        return {name: table for name, table in found.items() if table}
+
+    def exist(self) -> bool:
+        return any((self.folder / spec.name).exists() for spec in (LEDGER, STATEMENTS))
 
     @property
     def reports(self) -> SharedPath:

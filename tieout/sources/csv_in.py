@@ -18,7 +18,7 @@ from tieout.functions.csv_fields import field_text, split_fields
 from tieout.functions.money import parse_amount
 from tieout.functions.names import CSV_SUFFIX, decoded_file_name, is_csv
 from tieout.functions.times import parse_day, parse_time
-from tieout.operators.skew import lookup
+from tieout.operators.joins import lookup
 from tieout.schemas import BANK, CSV_LINES, SYSTEM, no_rows
 from tieout.sources.paths import SharedPath
 from tieout.sources.scratch import materialize

@@ -13,14 +13,13 @@ from datetime import UTC, datetime
 from typing import NamedTuple
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout import schemas
 from tieout.functions.names import CSV_SUFFIX, decoded_file_name
-from tieout.operators.skew import lookup
+from tieout.operators.joins import lookup
 from tieout.sources.paths import OwnFolder, SharedPath
 
 SUPERSEDED = "_superseded"
@@ -132,8 +131,8 @@ def read_published(folder: SharedPath, files: list[Published], shape: StructType
         return schemas.no_rows(spark, schemas.schema(*shape, group=schemas.TEXT))
     rows = spark.read.schema(shape).options(**_READ_OPTIONS).csv(folder.glob(f"*{CSV_SUFFIX}"))
     named = rows.withColumn("name", decoded_file_name(F.col("_metadata.file_name")))
-    listing = pa.table([pa.array(column, pa.string()) for column in zip(*files)], Published._fields)
-    return lookup(named, spark.createDataFrame(listing), ["name"], "inner").drop("name")
+    listing = schemas.texts(spark, name=[f.name for f in files], group=[f.group for f in files])
+    return lookup(named, listing, ["name"], "inner").drop("name")
 
 
 def _write_parts(

@@ -1,11 +1,16 @@
-"""A folder of input tables, each a Parquet file or folder named `<table>.parquet`."""
+"""A folder of input tables, each a Parquet file or folder named `<table>.parquet`.
+
+The folder may also be that of some `Books`. The ledger, the statement rows and the map are then
+the books' own, and jobs that store something store it there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tieout import schemas
-from tieout.sources.books import Books
+from tieout.sources.books import LEDGER, PAIR_MAP, STATEMENTS, Books
 from tieout.sources.scratch import work_folder
+from tieout.sources.table import TableSpec
 
 FILES_PER_BATCH = 10_000
 # By default Spark's file streams skip a file that is a week older than the newest they have seen.
@@ -13,26 +18,35 @@ NEVER_TOO_OLD = "36500d"
 
 
 class Dataset:
-    """Read-only access to the tables. Schemas are fixed, so opening one starts no job."""
+    """Access to the tables. Schemas are fixed, so opening one starts no job."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        books = Books(spark, folder)
+        self._books = books if books.exist() else None
+
+    def working_books(self) -> Books:
+        """The folder's books or else new ones that start from its tables, which never change."""
+        return self._books or Books(self.spark, work_folder(self.spark, "books"), self.folder)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
+    def _stored(self, spec: TableSpec) -> DataFrame:
+        return self._books.table(spec).read() if self._books else self._read(spec.name, spec.schema)
+
     @property
     def system(self) -> DataFrame:
-        return self._read("system_trx", schemas.SYSTEM_TRX)
+        return self._stored(LEDGER)
 
     @property
     def bank(self) -> DataFrame:
-        return self._read("bank_trx", schemas.BANK_TRX)
+        return self._stored(STATEMENTS)
 
     @property
     def pair_map(self) -> DataFrame:
-        return self._read("reconciliation_map", schemas.RECONCILIATION_MAP)
+        return self._stored(PAIR_MAP)
 
     @property
     def system_lines(self) -> DataFrame:
@@ -70,10 +84,6 @@ class Dataset:
         """Written as a glob, a stream's path may name a single file as well as a folder."""
         return feed_stream(self.spark, f"{self.folder}/{{{name}.parquet}}", schema)
 
-    def working_books(self) -> Books:
-        """New books that start from the stored tables here, which themselves never change."""
-        return Books(self.spark, work_folder(self.spark, "books"), start_from=self.folder)
-
 
 def feed_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH

@@ -1,4 +1,4 @@
-"""Names and small control files on any file system Spark can reach. Rows never pass through here."""
+"""Names and small control files on any file system Spark can reach. No rows pass through here."""
 
 import re
 from urllib.parse import unquote

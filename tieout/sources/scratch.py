@@ -51,7 +51,7 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free what `materialize` writes inside the block, so a long-running stream doesn't pile it up."""
+    """Free what `materialize` writes inside the block, which a stream would otherwise pile up."""
     with OwnFolder(shared_folder(spark), "scratch") as scratch:
         token = _scoped_scratch.set(scratch)
         try:

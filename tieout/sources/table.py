@@ -12,6 +12,7 @@ table's. Nothing is overwritten or deleted.
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout import schemas
+from tieout.operators.joins import narrowed
 from tieout.sources.paths import SharedPath
 
 WEIGHT = "weight"
 _ADDED, _WITHDRAWN = "change=added", "change=withdrawn"
+_VERSIONS = "_versions"
 
 
 class ConcurrentCommit(RuntimeError):
@@ -33,31 +36,47 @@ class Step(NamedTuple):
     """Names a change that may be attempted again after a stop, such as one batch of a stream."""
 
     writer: str
-    number: int = 0
+    number: int
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """A table's name and shape. Files are sorted by `cluster_by`, so filters on it skip data."""
+
+    name: str
+    schema: StructType
+    key: Sequence[str]
+    cluster_by: Sequence[str] = ()
 
 
 class Table:
     """The table at `folder` as of its opening, plus this object's own commits.
 
     `base` names existing Parquet data that a new table starts from without copying or changing
-    it. Rows are sorted by `cluster_by` within each file, so filters on those columns skip data.
-    Every method that changes the table does nothing if its `step` has been committed before.
+    it. Every method that changes the table does nothing if its `step` has been committed before.
     """
 
-    def __init__(
-        self,
-        folder: SharedPath,
-        schema: StructType,
-        key: Sequence[str],
-        cluster_by: Sequence[str] = (),
-        base: str | None = None,
-    ):
-        self.folder, self.schema = folder, schema
-        self.key, self.cluster_by = list(key), list(cluster_by)
-        self._manifest = {"version": 0, "base": base, "folders": [], "steps": {}, "note": None}
-        versions = [name for name in (folder / "_versions").file_names() if name.endswith(".json")]
-        if versions:
-            self._manifest = json.loads((folder / "_versions" / versions[-1]).read_text())
+    def __init__(self, folder: SharedPath, spec: TableSpec, base: str | None = None):
+        self.folder, self.schema = folder, spec.schema
+        self.key, self.cluster_by = list(spec.key), list(spec.cluster_by)
+        self._manifest = _latest_manifest(folder) or {
+            "version": 0,
+            "schema": self.schema.jsonValue(),
+            "key": self.key,
+            "cluster_by": self.cluster_by,
+            "base": base,
+            "folders": [],
+            "steps": {},
+            "note": None,
+        }
+
+    @classmethod
+    def found_at(cls, folder: SharedPath) -> "Table | None":
+        """The table that was committed to `folder`, whatever its shape."""
+        if not (manifest := _latest_manifest(folder)):
+            return None
+        schema = StructType.fromJson(manifest["schema"])
+        return cls(folder, TableSpec(folder.name, schema, manifest["key"], manifest["cluster_by"]))
 
     @property
     def version(self) -> int:
@@ -90,9 +109,12 @@ class Table:
         self.commit(rows.withColumn(WEIGHT, F.lit(1)), step)
 
     def upsert(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add rows, each replacing the stored row of its key. Unchanged rows aren't written."""
+        """Add rows, each in place of the stored row of its key, which must not be null.
+
+        Unchanged rows aren't written.
+        """
         row = F.struct(*self.schema.names)
-        stored = self.read().select(*self.key, row.alias("_old"))
+        stored = narrowed(self.read(), rows, self.key).select(*self.key, row.alias("_old"))
         both = self._typed(rows).select(*self.key, row.alias("_new")).join(stored, self.key, "left")
         changes = F.array(
             F.col("_new").withField(WEIGHT, F.lit(1)), F.col("_old").withField(WEIGHT, F.lit(-1))
@@ -122,6 +144,10 @@ class Table:
         if written or step or note or self.version == 0:
             self.publish(update)
 
+    def next_step(self, writer: str) -> Step:
+        """A step that was never committed, for a change that only needs its rows signed."""
+        return Step(writer, self.version + 1)
+
     def has_committed(self, step: Step) -> bool:
         done = self._manifest["steps"].get(step.writer)
         return done is not None and done["number"] >= step.number
@@ -142,7 +168,7 @@ class Table:
     def publish(self, update: dict) -> None:
         """Make written folders count, by the single rename that creates the next manifest."""
         manifest = self._manifest | update | {"version": self.version + 1}
-        versions = self.folder / "_versions"
+        versions = self.folder / _VERSIONS
         draft = versions.unique_child("draft")
         draft.write_text(json.dumps(manifest, indent=1))
         try:
@@ -175,3 +201,8 @@ class Table:
             .parquet(str(target))
         )
         return [f"{target.name}/{name}" for name in target.folder_names()]
+
+
+def _latest_manifest(folder: SharedPath) -> dict | None:
+    versions = [name for name in (folder / _VERSIONS).file_names() if name.endswith(".json")]
+    return json.loads((folder / _VERSIONS / versions[-1]).read_text()) if versions else None

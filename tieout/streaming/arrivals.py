@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tieout import schemas
 from tieout.plans.importing import BANK_ORDER, normalized
 from tieout.plans.items import bank_items, is_system, system_items
-from tieout.sources.books import Books, TableSpec
+from tieout.sources.books import Books
 from tieout.sources.scratch import materialize
-from tieout.sources.table import Step, Table
+from tieout.sources.table import Step, Table, TableSpec
 from tieout.streaming.runner import StreamJob
 
 KEY = ["side", "id"]

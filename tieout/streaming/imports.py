@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.firsts import first_per_key
+from tieout.operators.joins import narrowed
 from tieout.plans.importing import SYSTEM_ORDER, accepted_rows, rejected_files
 from tieout.sources.books import LEDGER, REJECTED, STATEMENTS, Books
 from tieout.sources.csv_in import SYSTEM_LAYOUT, parse_scanned, scan_text
@@ -31,9 +32,10 @@ class SystemFileImport(StreamJob):
         ledger, listed = self.books.table(LEDGER), self.books.table(REJECTED[SYSTEM_LAYOUT.side])
         lines = parse_scanned(self.books.spark, batch, SYSTEM_LAYOUT)
         listed.upsert(rejected_files(lines, SYSTEM_LAYOUT), step)
-        firsts = first_per_key(accepted_rows(lines, listed.read()), "trxid", SYSTEM_ORDER)
+        rows = accepted_rows(lines, listed.read())
 
-        holders = ledger.read(with_writer=True).select(
+        firsts = first_per_key(rows, "trxid", SYSTEM_ORDER)
+        holders = narrowed(ledger.read(with_writer=True), rows, ledger.key).select(
             "trxid", "writer", F.col("filename").alias("held_by")
         )
         earlier = (F.col("writer") == self.name) & (F.col("filename") < F.col("held_by"))
@@ -57,7 +59,8 @@ class BankFeedImport(StreamJob):
         rows = winners.items.withColumnsRenamed(
             {"id": "uniqueidentifier", "day": "date", "file": "reconcilefile"}
         )
-        settled = statements.read(with_writer=True).where(F.col("writer") != self.name)
+        others = statements.read(with_writer=True).where(F.col("writer") != self.name)
+        settled = narrowed(others, rows, statements.key)
         winners.store(rows.join(settled, statements.key, "left_anti"), statements, step)
 
     def result(self) -> DataFrame:

@@ -5,19 +5,13 @@ cells it touches again and stores only the difference.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.operators.joins import Touched, narrowed
 from tieout.operators.sizes import reusable
-from tieout.operators.skew import restrict
 from tieout.plans.items import all_items, is_system, open_items, paired
 from tieout.schemas import CELLS, DAY, ITEMS, MONEY, RECONCILIATION_MAP, TEXT, schema
-from tieout.sources.books import Books, TableSpec
-from tieout.sources.table import Step
-from tieout.streaming.arrivals import (
-    KEPT_ITEMS,
-    LiveView,
-    Winners,
-    bank_arrivals,
-    system_arrivals,
-)
+from tieout.sources.books import Books
+from tieout.sources.table import Step, TableSpec
+from tieout.streaming.arrivals import KEPT_ITEMS, LiveView, Winners, bank_arrivals, system_arrivals
 
 # The tables are clustered by day, so it leads the keys by which they are searched.
 LOT = ["day", "type", "amount"]
@@ -34,9 +28,9 @@ class LivePairs(LiveView):
         super().__init__(books, system_arrivals(system_feed).unionByName(bank_arrivals(bank_feed)))
 
     def update(self, changes: DataFrame, winners: Winners, step: Step) -> None:
-        pairs = self.books.table(self.output)
-        items = reusable(restrict(self.own_table(KEPT_ITEMS).read(), changes, CELL_BY_DAY))
-        pairs.restate(restrict(pairs.read(), changes, CELL_BY_DAY), paired(items), step)
+        pairs, touched = self.books.table(self.output), Touched(changes, CELL_BY_DAY)
+        items = reusable(touched.rows_of(self.own_table(KEPT_ITEMS).read()))
+        pairs.restate(touched.rows_of(pairs.read()), paired(items), step)
 
 
 class OverdueAlerts(LiveView):
@@ -61,9 +55,10 @@ class OverdueAlerts(LiveView):
         due = kept.where(F.col("day") < F.date_sub(F.lit(clock), self.grace_days))
         was_due = F.col("day") < F.date_sub(F.lit(alerts.note), self.grace_days)
         fallen_due = due.where(~was_due) if alerts.note else due
-        items = restrict(due.where(was_due), changes, CELL_BY_DAY).unionByName(fallen_due)
+        touched = Touched(changes, CELL_BY_DAY)
+        items = touched.rows_of(due.where(was_due)).unionByName(fallen_due)
         raised = open_items(reusable(items)).where(is_system()).withColumnRenamed("id", "trxid")
-        alerts.restate(restrict(alerts.read(), changes, CELL_BY_DAY), raised, step, note=clock)
+        alerts.restate(touched.rows_of(alerts.read()), raised, step, note=clock)
 
     def result(self) -> DataFrame:
         alerts = self.books.table(self.output)
@@ -92,16 +87,18 @@ class OpenItemClearing(LiveView):
         self.system, self.bank = system, bank
 
     def admit(self, items: DataFrame) -> DataFrame:
-        return items.join(self.bank.select(F.col("uniqueidentifier").alias("id")), "id", "left_anti")
+        stored = self.bank.select(F.col("uniqueidentifier").alias("id"))
+        return items.join(narrowed(stored, items, ["id"]), "id", "left_anti")
 
     def update(self, changes: DataFrame, winners: Winners, step: Step) -> None:
         waiting, cleared = self.own_table(self.waiting), self.books.table(self.output)
         if waiting.version == 0:
             waiting.append(open_items(all_items(self.system, self.bank)).where(is_system()))
-        both = self.own_table(KEPT_ITEMS).read().unionByName(waiting.read(), True)
-        pairs = paired(reusable(restrict(both, changes, LOT)), ["file"], LOT, ["turn", "id"])
+        arrived, touched = self.own_table(KEPT_ITEMS).read(), Touched(changes, LOT)
+        both = arrived.unionByName(waiting.read(), allowMissingColumns=True)
+        pairs = paired(reusable(touched.rows_of(both)), ["file"], LOT, ["turn", "id"])
         after = pairs.withColumnRenamed("partner_file", "reconcilefile")
-        cleared.restate(restrict(cleared.read(), changes, LOT), after, step)
+        cleared.restate(touched.rows_of(cleared.read()), after, step)
 
     def result(self) -> DataFrame:
         return super().result().drop("type")

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import sum_or_zero
 from tieout.functions.times import hour_start
+from tieout.operators.joins import Touched
 from tieout.operators.sizes import reusable
-from tieout.operators.skew import restrict
 from tieout.plans.items import CELL, is_system
 from tieout.plans.summary import summarize_cells
 from tieout.schemas import CELLS, COUNT, CREDIT, DAY, DEBIT, SUMMARY, TEXT, TIME, TOTAL, schema
-from tieout.sources.books import Books, TableSpec
-from tieout.sources.table import WEIGHT, Step, Table
+from tieout.sources.books import Books
+from tieout.sources.table import WEIGHT, Step, Table, TableSpec
 from tieout.streaming.arrivals import LiveView, Winners, bank_arrivals, system_arrivals
 
 
@@ -70,14 +70,14 @@ class DailySummary(LiveView):
         )
         _add_up(cells, effects, F.col("system_rows") + F.col("bank_rows") > 0, step)
 
-        before = restrict(summary.read(), effects.withColumnRenamed("file", "filename"), summary.key)
-        after = summarize_cells(restrict(cells.read(), effects, ["day", "file"]), summary.key)
-        summary.restate(before, after, step)
+        touched = Touched(effects, ["day", "file"])
+        before = touched.rows_of(summary.read().withColumn("file", F.col("filename")))
+        summary.restate(before, summarize_cells(touched.rows_of(cells.read()), summary.key), step)
 
 
 def _add_up(table: Table, effects: DataFrame, is_used: Column, step: Step) -> None:
     """Add `effects` to the table's other columns by key, and drop rows that are no longer used."""
     sums = [sum_or_zero(F.col(n)).alias(n) for n in table.schema.names if n not in table.key]
-    before = reusable(restrict(table.read(), effects, table.key))
+    before = reusable(Touched(effects, table.key).rows_of(table.read()))
     after = before.unionByName(effects).groupBy(*table.key).agg(*sums)
     table.restate(before, after.where(is_used), step)
