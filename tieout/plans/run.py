@@ -26,6 +26,7 @@ class Outcome:
     """What a run found. Each frame holds the rows of the report of that name."""
 
     scope: Scope
+    reports_folder: SharedPath
     summary: DataFrame
     missing_system: DataFrame
     missing_bank: DataFrame
@@ -69,7 +70,7 @@ def reconcile(books: Books, scope: Scope, reports_folder: str | None = None) ->
         lambda: reports.report_missing_bank(scope.bank_rows(bank), pair_map, folder),
         lambda: reports.report_rejected_files(books.rejected_files, folder),
     )
-    return Outcome(scope, *written)
+    return Outcome(scope, folder, *written)
 
 
 def _delivery(books: Books, folder: str | None, name: str) -> SharedPath:

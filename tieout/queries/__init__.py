@@ -1,8 +1,8 @@
 """Ready-made jobs over a folder of tables; see `tieout.sources.dataset` for the folder's layout.
 
 Each takes a session and the folder, and returns a DataFrame. Further parameters have the defaults
-in `defaults`. The folder is never changed: what a job stores goes to a new folder within
-`spark.checkpoint.dir`.
+in `defaults`. Plain Parquet tables are never changed: unless the folder holds books, what a job
+stores goes to a new folder within `spark.checkpoint.dir`.
 
 `sql/` states the results of most jobs as plain SQL for DuckDB. That SQL is written to be read, not
 to scale, and the tests hold the jobs to it.

@@ -36,8 +36,7 @@ def stream_hourly_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_clear_open_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clear the ledger's open transactions as late statement rows arrive."""
     data = Dataset(spark, sf_dir)
-    job = OpenItemClearing(data.working_books(), data.bank_stream, data.system, data.bank)
-    return job.catch_up()
+    return OpenItemClearing(data.working_books(), data.bank_stream).catch_up()
 
 
 def stream_overdue_alerts(

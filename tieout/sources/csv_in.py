@@ -106,14 +106,15 @@ def csv_names(folder: SharedPath) -> list[str]:
 
 def read_folder(folder: SharedPath, layout: Layout) -> DataFrame:
     """The folder's CSV files, parsed as by `parse_lines`. `line` is kept for bad lines only."""
-    if not csv_names(folder):
-        return parse_lines(no_rows(folder.spark, CSV_LINES), layout)
-    return parse_scanned(folder.spark, scan_text(folder.spark.read, folder), layout)
+    spark, names = folder.spark, csv_names(folder)
+    if not names:
+        return parse_lines(no_rows(spark, CSV_LINES), layout)
+    return parse_scanned(spark, scan_text(spark.read, folder.exactly(names)), layout)
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, folder: SharedPath) -> DataFrame:
-    """Each line of the folder's CSV files with its path and the byte at which its split starts."""
-    text = reader.option("lineSep", "\n").format("text").load(folder.glob(f"*{CSV_SUFFIX}"))
+def scan_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """Each line of the files with its path and the byte at which its split starts."""
+    text = reader.option("lineSep", "\n").format("text").load(paths)
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     return text.select(

@@ -120,7 +120,7 @@ def publish_csv(
         for stem, files in by_stem.items():
             for index, (group, part) in enumerate(files):
                 published.append(Published(names.name(stem, index, len(files)), group))
-                part.move_to(folder / published[-1].name)
+                part.move_to(folder / published[-1].name, editable=True)
         return published
 
 
@@ -129,9 +129,10 @@ def read_published(folder: SharedPath, files: list[Published], shape: StructType
     spark = folder.spark
     if not files:
         return schemas.no_rows(spark, schemas.schema(*shape, group=schemas.TEXT))
-    rows = spark.read.schema(shape).options(**_READ_OPTIONS).csv(folder.glob(f"*{CSV_SUFFIX}"))
+    names, groups = zip(*files, strict=True)
+    rows = spark.read.schema(shape).options(**_READ_OPTIONS).csv(folder.exactly(names))
     named = rows.withColumn("name", decoded_file_name(F.col("_metadata.file_name")))
-    listing = schemas.texts(spark, name=[f.name for f in files], group=[f.group for f in files])
+    listing = schemas.texts(spark, name=names, group=groups)
     return lookup(named, listing, ["name"], "inner").drop("name")
 
 

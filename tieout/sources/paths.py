@@ -1,6 +1,7 @@
 """Names and small control files on any file system Spark can reach. No rows pass through here."""
 
 import re
+from collections.abc import Iterable
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -43,7 +44,11 @@ class SharedPath:
 
     def glob(self, pattern: str) -> str:
         """A path for Spark's readers that matches `pattern` within this folder."""
-        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.location) + "/" + pattern
+        return f"{_literal(self.location)}/{pattern}"
+
+    def exactly(self, names: Iterable[str]) -> list[str]:
+        """Paths for Spark's readers that match just these names within this folder."""
+        return [self.glob(_literal(name)) for name in names]
 
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
@@ -75,12 +80,17 @@ class SharedPath:
         finally:
             stream.close()
 
-    def move_to(self, target: "SharedPath") -> None:
-        """Rename to `target`, which must not exist yet."""
+    def move_to(self, target: "SharedPath", editable: bool = False) -> None:
+        """Rename to `target`, which must not exist yet.
+
+        On a local disk an `editable` file leaves behind the hidden checksum that would make it
+        unreadable to Spark once someone has corrected it.
+        """
         if target.exists():
             raise FileExistsError(str(target))
         self._fs.mkdirs(target._path.getParent())
-        if not self._fs.rename(self._path, target._path):
+        bare = editable and self._fs.getUri().getScheme() == "file"
+        if not (self._fs.getRawFileSystem() if bare else self._fs).rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
 
@@ -100,3 +110,7 @@ class OwnFolder(SharedPath):
     def remove_at_exit(self) -> "OwnFolder":
         self._fs.deleteOnExit(self._path)
         return self
+
+
+def _literal(path: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -26,7 +26,7 @@ class SystemFileImport(StreamJob):
 
     def __init__(self, books: Books, folder: SharedPath):
         reader = books.spark.readStream.option("maxFileAge", NEVER_TOO_OLD)
-        super().__init__(books, scan_text(reader, folder))
+        super().__init__(books, scan_text(reader, folder.glob(f"*{CSV_SUFFIX}")))
 
     def process(self, batch: DataFrame, step: Step) -> None:
         ledger, listed = self.books.table(LEDGER), self.books.table(REJECTED[SYSTEM_LAYOUT.side])

@@ -42,7 +42,9 @@ class OverdueAlerts(LiveView):
     name = "overdue_alerts"
     output = TableSpec(name, schema(*schema(trxid=TEXT), *CELLS), ["trxid"], ["day"])
 
-    def __init__(self, books: Books, system_feed: DataFrame, bank_feed: DataFrame, grace_days: int):
+    def __init__(
+        self, books: Books, system_feed: DataFrame, bank_feed: DataFrame, grace_days: int = 3
+    ):
         super().__init__(books, system_arrivals(system_feed).unionByName(bank_arrivals(bank_feed)))
         self.grace_days = grace_days
 
@@ -70,7 +72,7 @@ class OpenItemClearing(LiveView):
     """Clears the transactions that were open when the job first ran with late statement rows.
 
     Files play no role. Within a day, type and amount, the lowest open `trxid` goes to the first
-    row in import order whose identifier the `bank` table lacks.
+    row in import order whose identifier the bank table lacks.
     """
 
     name = "cleared_items"
@@ -82,9 +84,9 @@ class OpenItemClearing(LiveView):
     )
     waiting = TableSpec("waiting", ITEMS, ["id"], ["day"])
 
-    def __init__(self, books: Books, bank_feed: DataFrame, system: DataFrame, bank: DataFrame):
+    def __init__(self, books: Books, bank_feed: DataFrame):
         super().__init__(books, bank_arrivals(bank_feed))
-        self.system, self.bank = system, bank
+        self.system, self.bank = books.system, books.bank
 
     def admit(self, items: DataFrame) -> DataFrame:
         stored = self.bank.select(F.col("uniqueidentifier").alias("id"))
