@@ -50,7 +50,9 @@ class Touched:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = keys
         self.combinations = reusable(rows.select(*keys).distinct())
-        self.bounds = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+        # As text, because a time would come back from Python with a zone that it never had.
+        ends = rows.agg(*(end(keys[0]).cast("string") for end in (F.min, F.max))).first()
+        self.bounds = [F.lit(end).cast(rows.schema[keys[0]].dataType) for end in ends]
 
     def rows_of(self, table: DataFrame) -> DataFrame:
         """The table's rows with such keys. One that is clustered by the first is mostly skipped."""

@@ -119,4 +119,4 @@ def reissue_bank_report(
     """Write one bank's report again from the map as it is stored, without pairing anything."""
     data = Dataset(spark, sf_dir)
     rows = latest_scope(data, from_date, to_date).bank_rows(data.bank)
-    return reports.report_missing_bank(rows, data.pair_map, work_folder(spark, "reports"), bank)
+    return reports.report_missing_bank(rows, data.pair_map, data.working_books().reports, bank)
