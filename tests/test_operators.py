@@ -16,7 +16,7 @@ from tieout.operators.firsts import first_per_group, first_per_key
 from tieout.operators.hot_groups import PIECE, HotGroups
 from tieout.operators.joins import lookup, narrowed
 from tieout.operators.nearest import nearest_offer
-from tieout.operators.pairing import with_match_flag, with_partner
+from tieout.operators.pairing import with_match_flag, with_match_flag_against, with_partner
 from tieout.operators.reach import pair_within_reach
 from tieout.operators.sizes import ROWS_PER_TASK_SETTING
 from tieout.operators.two_sum import sums_of_two
@@ -120,6 +120,8 @@ def test_pairing_keeps_the_diagonal_of_all_candidates(any_spark):
     flags = with_match_flag(rows, ["a"], ["at", "id"], is_left).select("id", "matched")
     assert bag(partners) == bag(expected.items())
     assert bag(flags) == bag((key, partner is not None) for key, partner in expected.items())
+    right = with_match_flag_against(rows.where(~is_left), rows.where(is_left), ["a"], ["at", "id"])
+    assert bag(right.select("id", "matched")) == bag(flags.where(~is_left))
 
 
 def test_the_first_row_wins_whole(spark):

@@ -75,7 +75,10 @@ def _parser() -> argparse.ArgumentParser:
     sample.add_argument("--days", type=int, default=7, help="days to cover")
     sample.add_argument("--per-second", type=int, default=1, help="transactions to draw from")
     sample.add_argument("--size", type=int, default=exports.SAMPLE_SIZE, help="rows per side")
-    sample.add_argument("--seed", type=int, default=SEED)
+    sample.add_argument("--seed", type=int, default=SEED, help="the same seed gives the same rows")
+    sample.add_argument(
+        "--banks", nargs="+", choices=exports.SAMPLE_BANKS, default=exports.SENDING_BANKS
+    )
 
     job = command("job", _job, books=False)
     job.add_argument("name", nargs="?", help="leave out to list the jobs")
@@ -122,7 +125,7 @@ def _sample(spark: SparkSession, args: argparse.Namespace) -> None:
     last = args.until or datetime.now().replace(microsecond=0)
     first, folder = last - timedelta(days=args.days), SharedPath(spark, args.out)
     invented = exports.invented_transactions(spark, first, last, args.seed, args.per_second)
-    exports.export_samples(invented, folder, int(time.time()), args.seed, args.size)
+    exports.export_samples(invented, folder, int(time.time()), args.seed, args.size, args.banks)
     print(f"System files: {folder / exports.SYSTEM_SAMPLES}")
     print(f"Bank files: {folder / exports.BANK_SAMPLES}")
 

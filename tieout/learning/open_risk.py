@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import roundness, size_band
 from tieout.learning import logistic
-from tieout.operators.pairing import none_null
-from tieout.operators.windows import over_groups, overall, running
-from tieout.plans.items import CELL, is_system
-from tieout.schemas import CREDIT, DEBIT
+from tieout.plans.items import LOT, flagged_side
+from tieout.schemas import CREDIT, DEBIT, SYSTEM
 from tieout.sources.scratch import materialize
 
 # Numbers of look-alikes beyond this are not told apart.
@@ -23,21 +21,9 @@ def predict_open_risk(items: DataFrame, cutoff: date) -> DataFrame:
     `unmatched` tells what really became of it. A cell lies within one day, so the lessons of the
     earlier days owe nothing to later statement rows.
     """
-    in_ledger = is_system().cast("int")
-    counted = over_groups(
-        items.where(F.col("day").isNotNull()),
-        CELL,
-        ["id"],
-        place=running(F.sum, in_ledger),
-        alike=overall(F.sum, in_ledger),
-        statements=overall(F.sum, 1 - in_ledger),
-    )
-    unmatched = ~none_null(CELL) | (F.col("place") > F.col("statements"))
-    ledger = materialize(
-        counted.where(is_system())
-        .withColumn("unmatched", unmatched)
-        .drop("side", "file", "bank", "statements")
-    )
+    dated = flagged_side(items.where(F.col("day").isNotNull()), SYSTEM)
+    unmatched = (~F.col("matched")).alias("unmatched")
+    ledger = materialize(dated.select("id", *LOT, "transactiontime", "rank", "own_rows", unmatched))
     traits, is_earlier = _traits(), F.col("day") < cutoff
     model = logistic.fit(ledger.where(is_earlier), traits, F.col("unmatched"))
     return ledger.where(~is_earlier).select(
@@ -48,12 +34,12 @@ def predict_open_risk(items: DataFrame, cutoff: date) -> DataFrame:
 def _traits() -> dict[str, Column]:
     """Late and weekend bookings are posted on another day; of look-alikes, the last go short."""
     amount = F.col("amount")
-    behind = F.col("alike") - F.col("place")
+    behind = F.col("own_rows") - F.col("rank")
     return {
         "hour": F.hour("transactiontime"),
         "weekend": F.weekday("day") >= 5,
         "size": size_band(amount),
         "round": roundness(amount) == "thousands",
         "sound": (F.col("type").isin(DEBIT, CREDIT) & (amount >= 0)).eqNullSafe(True),
-        "queue": F.when(F.col("alike") > 1, F.least(behind, F.lit(MANY))),
+        "queue": F.when(F.col("own_rows") > 1, F.least(behind, F.lit(MANY))),
     }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import lookup
+from tieout.operators.sizes import reusable
 from tieout.sources.scratch import materialize
 
 
@@ -19,7 +20,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     passes, and a node that knows its end takes no part in later ones. Each node also carries the
     lowest node on its stretch: two stretches in a row can only share it by going round a loop.
     """
-    travelling = materialize(
+    travelling = reusable(
         links.select(
             "node",
             "target",

@@ -45,11 +45,15 @@ def narrowed(table: DataFrame, asking: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 class Touched:
-    """The combinations of `keys` that occur in some rows. The first key must not be null."""
+    """The combinations of `keys` that occur in some rows. The first key must not be null.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.keys = keys
-        self.combinations = reusable(rows.select(*keys).distinct())
+    The `finer` keys count too while the rows are few enough to broadcast. Beyond that, a shuffle
+    to tell those groups apart would cost more than working on them all.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], finer: Sequence[str] = ()):
+        self.keys = [*keys, *finer] if finer and is_tiny(rows) else keys
+        self.combinations = reusable(rows.select(*self.keys).distinct())
         # As text, because a time would come back from Python with a zone that it never had.
         ends = rows.agg(*(end(keys[0]).cast("string") for end in (F.min, F.max))).first()
         self.bounds = [F.lit(end).cast(rows.schema[keys[0]].dataType) for end in ends]

@@ -48,6 +48,28 @@ def with_match_flag(
     ).withColumn("matched", F.col("rank") <= F.col("opposite_rows"))
 
 
+def with_match_flag_against(
+    rows: DataFrame, opposite: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """`with_match_flag` for the `rows` of one side, which also get their group's `own_rows`.
+
+    The `opposite` side is counted before it is shuffled, and only its keys are read.
+    """
+    counts = opposite.where(none_null(keys)).groupBy(*keys).agg(F.count("*").alias("_counted"))
+    is_own = F.isnull("_counted")
+    measured = over_groups(
+        rows.unionByName(counts, allowMissingColumns=True),
+        keys,
+        order,
+        bulk=rows,
+        rank=running(F.sum, is_own.cast("int")),
+        own_rows=overall(F.sum, is_own.cast("int")),
+        opposite_rows=overall(F.sum, F.coalesce("_counted", F.lit(0))),
+    )
+    matched = F.col("rank") <= F.col("opposite_rows")
+    return measured.where(is_own).drop("_counted").withColumn("matched", matched)
+
+
 def with_partner(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_left: Column, take: Sequence[str]
 ) -> DataFrame:

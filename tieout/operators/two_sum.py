@@ -21,6 +21,8 @@ from tieout.operators.joins import lookup
 from tieout.operators.sizes import reusable, rows_per_task
 
 MAX_VALUES_PER_TILE = 20_000
+# A prime well above a tile's size.
+_SIEVE = 500_009
 
 
 def sums_of_two(values: DataFrame, keys: Sequence[str], is_part: Column) -> DataFrame:
@@ -66,14 +68,19 @@ def _tile_search(kept: list[str]) -> Callable[[pa.Table], pa.Table]:
         small, small_copies = value[role == "smaller"], copies[role == "smaller"]
         large = np.append(value[role == "larger"], np.iinfo(np.int64).max)
         large_copies = copies[role == "larger"]
+        # Looking up remainders rules out nearly all differences faster than searching for them.
+        occurs, small_remainders = np.zeros(_SIEVE, bool), small % _SIEVE
+        occurs[large % _SIEVE] = True
         ways, least = np.zeros((2, len(tile)), np.int64)
         for row in np.flatnonzero(role == "total"):
-            wanted = value[row] - small[: small.searchsorted(value[row] // 2, "right")]
-            at = large.searchsorted(wanted)
-            hits = np.flatnonzero(large[at] == wanted)
-            if hits.size:
-                left, right = small_copies[hits], large_copies[at[hits]]
-                halves = small[hits] == wanted[hits]
+            up_to_half = small_remainders[: small.searchsorted(value[row] // 2, "right")]
+            likely = np.flatnonzero(occurs[value[row] % _SIEVE - up_to_half])
+            at = large.searchsorted(value[row] - small[likely])
+            is_sum = large[at] == value[row] - small[likely]
+            if is_sum.any():
+                hits, at = likely[is_sum], at[is_sum]
+                left, right = small_copies[hits], large_copies[at]
+                halves = small[hits] == large[at]
                 ways[row] = np.where(halves, left * (left - 1) // 2, left * right).sum()
                 least[row] = small[hits[0]]
         found = tile.select(kept).append_column("ways", [ways]).append_column("smaller", [least])

@@ -71,14 +71,19 @@ def position() -> Measure:
 
 
 def over_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bulk: DataFrame | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, as a window partitioned by `keys` and sorted by `order` would.
 
     `order` is ascending with nulls first and should tell the rows of a group apart. Null keys
-    form groups like any other value. The rows are shuffled once.
+    form groups like any other value. The rows are shuffled once. If only a part of them can make
+    a group hot, pass it as `bulk` and the rest isn't sampled.
     """
-    hot = HotGroups.find(rows, keys, order)
+    hot = HotGroups.find(rows if bulk is None else bulk, keys, order)
     if hot is None:
         return over_whole_groups(rows, keys, order, measures).drop(KEY_HASH)
     return over_pieces(hot.all_rows(rows), hot.hot_rows(rows), keys, order, measures)

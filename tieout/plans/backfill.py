@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from tieout import schemas
 from tieout.operators.joins import Touched
-from tieout.operators.sizes import reusable
 from tieout.plans.importing import (
     merge_bank_feed,
     merge_system_feed,
     new_bank_rows,
     new_system_rows,
 )
-from tieout.plans.items import CELL, all_items
+from tieout.plans.items import all_items
 from tieout.plans.pair_map import fresh_entries, upsert_pairs
 from tieout.plans.summary import summarize
 from tieout.scope import Period
@@ -76,7 +75,8 @@ def partner_changes(
     """
     new_rows = all_items(new_system_rows(system_feed, system), new_bank_rows(bank_feed, bank))
     added = materialize(new_rows)
-    stored = reusable(Touched(added, CELL).rows_of(all_items(system, bank)))
+    touched = Touched(added, ["file", "day"], finer=["type", "amount"])
+    stored = touched.rows_of(all_items(system, bank))
     before = fresh_entries(stored).toDF("trxid", "old_uniqueidentifier")
     after = fresh_entries(stored.unionByName(added)).toDF("trxid", "new_uniqueidentifier")
     old, new = F.col("old_uniqueidentifier"), F.col("new_uniqueidentifier")

@@ -14,8 +14,9 @@ from tieout.functions.times import plus_seconds, time_literal, whole_seconds_bet
 from tieout.operators.joins import lookup
 from tieout.operators.pairing import none_null
 from tieout.operators.sizes import reusable
-from tieout.plans.items import CELL, flagged, is_system, system_items
-from tieout.schemas import CREDIT, DEBIT, TOTAL
+from tieout.operators.windows import over_groups, overall
+from tieout.plans.items import CELL, LOT, flagged_side, is_system, system_items
+from tieout.schemas import CREDIT, DEBIT, SYSTEM, TOTAL
 from tieout.sources.scratch import materialize
 
 
@@ -141,16 +142,19 @@ def double_postings(items: DataFrame) -> DataFrame:
 
     Repeats are found by counting, without ids. Only the cells that hold one are then paired.
     """
-    posting, lot = ["amount", "type", "transactiontime"], ["amount", "type", "day"]
+    posting = [*LOT, "transactiontime"]
     complete = items.where(none_null(CELL))
-    counted = complete.where(is_system()).groupBy(*posting, "day").agg(F.count("*").alias("copies"))
-    repeated = materialize(counted.where(F.col("copies") > 1))
-    around = lookup(complete, reusable(repeated.select(lot).distinct()), lot, "left_semi")
-    transactions = reusable(flagged(reusable(around)).where(is_system()))
-    copies = materialize(lookup(transactions, repeated.drop("day"), posting, "inner"))
-    backing = copies.groupBy(*posting).agg(
-        F.min("id").alias("first_trxid"), F.count_if("matched").alias("matched_copies")
+    counted = complete.where(is_system()).groupBy(*posting).count()
+    lots = materialize(counted.where(F.col("count") > 1).select(LOT).distinct())
+    around = reusable(lookup(complete, lots, LOT, "left_semi"))
+    postings = over_groups(
+        reusable(flagged_side(around, SYSTEM).select("id", *posting, "matched")),
+        posting,
+        ["id"],
+        first_trxid=overall(F.min, F.col("id")),
+        copies=overall(F.sum, F.lit(1)),
+        matched_copies=overall(F.sum, F.col("matched").cast("int")),
     )
-    return lookup(copies, reusable(backing), posting).select(
+    return postings.where(F.col("copies") > 1).select(
         F.col("id").alias("trxid"), "first_trxid", "copies", "matched_copies", "amount", "matched"
     )

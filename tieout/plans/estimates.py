@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.plans.items import flagged, is_system
+from tieout.plans.items import flagged_side
 from tieout.plans.summary import summarize
+from tieout.schemas import BANK
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most the group's size divided by this.
@@ -17,8 +18,7 @@ def amount_quantiles(items: DataFrame) -> DataFrame:
     """Typical and extreme amounts of each bank's paired and open statement rows."""
     quantiles = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        flagged(items.where(F.col("amount").isNotNull()))
-        .where(~is_system())
+        flagged_side(items.where(F.col("amount").isNotNull()), BANK)
         .groupBy("bank", "matched")
         .agg(
             F.count("*").alias("bank_rows"),

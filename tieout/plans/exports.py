@@ -1,5 +1,6 @@
 """Writing the books, or samples of them, in the form in which files are delivered."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from tieout.sources.scratch import materialize
 SAMPLE_SIZE = 10_000
 # Invented banks for sample statements. By default the last sends none, so some rows stay open.
 SAMPLE_BANKS = ("QUORVEL", "ZINTARA", "HALVREK", "MIRESTAN", "TOVANIK")
+SENDING_BANKS = SAMPLE_BANKS[:-1]
 SYSTEM_SAMPLES, BANK_SAMPLES = "system_trx", "bank_trx"
 
 
@@ -28,7 +30,7 @@ def export_system(system: DataFrame, folder: SharedPath, unix_time: int) -> Data
 
 
 def export_bank(
-    bank: DataFrame, folder: SharedPath, unix_time: int, always: tuple[str, ...] = ()
+    bank: DataFrame, folder: SharedPath, unix_time: int, always: Sequence[str] = ()
 ) -> DataFrame:
     """Replace the folder's CSV files by signed statements per bank; return what the files hold.
 
@@ -46,7 +48,7 @@ def export_samples(
     unix_time: int,
     seed: int,
     size: int = SAMPLE_SIZE,
-    banks: tuple[str, ...] = SAMPLE_BANKS[:-1],
+    banks: Sequence[str] = SENDING_BANKS,
 ) -> DataFrame:
     """Write a system folder and a bank folder for a trial run, and return both samples.
 

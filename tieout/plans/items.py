@@ -10,12 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.pairing import none_null, with_match_flag, with_partner
+from tieout.operators.pairing import (
+    none_null,
+    with_match_flag,
+    with_match_flag_against,
+    with_partner,
+)
 from tieout.operators.sizes import reusable
 from tieout.schemas import BANK, CELLS, DAY, SYSTEM, TEXT, TIME
 from tieout.scope import Scope
 
 CELL = CELLS.names
+# Items that look alike once their file is ignored.
+LOT = ["day", "type", "amount"]
 
 
 def is_system() -> Column:
@@ -59,10 +66,16 @@ def items_in(scope: Scope, system: DataFrame, bank: DataFrame) -> DataFrame:
 
 
 def flagged(items: DataFrame) -> DataFrame:
-    """The items with `matched` and `opposite_rows`, their cell's rows of the other side."""
+    """The items with `matched`, their `rank` in their cell, and its `opposite_rows`."""
     return with_match_flag(items, CELL, ["id"], is_system())
 
 
+def flagged_side(items: DataFrame, side: str) -> DataFrame:
+    """One side's items, `flagged` without reading or sorting the other side's ids."""
+    own = F.col("side") == side
+    return with_match_flag_against(items.where(own), items.where(~own), CELL, ["id"])
+
+
 def partnered(
     items: DataFrame,
     take: Sequence[str] = ("id",),
@@ -90,6 +103,11 @@ def open_items(items: DataFrame) -> DataFrame:
     return flagged(items).where(~F.col("matched")).select(items.columns)
 
 
+def open_transactions(items: DataFrame) -> DataFrame:
+    """The system items without a partner."""
+    return flagged_side(items, SYSTEM).where(~F.col("matched")).select(items.columns)
+
+
 def leftovers(items: DataFrame) -> DataFrame:
     """The open items that have a day, type and amount: the input of every looser pairing."""
     return reusable(open_items(items.where(none_null(CELL))))

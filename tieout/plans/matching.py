@@ -7,8 +7,8 @@ from tieout.functions.money import sum_or_zero
 from tieout.functions.names import draw
 from tieout.operators.pairing import none_null
 from tieout.operators.sampling import exact_sample_per_group
-from tieout.plans.items import CELL, flagged, is_system, paired, partnered
-from tieout.schemas import DEBIT
+from tieout.plans.items import CELL, flagged, flagged_side, is_system, paired, partnered
+from tieout.schemas import BANK, DEBIT
 from tieout.sources.scratch import materialize
 
 TREND_DAYS = 7
@@ -55,7 +55,10 @@ def status_ledger(items: DataFrame) -> DataFrame:
 
 
 def ambiguous_cells(items: DataFrame) -> DataFrame:
-    """The cells that could be paired in more than one way. Candidates are counted, not formed."""
+    """The cells that could be paired in more than one way.
+
+    Candidates are counted, not formed; their number is null where 64 bits can't hold it.
+    """
     per_source = items.where(none_null(CELL)).groupBy(*CELL, "side", "bank").count()
     cells = per_source.groupBy(*CELL).agg(
         F.sum(F.when(is_system(), F.col("count"))).alias("system_rows"),
@@ -65,11 +68,11 @@ def ambiguous_cells(items: DataFrame) -> DataFrame:
     system_rows, bank_rows = F.col("system_rows"), F.col("bank_rows")
     return cells.withColumns(
         {
-            "candidates": system_rows * bank_rows,
+            "candidates": F.try_multiply(system_rows, bank_rows),
             "pairs": F.least(system_rows, bank_rows),
             "surplus": system_rows - bank_rows,
         }
-    ).where(F.col("candidates") > 1)
+    ).where(system_rows + bank_rows > 2)
 
 
 def bank_totals(items: DataFrame) -> DataFrame:
@@ -77,8 +80,7 @@ def bank_totals(items: DataFrame) -> DataFrame:
     missing = F.when(~F.col("matched"), F.col("amount"))
     is_debit = F.col("type").eqNullSafe(DEBIT)
     return (
-        flagged(items)
-        .where(~is_system())
+        flagged_side(items, BANK)
         .groupBy("bank")
         .agg(
             F.count("*").alias("bank_rows"),
@@ -93,8 +95,7 @@ def bank_totals(items: DataFrame) -> DataFrame:
 def match_rate_trend(items: DataFrame) -> DataFrame:
     """Each bank's share of paired rows per date, and over the calendar week that ends on it."""
     daily = (
-        flagged(items.where(F.col("day").isNotNull()))
-        .where(~is_system())
+        flagged_side(items.where(F.col("day").isNotNull()), BANK)
         .groupBy("bank", F.col("day").alias("date"))
         .agg(F.count("*").alias("bank_rows"), F.count_if("matched").alias("matched"))
     )

@@ -11,7 +11,7 @@ from tieout.operators.firsts import first_per_group
 from tieout.operators.joins import lookup
 from tieout.operators.pairing import none_null, with_partner
 from tieout.operators.sizes import reusable
-from tieout.plans.items import CELL, flagged, is_system, leftovers, open_items
+from tieout.plans.items import CELL, LOT, flagged, is_system, open_items, open_transactions
 from tieout.schemas import CREDIT, DEBIT, TOTAL
 from tieout.sources.scratch import materialize
 
@@ -57,7 +57,7 @@ def with_reasons(items: DataFrame, near_days: int) -> DataFrame:
     Otherwise an open item of the other side with the same amount may lie in an 'other_file', on an
     'other_day' within `near_days`, or on the same day with an 'other_type'; if not: 'unexplained'.
     """
-    lot = ["side", "day", "type", "amount"]
+    lot = ["side", *LOT]
     unmatched = flagged(items).where(~F.col("matched"))
     opened = materialize(unmatched.select("id", "file", "opposite_rows", *lot))
 
@@ -104,10 +104,10 @@ def reconciliation_statement(items: DataFrame, near_days: int) -> DataFrame:
 
 def reversals(items: DataFrame) -> DataFrame:
     """Open debits and credits of the ledger that cancel each other on their day, in time order."""
-    typed = items.where(F.col("type").isin(DEBIT, CREDIT))
+    typed = items.where(none_null(CELL) & F.col("type").isin(DEBIT, CREDIT))
     is_debit = F.col("type") == DEBIT
     offset = with_partner(
-        leftovers(typed).where(is_system()),
+        reusable(open_transactions(typed)),
         ["day", "amount"],
         ["transactiontime", "id"],
         is_debit,

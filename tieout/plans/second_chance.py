@@ -2,51 +2,39 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.operators.joins import lookup
+from tieout.operators.pairing import none_null
 from tieout.operators.reach import pair_within_reach
 from tieout.operators.sizes import reusable
-from tieout.plans.items import CELL, is_system, leftovers, paired, partnered
-from tieout.schemas import CREDIT, DEBIT, TEXT
+from tieout.operators.windows import over_groups, position
+from tieout.plans.items import CELL, LOT, is_system, leftovers, paired, partnered
+from tieout.schemas import COUNT, CREDIT, DEBIT
 from tieout.sources.scratch import materialize
 
-LOT = ["day", "type", "amount"]
-
 
 @dataclass(frozen=True)
 class Rule:
-    """How a statement row may differ from its transaction in one pass of the waterfall."""
+    """How a statement row, of any file, may differ from its transaction in one pass."""
 
     name: str
-    same_file: bool = False
     days_later: int = 0
     opposite_type: bool = False
 
-    def apply(self, items: DataFrame) -> DataFrame:
-        """Give the transactions that this rule pairs their `uniqueidentifier` and `rule`.
-
-        Statement rows are moved to where their partners lie, and leave once they are paired.
-        """
+    def meeting_point(self) -> Column:
+        """A transaction's own day and type, and those of the transactions a statement row fits."""
         kind = F.col("type")
         opposite = F.when(kind == DEBIT, CREDIT).when(kind == CREDIT, DEBIT)
-        meeting = {
-            "_free": F.when(F.isnull("rule"), True),
-            "_day": F.date_sub("day", F.when(is_system(), 0).otherwise(self.days_later)),
-            "_type": F.when(is_system(), kind).otherwise(opposite) if self.opposite_type else kind,
-        }
-        keys = ["amount", *meeting, *(["file"] if self.same_file else [])]
-        tried = partnered(items.withColumns(meeting), keys=keys)
-        outcome = {
-            "uniqueidentifier": F.coalesce("uniqueidentifier", "partner_id"),
-            "rule": F.when(F.isnull("partner_id"), F.col("rule")).otherwise(self.name),
-        }
-        kept = tried.where(is_system() | F.isnull("partner_id"))
-        return kept.withColumns(outcome).select(items.columns)
-
-
-WATERFALL = (
-    Rule("exact", same_file=True),
+        sought = F.struct(
+            F.date_sub("day", self.days_later).alias("day"),
+            (opposite if self.opposite_type else kind).alias("type"),
+        )
+        return F.when(is_system(), F.struct("day", "type")).otherwise(sought)
+
+
+LOOSER_RULES = (
     Rule("other_file"),
     Rule("lag_1", days_later=1),
     Rule("lag_2", days_later=2),
@@ -55,26 +43,58 @@ WATERFALL = (
 )
 
 
-def waterfall(items: DataFrame, rules: tuple[Rule, ...] = WATERFALL) -> DataFrame:
-    """Each transaction with its partner and the first `rule` that found one, else 'open'.
+def waterfall(items: DataFrame, rules: tuple[Rule, ...] = LOOSER_RULES) -> DataFrame:
+    """Each transaction with its partner and `rule`: 'exact', the first that fits, or 'open'.
 
-    The first pass settles most rows, and the others only ever see what it leaves.
+    Every looser pass takes a lot's lowest free ids. So the passes are played on the lots' sizes,
+    and however many they are, each open row is ranked once and then meets its partner once.
     """
-    no_text = F.lit(None).cast(TEXT)
-    untried = items.select("side", "id", *CELL).withColumns(
-        {"uniqueidentifier": no_text, "rule": no_text}
+    tried = partnered(items.select("side", "id", *CELL)).drop("file")
+    exact = materialize(tried.where(is_system() | F.isnull("partner_id")))
+    is_left_over = F.isnull("partner_id") & none_null(LOT)
+    settled = exact.where(is_system() & ~is_left_over).select(
+        "id", "partner_id", F.when(F.isnull("partner_id"), "open").otherwise("exact")
+    )
+
+    seated = reusable(_with_seats(exact.where(is_left_over), rules))
+    offers = seated.where(~is_system() & F.isnotnull("rule")).withColumnRenamed("id", "partner_id")
+    looser = (
+        seated.where(is_system())
+        .join(offers, ["amount", "rule", "point", "seat"], "left")
+        .select("id", "partner_id", F.coalesce("rule", F.lit("open")))
     )
-    first = materialize(rules[0].apply(untried))
-    rest = first.where(F.isnull("rule"))
-    for number, rule in enumerate(rules[1:]):
-        rest = rule.apply(reusable(rest) if number else rest)
+    return settled.union(looser).toDF("trxid", "uniqueidentifier", "rule")
+
+
+def _with_seats(opened: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """Each row's `rule` (null if none), meeting `point`, and `seat` in the order of ids there."""
+    lot = ["side", *LOT]
+    ranked = reusable(over_groups(opened, lot, ["id"], rank=position()))
+    quota = F.get(F.filter("quotas", lambda quota: F.col("rank") <= quota["through"]), 0)
     return (
-        first.where(F.isnotnull("rule"))
-        .unionByName(rest.where(is_system()).fillna({"rule": "open"}))
-        .select(F.col("id").alias("trxid"), "uniqueidentifier", "rule")
+        lookup(ranked, reusable(_quotas(opened.groupBy(*lot).count(), rules)), lot)
+        .select("side", "id", "amount", "rank", F.inline_outer(F.array(quota)))
+        .withColumn("seat", F.col("rank") - F.coalesce("after", F.lit(0)))
+        .select("side", "id", "amount", "rule", "point", "seat")
     )
 
 
+def _quotas(lots: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """Per side and lot, the ranks that each rule pairs: those `after` one `through` another."""
+    # An amount has only a few lots per day of the calendar, and all passes stay within it.
+    played, quotas, after = lots.repartition("amount"), [], F.lit(0).cast(COUNT)
+    for rule in rules:
+        point, free = rule.meeting_point(), F.col("count") - after
+        meeting = Window.partitionBy("amount", point["day"], point["type"])
+        sides = (F.sum(free * on.cast("int")).over(meeting) for on in (is_system(), ~is_system()))
+        played = played.withColumn(f"_{rule.name}", after + F.least(*sides))
+        through = F.col(f"_{rule.name}")
+        fields = {"rule": F.lit(rule.name), "point": point, "after": after, "through": through}
+        quotas.append(F.struct(*(value.alias(name) for name, value in fields.items())))
+        after = through
+    return played.where(after > 0).select("side", *LOT, F.array(*quotas).alias("quotas"))
+
+
 def pairs_across_files(items: DataFrame) -> DataFrame:
     """The pairs that are missed only because the statement row came with another system file."""
     return paired(leftovers(items), ["file"], LOT).select(

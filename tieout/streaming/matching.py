@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import Touched, narrowed
-from tieout.operators.sizes import reusable
-from tieout.plans.items import all_items, is_system, open_items, paired
+from tieout.plans.items import LOT, all_items, open_transactions, paired
 from tieout.schemas import CELLS, DAY, ITEMS, MONEY, RECONCILIATION_MAP, TEXT, schema
 from tieout.sources.books import Books
 from tieout.sources.table import Step, TableSpec
 from tieout.streaming.arrivals import KEPT_ITEMS, LiveView, Winners, bank_arrivals, system_arrivals
 
-# The tables are clustered by day, so it leads the keys by which they are searched.
-LOT = ["day", "type", "amount"]
-CELL_BY_DAY = [*LOT, "file"]
+
+def _touched_cells(changes: DataFrame) -> Touched:
+    """The tables are clustered by day, so it leads the keys by which they are searched."""
+    return Touched(changes, ["day", "file"], finer=["type", "amount"])
 
 
 class LivePairs(LiveView):
@@ -28,8 +28,8 @@ class LivePairs(LiveView):
         super().__init__(books, system_arrivals(system_feed).unionByName(bank_arrivals(bank_feed)))
 
     def update(self, changes: DataFrame, winners: Winners, step: Step) -> None:
-        pairs, touched = self.books.table(self.output), Touched(changes, CELL_BY_DAY)
-        items = reusable(touched.rows_of(self.own_table(KEPT_ITEMS).read()))
+        pairs, touched = self.books.table(self.output), _touched_cells(changes)
+        items = touched.rows_of(self.own_table(KEPT_ITEMS).read())
         pairs.restate(touched.rows_of(pairs.read()), paired(items), step)
 
 
@@ -57,9 +57,9 @@ class OverdueAlerts(LiveView):
         due = kept.where(F.col("day") < F.date_sub(F.lit(clock), self.grace_days))
         was_due = F.col("day") < F.date_sub(F.lit(alerts.note), self.grace_days)
         fallen_due = due.where(~was_due) if alerts.note else due
-        touched = Touched(changes, CELL_BY_DAY)
+        touched = _touched_cells(changes)
         items = touched.rows_of(due.where(was_due)).unionByName(fallen_due)
-        raised = open_items(reusable(items)).where(is_system()).withColumnRenamed("id", "trxid")
+        raised = open_transactions(items).withColumnRenamed("id", "trxid")
         alerts.restate(touched.rows_of(alerts.read()), raised, step, note=clock)
 
     def result(self) -> DataFrame:
@@ -95,10 +95,11 @@ class OpenItemClearing(LiveView):
     def update(self, changes: DataFrame, winners: Winners, step: Step) -> None:
         waiting, cleared = self.own_table(self.waiting), self.books.table(self.output)
         if waiting.version == 0:
-            waiting.append(open_items(all_items(self.system, self.bank)).where(is_system()))
-        arrived, touched = self.own_table(KEPT_ITEMS).read(), Touched(changes, LOT)
+            waiting.append(open_transactions(all_items(self.system, self.bank)))
+        touched = Touched(changes, ["day"], finer=["type", "amount"])
+        arrived = self.own_table(KEPT_ITEMS).read()
         both = arrived.unionByName(waiting.read(), allowMissingColumns=True)
-        pairs = paired(reusable(touched.rows_of(both)), ["file"], LOT, ["turn", "id"])
+        pairs = paired(touched.rows_of(both), ["file"], LOT, ["turn", "id"])
         after = pairs.withColumnRenamed("partner_file", "reconcilefile")
         cleared.restate(touched.rows_of(cleared.read()), after, step)
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tieout.functions.money import sum_or_zero
 from tieout.functions.times import hour_start
 from tieout.operators.joins import Touched
-from tieout.operators.sizes import reusable
 from tieout.plans.items import CELL, is_system
 from tieout.plans.summary import summarize_cells
 from tieout.schemas import CELLS, COUNT, CREDIT, DAY, DEBIT, SUMMARY, TEXT, TIME, TOTAL, schema
@@ -78,6 +77,6 @@ class DailySummary(LiveView):
 def _add_up(table: Table, effects: DataFrame, is_used: Column, step: Step) -> None:
     """Add `effects` to the table's other columns by key, and drop rows that are no longer used."""
     sums = [sum_or_zero(F.col(n)).alias(n) for n in table.schema.names if n not in table.key]
-    before = reusable(Touched(effects, table.key).rows_of(table.read()))
+    before = Touched(effects, table.key[:1], finer=table.key[1:]).rows_of(table.read())
     after = before.unionByName(effects).groupBy(*table.key).agg(*sums)
     table.restate(before, after.where(is_used), step)
