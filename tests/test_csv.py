@@ -8,6 +8,7 @@ import pytest
 from tests import messy
 from tests.support import bag, frame, read_csv, write_files
 from tieout import schemas
+from tieout.operators.sizes import ROWS_PER_TASK_SETTING
 from tieout.plans.importing import import_bank_folder
 from tieout.sources.books import Books
 from tieout.sources.csv_in import BANK_LAYOUT, SYSTEM_LAYOUT, good_rows, parse_lines, read_folder
@@ -95,6 +96,7 @@ def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path):
 
 def test_a_report_of_many_parts_is_ordered_across_them(spark, tmp_path):
     session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, 20)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.files.maxRecordsPerFile", 20)
     values = [(n * 37 % 400, "A/B") for n in range(400)] + [(None, "A/B"), (1, "_C")]

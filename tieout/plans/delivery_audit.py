@@ -12,7 +12,6 @@ from tieout.operators.sizes import reusable
 from tieout.plans.importing import (
     BANK_ORDER,
     SYSTEM_ORDER,
-    accepted_rows,
     normalized,
     rejected_files,
     unknown_firsts,
@@ -33,7 +32,8 @@ def file_log(lines: DataFrame, layout: Layout, stored: DataFrame) -> DataFrame:
     parsed = parse_lines(lines, layout).select("filename", "line_no", layout.key, "reason")
     parsed = materialize(parsed)
     rejected = reusable(rejected_files(parsed, layout))
-    added = unknown_firsts(accepted_rows(parsed, rejected), stored, layout.key, SYSTEM_ORDER)
+    accepted = lookup(parsed.drop("reason"), rejected, ["filename"], "left_anti")
+    added = unknown_firsts(accepted, stored, layout.key, SYSTEM_ORDER)
 
     files = (
         lines.groupBy("filename")

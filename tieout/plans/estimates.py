@@ -1,5 +1,7 @@
 """Quick looks at the data that use sketches or counts instead of sorting and joining ids."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 1000
 # 2^14 registers give a standard error of 0.8% in about 8 KB.
 SKETCH_BITS = 14
+# Amounts are divided among this many sketches, so that no single task merges them all.
+SKETCHES = 64
+MIN_FREQUENT_SHARE = 0.0001
 
 
 def amount_quantiles(items: DataFrame) -> DataFrame:
@@ -49,17 +54,31 @@ def distinct_keys(items: DataFrame) -> DataFrame:
 def frequent_amounts(system: DataFrame, least_share: float) -> DataFrame:
     """The combinations of type and amount that make up at least `least_share` of the ledger.
 
-    A Misra-Gries summary of 2 / `least_share` counters is sure to hold them all. A second scan
-    counts just these candidates, so the many rare amounts are never shuffled.
+    Frequent-item sketches name the candidates. A second scan counts just those, so the many rare
+    amounts are never shuffled. At most 2 / `least_share` candidates pass, which bounds their
+    broadcast.
     """
-    priced = system.select("type", "amount").dropna()
-    marked = priced.withColumn("mark", F.xxhash64("type", "amount"))
-    candidates = marked.freqItems(["mark"], least_share / 2).first()[0]
+    if not MIN_FREQUENT_SHARE <= least_share <= 1:
+        raise ValueError(f"the share must lie from {MIN_FREQUENT_SHARE} to 1, not {least_share}")
+    mark = F.xxhash64("type", "amount").alias("mark")
+    priced = system.select("type", "amount", mark).dropna()
+    counters = F.lit(ceil(8 / least_share))
+    sketches = priced.groupBy(F.pmod("mark", F.lit(SKETCHES))).agg(
+        F.call_function("approx_top_k", F.col("mark"), counters, counters).alias("top"),
+        F.count("*").alias("rows"),
+    )
+    candidates = (
+        sketches.withColumn("total", F.sum("rows").over(Window.partitionBy()))
+        .select("total", F.inline("top"))
+        .where(F.col("count") / F.col("total") >= least_share / 2)
+        .select(F.col("item").alias("mark"), "total")
+    )
     return (
-        marked.where(F.col("mark").isin(candidates))
-        .groupBy("type", "amount")
+        priced.join(F.broadcast(candidates), "mark")
+        .groupBy("type", "amount", "total")
         .agg(F.count("*").alias("estimated_rows"))
-        .where(F.col("estimated_rows") / max(priced.count(), 1) >= least_share)
+        .where(F.col("estimated_rows") / F.col("total") >= least_share)
+        .drop("total")
     )
 
 

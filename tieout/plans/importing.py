@@ -11,7 +11,8 @@ from tieout import schemas
 from tieout.functions.money import type_from_sign
 from tieout.functions.names import bank_of_file
 from tieout.operators.firsts import first_per_key
-from tieout.operators.joins import lookup, narrowed
+from tieout.operators.joins import narrowed
+from tieout.session import side_by_side
 from tieout.sources.books import LEDGER, REJECTED, STATEMENTS, Books
 from tieout.sources.csv_in import BANK_LAYOUT, SYSTEM_LAYOUT, Layout, csv_names, read_folder
 from tieout.sources.paths import SharedPath
@@ -62,10 +63,9 @@ def rejected_files(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def accepted_rows(lines: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The typed rows of all files that aren't `rejected`."""
-    rows = lines.drop("line", "reason")
-    return lookup(rows, rejected.select("filename"), ["filename"], "left_anti")
+def sound_rows(lines: DataFrame) -> DataFrame:
+    """The typed rows of the files that have no bad line."""
+    return lines.where("sound").drop("line", "reason", "sound")
 
 
 def run_file(system_folder: SharedPath) -> str:
@@ -82,25 +82,31 @@ def run_file(system_folder: SharedPath) -> str:
 
 def import_system_folder(books: Books, folder: SharedPath) -> None:
     """Add the folder's sound files to the ledger and list the others as rejected."""
-    ledger = books.table(LEDGER)
-    ledger.append(new_system_rows(_sound_rows(books, folder, SYSTEM_LAYOUT), ledger.read()))
+    ledger, lines = books.table(LEDGER), read_folder(folder, SYSTEM_LAYOUT)
+    side_by_side(
+        books.spark,
+        lambda: ledger.append(new_system_rows(sound_rows(lines), ledger.read())),
+        lambda: _list_rejected(books, folder, lines, SYSTEM_LAYOUT),
+    )
 
 
 def import_bank_folder(books: Books, folder: SharedPath, reconcilefile: str) -> None:
     """Add the folder's sound statement files to the books, tagged with the run's system file."""
-    statements = books.table(STATEMENTS)
-    rows = _sound_rows(books, folder, BANK_LAYOUT).withColumn("reconcilefile", F.lit(reconcilefile))
-    statements.append(new_bank_rows(rows, statements.read()))
+    statements, lines = books.table(STATEMENTS), read_folder(folder, BANK_LAYOUT)
+    rows = sound_rows(lines).withColumn("reconcilefile", F.lit(reconcilefile))
+    side_by_side(
+        books.spark,
+        lambda: statements.append(new_bank_rows(rows, statements.read())),
+        lambda: _list_rejected(books, folder, lines, BANK_LAYOUT),
+    )
 
 
-def _sound_rows(books: Books, folder: SharedPath, layout: Layout) -> DataFrame:
-    """The typed rows of the sound files. One that was rejected before leaves the list."""
-    lines = read_folder(folder, layout)
+def _list_rejected(books: Books, folder: SharedPath, lines: DataFrame, layout: Layout) -> None:
+    """A file that was rejected before and has been corrected leaves the list."""
     listed = books.table(REJECTED[layout.side])
     delivered = schemas.texts(books.spark, filename=csv_names(folder))
     listed_before = listed.read().join(delivered, "filename", "left_semi")
     listed.restate(listed_before, rejected_files(lines, layout))
-    return accepted_rows(lines, listed.read())
 
 
 def merge_system_feed(books: Books, feed: DataFrame, writer: str = "merge") -> DataFrame:

@@ -17,7 +17,7 @@ from tieout.operators.pairing import (
     with_partner,
 )
 from tieout.operators.sizes import reusable
-from tieout.schemas import BANK, CELLS, DAY, SYSTEM, TEXT, TIME
+from tieout.schemas import BANK, BANK_TRX, CELLS, DAY, SYSTEM, SYSTEM_TRX, TEXT, TIME
 from tieout.scope import Scope
 
 CELL = CELLS.names
@@ -57,6 +57,18 @@ def bank_items(bank: DataFrame, *extra: str | Column) -> DataFrame:
     )
 
 
+def as_transactions(items: DataFrame) -> DataFrame:
+    """The system items in the ledger's own shape."""
+    names = {"id": "trxid", "file": "filename"}
+    return items.where(is_system()).withColumnsRenamed(names).select(SYSTEM_TRX.names)
+
+
+def as_statements(items: DataFrame) -> DataFrame:
+    """The bank items in the bank table's own shape."""
+    names = {"id": "uniqueidentifier", "day": "date", "file": "reconcilefile"}
+    return items.where(~is_system()).withColumnsRenamed(names).select(BANK_TRX.names)
+
+
 def all_items(system: DataFrame, bank: DataFrame) -> DataFrame:
     return system_items(system).unionByName(bank_items(bank))
 
@@ -98,6 +110,11 @@ def paired(
     return pairs.withColumnsRenamed({"id": "trxid", "partner_id": "uniqueidentifier"})
 
 
+def pairs_and_rest(items: DataFrame, take: Sequence[str] = ("id",)) -> DataFrame:
+    """`partnered` with each pair once: every system item, and the bank items that stay open."""
+    return partnered(items, take).where(is_system() | F.isnull("partner_id"))
+
+
 def open_items(items: DataFrame) -> DataFrame:
     """The items without a partner."""
     return flagged(items).where(~F.col("matched")).select(items.columns)

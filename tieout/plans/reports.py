@@ -4,9 +4,12 @@ The reports go by the map while the summary goes by this run's pairs. A stale en
 hide a row that the summary counts as unmatched; `pair_map.stale_entries` lists those.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.operators.joins import narrowed
 from tieout.schemas import BANK_TRX, REJECTED_FILES, SUMMARY, SYSTEM_TRX
 from tieout.sources.csv_out import ReportNames, publish_csv
 from tieout.sources.paths import SharedPath
@@ -18,46 +21,47 @@ REJECTED_REPORT = "rejected_files"
 SUMMARY_REPORT = "summary"
 
 
-def missing_system(system: DataFrame, pair_map: DataFrame) -> DataFrame:
-    return system.join(pair_map.select("trxid"), "trxid", "left_anti")
-
-
-def missing_bank(bank: DataFrame, pair_map: DataFrame) -> DataFrame:
-    """One statement id may fill much of the map, so its repeats collapse before the join."""
-    covered = pair_map.select("uniqueidentifier").distinct()
-    return bank.join(covered, "uniqueidentifier", "left_anti")
+def uncovered(rows: DataFrame, pair_map: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is in no entry. One id may fill much of the map, so repeats go first."""
+    covered = narrowed(pair_map.select(key), rows, [key]).distinct()
+    return materialize(rows.join(covered, key, "left_anti"))
 
 
 def report_missing_system(system: DataFrame, pair_map: DataFrame, folder: SharedPath) -> DataFrame:
     """Replace the report of uncovered transactions, ordered by time and amount; return its rows."""
-    missing = materialize(missing_system(system, pair_map))
-    order = ["transactiontime", "amount", "trxid"]
+    missing, order = uncovered(system, pair_map, "trxid"), ["transactiontime", "amount", "trxid"]
     publish_csv(missing, folder, SYSTEM_TRX.names, ReportNames(SYSTEM_REPORT), order=order)
     return missing
 
 
 def report_missing_bank(
-    bank: DataFrame, pair_map: DataFrame, folder: SharedPath, only_bank: str | None = None
+    bank: DataFrame, pair_map: DataFrame, folder: SharedPath, banks: Sequence[str]
 ) -> DataFrame:
-    """Replace each bank's report of uncovered rows, ordered by date and amount; return the rows.
+    """Replace all banks' reports of uncovered rows, ordered by date and amount; return the rows.
 
-    With `only_bank`, the other banks' reports stay as they are. A bank whose rows are all covered
-    gets a report with only the header.
+    Each of `banks` gets a report, with only the header if all its rows are covered.
     """
-    if only_bank is None:
-        banks = [row.bank for row in bank.select("bank").distinct().collect()]
-    else:
-        bank, banks = bank.where(F.col("bank") == only_bank), [only_bank]
-    missing = materialize(missing_bank(bank, pair_map))
-    publish_csv(
-        missing,
-        folder,
-        BANK_TRX.names,
-        ReportNames(BANK_REPORT, only_bank),
-        order=["date", "amount", "uniqueidentifier"],
-        per="bank",
-        groups=banks,
-    )
+    return _report_per_bank(bank, pair_map, folder, ReportNames(BANK_REPORT), banks)
+
+
+def report_one_bank(
+    bank: DataFrame, pair_map: DataFrame, folder: SharedPath, name: str
+) -> DataFrame:
+    """`report_missing_bank` for the bank of that `name`. The other banks' reports stay."""
+    rows = bank.where(F.col("bank") == name)
+    return _report_per_bank(rows, pair_map, folder, ReportNames(BANK_REPORT, name), [name])
+
+
+def _report_per_bank(
+    rows: DataFrame,
+    pair_map: DataFrame,
+    folder: SharedPath,
+    names: ReportNames,
+    banks: Sequence[str],
+) -> DataFrame:
+    missing = uncovered(rows, pair_map, "uniqueidentifier")
+    order = ["date", "amount", "uniqueidentifier"]
+    publish_csv(missing, folder, BANK_TRX.names, names, order=order, per="bank", groups=banks)
     return missing
 
 

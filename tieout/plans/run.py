@@ -8,17 +8,18 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tieout.plans import reports
 from tieout.plans.importing import import_bank_folder, import_system_folder, run_file
-from tieout.plans.items import items_in
-from tieout.plans.pair_map import upsert_pairs
-from tieout.plans.summary import summarize
+from tieout.plans.items import as_statements, as_transactions, items_in, pairs_and_rest
+from tieout.plans.summary import summarize_partnered
 from tieout.scope import Period, Scope
 from tieout.session import side_by_side
-from tieout.sources.books import Books
+from tieout.sources.books import PAIR_MAP, Books
 from tieout.sources.csv_in import csv_names
 from tieout.sources.paths import SharedPath
+from tieout.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -59,20 +60,50 @@ def import_and_reconcile(
 
 def reconcile(books: Books, scope: Scope, reports_folder: str | None = None) -> Outcome:
     """Pair the stored rows in scope, store the pairs and replace the reports."""
-    system, bank = books.system, books.bank
-    items = items_in(scope, system, bank)
-    pair_map = upsert_pairs(books, items)
+    pairing = StoredPairing.of(books, scope)
     folder = SharedPath(books.spark, reports_folder or books.reports)
     written = side_by_side(
         books.spark,
-        lambda: reports.report_summary(summarize(items), folder),
-        lambda: reports.report_missing_system(scope.system_rows(system), pair_map, folder),
-        lambda: reports.report_missing_bank(scope.bank_rows(bank), pair_map, folder),
+        lambda: pairing.report_summary(folder),
+        lambda: pairing.report_missing_system(folder),
+        lambda: pairing.report_missing_bank(folder),
         lambda: reports.report_rejected_files(books.rejected_files, folder),
     )
     return Outcome(scope, folder, *written)
 
 
+@dataclass(frozen=True)
+class StoredPairing:
+    """A scope's `pairs_and_rest`, and the map once it has these pairs.
+
+    A paired row is in the map by then, so the reports only have to look up the open ones.
+    """
+
+    rows: DataFrame
+    pair_map: DataFrame
+
+    @classmethod
+    def of(cls, books: Books, scope: Scope) -> "StoredPairing":
+        items, pair_map = items_in(scope, books.system, books.bank), books.table(PAIR_MAP)
+        rows = materialize(pairs_and_rest(items, ["id", "bank"]))
+        pair_map.upsert(rows.select("id", "partner_id").dropna().toDF(*pair_map.schema.names))
+        return cls(rows, pair_map.read())
+
+    def report_summary(self, folder: SharedPath) -> DataFrame:
+        return reports.report_summary(summarize_partnered(self.rows), folder)
+
+    def report_missing_system(self, folder: SharedPath) -> DataFrame:
+        return reports.report_missing_system(as_transactions(self._open()), self.pair_map, folder)
+
+    def report_missing_bank(self, folder: SharedPath) -> DataFrame:
+        banks = self.rows.select(F.coalesce("bank", "partner_bank")).dropna().distinct().collect()
+        opened = as_statements(self._open())
+        return reports.report_missing_bank(opened, self.pair_map, folder, [b for (b,) in banks])
+
+    def _open(self) -> DataFrame:
+        return self.rows.where(F.isnull("partner_id"))
+
+
 def _delivery(books: Books, folder: str | None, name: str) -> SharedPath:
     if not folder:
         raise ValueError(f"{name} is required")

@@ -5,12 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import lookup
 from tieout.operators.pairing import none_null
-from tieout.operators.reach import pair_within_reach
-from tieout.operators.sizes import reusable
-from tieout.operators.windows import over_groups, position
-from tieout.plans.items import CELL, LOT, is_system, leftovers, paired, partnered
+from tieout.operators.windows import over_groups, overall, running
+from tieout.plans.items import LOT, is_system, pairs_and_rest
 from tieout.schemas import COUNT, CREDIT, DEBIT
 from tieout.sources.scratch import materialize
 
@@ -49,18 +46,18 @@ def waterfall(items: DataFrame, rules: tuple[Rule, ...] = LOOSER_RULES) -> DataF
     Every looser pass takes a lot's lowest free ids. So the passes are played on the lots' sizes,
     and however many they are, each open row is ranked once and then meets its partner once.
     """
-    tried = partnered(items.select("side", "id", *CELL)).drop("file")
-    exact = materialize(tried.where(is_system() | F.isnull("partner_id")))
+    exact = materialize(pairs_and_rest(items).select("side", "id", *LOT, "partner_id"))
     is_left_over = F.isnull("partner_id") & none_null(LOT)
     settled = exact.where(is_system() & ~is_left_over).select(
         "id", "partner_id", F.when(F.isnull("partner_id"), "open").otherwise("exact")
     )
 
-    seated = reusable(_with_seats(exact.where(is_left_over), rules))
-    offers = seated.where(~is_system() & F.isnotnull("rule")).withColumnRenamed("id", "partner_id")
+    couple = Window.partitionBy("seat", "amount", "rule", "point")
     looser = (
-        seated.where(is_system())
-        .join(offers, ["amount", "rule", "point", "seat"], "left")
+        _with_seats(exact.where(is_left_over), rules)
+        .where(is_system() | F.isnotnull("rule"))
+        .withColumn("partner_id", F.max(F.when(~is_system(), F.col("id"))).over(couple))
+        .where(is_system())
         .select("id", "partner_id", F.coalesce("rule", F.lit("open")))
     )
     return settled.union(looser).toDF("trxid", "uniqueidentifier", "rule")
@@ -68,61 +65,33 @@ def waterfall(items: DataFrame, rules: tuple[Rule, ...] = LOOSER_RULES) -> DataF
 
 def _with_seats(opened: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """Each row's `rule` (null if none), meeting `point`, and `seat` in the order of ids there."""
-    lot = ["side", *LOT]
-    ranked = reusable(over_groups(opened, lot, ["id"], rank=position()))
-    quota = F.get(F.filter("quotas", lambda quota: F.col("rank") <= quota["through"]), 0)
-    return (
-        lookup(ranked, reusable(_quotas(opened.groupBy(*lot).count(), rules)), lot)
-        .select("side", "id", "amount", "rank", F.inline_outer(F.array(quota)))
-        .withColumn("seat", F.col("rank") - F.coalesce("after", F.lit(0)))
-        .select("side", "id", "amount", "rule", "point", "seat")
+    lot, is_row = ["side", *LOT], F.isnotnull("id")
+    ranked = over_groups(
+        opened.unionByName(_quotas(opened.groupBy(*lot).count(), rules), allowMissingColumns=True),
+        lot,
+        ["id"],
+        bulk=opened,
+        rank=running(F.sum, is_row.cast("int")),
+        lot_quotas=overall(F.max, F.col("quotas")),
     )
+    quota = F.get(F.filter("lot_quotas", lambda quota: F.col("rank") <= quota["through"]), 0)
+    seat = F.col("rank") - F.coalesce("quota.after", F.lit(0))
+    placed = ranked.where(is_row).withColumn("quota", quota)
+    return placed.select("side", "id", "amount", "quota.rule", "quota.point", seat.alias("seat"))
 
 
 def _quotas(lots: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """Per side and lot, the ranks that each rule pairs: those `after` one `through` another."""
     # An amount has only a few lots per day of the calendar, and all passes stay within it.
     played, quotas, after = lots.repartition("amount"), [], F.lit(0).cast(COUNT)
-    for rule in rules:
-        point, free = rule.meeting_point(), F.col("count") - after
-        meeting = Window.partitionBy("amount", point["day"], point["type"])
-        sides = (F.sum(free * on.cast("int")).over(meeting) for on in (is_system(), ~is_system()))
-        played = played.withColumn(f"_{rule.name}", after + F.least(*sides))
-        through = F.col(f"_{rule.name}")
+    meeting = Window.partitionBy("amount", "_day", "_type")
+    for number, rule in enumerate(rules):
+        point, through = rule.meeting_point(), F.col(f"_through_{number}")
+        free = F.col("count") - after
+        pairs = F.least(free, F.sum(free).over(meeting) - free)
+        played = played.withColumns({"_day": point["day"], "_type": point["type"]})
+        played = played.withColumn(f"_through_{number}", after + pairs)
         fields = {"rule": F.lit(rule.name), "point": point, "after": after, "through": through}
         quotas.append(F.struct(*(value.alias(name) for name, value in fields.items())))
         after = through
     return played.where(after > 0).select("side", *LOT, F.array(*quotas).alias("quotas"))
-
-
-def pairs_across_files(items: DataFrame) -> DataFrame:
-    """The pairs that are missed only because the statement row came with another system file."""
-    return paired(leftovers(items), ["file"], LOT).select(
-        "trxid",
-        "uniqueidentifier",
-        *LOT,
-        F.col("file").alias("filename"),
-        F.col("partner_file").alias("reconcilefile"),
-    )
-
-
-def pairs_posted_later(items: DataFrame, most_days: int) -> DataFrame:
-    """Open transactions, oldest first, each with the first free row posted within `most_days`."""
-    day = F.unix_date("day")
-    pairs = pair_within_reach(
-        leftovers(items.select("side", "id", *CELL)).drop("file"),
-        ["amount", "type"],
-        is_seeker=is_system(),
-        low=day,
-        high=day + most_days,
-        point=day,
-        tiebreak="id",
-        take=["id", "day"],
-    )
-    return pairs.select(
-        F.col("id").alias("trxid"),
-        F.col("partner_id").alias("uniqueidentifier"),
-        "amount",
-        "day",
-        F.datediff("partner_day", "day").alias("lag_days"),
-    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.times import parse_day
 from tieout.operators.pairing import none_null
-from tieout.plans.items import CELL, all_items, cell_sizes
+from tieout.plans.items import CELL, all_items, cell_sizes, is_system
 from tieout.schemas import SUMMARY, TEXT, TOTAL
 from tieout.scope import latest_file
 
@@ -50,6 +50,18 @@ def summarize_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     return figures.groupBy(*by).agg(*_added_up())
 
 
+def summarize_partnered(items: DataFrame) -> DataFrame:
+    """`summarize` for items that have their `partner_id` already."""
+    is_paired = F.isnotnull("partner_id")
+    figures = items.where(is_system()).select(
+        F.lit(1).alias("processed"),
+        is_paired.cast("int").alias("matched"),
+        F.col("amount").alias("sum_all"),
+        F.when(is_paired, F.col("amount")).alias("sum_matched"),
+    )
+    return figures.agg(*_added_up())
+
+
 def _added_up() -> list[Column]:
     processed, matched = (F.coalesce(F.sum(name), F.lit(0)) for name in ("processed", "matched"))
     sum_all, sum_matched = F.sum("sum_all"), F.sum("sum_matched")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.plans import backfill, matching, reports, summary
-from tieout.plans.items import items_in
-from tieout.plans.pair_map import upsert_pairs
+from tieout.plans.run import StoredPairing
 from tieout.queries.defaults import FROM_DATE, SEED, TO_DATE
 from tieout.queries.inputs import history, latest_run, latest_scope
 from tieout.scope import Period
@@ -95,8 +94,7 @@ def report_missing_system(
     """Update the map, then write the report of transactions that no statement row covers."""
     data = Dataset(spark, sf_dir)
     books, scope = data.working_books(), latest_scope(data, from_date, to_date)
-    pair_map = upsert_pairs(books, items_in(scope, data.system, data.bank))
-    return reports.report_missing_system(scope.system_rows(data.system), pair_map, books.reports)
+    return StoredPairing.of(books, scope).report_missing_system(books.reports)
 
 
 def report_missing_bank(
@@ -105,8 +103,7 @@ def report_missing_bank(
     """Update the map, then write each bank's report of rows that no transaction covers."""
     data = Dataset(spark, sf_dir)
     books, scope = data.working_books(), latest_scope(data, from_date, to_date)
-    pair_map = upsert_pairs(books, items_in(scope, data.system, data.bank))
-    return reports.report_missing_bank(scope.bank_rows(data.bank), pair_map, books.reports)
+    return StoredPairing.of(books, scope).report_missing_bank(books.reports)
 
 
 def reissue_bank_report(
@@ -119,4 +116,4 @@ def reissue_bank_report(
     """Write one bank's report again from the map as it is stored, without pairing anything."""
     data = Dataset(spark, sf_dir)
     rows = latest_scope(data, from_date, to_date).bank_rows(data.bank)
-    return reports.report_missing_bank(rows, data.pair_map, data.working_books().reports, bank)
+    return reports.report_one_bank(rows, data.pair_map, data.working_books().reports, bank)

@@ -105,10 +105,10 @@ def csv_names(folder: SharedPath) -> list[str]:
 
 
 def read_folder(folder: SharedPath, layout: Layout) -> DataFrame:
-    """The folder's CSV files, parsed as by `parse_lines`. `line` is kept for bad lines only."""
+    """The lines of the folder's CSV files; see `parse_scanned`."""
     spark, names = folder.spark, csv_names(folder)
     if not names:
-        return parse_lines(no_rows(spark, CSV_LINES), layout)
+        return parse_lines(no_rows(spark, CSV_LINES), layout).withColumn("sound", F.lit(True))
     return parse_scanned(spark, scan_text(spark.read, folder.exactly(names)), layout)
 
 
@@ -127,6 +127,9 @@ def scan_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]
 def parse_scanned(spark: SparkSession, scanned: DataFrame, layout: Layout) -> DataFrame:
     """Parse and number the lines of `scan_text`, reading the files once and sorting no line.
 
+    The result is like that of `parse_lines`, but `line` is kept for bad lines only, and `sound`
+    tells whether the line's file is free of them.
+
     A task numbers its lines consecutively. Once these numbers are stored, a line's place in its
     file is its distance from its split's first line plus the sizes of the file's earlier splits.
     """
@@ -136,17 +139,24 @@ def parse_scanned(spark: SparkSession, scanned: DataFrame, layout: Layout) -> Da
     staged = materialize(parsed.withColumn("line", bad_line), spark)
     splits = (
         staged.groupBy(*split)
-        .agg(F.min("_ordinal").alias("_first"), F.count("*").alias("_lines"))
+        .agg(
+            F.min("_ordinal").alias("_first"),
+            F.count("*").alias("_lines"),
+            F.max(F.when(F.isnotnull("reason"), F.col("_ordinal"))).alias("_last_bad"),
+        )
         .withColumn("filename", decoded_file_name(F.regexp_extract("_path", _FILE_IN_PATH, 1)))
     )
-    through = F.sum("_lines").over(Window.partitionBy("filename").orderBy(*split))
-    offset = through - F.col("_lines") + 1 - F.col("_first")
-    offsets = materialize(splits.select(*split, "filename", offset.alias("_offset")))
-    numbered = lookup(staged, offsets, split, "inner").select(
+    file = Window.partitionBy("filename")
+    offset = F.sum("_lines").over(file.orderBy(*split)) - F.col("_lines") + 1 - F.col("_first")
+    last_bad_line = F.max(F.col("_last_bad") + F.col("_offset")).over(file)
+    sound = F.coalesce(last_bad_line == HEADER_LINE, F.lit(True)).alias("sound")
+    offsets = splits.withColumn("_offset", offset).select(*split, "filename", "_offset", sound)
+    numbered = lookup(staged, materialize(offsets), split, "inner").select(
         "filename",
         (F.col("_ordinal") + F.col("_offset")).alias("line_no"),
         "line",
         *layout.columns,
         "reason",
+        "sound",
     )
     return _data_lines(numbered)

@@ -13,13 +13,14 @@ from datetime import UTC, datetime
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout import schemas
 from tieout.functions.names import CSV_SUFFIX, decoded_file_name
 from tieout.operators.joins import lookup
+from tieout.operators.sizes import is_small
 from tieout.sources.paths import OwnFolder, SharedPath
 
 SUPERSEDED = "_superseded"
@@ -143,12 +144,12 @@ def _write_parts(
     order: Sequence[str],
     per: str | None,
 ) -> dict[str | None, list[SharedPath]]:
-    """Sorting by range spreads a large group over many tasks; without an order nothing moves."""
+    """Each group's files. Without an order, nothing is shuffled."""
     # Spelled in hex, every value makes a folder name; as it is never null, Spark keeps our order.
     label = F.concat_ws("", F.lit("x"), F.hex(per)) if per else F.lit("x")
     labelled = rows.withColumn("group", label)
     if order:
-        labelled = labelled.orderBy("group", *map(F.asc_nulls_last, order))
+        labelled = sorted_for_files(labelled, "group", *map(F.asc_nulls_last, order))
     writer = labelled.select(*columns, "group").write.options(**_WRITE_OPTIONS)
     writer.partitionBy("group").csv(str(target))
 
@@ -158,6 +159,13 @@ def _write_parts(
     return {group_of(name): part_files(target / name) for name in target.folder_names()}
 
 
+def sorted_for_files(rows: DataFrame, group: str, *order: Column) -> DataFrame:
+    """A small input gives one file per group. A large one is spread over tasks by range."""
+    if is_small(rows):
+        return rows.repartition(group).sortWithinPartitions(group, *order)
+    return rows.orderBy(group, *order)
+
+
 def part_files(folder: SharedPath) -> list[SharedPath]:
     """The files that Spark wrote to a folder, in the order of its tasks."""
     names = [name for name in folder.file_names() if name.startswith("part-")]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tieout.functions.names import CSV_SUFFIX
 from tieout.operators.firsts import first_per_key
 from tieout.operators.joins import narrowed
-from tieout.plans.importing import SYSTEM_ORDER, accepted_rows, rejected_files
+from tieout.plans.importing import SYSTEM_ORDER, rejected_files, sound_rows
+from tieout.plans.items import as_statements
 from tieout.sources.books import LEDGER, REJECTED, STATEMENTS, Books
 from tieout.sources.csv_in import SYSTEM_LAYOUT, parse_scanned, scan_text
 from tieout.sources.dataset import NEVER_TOO_OLD
@@ -33,8 +34,8 @@ class SystemFileImport(StreamJob):
         ledger, listed = self.books.table(LEDGER), self.books.table(REJECTED[SYSTEM_LAYOUT.side])
         lines = parse_scanned(self.books.spark, batch, SYSTEM_LAYOUT)
         listed.upsert(rejected_files(lines, SYSTEM_LAYOUT), step)
-        rows = accepted_rows(lines, listed.read())
 
+        rows = sound_rows(lines)
         firsts = first_per_key(rows, "trxid", SYSTEM_ORDER)
         holders = narrowed(ledger.read(with_writer=True), rows, ledger.key).select(
             "trxid", "writer", F.col("filename").alias("held_by")
@@ -57,9 +58,7 @@ class BankFeedImport(StreamJob):
 
     def process(self, batch: DataFrame, step: Step) -> None:
         winners, statements = Winners.of(self.books, batch), self.books.table(STATEMENTS)
-        rows = winners.items.withColumnsRenamed(
-            {"id": "uniqueidentifier", "day": "date", "file": "reconcilefile"}
-        )
+        rows = as_statements(winners.items)
         others = statements.read(with_writer=True).where(F.col("writer") != self.name)
         settled = narrowed(others, rows, statements.key)
         winners.store(rows.join(settled, statements.key, "left_anti"), statements, step)
