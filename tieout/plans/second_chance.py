@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.pairing import none_null
+from tieout.operators.reach import pair_within_reach
 from tieout.operators.windows import over_groups, overall, running
-from tieout.plans.items import LOT, is_system, pairs_and_rest
+from tieout.plans.items import CELL, LOT, is_system, leftovers, paired, pairs_and_rest
 from tieout.schemas import COUNT, CREDIT, DEBIT
 from tieout.sources.scratch import materialize
 
@@ -95,3 +96,36 @@ def _quotas(lots: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
         quotas.append(F.struct(*(value.alias(name) for name, value in fields.items())))
         after = through
     return played.where(after > 0).select("side", *LOT, F.array(*quotas).alias("quotas"))
+
+
+def pairs_across_files(items: DataFrame) -> DataFrame:
+    """The pairs that are missed only because the statement row came with another system file."""
+    return paired(leftovers(items), ["file"], LOT).select(
+        "trxid",
+        "uniqueidentifier",
+        *LOT,
+        F.col("file").alias("filename"),
+        F.col("partner_file").alias("reconcilefile"),
+    )
+
+
+def pairs_posted_later(items: DataFrame, most_days: int) -> DataFrame:
+    """Open transactions, oldest first, each with the first free row posted within `most_days`."""
+    day = F.unix_date("day")
+    pairs = pair_within_reach(
+        leftovers(items.select("side", "id", *CELL)).drop("file"),
+        ["amount", "type"],
+        is_seeker=is_system(),
+        low=day,
+        high=day + most_days,
+        point=day,
+        tiebreak="id",
+        take=["id", "day"],
+    )
+    return pairs.select(
+        F.col("id").alias("trxid"),
+        F.col("partner_id").alias("uniqueidentifier"),
+        "amount",
+        "day",
+        F.datediff("partner_day", "day").alias("lag_days"),
+    )
