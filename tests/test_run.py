@@ -100,6 +100,7 @@ def test_a_corrected_file_is_imported_and_may_shift_pairs(run, books, reports):
     run()
     outcome = run(bank={"gamma_200.csv": ["b1,10,2025-03-04"]})
     assert [row.filename for row in outcome.rejected_files.collect()] == ["150.csv"]
+    assert books.bad_lines.collect() == [("system", "150.csv", 3, "t9,oops,DEBIT,", "amount")]
     assert bag(books.pair_map) == bag([("t1", "b3"), ("t2", "b1"), ("t3", "b2")])
     assert reports()["missing_system_trx"] == ["t4"]
 

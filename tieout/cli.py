@@ -6,6 +6,7 @@ import sys
 import time
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,15 +28,17 @@ from tieout.streaming.totals import DailySummary, HourlyTotals
 
 SHOWN_ROWS = 20
 
-# What `watch` can keep current: each job's class and the inputs that it is built from.
+# What `watch` can keep current: each job, and how it opens the folder of each side that it needs.
+_SYSTEM_FEED = {schemas.SYSTEM: partial(feed_stream, schema=schemas.SYSTEM_FEED)}
+_BANK_FEED = {schemas.BANK: partial(feed_stream, schema=schemas.BANK_FEED)}
 WATCHED = {
-    "system-files": (SystemFileImport, ["system files"]),
-    "bank-feed": (BankFeedImport, ["bank feed"]),
-    "pairs": (LivePairs, ["system feed", "bank feed"]),
-    "daily-summary": (DailySummary, ["system feed", "bank feed"]),
-    "hourly-totals": (HourlyTotals, ["system feed"]),
-    "cleared-items": (OpenItemClearing, ["bank feed"]),
-    "overdue-alerts": (OverdueAlerts, ["system feed", "bank feed"]),
+    "system-files": (SystemFileImport, {schemas.SYSTEM: SharedPath}),
+    "bank-feed": (BankFeedImport, _BANK_FEED),
+    "pairs": (LivePairs, _SYSTEM_FEED | _BANK_FEED),
+    "daily-summary": (DailySummary, _SYSTEM_FEED | _BANK_FEED),
+    "hourly-totals": (HourlyTotals, _SYSTEM_FEED),
+    "cleared-items": (OpenItemClearing, _BANK_FEED),
+    "overdue-alerts": (OverdueAlerts, _SYSTEM_FEED | _BANK_FEED),
 }
 
 
@@ -164,15 +167,11 @@ def _parameter(job: Callable[..., DataFrame], setting: str) -> tuple[str, object
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table of the books current while deliveries arrive."""
-    job, inputs = WATCHED[args.name]
-
-    def opened(side: str, form: str) -> SharedPath | DataFrame:
-        if not (folder := getattr(args, side)):
+    job, openers = WATCHED[args.name]
+    for side in openers:
+        if not getattr(args, side):
             raise ValueError(f"--{side} is required to watch {args.name}")
-        feed = schemas.SYSTEM_FEED if side == schemas.SYSTEM else schemas.BANK_FEED
-        return SharedPath(spark, folder) if form == "files" else feed_stream(spark, folder, feed)
-
-    sources = [opened(*name.split()) for name in inputs]
+    sources = [opener(spark, getattr(args, side)) for side, opener in openers.items()]
     job(Books(spark, args.books), *sources).start(args.every).awaitTermination()
 
 

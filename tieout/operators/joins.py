@@ -13,8 +13,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join `rows` to a `table` with at most one row per key, however many rows share a key.
 
     `how` is left, inner, left_semi or left_anti. A null key equals a null key. A table that was
-    measured and found small is broadcast. Otherwise the rows of each hot key are salted and its
-    table row is repeated for every salt. Both sides' keys must have the same types.
+    measured and found small is broadcast. Otherwise the rows of each hot key are salted by their
+    other columns, which should tell them apart, and its table row is repeated for every salt. Both
+    sides' keys must have the same types.
     """
     if is_small(rows):
         return join_null_safe(rows, table, keys, how)

@@ -1,7 +1,7 @@
 """Controls over the stored tables: completeness, timeliness and balance.
 
-Most reduce the rows to one per day, file or bank first. The windows that follow are bounded by
-the calendar and the number of files, not by the number of transactions.
+Most reduce the rows to one per day, file or bank first. The plain windows that follow are bounded
+by the calendar, not by the number of transactions.
 """
 
 from datetime import datetime
@@ -14,7 +14,7 @@ from tieout.functions.times import plus_seconds, time_literal, whole_seconds_bet
 from tieout.operators.joins import lookup
 from tieout.operators.pairing import none_null
 from tieout.operators.sizes import reusable
-from tieout.operators.windows import over_groups, overall
+from tieout.operators.windows import over_groups, overall, preceding
 from tieout.plans.items import CELL, LOT, flagged_side, is_system, system_items
 from tieout.schemas import CREDIT, DEBIT, SYSTEM, TOTAL
 from tieout.sources.scratch import materialize
@@ -36,24 +36,22 @@ def quality_checks(items: DataFrame) -> DataFrame:
 
 
 def late_rows(system: DataFrame) -> DataFrame:
-    """Per file and day, the transactions dated within what earlier files already covered."""
+    """Per file and day, the transactions dated within what earlier files already covered.
+
+    A file's own days come in ascending order, so a preceding day that isn't earlier belongs to
+    another file.
+    """
     daily = (
         system_items(system)
         .where(F.col("day").isNotNull())
         .groupBy(F.col("file").alias("filename"), "day")
         .agg(F.count("*").alias("late_rows"), F.sum("amount").cast(TOTAL).alias("late_amount"))
     )
-    numbered = daily.withColumn("file_no", F.dense_rank().over(Window.orderBy("filename")))
-    earlier_files = Window.orderBy("file_no").rangeBetween(Window.unboundedPreceding, -1)
-    covered = F.max("day").over(earlier_files)
-    return numbered.select(
-        "filename",
-        "day",
-        covered.alias("covered_through"),
-        F.datediff(covered, "day").alias("days_behind"),
-        "late_rows",
-        "late_amount",
-    ).where(F.col("days_behind") >= 0)
+    latest = preceding(F.max, F.col("day"))
+    covered = over_groups(reusable(daily), [], ["filename", "day"], covered_through=latest)
+    behind = F.datediff("covered_through", "day").alias("days_behind")
+    late = covered.where(F.col("day") <= F.col("covered_through"))
+    return late.select("filename", "day", "covered_through", behind, "late_rows", "late_amount")
 
 
 def balance_proof(items: DataFrame) -> DataFrame:

@@ -9,36 +9,24 @@ from tieout.functions.names import is_csv
 from tieout.operators.firsts import first_per_key
 from tieout.operators.joins import lookup, narrowed
 from tieout.operators.sizes import reusable
-from tieout.plans.importing import (
-    BANK_ORDER,
-    SYSTEM_ORDER,
-    normalized,
-    rejected_files,
-    unknown_firsts,
-)
+from tieout.plans.importing import BANK_ORDER, SYSTEM_ORDER, normalized, unknown_firsts
 from tieout.sources.csv_in import HEADER_LINE, Layout, parse_lines
 from tieout.sources.scratch import materialize
 
 
-def bad_lines(parsed: DataFrame, layout: Layout) -> DataFrame:
-    """The lines that get their file rejected, unchanged, with the reason."""
-    return parsed.where(F.col("reason").isNotNull()).select(
-        F.lit(layout.side).alias("side"), "filename", "line_no", "line", "reason"
-    )
-
-
 def file_log(lines: DataFrame, layout: Layout, stored: DataFrame) -> DataFrame:
     """Per file in a table of lines: whether it is ignored, rejected or loaded, and what it adds."""
     parsed = parse_lines(lines, layout).select("filename", "line_no", layout.key, "reason")
     parsed = materialize(parsed)
-    rejected = reusable(rejected_files(parsed, layout))
+    faulty = parsed.where(F.isnotnull("reason"))
+    rejected = reusable(faulty.groupBy("filename").agg(F.count("*").alias("bad_lines")))
     accepted = lookup(parsed.drop("reason"), rejected, ["filename"], "left_anti")
     added = unknown_firsts(accepted, stored, layout.key, SYSTEM_ORDER)
 
     files = (
         lines.groupBy("filename")
         .agg(F.count_if(F.col("line_no") != HEADER_LINE).alias("data_lines"))
-        .join(rejected.select("filename", "bad_lines"), "filename", "left")
+        .join(rejected, "filename", "left")
         .join(added.groupBy("filename").agg(F.count("*").alias("inserted")), "filename", "left")
         .fillna(0, ["bad_lines", "inserted"])
     )

@@ -4,6 +4,8 @@ Two rules hold everywhere. A file with a bad line adds nothing. And the first ro
 wins for good: stored rows never change, and among new rows the earliest in import order is kept.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,19 @@ from tieout import schemas
 from tieout.functions.money import type_from_sign
 from tieout.functions.names import bank_of_file
 from tieout.operators.firsts import first_per_key
-from tieout.operators.joins import narrowed
+from tieout.operators.joins import lookup, narrowed
 from tieout.session import side_by_side
-from tieout.sources.books import LEDGER, REJECTED, STATEMENTS, Books
-from tieout.sources.csv_in import BANK_LAYOUT, SYSTEM_LAYOUT, Layout, csv_names, read_folder
+from tieout.sources.books import LEDGER, QUARANTINE, STATEMENTS, Books
+from tieout.sources.csv_in import (
+    BANK_LAYOUT,
+    SYSTEM_LAYOUT,
+    Layout,
+    bad_lines,
+    csv_names,
+    read_folder,
+)
 from tieout.sources.paths import SharedPath
+from tieout.sources.scratch import scratch_scope
 from tieout.sources.table import Table
 
 SYSTEM_ORDER = ["filename", "line_no"]
@@ -50,19 +60,6 @@ def unknown_firsts(rows: DataFrame, stored: DataFrame, key: str, order: list[str
     return first_per_key(rows, key, order).join(known, key, "left_anti")
 
 
-def rejected_files(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The files with bad lines, how many they have, and where and what the first one is."""
-    return (
-        lines.where(F.col("reason").isNotNull())
-        .groupBy(F.lit(layout.side).alias("side"), "filename")
-        .agg(
-            F.count("*").alias("bad_lines"),
-            F.min("line_no").alias("first_bad_line"),
-            F.min_by("reason", "line_no").alias("first_reason"),
-        )
-    )
-
-
 def sound_rows(lines: DataFrame) -> DataFrame:
     """The typed rows of the files that have no bad line."""
     return lines.where("sound").drop("line", "reason", "sound")
@@ -81,32 +78,40 @@ def run_file(system_folder: SharedPath) -> str:
 
 
 def import_system_folder(books: Books, folder: SharedPath) -> None:
-    """Add the folder's sound files to the ledger and list the others as rejected."""
-    ledger, lines = books.table(LEDGER), read_folder(folder, SYSTEM_LAYOUT)
-    side_by_side(
-        books.spark,
-        lambda: ledger.append(new_system_rows(sound_rows(lines), ledger.read())),
-        lambda: _list_rejected(books, folder, lines, SYSTEM_LAYOUT),
-    )
+    """Add the folder's sound files to the ledger and quarantine the bad lines of the others."""
+    ledger = books.table(LEDGER)
+
+    def store(rows: DataFrame) -> None:
+        ledger.append(new_system_rows(rows, ledger.read()))
+
+    _import_folder(books, folder, SYSTEM_LAYOUT, store)
 
 
 def import_bank_folder(books: Books, folder: SharedPath, reconcilefile: str) -> None:
-    """Add the folder's sound statement files to the books, tagged with the run's system file."""
-    statements, lines = books.table(STATEMENTS), read_folder(folder, BANK_LAYOUT)
-    rows = sound_rows(lines).withColumn("reconcilefile", F.lit(reconcilefile))
-    side_by_side(
-        books.spark,
-        lambda: statements.append(new_bank_rows(rows, statements.read())),
-        lambda: _list_rejected(books, folder, lines, BANK_LAYOUT),
-    )
+    """`import_system_folder` for statement files, whose rows are tagged with the run's file."""
+    statements = books.table(STATEMENTS)
+
+    def store(rows: DataFrame) -> None:
+        tagged = rows.withColumn("reconcilefile", F.lit(reconcilefile))
+        statements.append(new_bank_rows(tagged, statements.read()))
+
+    _import_folder(books, folder, BANK_LAYOUT, store)
+
+
+def _import_folder(
+    books: Books, folder: SharedPath, layout: Layout, store: Callable[[DataFrame], None]
+) -> None:
+    """A file that is delivered again replaces what the quarantine holds of it."""
+    spark, quarantine = books.spark, books.table(QUARANTINE[layout.side])
 
+    def set_aside(lines: DataFrame) -> None:
+        delivered = schemas.texts(spark, filename=csv_names(folder))
+        earlier = lookup(quarantine.read(), delivered, ["filename"], "left_semi")
+        quarantine.restate(earlier, bad_lines(lines, layout))
 
-def _list_rejected(books: Books, folder: SharedPath, lines: DataFrame, layout: Layout) -> None:
-    """A file that was rejected before and has been corrected leaves the list."""
-    listed = books.table(REJECTED[layout.side])
-    delivered = schemas.texts(books.spark, filename=csv_names(folder))
-    listed_before = listed.read().join(delivered, "filename", "left_semi")
-    listed.restate(listed_before, rejected_files(lines, layout))
+    with scratch_scope(spark):
+        lines = read_folder(folder, layout)
+        side_by_side(spark, lambda: store(sound_rows(lines)), lambda: set_aside(lines))
 
 
 def merge_system_feed(books: Books, feed: DataFrame, writer: str = "merge") -> DataFrame:

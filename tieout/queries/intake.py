@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tieout.functions.names import bank_of_file
 from tieout.plans import delivery_audit, importing
 from tieout.session import side_by_side
-from tieout.sources.csv_in import BANK_LAYOUT, SYSTEM_LAYOUT, good_rows, parse_lines
+from tieout.sources.csv_in import (
+    BANK_LAYOUT,
+    SYSTEM_LAYOUT,
+    bad_lines,
+    good_rows,
+    parse_lines,
+    rejected_files,
+)
 from tieout.sources.dataset import Dataset
 from tieout.sources.scratch import save, work_folder
 
@@ -22,20 +29,14 @@ def parse_bank_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows.withColumn("bank", bank_of_file(F.col("filename")))
 
 
-def quarantine_bad_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quarantine_bad_lines(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Set aside the lines that get a file rejected, with the reason, for the sender to correct."""
-    data = Dataset(spark, sf_dir)
-    system = delivery_audit.bad_lines(parse_lines(data.system_lines, SYSTEM_LAYOUT), SYSTEM_LAYOUT)
-    bank = delivery_audit.bad_lines(parse_lines(data.bank_lines, BANK_LAYOUT), BANK_LAYOUT)
-    return save(system.unionByName(bank), work_folder(spark, "quarantine"))
+    return save(_bad_lines(Dataset(spark, sf_dir)), work_folder(spark, "quarantine", folder))
 
 
 def import_rejected_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The files that an import would turn away, each with the place and kind of its first fault."""
-    data = Dataset(spark, sf_dir)
-    system = importing.rejected_files(parse_lines(data.system_lines, SYSTEM_LAYOUT), SYSTEM_LAYOUT)
-    bank = importing.rejected_files(parse_lines(data.bank_lines, BANK_LAYOUT), BANK_LAYOUT)
-    return system.unionByName(bank)
+    return rejected_files(_bad_lines(Dataset(spark, sf_dir)))
 
 
 def import_file_log(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,3 +72,8 @@ def bank_key_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The statement rows that an import drops because another bank, value or run has their id."""
     data = Dataset(spark, sf_dir)
     return delivery_audit.bank_conflicts(data.bank_feed, data.bank)
+
+
+def _bad_lines(data: Dataset) -> DataFrame:
+    system = bad_lines(parse_lines(data.system_lines, SYSTEM_LAYOUT), SYSTEM_LAYOUT)
+    return system.unionByName(bad_lines(parse_lines(data.bank_lines, BANK_LAYOUT), BANK_LAYOUT))

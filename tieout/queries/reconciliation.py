@@ -64,9 +64,10 @@ def match_candidate_ranks(
     return matching.candidate_ranks(latest_run(Dataset(spark, sf_dir), from_date, to_date))
 
 
-def match_status_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+def match_status_ledger(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Store every row of both sides with its status and partner, for audit and reporting."""
-    return save(matching.status_ledger(history(spark, sf_dir)), work_folder(spark, "status-ledger"))
+    target = work_folder(spark, "status-ledger", folder)
+    return save(matching.status_ledger(history(spark, sf_dir)), target)
 
 
 def match_ambiguous_cells(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -70,6 +70,7 @@ PAIR_REVIEWS = schema(
 )
 RUN_REQUESTS = schema(request_id=COUNT, filename=TEXT, fromdate=TEXT, todate=TEXT)
 
+BAD_LINES = schema(*schema(side=TEXT), *CSV_LINES, reason=TEXT)
 REJECTED_FILES = schema(
     side=TEXT, filename=TEXT, bad_lines=COUNT, first_bad_line=COUNT, first_reason=TEXT
 )

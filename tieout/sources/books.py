@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout import schemas
+from tieout.sources.csv_in import rejected_files
 from tieout.sources.paths import SharedPath
 from tieout.sources.table import Table, TableSpec
 
@@ -11,8 +12,8 @@ STATEMENTS = TableSpec(
     "bank_trx", schemas.BANK_TRX, ["uniqueidentifier"], ["reconcilefile", "date"]
 )
 PAIR_MAP = TableSpec("reconciliation_map", schemas.RECONCILIATION_MAP, ["trxid"])
-REJECTED = {
-    side: TableSpec(f"rejected_{side}_files", schemas.REJECTED_FILES, ["filename"])
+QUARANTINE = {
+    side: TableSpec(f"bad_{side}_lines", schemas.BAD_LINES, ["filename", "line_no"])
     for side in (schemas.SYSTEM, schemas.BANK)
 }
 
@@ -64,7 +65,12 @@ class Books:
         return self.table(PAIR_MAP).read()
 
     @property
-    def rejected_files(self) -> DataFrame:
-        """The files of both sides whose latest delivery had a bad line."""
-        system, bank = (self.table(spec).read() for spec in REJECTED.values())
+    def bad_lines(self) -> DataFrame:
+        """The faulty lines of both sides, from each file's latest delivery."""
+        system, bank = (self.table(spec).read() for spec in QUARANTINE.values())
         return system.unionByName(bank)
+
+    @property
+    def rejected_files(self) -> DataFrame:
+        """The files that these lines kept out."""
+        return rejected_files(self.bad_lines)

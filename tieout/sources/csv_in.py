@@ -19,7 +19,7 @@ from tieout.functions.money import parse_amount
 from tieout.functions.names import CSV_SUFFIX, decoded_file_name, is_csv
 from tieout.functions.times import parse_day, parse_time
 from tieout.operators.joins import lookup
-from tieout.schemas import BANK, CSV_LINES, SYSTEM, no_rows
+from tieout.schemas import BAD_LINES, BANK, CSV_LINES, SYSTEM, no_rows
 from tieout.sources.paths import SharedPath
 from tieout.sources.scratch import materialize
 
@@ -74,6 +74,21 @@ def good_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).drop("line", "reason")
 
 
+def bad_lines(parsed: DataFrame, layout: Layout) -> DataFrame:
+    """The lines that get their file rejected, unchanged, with the reason."""
+    faulty = parsed.where(F.isnotnull("reason"))
+    return faulty.withColumn("side", F.lit(layout.side)).select(BAD_LINES.names)
+
+
+def rejected_files(bad: DataFrame) -> DataFrame:
+    """Per file of some `bad_lines`: how many it has, and where and what the first one is."""
+    return bad.groupBy("side", "filename").agg(
+        F.count("*").alias("bad_lines"),
+        F.min("line_no").alias("first_bad_line"),
+        F.min_by("reason", "line_no").alias("first_reason"),
+    )
+
+
 def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_csv(F.col("filename")) & (F.col("line_no") != HEADER_LINE))
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tieout import schemas
 from tieout.sources.books import LEDGER, PAIR_MAP, STATEMENTS, Books
+from tieout.sources.paths import SharedPath
 from tieout.sources.scratch import work_folder
 from tieout.sources.table import TableSpec
 
@@ -82,7 +83,8 @@ class Dataset:
 
     def _stream(self, name: str, schema: StructType) -> DataFrame:
         """Written as a glob, a stream's path may name a single file as well as a folder."""
-        return feed_stream(self.spark, f"{self.folder}/{{{name}.parquet}}", schema)
+        path = SharedPath(self.spark, self.folder).glob(f"{{{name}.parquet}}")
+        return feed_stream(self.spark, path, schema)
 
 
 def feed_stream(

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tieout.functions.names import CSV_SUFFIX
 from tieout.operators.firsts import first_per_key
 from tieout.operators.joins import narrowed
-from tieout.plans.importing import SYSTEM_ORDER, rejected_files, sound_rows
+from tieout.plans.importing import SYSTEM_ORDER, sound_rows
 from tieout.plans.items import as_statements
-from tieout.sources.books import LEDGER, REJECTED, STATEMENTS, Books
-from tieout.sources.csv_in import SYSTEM_LAYOUT, parse_scanned, scan_text
+from tieout.schemas import SYSTEM
+from tieout.sources.books import LEDGER, QUARANTINE, STATEMENTS, Books
+from tieout.sources.csv_in import SYSTEM_LAYOUT, bad_lines, parse_scanned, scan_text
 from tieout.sources.dataset import NEVER_TOO_OLD
 from tieout.sources.paths import SharedPath
 from tieout.sources.table import Step
@@ -31,11 +32,10 @@ class SystemFileImport(StreamJob):
         super().__init__(books, scan_text(reader, folder.glob(f"*{CSV_SUFFIX}")))
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        ledger, listed = self.books.table(LEDGER), self.books.table(REJECTED[SYSTEM_LAYOUT.side])
         lines = parse_scanned(self.books.spark, batch, SYSTEM_LAYOUT)
-        listed.upsert(rejected_files(lines, SYSTEM_LAYOUT), step)
+        self.books.table(QUARANTINE[SYSTEM]).upsert(bad_lines(lines, SYSTEM_LAYOUT), step)
 
-        rows = sound_rows(lines)
+        rows, ledger = sound_rows(lines), self.books.table(LEDGER)
         firsts = first_per_key(rows, "trxid", SYSTEM_ORDER)
         holders = narrowed(ledger.read(with_writer=True), rows, ledger.key).select(
             "trxid", "writer", F.col("filename").alias("held_by")
