@@ -56,6 +56,8 @@ def test_a_stopped_change_has_no_effect(opened, rows, stop_at_commit):
     with pytest.raises(RuntimeError, match=STOPPED):
         opened().upsert(rows(a=2, b=2))
     assert content(opened()) == [("a", 1)]
+    [abandoned] = opened().unused_folders()
+    assert not any(abandoned.name in file for file in opened().read().inputFiles())
 
 
 def test_a_repeated_step_counts_once(opened, rows):

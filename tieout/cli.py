@@ -188,9 +188,11 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite each table in order, which speeds up reading after many runs or batches."""
+    """Rewrite each table in order for faster reading, and list the folders no longer used."""
     for table in _existing_books(spark, args.books).tables().values():
         table.compact()
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def _existing_books(spark: SparkSession, folder: str) -> Books:

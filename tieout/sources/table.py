@@ -5,14 +5,15 @@ written to a folder of its own and counts only once a small numbered manifest na
 A stopped job leaves at worst a folder nobody reads, and a change costs its own size, not the
 table's. Nothing is overwritten or deleted.
 
-    <table>/data-<id>/change=added/       new rows
-    <table>/data-<id>/change=withdrawn/   rows that no longer hold
-    <table>/_versions/00000007.json       the folders that make up version 7
+    <table>/data-<id>/change=added/          new rows
+    <table>/data-<id>/change=withdrawn/      rows that no longer hold
+    <table>/_versions/000000/00000007.json   the folders that make up version 7
 """
 
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -165,14 +166,20 @@ class Table:
         written = self._write(rows.repartitionByRange(*self.cluster_by, *self.key))
         self.publish({"base": None, "folders": written})
 
+    def unused_folders(self) -> list[SharedPath]:
+        """The data that only older versions or stopped jobs refer to. Ask while no job writes."""
+        steps = (done["folders"] for done in self._manifest["steps"].values())
+        used = {folder.split("/")[0] for folder in chain(self._manifest["folders"], *steps)}
+        names = set(self.folder.folder_names()) - used
+        return [self.folder / name for name in sorted(names) if name.startswith("data-")]
+
     def publish(self, update: dict) -> None:
         """Make written folders count, by the single rename that creates the next manifest."""
         manifest = self._manifest | update | {"version": self.version + 1}
-        versions = self.folder / _VERSIONS
-        draft = versions.unique_child("draft")
+        draft = self.folder.unique_child("_draft")
         draft.write_text(json.dumps(manifest, indent=1))
         try:
-            draft.move_to(versions / f"{manifest['version']:08d}.json")
+            draft.move_to(_manifest_path(self.folder, manifest["version"]))
         except FileExistsError:
             raise ConcurrentCommit(f"{self.folder} has changed since it was opened") from None
         self._manifest = manifest
@@ -203,6 +210,14 @@ class Table:
         return [f"{target.name}/{name}" for name in target.folder_names()]
 
 
+def _manifest_path(folder: SharedPath, version: int) -> SharedPath:
+    """Manifests are filed by the hundred, so that finding a stream's latest lists few names."""
+    return folder / f"{_VERSIONS}/{version // 100:06d}/{version:08d}.json"
+
+
 def _latest_manifest(folder: SharedPath) -> dict | None:
-    versions = [name for name in (folder / _VERSIONS).file_names() if name.endswith(".json")]
-    return json.loads((folder / _VERSIONS / versions[-1]).read_text()) if versions else None
+    for hundred in reversed((folder / _VERSIONS).folder_names()):
+        filed = folder / f"{_VERSIONS}/{hundred}"
+        if names := filed.file_names():
+            return json.loads((filed / names[-1]).read_text())
+    return None

@@ -28,6 +28,8 @@ class StreamJob:
     """
 
     name: ClassVar[str]
+    # Each batch adds small files to the job's tables; after this many, they are merged.
+    compact_every = 250
 
     def __init__(self, books: Books, stream: DataFrame):
         self.books, self.stream = books, stream
@@ -43,8 +45,13 @@ class StreamJob:
         """Work off what has arrived and stop or, given `every` such as '1 minute', keep going."""
 
         def on_batch(batch: DataFrame, number: int) -> None:
+            step = Step(self.name, number)
             with scratch_scope(self.books.spark):
-                self.process(batch, Step(self.name, number))
+                self.process(batch, step)
+            if (number + 1) % self.compact_every == 0:
+                for table in self.books.tables().values():
+                    if table.has_committed(step):
+                        table.compact()
 
         writer = (
             self.stream.writeStream.outputMode("update")
