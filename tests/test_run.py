@@ -4,11 +4,12 @@ from decimal import Decimal
 
 import pytest
 
+from tests.brute_force import grouped
 from tests.support import STOPPED, bag, read_csv, run_sql, write_files
 from tieout.plans.backfill import backfill
 from tieout.plans.items import items_in
 from tieout.plans.pair_map import fresh_entries
-from tieout.plans.run import import_and_reconcile
+from tieout.plans.run import import_and_reconcile, reconcile
 from tieout.queries import reconciliation, reference_sql
 from tieout.scope import Period, Scope
 from tieout.sources.books import Books
@@ -120,6 +121,24 @@ def test_one_banks_report_is_reissued_even_without_rows(spark, run, books, repor
     assert reports() == REPORTS | {"missing_bank_trx_delta": []}
 
 
+def test_report_files_hold_their_rows_in_order_with_nulls_last(any_spark, messy_tables, tmp_path):
+    def in_order(rows, key, when):
+        ordered = sorted(rows, key=lambda r: (r[when], r.amount is None, r.amount, r[key]))
+        return [row[key] for row in ordered]
+
+    def written(name, key):
+        return [row[key] for row in read_csv(*sorted(tmp_path.glob(f"{name}*.csv")))]
+
+    books = Dataset(any_spark, messy_tables).working_books()
+    scope = Scope.latest(books.system, Period.parse("2025-01-01", "2025-12-31"))
+    outcome = reconcile(books, scope, str(tmp_path))
+    expected = in_order(outcome.missing_system.collect(), "trxid", "transactiontime")
+    assert written("missing_system_trx", "trxid") == expected and len(expected) > 30
+    for bank, rows in grouped(outcome.missing_bank.collect(), lambda row: row.bank).items():
+        key = "uniqueidentifier"
+        assert written(f"missing_bank_trx_{bank.lower()}", key) == in_order(rows, key, "date")
+
+
 @pytest.mark.parametrize(
     ("fault", "message"),
     [

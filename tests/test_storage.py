@@ -1,7 +1,9 @@
 """The lasting tables and the shared scratch folder."""
 
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import STOPPED, frame
@@ -15,7 +17,7 @@ SPEC = TableSpec("numbers", schema(key=TEXT, value=COUNT), ["key"])
 
 @pytest.fixture
 def opened(spark, tmp_path):
-    return lambda base=None: Table(SharedPath(spark, tmp_path / SPEC.name), SPEC, base)
+    return lambda base=None: Table(SharedPath(spark, tmp_path / "[a] b" / SPEC.name), SPEC, base)
 
 
 @pytest.fixture
@@ -50,6 +52,13 @@ def test_a_table_starts_from_a_base_without_touching_it(opened, rows, tmp_path):
     assert {path: path.read_bytes() for path in base.iterdir()} == files
 
 
+def test_files_are_sorted_by_the_clustering_columns(spark, rows, tmp_path):
+    table = Table(SharedPath(spark, tmp_path), replace(SPEC, cluster_by=["value"]))
+    table.append(rows(**{f"k{n}": n * 37 % 100 for n in range(100)}).coalesce(1))
+    [file] = tmp_path.glob("data-*/*/*.parquet")
+    assert pq.read_table(file)["value"].to_pylist() == list(range(100))
+
+
 def test_a_stopped_change_has_no_effect(opened, rows, stop_at_commit):
     opened().append(rows(a=1))
     stop_at_commit(SPEC.name)

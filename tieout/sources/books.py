@@ -25,15 +25,15 @@ class Books:
     `reconciliation_map.parquet`. New books take these as their opening rows without copying them.
     """
 
-    def __init__(self, spark: SparkSession, folder: object, start_from: str | None = None):
+    def __init__(self, spark: SparkSession, folder: object, start_from: object = None):
         self.spark = spark
         self.folder = SharedPath(spark, folder)
-        self.start_from = start_from
+        self.start_from = SharedPath(spark, start_from) if start_from else None
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table at its latest version."""
         has_base = self.start_from and spec in (LEDGER, STATEMENTS, PAIR_MAP)
-        base = f"{self.start_from}/{spec.name}.parquet" if has_base else None
+        base = self.start_from.glob(f"{spec.name}.parquet") if has_base else None
         return Table(self.folder / spec.name, spec, base)
 
     def tables(self) -> dict[str, Table]:

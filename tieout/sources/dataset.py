@@ -23,7 +23,7 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = SharedPath(spark, folder)
         books = Books(spark, folder)
         self._books = books if books.exist() else None
 
@@ -32,7 +32,7 @@ class Dataset:
         return self._books or Books(self.spark, work_folder(self.spark, "books"), self.folder)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self.folder.glob(f"{name}.parquet"))
 
     def _stored(self, spec: TableSpec) -> DataFrame:
         return self._books.table(spec).read() if self._books else self._read(spec.name, spec.schema)
@@ -83,13 +83,14 @@ class Dataset:
 
     def _stream(self, name: str, schema: StructType) -> DataFrame:
         """Written as a glob, a stream's path may name a single file as well as a folder."""
-        path = SharedPath(self.spark, self.folder).glob(f"{{{name}.parquet}}")
-        return feed_stream(self.spark, path, schema)
+        return _parquet_stream(self.spark, self.folder.glob(f"{{{name}.parquet}}"), schema)
 
 
-def feed_stream(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def feed_stream(spark: SparkSession, folder: object, schema: StructType) -> DataFrame:
     """The Parquet files that are in a folder or arrive there later."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxFileAge", NEVER_TOO_OLD).parquet(folder)
+    return _parquet_stream(spark, SharedPath(spark, folder).escaped, schema)
+
+
+def _parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return reader.option("maxFileAge", NEVER_TOO_OLD).parquet(path)

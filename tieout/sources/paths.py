@@ -42,9 +42,14 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    @property
+    def escaped(self) -> str:
+        """This path for Spark's readers, which would take some of its characters for a pattern."""
+        return _literal(self.location)
+
     def glob(self, pattern: str) -> str:
         """A path for Spark's readers that matches `pattern` within this folder."""
-        return f"{_literal(self.location)}/{pattern}"
+        return f"{self.escaped}/{pattern}"
 
     def exactly(self, names: Iterable[str]) -> list[str]:
         """Paths for Spark's readers that match just these names within this folder."""

@@ -34,7 +34,7 @@ def work_folder(spark: SparkSession, job: str, given: str | None = None) -> Shar
 def save(rows: DataFrame, folder: SharedPath) -> DataFrame:
     """Write `rows` as a Parquet table to a folder that must be new, and return that table."""
     rows.write.parquet(str(folder))
-    return folder.spark.read.schema(rows.schema).parquet(str(folder))
+    return folder.spark.read.schema(rows.schema).parquet(folder.escaped)
 
 
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:

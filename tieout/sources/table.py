@@ -189,7 +189,7 @@ class Table:
 
     def _scan(self, folders: Sequence[str], change: str) -> DataFrame:
         stored = schemas.schema(*self.schema, writer=schemas.TEXT, _version=schemas.COUNT)
-        paths = [f"{self.folder}/{folder}" for folder in folders if folder.endswith(change)]
+        paths = self.folder.exactly(folder for folder in folders if folder.endswith(change))
         if not paths:
             return schemas.no_rows(self.folder.spark, stored)
         return self.folder.spark.read.schema(stored).parquet(*paths)
