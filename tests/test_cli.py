@@ -2,6 +2,7 @@
 
 import re
 import shlex
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -45,6 +46,8 @@ def test_a_trial_from_samples_to_further_jobs(tieout, tmp_path):
 def test_every_job_is_listed_with_its_purpose(tieout):
     lines = dict(line.split(": ", 1) for line in tieout("job")[1].splitlines())
     assert lines.keys() == ready_made_jobs().keys() and "None" not in lines.values()
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in lines if f"`{name}`" not in readme] == []
 
 
 @pytest.mark.parametrize(

@@ -4,7 +4,12 @@ import re
 
 import pytest
 
+from tests.support import frame
+from tieout.operators.windows import over_groups, position
+from tieout.plans.importing import new_system_rows
 from tieout.queries import leftovers, reconciliation
+from tieout.schemas import SYSTEM_FEED
+from tieout.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -39,6 +44,22 @@ def test_a_hot_cell_is_ranked_in_pieces(splitting, messy_tables, plan_of):
     assert by_id and all("_piece" in window for window in by_id)
 
 
+def test_a_single_huge_group_needs_no_nested_loop(splitting, plan_of):
+    plan = plan_of(over_groups(splitting.range(500), [], ["id"], place=position()))
+    assert "_piece" in plan and not re.search("NestedLoop|Cartesian", plan)
+
+
+def test_a_small_delivery_does_not_shuffle_a_large_ledger(spark, plan_of):
+    ledger = spark.range(2_000_000).selectExpr("string(id) AS trxid")
+    delivery = materialize(frame(spark, [("7", None, None, None, "1.csv", 2)], SYSTEM_FEED))
+    added = new_system_rows(delivery, ledger)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(added) and added.isEmpty()
+
+
+def test_a_report_on_the_banks_reads_no_transaction_id(spark, messy_tables, plan_of):
+    assert "trxid" not in plan_of(reconciliation.missing_bank_totals(spark, messy_tables))
+
+
 def test_the_largest_items_are_cut_down_before_they_are_shuffled(spark, messy_tables, plan_of):
     plan = plan_of(leftovers.largest_open_items(spark, messy_tables))
     assert steps(plan, "WindowGroupLimit") == 2

@@ -55,7 +55,7 @@ class HotGroups:
         cuts = (
             rows.select(*dict.fromkeys([*keys, *order]))
             .sample(fraction=samples_per_piece / piece_rows, seed=0)
-            .select(key_hash(keys).alias(KEY_HASH), F.struct(*order).alias("_cut"))
+            .select(_group_hash(keys, order).alias(KEY_HASH), F.struct(*order).alias("_cut"))
             .withColumn("_place", place)
             .where(F.col("_place") % samples_per_piece == 0)
             .groupBy(KEY_HASH)
@@ -90,7 +90,7 @@ class HotGroups:
         return self._with_cuts(rows, "left").select(*rows.columns, pieces.alias(PIECE))
 
     def _with_cuts(self, rows: DataFrame, how: str) -> DataFrame:
-        hashed = rows.withColumn(KEY_HASH, key_hash(self.keys))
+        hashed = rows.withColumn(KEY_HASH, _group_hash(self.keys, self.order))
         return hashed.join(F.broadcast(self.cuts), KEY_HASH, how)
 
     def _with_piece(self, rows: DataFrame) -> DataFrame:
@@ -103,5 +103,10 @@ class HotGroups:
         return rows
 
 
+def _group_hash(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """Without keys it is 0, but no literal: Spark would join on that with a nested loop."""
+    return key_hash(keys) if keys else key_hash(order) % 1
+
+
 def _last_piece() -> Column:
     return F.coalesce(F.array_size("_cuts"), F.lit(0))

@@ -20,9 +20,9 @@ from tieout import schemas
 from tieout.operators.joins import lookup
 from tieout.operators.sizes import reusable, rows_per_task
 
-MAX_VALUES_PER_TILE = 20_000
+MAX_VALUES_PER_TILE = 40_000
 # A prime well above a tile's size.
-_SIEVE = 500_009
+_SIEVE = 1_000_003
 
 
 def sums_of_two(values: DataFrame, keys: Sequence[str], is_part: Column) -> DataFrame:
@@ -32,9 +32,13 @@ def sums_of_two(values: DataFrame, keys: Sequence[str], is_part: Column) -> Data
     `copies`. Copies of a part count as different parts. Keys must not be null.
     """
     tile_values = min(MAX_VALUES_PER_TILE, rows_per_task(values.sparkSession))
-    # A divisor that ends in 1 spreads round amounts over all remainders.
-    divisor = (10 * F.floor(F.count("*") / tile_values) + 1).alias("divisor")
-    sized = lookup(values, reusable(values.groupBy(*keys).agg(divisor)), keys)
+    # A divisor without the factors 2 and 5 spreads round amounts over all remainders.
+    odd = F.ceil(F.count("*") / tile_values).bitwiseOR(1)
+    groups = values.groupBy(*keys).agg(
+        F.when(odd % 5 == 0, odd + 2).otherwise(odd).alias("divisor"),
+        F.max(F.when(~is_part, F.col("value"))).alias("largest_total"),
+    )
+    sized = lookup(values, reusable(groups), keys).where(F.col("value") <= F.col("largest_total"))
 
     own, other = F.col("value") % F.col("divisor"), F.col("other")
 

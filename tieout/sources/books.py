@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout import schemas
 from tieout.sources.csv_in import rejected_files
-from tieout.sources.paths import SharedPath
+from tieout.sources.paths import Location, SharedPath
 from tieout.sources.table import Table, TableSpec
 
 LEDGER = TableSpec("system_trx", schemas.SYSTEM_TRX, ["trxid"], ["filename", "transactiontime"])
@@ -25,7 +25,7 @@ class Books:
     `reconciliation_map.parquet`. New books take these as their opening rows without copying them.
     """
 
-    def __init__(self, spark: SparkSession, folder: object, start_from: object = None):
+    def __init__(self, spark: SparkSession, folder: Location, start_from: Location | None = None):
         self.spark = spark
         self.folder = SharedPath(spark, folder)
         self.start_from = SharedPath(spark, start_from) if start_from else None

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tieout import schemas
 from tieout.sources.books import LEDGER, PAIR_MAP, STATEMENTS, Books
-from tieout.sources.paths import SharedPath
+from tieout.sources.paths import Location, SharedPath
 from tieout.sources.scratch import work_folder
 from tieout.sources.table import TableSpec
 
@@ -21,7 +21,7 @@ NEVER_TOO_OLD = "36500d"
 class Dataset:
     """Access to the tables. Schemas are fixed, so opening one starts no job."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: Location):
         self.spark = spark
         self.folder = SharedPath(spark, folder)
         books = Books(spark, folder)
@@ -86,7 +86,7 @@ class Dataset:
         return _parquet_stream(self.spark, self.folder.glob(f"{{{name}.parquet}}"), schema)
 
 
-def feed_stream(spark: SparkSession, folder: object, schema: StructType) -> DataFrame:
+def feed_stream(spark: SparkSession, folder: Location, schema: StructType) -> DataFrame:
     """The Parquet files that are in a folder or arrive there later."""
     return _parquet_stream(spark, SharedPath(spark, folder).escaped, schema)
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable
+from os import PathLike
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -11,7 +12,7 @@ from pyspark.sql import SparkSession
 class SharedPath:
     """A path on the local disk, HDFS or an object store, handled through Hadoop's FileSystem."""
 
-    def __init__(self, spark: SparkSession, location: object):
+    def __init__(self, spark: SparkSession, location: "Location"):
         self.spark = spark
         self.location = str(location).rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
@@ -99,6 +100,9 @@ class SharedPath:
             raise OSError(f"could not move {self} to {target}")
 
 
+Location = str | PathLike | SharedPath
+
+
 class OwnFolder(SharedPath):
     """A folder made by this run under a fresh name: the only kind of path the library removes."""
 

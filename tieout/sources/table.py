@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -184,7 +184,7 @@ class Table:
             raise ConcurrentCommit(f"{self.folder} has changed since it was opened") from None
         self._manifest = manifest
 
-    def _typed(self, rows: DataFrame, *extra: object) -> DataFrame:
+    def _typed(self, rows: DataFrame, *extra: str | Column) -> DataFrame:
         return rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema), *extra)
 
     def _scan(self, folders: Sequence[str], change: str) -> DataFrame:
