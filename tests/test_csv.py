@@ -9,9 +9,9 @@ from tests import messy
 from tests.support import bag, frame, read_csv, write_files
 from tieout import schemas
 from tieout.operators.sizes import ROWS_PER_TASK_SETTING
-from tieout.plans.importing import import_bank_folder
+from tieout.plans.importing import import_bank_files
 from tieout.sources.books import Books
-from tieout.sources.csv_in import BANK_LAYOUT, SYSTEM_LAYOUT, good_rows, parse_lines, read_folder
+from tieout.sources.csv_in import BANK_LAYOUT, SYSTEM_LAYOUT, Delivery, good_rows, parse_lines
 from tieout.sources.csv_out import ReportNames, publish_csv
 from tieout.sources.paths import SharedPath
 
@@ -48,7 +48,7 @@ def test_sign_and_file_name_give_type_and_bank(spark, tmp_path):
         "my bank+%20[1].csv": ["null,,"],
     }
     books = Books(spark, tmp_path / "books")
-    import_bank_folder(books, SharedPath(spark, write_files(tmp_path / "in {1}", files)), "9.csv")
+    import_bank_files(books, Delivery(spark, write_files(tmp_path / "in {1}", files)), "9.csv")
     assert bag(books.bank) == bag(
         [
             ("007", Decimal("0.01"), "DEBIT", "KØLVANNE", date(2025, 3, 4), "9.csv"),
@@ -64,19 +64,19 @@ def test_lines_keep_their_numbers_when_files_are_split_over_tasks(spark, tmp_pat
     sizes = {"1.csv": 900, "2.csv": 1, "3.csv": 300}
     numbers = {name: range(2, last + 1) for name, last in sizes.items()}
     write_files(tmp_path, {name: [f"{name}/{n},1,," for n in ns] for name, ns in numbers.items()})
-    parsed = read_folder(SharedPath(session, tmp_path), SYSTEM_LAYOUT)
+    parsed = Delivery(session, tmp_path).lines(SYSTEM_LAYOUT)
     expected = [(name, n, f"{name}/{n}") for name, ns in numbers.items() for n in ns]
     assert bag(parsed.select("filename", "line_no", "trxid")) == bag(expected)
 
 
-def test_line_ends_parts_and_other_names(spark, tmp_path):
+def test_line_ends_encodings_parts_and_other_names(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes(b"header\r\na,1,X,\r\n\r\nb,2,Y,")
     (tmp_path / "2.csv").mkdir()
     (tmp_path / "2.csv" / "part-0").write_text("header\nc,3,,\n")
-    (tmp_path / "2.csv" / "part-1").write_text("d,4,,\n")
+    (tmp_path / "2.csv" / "part-1").write_bytes(b"d,4,,\nlatin-\xe9,5,,\n")
     (tmp_path / "3.csv").touch()
     write_files(tmp_path, {"4.csv.tmp": ["e,5,,"], "5.CSV": ["f,6,,"]})
-    parsed = read_folder(SharedPath(spark, tmp_path), SYSTEM_LAYOUT)
+    parsed = Delivery(spark, tmp_path).lines(SYSTEM_LAYOUT)
     assert bag(parsed.select("filename", "line_no", "trxid", "reason")) == bag(
         [
             ("1.csv", 2, "a", None),
@@ -84,6 +84,7 @@ def test_line_ends_parts_and_other_names(spark, tmp_path):
             ("1.csv", 4, "b", None),
             ("2.csv", 2, "c", None),
             ("2.csv", 3, "d", None),
+            ("2.csv", 4, None, "fields"),
         ]
     )
 
@@ -91,7 +92,7 @@ def test_line_ends_parts_and_other_names(spark, tmp_path):
 def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path):
     write_files(tmp_path, {"_1.csv": ["a,1,"]})
     with pytest.raises(ValueError, match="_1.csv"):
-        read_folder(SharedPath(spark, tmp_path), BANK_LAYOUT)
+        Delivery(spark, tmp_path)
 
 
 def test_a_report_of_many_parts_is_ordered_across_them(spark, tmp_path):

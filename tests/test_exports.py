@@ -13,12 +13,12 @@ from tieout.functions.money import signed_amount
 from tieout.functions.names import draw
 from tieout.operators.sampling import exact_sample
 from tieout.plans.exports import SAMPLE_BANKS, invented_transactions
-from tieout.plans.importing import import_bank_folder, import_system_folder
+from tieout.plans.importing import import_bank_files, import_system_files
 from tieout.queries import exports
 from tieout.queries.defaults import WEEK_END, WEEK_START
 from tieout.sources.books import Books
+from tieout.sources.csv_in import Delivery
 from tieout.sources.dataset import Dataset
-from tieout.sources.paths import SharedPath
 
 
 def test_the_ledger_survives_export_and_import(case, tmp_path):
@@ -27,7 +27,7 @@ def test_the_ledger_survives_export_and_import(case, tmp_path):
     assert bag(exports.export_system_csv(case.spark, case.folder, str(tmp_path / "out"))) == ledger
 
     books = Books(case.spark, tmp_path / "books")
-    import_system_folder(books, SharedPath(case.spark, tmp_path / "out"))
+    import_system_files(books, Delivery(case.spark, tmp_path / "out"))
     assert bag(books.system.drop("filename")) == ledger
 
 
@@ -37,11 +37,11 @@ def test_statements_survive_export_and_import(case, tmp_path):
         (key, -amount if amount and kind == "DEBIT" else amount, day, bank)
         for key, amount, kind, bank, day, _ in map(dict.values, stored)
     ]
-    folder = SharedPath(case.spark, tmp_path / "out")
+    folder = tmp_path / "out"
     assert bag(exports.export_bank_csv_signed(case.spark, case.folder, str(folder))) == bag(signed)
 
     books = Books(case.spark, tmp_path / "books")
-    import_bank_folder(books, folder, "1.csv")
+    import_bank_files(books, Delivery(case.spark, folder), "1.csv")
     again = books.bank.withColumn("amount", signed_amount(F.col("amount"), F.col("type")))
     assert bag(again.select(*schemas.BANK_CSV.names, "bank")) == bag(signed)
 

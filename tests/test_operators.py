@@ -18,10 +18,11 @@ from tieout.operators.joins import lookup, narrowed
 from tieout.operators.nearest import nearest_offer
 from tieout.operators.pairing import with_match_flag, with_match_flag_against, with_partner
 from tieout.operators.reach import pair_within_reach
-from tieout.operators.sizes import ROWS_PER_TASK_SETTING
+from tieout.operators.sizes import ROWS_PER_TASK_SETTING, can_broadcast, is_small, source_bytes
 from tieout.operators.two_sum import sums_of_two
 from tieout.operators.windows import over_groups, overall, position, preceding, remaining, running
-from tieout.sources.scratch import materialize
+from tieout.sources.paths import SharedPath
+from tieout.sources.scratch import save
 
 SKEWED = "a string, b string, at int, id int, value int"
 
@@ -103,8 +104,15 @@ def test_salted_lookup_equals_a_plain_one(splitting, how):
 
 
 def test_a_large_table_is_narrowed_to_the_keys_asked_for(splitting):
-    asking = materialize(splitting.range(3, 6, numPartitions=1))
-    assert bag(narrowed(splitting.range(5), asking, ["id"])) == bag([(3,), (4,)])
+    table, asking = splitting.range(500), splitting.range(498, 503)
+    assert bag(narrowed(table, asking, ["id"])) == bag([(498,), (499,)])
+
+
+def test_sizes_are_those_of_the_sources(spark, tmp_path):
+    stored = save(spark.range(1000), SharedPath(spark, tmp_path / "rows")).where("id < 3")
+    assert source_bytes(stored) == sum(p.stat().st_size for p in tmp_path.glob("rows/*.parquet"))
+    assert can_broadcast(stored) and not can_broadcast(spark.range(10**7).where("id < 3"))
+    assert not is_small(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id long"))
 
 
 def test_pairing_keeps_the_diagonal_of_all_candidates(any_spark):

@@ -50,7 +50,7 @@ def test_a_single_huge_group_needs_no_nested_loop(splitting, plan_of):
 
 
 def test_a_small_delivery_does_not_shuffle_a_large_ledger(spark, plan_of):
-    ledger = spark.range(2_000_000).selectExpr("string(id) AS trxid")
+    ledger = spark.range(5_000_000).selectExpr("string(id) AS trxid")
     delivery = materialize(frame(spark, [("7", None, None, None, "1.csv", 2)], SYSTEM_FEED))
     added = new_system_rows(delivery, ledger)
     assert "BroadcastHashJoin LeftSemi" in plan_of(added) and added.isEmpty()

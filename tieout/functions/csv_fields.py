@@ -13,10 +13,13 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields as written, quotes included; null if a quote is stray or unclosed."""
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")),
+    """The fields as written, quotes included; null for a stray or open quote or broken UTF-8."""
+    quoted_well = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return (
+        F.when(~F.is_valid_utf8(line), None)
+        .when(~line.contains('"'), F.split(line, ","))
+        .when(quoted_well, fields)
     )
 
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.operators.sizes import expected_rows, rows_per_task
+from tieout.operators.sizes import is_small, rows_per_task, source_bytes
 
 # Pieces are much smaller than a task's load, so that hashing spreads them evenly.
 PIECES_PER_TASK = 16
@@ -46,10 +46,13 @@ class HotGroups:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "HotGroups | None":
         """The groups that would fill half a task or more; None if there are none."""
-        total, limit = expected_rows(rows), rows_per_task(rows.sparkSession)
-        if total <= limit:
+        if is_small(rows):
             return None
-        piece_rows = max(limit // PIECES_PER_TASK, total // MAX_PIECES, 1)
+        limit = rows_per_task(rows.sparkSession)
+        piece_rows = max(limit // PIECES_PER_TASK, 1)
+        # Rows with different ids take more than a byte each, so a smaller input needs no count.
+        if source_bytes(rows) > piece_rows * MAX_PIECES:
+            piece_rows = max(piece_rows, rows.count() // MAX_PIECES)
         samples_per_piece = min(SAMPLES_PER_PIECE, piece_rows)
         place = F.row_number().over(Window.partitionBy(KEY_HASH).orderBy("_cut"))
         cuts = (

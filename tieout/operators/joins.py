@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.hot_groups import PIECE, HotGroups
-from tieout.operators.sizes import can_broadcast, is_small, is_tiny, reusable
+from tieout.operators.sizes import can_broadcast, is_small, reusable
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -40,7 +40,7 @@ def narrowed(table: DataFrame, asking: DataFrame, keys: Sequence[str]) -> DataFr
     Spark can't broadcast the kept side of an outer or anti join, so a small delivery would have a
     large table shuffled whole. Its keys are broadcast instead, and the table is only scanned.
     """
-    if is_small(table) or not is_tiny(asking):
+    if is_small(table) or not can_broadcast(asking):
         return table
     return table.join(F.broadcast(asking.select(*keys).distinct()), list(keys), "left_semi")
 
@@ -53,7 +53,7 @@ class Touched:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], finer: Sequence[str] = ()):
-        self.keys = [*keys, *finer] if finer and is_tiny(rows) else keys
+        self.keys = [*keys, *finer] if finer and can_broadcast(rows) else keys
         self.combinations = reusable(rows.select(*self.keys).distinct())
         # As text, because a time would come back from Python with a zone that it never had.
         ends = rows.agg(*(end(keys[0]).cast("string") for end in (F.min, F.max))).first()

@@ -1,20 +1,18 @@
 """How large a frame is, so that small inputs skip the precautions that large ones need.
 
-Sizes only choose between plans that give the same rows.
+Sizes only choose between plans that give the same rows. Measuring starts no job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.sources.paths import SharedPath
 from tieout.sources.scratch import materialize
 
 ROWS_PER_TASK_SETTING = "spark.tieout.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
-MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_BYTES = 8_000_000
 
 # A row with its identifier takes about this much room in Parquet.
 STORED_BYTES_PER_ROW = 32
-MAX_FILES_TO_MEASURE = 64
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -22,25 +20,23 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether one task could take all files behind `rows`, by default 32 MB. Starts no job."""
-    return _is_stored_within(rows, rows_per_task(rows.sparkSession))
-
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all files behind `rows`, before any filter; huge for a source of unknown size.
 
-def is_tiny(rows: DataFrame) -> bool:
-    """Whether all files behind `rows` could be broadcast, at most 8 MB. Starts no job."""
-    return _is_stored_within(rows, _broadcast_limit(rows.sparkSession))
+    It comes from Spark's own listing. `inputFiles` would fetch every file's name into Python.
+    """
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
 
 
-def can_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are tiny or, lying in many files, are counted and found to be few."""
-    return expected_rows(rows) <= _broadcast_limit(rows.sparkSession)
+def is_small(rows: DataFrame) -> bool:
+    """Whether one task could take all files behind `rows`, by default 32 MB."""
+    return source_bytes(rows) <= _bytes_per_task(rows.sparkSession)
 
 
-def expected_rows(rows: DataFrame) -> int:
-    """What the sizes of the files behind `rows` suggest or, if they are many, the exact count."""
-    stored = _rows_by_file_size(rows)
-    return rows.count() if stored is None else stored
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether all files behind `rows` are small enough for every executor to get a copy."""
+    return source_bytes(rows) <= min(MAX_BROADCAST_BYTES, _bytes_per_task(rows.sparkSession))
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -48,17 +44,5 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return min(MAX_BROADCAST_ROWS, rows_per_task(spark))
-
-
-def _is_stored_within(rows: DataFrame, limit: int) -> bool:
-    stored = _rows_by_file_size(rows)
-    return stored is not None and stored <= limit
-
-
-def _rows_by_file_size(rows: DataFrame) -> int | None:
-    spark, files = rows.sparkSession, rows.inputFiles()
-    if not 0 < len(files) <= MAX_FILES_TO_MEASURE:
-        return None
-    return sum(SharedPath.from_uri(spark, file).size() for file in files) // STORED_BYTES_PER_ROW
+def _bytes_per_task(spark: SparkSession) -> int:
+    return rows_per_task(spark) * STORED_BYTES_PER_ROW

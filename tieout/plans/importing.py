@@ -16,15 +16,7 @@ from tieout.operators.firsts import first_per_key
 from tieout.operators.joins import lookup, narrowed
 from tieout.session import side_by_side
 from tieout.sources.books import LEDGER, QUARANTINE, STATEMENTS, Books
-from tieout.sources.csv_in import (
-    BANK_LAYOUT,
-    SYSTEM_LAYOUT,
-    Layout,
-    bad_lines,
-    csv_names,
-    read_folder,
-)
-from tieout.sources.paths import SharedPath
+from tieout.sources.csv_in import BANK_LAYOUT, SYSTEM_LAYOUT, Delivery, Layout, bad_lines
 from tieout.sources.scratch import scratch_scope
 from tieout.sources.table import Table
 
@@ -65,52 +57,51 @@ def sound_rows(lines: DataFrame) -> DataFrame:
     return lines.where("sound").drop("line", "reason", "sound")
 
 
-def run_file(system_folder: SharedPath) -> str:
+def run_file(system_files: Delivery) -> str:
     """The file that a run reconciles: the folder's greatest CSV name.
 
     The name stands even if its file is rejected, so that the run doesn't silently fall back to an
     older file.
     """
-    names = csv_names(system_folder)
-    if not names:
-        raise FileNotFoundError(f"no system CSV file in {system_folder}")
-    return names[-1]
+    if not system_files.names:
+        raise FileNotFoundError(f"no system CSV file in {system_files.folder}")
+    return system_files.names[-1]
 
 
-def import_system_folder(books: Books, folder: SharedPath) -> None:
-    """Add the folder's sound files to the ledger and quarantine the bad lines of the others."""
+def import_system_files(books: Books, files: Delivery) -> None:
+    """Add the sound files to the ledger and quarantine the bad lines of the others."""
     ledger = books.table(LEDGER)
 
     def store(rows: DataFrame) -> None:
         ledger.append(new_system_rows(rows, ledger.read()))
 
-    _import_folder(books, folder, SYSTEM_LAYOUT, store)
+    _import_files(books, files, SYSTEM_LAYOUT, store)
 
 
-def import_bank_folder(books: Books, folder: SharedPath, reconcilefile: str) -> None:
-    """`import_system_folder` for statement files, whose rows are tagged with the run's file."""
+def import_bank_files(books: Books, files: Delivery, reconcilefile: str) -> None:
+    """`import_system_files` for statement files, whose rows are tagged with the run's file."""
     statements = books.table(STATEMENTS)
 
     def store(rows: DataFrame) -> None:
         tagged = rows.withColumn("reconcilefile", F.lit(reconcilefile))
         statements.append(new_bank_rows(tagged, statements.read()))
 
-    _import_folder(books, folder, BANK_LAYOUT, store)
+    _import_files(books, files, BANK_LAYOUT, store)
 
 
-def _import_folder(
-    books: Books, folder: SharedPath, layout: Layout, store: Callable[[DataFrame], None]
+def _import_files(
+    books: Books, files: Delivery, layout: Layout, store: Callable[[DataFrame], None]
 ) -> None:
     """A file that is delivered again replaces what the quarantine holds of it."""
     spark, quarantine = books.spark, books.table(QUARANTINE[layout.side])
 
     def set_aside(lines: DataFrame) -> None:
-        delivered = schemas.texts(spark, filename=csv_names(folder))
+        delivered = schemas.texts(spark, filename=files.names)
         earlier = lookup(quarantine.read(), delivered, ["filename"], "left_semi")
         quarantine.restate(earlier, bad_lines(lines, layout))
 
     with scratch_scope(spark):
-        lines = read_folder(folder, layout)
+        lines = files.lines(layout)
         side_by_side(spark, lambda: store(sound_rows(lines)), lambda: set_aside(lines))
 
 

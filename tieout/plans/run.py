@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.plans import reports
-from tieout.plans.importing import import_bank_folder, import_system_folder, run_file
+from tieout.plans.importing import import_bank_files, import_system_files, run_file
 from tieout.plans.items import as_statements, as_transactions, items_in, pairs_and_rest
 from tieout.plans.summary import summarize_partnered
 from tieout.scope import Period, Scope
 from tieout.session import side_by_side
 from tieout.sources.books import PAIR_MAP, Books
-from tieout.sources.csv_in import csv_names
-from tieout.sources.paths import SharedPath
+from tieout.sources.csv_in import Delivery
+from tieout.sources.paths import Location, SharedPath
 from tieout.sources.scratch import materialize
 
 
@@ -36,11 +36,11 @@ class Outcome:
 
 def import_and_reconcile(
     books: Books,
-    system_folder: str,
-    bank_folder: str,
+    system_folder: Location,
+    bank_folder: Location,
     from_date: str | date,
     to_date: str | date,
-    reports_folder: str | None = None,
+    reports_folder: Location | None = None,
 ) -> Outcome:
     """Import both folders and reconcile the newest system file from one day through another.
 
@@ -52,13 +52,13 @@ def import_and_reconcile(
     scope = Scope(run_file(system_files), period)
     side_by_side(
         books.spark,
-        lambda: import_system_folder(books, system_files),
-        lambda: import_bank_folder(books, bank_files, scope.file),
+        lambda: import_system_files(books, system_files),
+        lambda: import_bank_files(books, bank_files, scope.file),
     )
     return reconcile(books, scope, reports_folder)
 
 
-def reconcile(books: Books, scope: Scope, reports_folder: str | None = None) -> Outcome:
+def reconcile(books: Books, scope: Scope, reports_folder: Location | None = None) -> Outcome:
     """Pair the stored rows in scope, store the pairs and replace the reports."""
     pairing = StoredPairing.of(books, scope)
     folder = SharedPath(books.spark, reports_folder or books.reports)
@@ -104,9 +104,7 @@ class StoredPairing:
         return self.rows.where(F.isnull("partner_id"))
 
 
-def _delivery(books: Books, folder: str | None, name: str) -> SharedPath:
+def _delivery(books: Books, folder: Location | None, name: str) -> Delivery:
     if not folder:
         raise ValueError(f"{name} is required")
-    path = SharedPath(books.spark, folder)
-    csv_names(path)
-    return path
+    return Delivery(books.spark, folder)

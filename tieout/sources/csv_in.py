@@ -20,7 +20,7 @@ from tieout.functions.names import CSV_SUFFIX, decoded_file_name, is_csv
 from tieout.functions.times import parse_day, parse_time
 from tieout.operators.joins import lookup
 from tieout.schemas import BAD_LINES, BANK, CSV_LINES, SYSTEM, no_rows
-from tieout.sources.paths import SharedPath
+from tieout.sources.paths import Location, SharedPath
 from tieout.sources.scratch import materialize
 
 HEADER_LINE = 1
@@ -109,22 +109,24 @@ def _with_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     return texts.withColumns(values).select(*lines.columns, *layout.columns, reason.alias("reason"))
 
 
-def csv_names(folder: SharedPath) -> list[str]:
-    """The names of the folder's CSV files in import order, empty files included."""
-    if not folder.exists():
-        raise FileNotFoundError(f"no such folder: {folder}")
-    names = [n for n in folder.names() if n.endswith(CSV_SUFFIX) and not n.startswith(".")]
-    if hidden := [name for name in names if name.startswith("_")]:
-        raise ValueError(f"Spark skips names that start with '_'; rename {hidden} in {folder}")
-    return names
+class Delivery:
+    """The CSV files that a folder holds at this moment, empty ones included, in import order."""
 
+    def __init__(self, spark: SparkSession, folder: Location):
+        self.folder = SharedPath(spark, folder)
+        if not self.folder.exists():
+            raise FileNotFoundError(f"no such folder: {folder}")
+        visible = (name for name in self.folder.names() if not name.startswith("."))
+        self.names = [name for name in visible if name.endswith(CSV_SUFFIX)]
+        if hidden := [name for name in self.names if name.startswith("_")]:
+            raise ValueError(f"Spark skips names that start with '_'; rename {hidden} in {folder}")
 
-def read_folder(folder: SharedPath, layout: Layout) -> DataFrame:
-    """The lines of the folder's CSV files; see `parse_scanned`."""
-    spark, names = folder.spark, csv_names(folder)
-    if not names:
-        return parse_lines(no_rows(spark, CSV_LINES), layout).withColumn("sound", F.lit(True))
-    return parse_scanned(spark, scan_text(spark.read, folder.exactly(names)), layout)
+    def lines(self, layout: Layout) -> DataFrame:
+        """The files' lines; see `parse_scanned`."""
+        spark = self.folder.spark
+        if not self.names:
+            return parse_lines(no_rows(spark, CSV_LINES), layout).withColumn("sound", F.lit(True))
+        return parse_scanned(spark, scan_text(spark.read, self.folder.exactly(self.names)), layout)
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
@@ -150,7 +152,7 @@ def parse_scanned(spark: SparkSession, scanned: DataFrame, layout: Layout) -> Da
     """
     split = ["_path", "_split"]
     parsed = _with_fields(scanned.withColumn("_ordinal", F.monotonically_increasing_id()), layout)
-    bad_line = F.when(F.col("reason").isNotNull(), F.col("line"))
+    bad_line = F.when(F.col("reason").isNotNull(), F.make_valid_utf8("line"))
     staged = materialize(parsed.withColumn("line", bad_line), spark)
     splits = (
         staged.groupBy(*split)

@@ -3,7 +3,6 @@
 import re
 from collections.abc import Iterable
 from os import PathLike
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,11 +17,6 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    def from_uri(cls, spark: SparkSession, uri: str) -> "SharedPath":
-        """The path behind an escaped URI, as `DataFrame.inputFiles` gives them."""
-        return cls(spark, unquote(uri))
-
     def __str__(self) -> str:
         return self.location
 
@@ -56,9 +50,6 @@ class SharedPath:
         """Paths for Spark's readers that match just these names within this folder."""
         return [self.glob(_literal(name)) for name in names]
 
-    def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
-
     def file_names(self) -> list[str]:
         """The files directly in this folder, in byte order; none if it doesn't exist."""
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isFile())
