@@ -56,6 +56,7 @@ def test_every_job_is_listed_with_its_purpose(tieout):
         ("run --books ~/b --system ~ --bank ~ --from soon --to 2025-03-01", "from date must be"),
         ("reconcile --books ~/b --from 2025-03-01 --to 2025-03-01", "no books in"),
         ("job nothing --tables ~", "no job is called"),
+        ("job match_pairs --tables ~", "system_trx.parquet"),
         ("job match_pairs", "--tables is required"),
         ("job match_pairs --tables ~ --set colour=red", "has no parameter"),
         ("job match_within_tolerance --tables ~ --set tolerance=much", "written like 0.02"),

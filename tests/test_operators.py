@@ -107,6 +107,14 @@ def test_a_large_table_is_narrowed_to_the_keys_asked_for(splitting):
     table, asking = splitting.range(500), splitting.range(498, 503)
     assert bag(narrowed(table, asking, ["id"])) == bag([(498,), (499,)])
 
+    many = splitting.range(0, 3_000_000, 10)
+    passed = narrowed(splitting.range(3_000_000), many, ["id"])
+    wanted, total = passed.agg(F.count_if(F.col("id") % 10 == 0), F.count("*")).first()
+    assert wanted == 300_000 and total < 303_000
+
+    keyed = table.select(F.nullif("id", F.lit(0)).alias("id"), F.col("id").alias("value"))
+    assert lookup(frame(splitting, [(None,)], "id long"), keyed, ["id"]).collect() == [(None, 0)]
+
 
 def test_sizes_are_those_of_the_sources(spark, tmp_path):
     stored = save(spark.range(1000), SharedPath(spark, tmp_path / "rows")).where("id < 3")

@@ -1,12 +1,19 @@
 """Joins to a keyed table that stay parallel when many rows ask for the same key."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.hot_groups import PIECE, HotGroups
-from tieout.operators.sizes import can_broadcast, is_small, reusable
+from tieout.operators.hot_groups import PIECE, HotGroups, key_hash
+from tieout.operators.sizes import can_broadcast, estimated_rows, is_small, reusable, rows_per_task
+
+# A Bloom filter of this many 64-bit words lets through about a fifth of the wrong keys when full.
+FILTER_WORDS = 1 << 20
+MAX_FILTERED_KEYS = 20 * FILTER_WORDS
+# Building it pays only against a table that is this many times larger than what asks for its rows.
+LEAST_SIZE_RATIO = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -17,11 +24,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     other columns, which should tell them apart, and its table row is repeated for every salt. Both
     sides' keys must have the same types.
     """
-    if is_small(rows):
-        return join_null_safe(rows, table, keys, how)
-    if can_broadcast(table):
+    if not is_small(rows) and can_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), keys, how)
-    hot = HotGroups.find(rows, keys, order=keys)
+    table, hot = narrowed(table, rows, keys), HotGroups.find(rows, keys, order=keys)
     if hot is None:
         return join_null_safe(rows, table, keys, how)
     return join_null_safe(hot.scattered(rows), hot.repeated(table), [*keys, PIECE], how).drop(PIECE)
@@ -37,12 +42,23 @@ def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
 def narrowed(table: DataFrame, asking: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A part of `table` that has every row whose `keys` occur in `asking`.
 
-    Spark can't broadcast the kept side of an outer or anti join, so a small delivery would have a
-    large table shuffled whole. Its keys are broadcast instead, and the table is only scanned.
+    Spark can't broadcast the kept side of an outer or anti join, so one day's delivery would have
+    the whole history shuffled. A Bloom filter of its keys is broadcast instead, with FILTER_WORDS
+    rows at most, and most of the table is only scanned.
     """
-    if is_small(table) or not can_broadcast(asking):
+    stored = estimated_rows(table)
+    if stored <= rows_per_task(table.sparkSession):
+        return table
+    if estimated_rows(asking) > min(MAX_FILTERED_KEYS, stored // LEAST_SIZE_RATIO):
         return table
-    return table.join(F.broadcast(asking.select(*keys).distinct()), list(keys), "left_semi")
+    digest = key_hash(keys)
+    word = digest.bitwiseAND(FILTER_WORDS - 1)
+    one = F.lit(1).cast("long")
+    bits = (F.call_function("shiftleft", one, F.shiftright(digest, by)) for by in (32, 40, 48))
+    mask = reduce(lambda some, other: some.bitwiseOR(other), bits)
+    words = asking.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return table.join(F.broadcast(words), passes, "left_semi")
 
 
 class Touched:

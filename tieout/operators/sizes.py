@@ -29,20 +29,20 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
 
 
+def estimated_rows(rows: DataFrame) -> int:
+    return source_bytes(rows) // STORED_BYTES_PER_ROW
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether one task could take all files behind `rows`, by default 32 MB."""
-    return source_bytes(rows) <= _bytes_per_task(rows.sparkSession)
+    return estimated_rows(rows) <= rows_per_task(rows.sparkSession)
 
 
 def can_broadcast(rows: DataFrame) -> bool:
     """Whether all files behind `rows` are small enough for every executor to get a copy."""
-    return source_bytes(rows) <= min(MAX_BROADCAST_BYTES, _bytes_per_task(rows.sparkSession))
+    return source_bytes(rows) <= MAX_BROADCAST_BYTES and is_small(rows)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
     """`rows`, fit to be read repeatedly: stored first unless computing them again is cheaper."""
     return rows if is_small(rows) else materialize(rows)
-
-
-def _bytes_per_task(spark: SparkSession) -> int:
-    return rows_per_task(spark) * STORED_BYTES_PER_ROW

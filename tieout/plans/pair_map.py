@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.chains import chain_ends
-from tieout.operators.joins import lookup
+from tieout.operators.joins import lookup, narrowed
 from tieout.operators.sizes import reusable
 from tieout.operators.windows import over_groups, overall
 from tieout.plans.items import (
@@ -85,7 +85,7 @@ def duplicate_bank_ids(system: DataFrame, bank: DataFrame, pair_map: DataFrame)
     """The statement ids with several entries, and the ledger amounts claimed against them."""
     claims = (
         pair_map.where(F.col("uniqueidentifier").isNotNull())
-        .join(system.select("trxid", "amount"), "trxid", "left")
+        .join(narrowed(system.select("trxid", "amount"), pair_map, ["trxid"]), "trxid", "left")
         .groupBy("uniqueidentifier")
         .agg(
             F.count("*").alias("entries"),

@@ -114,9 +114,9 @@ class Table:
 
         Unchanged rows aren't written.
         """
-        row = F.struct(*self.schema.names)
-        stored = narrowed(self.read(), rows, self.key).select(*self.key, row.alias("_old"))
-        both = self._typed(rows).select(*self.key, row.alias("_new")).join(stored, self.key, "left")
+        new, row = self._typed(rows), F.struct(*self.schema.names)
+        stored = narrowed(self.read(), new, self.key).select(*self.key, row.alias("_old"))
+        both = new.select(*self.key, row.alias("_new")).join(stored, self.key, "left")
         changes = F.array(
             F.col("_new").withField(WEIGHT, F.lit(1)), F.col("_old").withField(WEIGHT, F.lit(-1))
         )
