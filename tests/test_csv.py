@@ -2,12 +2,15 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import messy
 from tests.support import bag, frame, read_csv, write_files
 from tieout import schemas
+from tieout.functions.csv_fields import field_text, split_fields
 from tieout.operators.sizes import ROWS_PER_TASK_SETTING
 from tieout.plans.importing import import_bank_files
 from tieout.sources.books import Books
@@ -42,6 +45,31 @@ def test_system_fields_are_read_exactly(spark):
     assert bag(parsed.select(*SYSTEM_LAYOUT.columns)) == bag(good.values())
 
 
+def fields_by_hand(line):
+    """The line's fields, read one character at a time; None if it is malformed."""
+    fields, state = [None], "start"
+    for char in line:
+        if char == "," and state != "quoted":
+            fields, state = [*fields, None], "start"
+        elif char == '"' and state == "start":
+            fields[-1], state = "", "quoted"
+        elif char == '"' and state == "quoted":
+            state = "closed"
+        elif (char == '"') != (state == "closed"):
+            return None
+        else:
+            fields[-1] = (fields[-1] or "") + char
+            state = "plain" if state in ("start", "plain") else "quoted"
+    return None if state == "quoted" else fields
+
+
+def test_every_short_line_splits_as_by_hand(spark):
+    lines = ["".join(chars) for size in range(8) for chars in product('",é ', repeat=size)]
+    fields = F.transform(split_fields(F.col("line")), field_text)
+    split = as_lines(spark, lines).select("line", fields)
+    assert dict(split.collect()) == {line: fields_by_hand(line) for line in lines}
+
+
 def test_sign_and_file_name_give_type_and_bank(spark, tmp_path):
     files = {
         "Kølvanne_1_b.csv": ["007,-0.005,2025/03/04", "7,-0.004,2025-03-04"],
