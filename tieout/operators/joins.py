@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.hot_groups import PIECE, HotGroups, key_hash
-from tieout.operators.sizes import can_broadcast, estimated_rows, is_small, reusable, rows_per_task
+from tieout.operators.sizes import can_broadcast, estimated_rows, is_small, rows_per_task
+from tieout.sources.scratch import materialize
 
 # A Bloom filter of this many 64-bit words lets through about a fifth of the wrong keys when full.
 FILTER_WORDS = 1 << 20
@@ -70,7 +71,9 @@ class Touched:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], finer: Sequence[str] = ()):
         self.keys = [*keys, *finer] if finer and can_broadcast(rows) else keys
-        self.combinations = reusable(rows.select(*self.keys).distinct())
+        distinct = rows.select(*self.keys).distinct()
+        # Once stored, the combinations are measured by their own size rather than that of the rows.
+        self.combinations = distinct if can_broadcast(distinct) else materialize(distinct)
         # As text, because a time would come back from Python with a zone that it never had.
         ends = rows.agg(*(end(keys[0]).cast("string") for end in (F.min, F.max))).first()
         self.bounds = [F.lit(end).cast(rows.schema[keys[0]].dataType) for end in ends]

@@ -99,12 +99,22 @@ def duplicate_bank_ids(system: DataFrame, bank: DataFrame, pair_map: DataFrame)
     return claims.join(rows, "uniqueidentifier", "left")
 
 
-def with_named_rows(entries: DataFrame, system: DataFrame, bank: DataFrame) -> DataFrame:
-    """Add the items an entry names as structs `system` and `statement`; null for an absent row."""
-    details = F.struct(*CELL, "bank", "transactiontime")
-    statements = bank_items(bank).select("id", details).toDF("uniqueidentifier", "statement")
-    ledger = system_items(system).select("id", details).toDF("trxid", "system")
-    return lookup(reusable(lookup(entries, statements, ["uniqueidentifier"])), ledger, ["trxid"])
+def with_named_rows(pairs: DataFrame, system: DataFrame, bank: DataFrame) -> DataFrame:
+    """Add the items a pair names as structs `system` and `statement`; null for an absent row.
+
+    Either id may repeat in any number of pairs.
+    """
+    with_statement = reusable(_with_statement(pairs, bank))
+    return lookup(with_statement, _described(system_items(system), "trxid", "system"), ["trxid"])
+
+
+def _with_statement(pairs: DataFrame, bank: DataFrame) -> DataFrame:
+    key = "uniqueidentifier"
+    return lookup(pairs, _described(bank_items(bank), key, "statement"), [key])
+
+
+def _described(items: DataFrame, key: str, name: str) -> DataFrame:
+    return items.select("id", F.struct(*CELL, "bank", "transactiontime")).toDF(key, name)
 
 
 def _first_problem() -> Column:
@@ -118,7 +128,8 @@ def _first_problem() -> Column:
 
 def faulty_entries(system: DataFrame, bank: DataFrame, pair_map: DataFrame) -> DataFrame:
     """The entries whose rows are absent or don't share a cell, with the first `problem`."""
-    named = with_named_rows(pair_map, system, bank)
+    ledger = narrowed(_described(system_items(system), "trxid", "system"), pair_map, ["trxid"])
+    named = _with_statement(pair_map, bank).join(ledger, "trxid", "left")
     return named.select(*ENTRY, _first_problem().alias("problem")).where(F.isnotnull("problem"))
 
 
