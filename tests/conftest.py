@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import messy
-from tests.support import STOPPED, Case, write_tables
+from tests.support import Case, write_tables
 from tieout.operators.sizes import ROWS_PER_TASK_SETTING
 from tieout.session import build_session
-from tieout.sources.table import Table
 
 # So few that the test data has groups which must be cut and keys which must be salted.
 FEW_ROWS_PER_TASK = 32
@@ -19,8 +18,7 @@ FEW_ROWS_PER_TASK = 32
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
-        # Tasks this short never repay large memory pages or the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Tasks this short never repay large memory pages.
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -70,20 +68,3 @@ def case(request, spark, splitting, data_dir, messy_tables, empty_tables) -> Cas
         "messy and split": Case(splitting, messy_tables),
         "empty": Case(spark, empty_tables),
     }[request.param]
-
-
-@pytest.fixture
-def stop_at_commit(monkeypatch):
-    """Lets the next commit to the named table fail after its rows are written, as a crash would."""
-    publish = Table.publish
-
-    def arm(name: str) -> None:
-        def stop_once(table: Table, update: dict) -> None:
-            if table.folder.name != name:
-                return publish(table, update)
-            monkeypatch.setattr(Table, "publish", publish)
-            raise RuntimeError(STOPPED)
-
-        monkeypatch.setattr(Table, "publish", stop_once)
-
-    return arm

@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tieout import schemas
+from tieout.sources.books import Books
+from tieout.sources.table import Table, TableSpec
 
 STOPPED = "stopped for the test"
 TABLES = {
@@ -91,15 +93,40 @@ def assert_same_table(got: pa.Table, expected: pa.Table) -> None:
         assert (list(ours - theirs), list(theirs - ours)) == ([], [])
 
 
+def stopping(table: Table) -> Table:
+    """The table, whose commits now fail after their rows are written, as in a crash."""
+
+    def stop(update: dict) -> None:
+        raise RuntimeError(STOPPED)
+
+    table.publish = stop
+    return table
+
+
+class StoppingBooks(Books):
+    """The same `books` with one `stopping` table."""
+
+    def __init__(self, books: Books, table_name: str):
+        super().__init__(books.spark, books.folder, books.start_from)
+        self.table_name = table_name
+
+    def table(self, spec: TableSpec) -> Table:
+        table = super().table(spec)
+        return stopping(table) if spec.name == self.table_name else table
+
+
+def run_together(action: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """The outcome of `action` for each name. One small job alone would leave most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(action, name) for name in names}
+
+
 @dataclass(frozen=True)
 class Case:
     spark: SparkSession
     folder: str
 
     def run(self, jobs: Iterable[Callable[..., DataFrame]]) -> dict[str, Future]:
-        """Each job's result as an Arrow table. One small job alone would leave most cores idle."""
-        with ThreadPoolExecutor(6) as pool:
-            return {job.__name__: pool.submit(self._result, job) for job in jobs}
-
-    def _result(self, job: Callable[..., DataFrame]) -> pa.Table:
-        return job(self.spark, self.folder).toArrow()
+        """Each job's result as an Arrow table."""
+        named = {job.__name__: job for job in jobs}
+        return run_together(lambda name: named[name](self.spark, self.folder).toArrow(), named)

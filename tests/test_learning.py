@@ -9,7 +9,7 @@ import pytest
 
 from tests import brute_force, messy
 from tests.brute_force import grouped
-from tests.support import Case, bag, read_table, write_tables
+from tests.support import Case, bag, read_table, run_together, write_tables
 from tieout.queries import predictions
 from tieout.queries.defaults import FORECAST_CUTOFF, REVIEW_CUTOFF, RISK_CUTOFF
 
@@ -109,12 +109,16 @@ def test_nothing_after_the_cutoff_changes_a_prediction(spark, messy_tables, tmp_
         "learn_open_risk": statements_before(RISK_CUTOFF),
         "learn_statement_volume": statements_before(FORECAST_CUTOFF),
     }
-    for name, change in changes.items():
+
+    def with_and_without_change(name):
         (tmp_path / name).mkdir()
         predicted, key = PREDICTED[name]
-        folders = messy_tables, write_tables(tmp_path / name, tables | change)
-        before, after = (getattr(predictions, name)(spark, folder) for folder in folders)
-        assert bag(before.select(*key, predicted)) == bag(after.select(*key, predicted))
+        folders = messy_tables, write_tables(tmp_path / name, tables | changes[name])
+        return [bag(getattr(predictions, name)(spark, f).select(*key, predicted)) for f in folders]
+
+    for name, outcome in run_together(with_and_without_change, changes).items():
+        before, after = outcome.result()
+        assert before == after, name
 
 
 def test_a_tariff_is_learned_despite_outliers_and_then_pairs_rows(spark, tmp_path):

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tests.brute_force import grouped
-from tests.support import STOPPED, bag, read_csv, run_sql, write_files
+from tests.support import STOPPED, StoppingBooks, bag, read_csv, run_sql, write_files
 from tieout.plans.backfill import backfill
 from tieout.plans.items import items_in
 from tieout.plans.pair_map import fresh_entries
@@ -44,7 +44,7 @@ def books(spark, tmp_path):
 
 @pytest.fixture
 def run(books, tmp_path):
-    def start(system=SYSTEM_FILES, bank=BANK_FILES):
+    def start(system=SYSTEM_FILES, bank=BANK_FILES, books=books):
         folders = write_files(tmp_path / "system", system), write_files(tmp_path / "bank", bank)
         return import_and_reconcile(books, *folders, "2025-03-04", "2025/03/05")
 
@@ -86,10 +86,9 @@ def test_a_run_and_its_repetition(run, books, reports):
 
 
 @pytest.mark.parametrize("table", ["system_trx", "bank_trx", "reconciliation_map"])
-def test_a_stopped_run_is_finished_by_starting_it_again(run, books, reports, stop_at_commit, table):
-    stop_at_commit(table)
+def test_a_stopped_run_is_finished_by_starting_it_again(run, books, reports, table):
     with pytest.raises(RuntimeError, match=STOPPED):
-        run()
+        run(books=StoppingBooks(books, table))
     assert books.system.count() in (0, 6) and books.bank.count() in (0, 5)
     assert books.pair_map.isEmpty()
     run()
@@ -160,12 +159,11 @@ def test_faulty_parameters_are_refused_before_anything_is_written(books, tmp_pat
 
 
 @pytest.mark.parametrize("table", ["bank_trx", "reconciliation_map"])
-def test_a_backfill_resumes_after_a_stop(spark, messy_tables, stop_at_commit, table):
+def test_a_backfill_resumes_after_a_stop(spark, messy_tables, table):
     data, period = Dataset(spark, messy_tables), Period.parse("2025-03-01", "2025-04-30")
     books = data.working_books()
-    stop_at_commit(table)
     with pytest.raises(RuntimeError, match=STOPPED):
-        backfill(books, data.system_feed, data.bank_feed, period)
+        backfill(StoppingBooks(books, table), data.system_feed, data.bank_feed, period)
     summaries = backfill(books, data.system_feed, data.bank_feed, period)
 
     def expected(job):

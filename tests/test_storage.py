@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import STOPPED, frame
+from tests.support import STOPPED, frame, stopping
 from tieout.schemas import COUNT, TEXT, schema
 from tieout.sources.paths import SharedPath
 from tieout.sources.scratch import materialize, scratch_scope
@@ -59,11 +59,10 @@ def test_files_are_sorted_by_the_clustering_columns(spark, rows, tmp_path):
     assert pq.read_table(file)["value"].to_pylist() == list(range(100))
 
 
-def test_a_stopped_change_has_no_effect(opened, rows, stop_at_commit):
+def test_a_stopped_change_has_no_effect(opened, rows):
     opened().append(rows(a=1))
-    stop_at_commit(SPEC.name)
     with pytest.raises(RuntimeError, match=STOPPED):
-        opened().upsert(rows(a=2, b=2))
+        stopping(opened()).upsert(rows(a=2, b=2))
     assert content(opened()) == [("a", 1)]
     [abandoned] = opened().unused_folders()
     assert not any(abandoned.name in file for file in opened().read().inputFiles())

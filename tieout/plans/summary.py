@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.times import parse_day
+from tieout.operators.joins import Touched
 from tieout.operators.pairing import none_null
 from tieout.plans.items import CELL, all_items, cell_sizes, is_system
 from tieout.schemas import SUMMARY, TEXT, TOTAL
@@ -97,8 +98,8 @@ def rollup(items: DataFrame) -> DataFrame:
 def summarize_requests(requests: DataFrame, system: DataFrame, bank: DataFrame) -> DataFrame:
     """Validate each request (`filename`, `fromdate`, `todate` as typed) and give it its summary.
 
-    A request without a file means the newest. Cells never span days, so the tables are summarized
-    once per file and day, and each request only adds up its days.
+    A request without a file means the newest. Cells never span days, so each requested file is
+    summarized once per day, and a request only adds up its days.
     """
     first, last = parse_day(F.col("fromdate")), parse_day(F.col("todate"))
     asked = requests.select(
@@ -108,7 +109,8 @@ def summarize_requests(requests: DataFrame, system: DataFrame, bank: DataFrame)
         first.alias("first"),
         last.alias("last"),
     )
-    daily = summarize(all_items(system, bank), ["filename", "day"])
+    files = Touched(asked.where("valid").withColumnRenamed("filename", "file"), ["file"])
+    daily = summarize(files.rows_of(all_items(system, bank)), ["filename", "day"])
     in_range = F.col("day").between(F.col("first"), F.col("last"))
     covered = (F.col("filename") == F.col("file")) & in_range
     request = ["request_id", "valid", "filename"]
