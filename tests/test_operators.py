@@ -160,6 +160,11 @@ def two_sided(largest=12):
 
 
 TWO_SIDED = "group int, left boolean, value long, id int"
+COUNTED = "group int, left boolean, value long, copies long"
+
+
+def counted(spark, rows):
+    return frame(spark, [(*key, n) for key, n in Counter(row[:3] for row in rows).items()], COUNTED)
 
 
 def sides_of_groups(rows):
@@ -199,9 +204,19 @@ def test_least_total_distance_is_the_minimum_over_all_assignments(any_spark):
             choices = permutations(many, len(few))
             assert least == min(sum(map(lambda a, b: abs(a - b), few, c)) for c in choices)
         expected.append((group, len(left), len(right), least))
-    rows, is_left = frame(any_spark, two_sided(largest=40), TWO_SIDED), F.col("left")
-    found = least_total_distance(rows, ["group"], is_left=is_left, value="value", tiebreak="id")
-    assert bag(found) == bag(expected)
+    assert bag(least_totals_of(counted(any_spark, two_sided(largest=40)))) == bag(expected)
+
+
+def test_least_total_distance_of_much_repeated_numbers(spark):
+    rows = [(0, True, 10, 250_000), (0, False, 9, 100_001), (0, False, 13, 200_000)]
+    expected = [(0, 250_000, 300_001, 100_001 * 1 + 149_999 * 3)]
+    assert least_totals_of(frame(spark, rows, COUNTED)).collect() == expected
+
+
+def least_totals_of(rows):
+    return least_total_distance(
+        rows, ["group"], is_left=F.col("left"), value="value", copies=F.col("copies")
+    )
 
 
 def test_nearest_offer_prefers_the_lower_value_then_the_lower_id(any_spark):
@@ -221,9 +236,7 @@ def test_sums_of_two_are_counted_like_all_combinations(any_spark):
         for total in {value for value, _ in totals}:
             smaller = [a for (a, _), (b, _) in combinations(parts, 2) if a + b == total]
             expected += [(group, total, len(smaller), min(smaller))] if smaller else []
-    values = [(*key, copies) for key, copies in Counter(row[:3] for row in rows).items()]
-    distinct = frame(any_spark, values, "group int, left boolean, value long, copies long")
-    assert bag(sums_of_two(distinct, ["group"], F.col("left"))) == bag(expected)
+    assert bag(sums_of_two(counted(any_spark, rows), ["group"], F.col("left"))) == bag(expected)
 
 
 def test_chain_ends_tell_long_chains_loops_and_stars_apart(any_spark):

@@ -16,37 +16,50 @@ from pyspark.sql import functions as F
 from tieout.operators.sizes import reusable
 from tieout.operators.windows import over_groups, overall, position, running
 
+# The levels of a much repeated number are listed by many tasks, this many at a time.
+LEVELS_AT_ONCE = 100_000
+
 
 def least_total_distance(
-    rows: DataFrame, keys: Sequence[str], *, is_left: Column, value: str, tiebreak: str
+    rows: DataFrame, keys: Sequence[str], *, is_left: Column, value: str, copies: Column
 ) -> DataFrame:
-    """Per group with both sides: `left_rows`, `right_rows`, `least_total`. No `value` is null."""
-    left, right = is_left.cast("int"), (~is_left).cast("int")
+    """Per group with both sides: `left_rows`, `right_rows` and `least_total`.
+
+    `rows` has each non-null `value` once per group and side, with its number of `copies`.
+    """
+    count, on_left = F.col("_copies"), F.col("_on_left")
+    left, right = count * on_left.cast("int"), count * (~on_left).cast("int")
     walked = over_groups(
-        rows,
+        rows.select(*keys, value, is_left.alias("_on_left"), copies.alias("_copies")),
         keys,
-        [value, tiebreak],
+        [value, "_on_left"],
         _step=position(),
         _left_lead=running(F.sum, left - right),
         left_rows=overall(F.sum, left),
         right_rows=overall(F.sum, right),
     )
     left_is_larger = F.col("left_rows") >= F.col("right_rows")
-    steps_up = is_left == left_is_larger
+    steps_up = on_left == left_is_larger
     height = F.when(left_is_larger, F.col("_left_lead")).otherwise(-F.col("_left_lead"))
+    top = F.when(steps_up, height).otherwise(height + count)
     sizes = ["left_rows", "right_rows"]
-    steps = walked.where(F.least(*sizes) > 0).select(
+    flights = walked.where(F.least(*sizes) > 0).select(
         *keys,
         *sizes,
         "_step",
         steps_up.alias("_up"),
-        F.when(steps_up, height).otherwise(height + 1).alias("_level"),
         F.when(steps_up, -F.col(value)).otherwise(F.col(value)).alias("_signed"),
+        top.alias("_top"),
+        F.explode(F.sequence(top - count + 1, top, F.lit(LEVELS_AT_ONCE))).alias("_from"),
     )
+    levels = F.sequence("_from", F.least("_top", F.col("_from") + (LEVELS_AT_ONCE - 1)))
+    # With their number stated, Spark doesn't merge these partitions for being small so far.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = flights.repartition(tasks, *keys, "_step", "_from")
+    steps = spread.withColumn("_level", F.explode(levels)).drop("_from", "_top")
 
-    summed = over_groups(
-        reusable(steps), [*keys, "_level"], ["_step"], _so_far=running(F.sum, F.col("_signed"))
-    )
+    so_far = running(F.sum, F.col("_signed"))
+    summed = over_groups(reusable(steps), [*keys, "_level"], ["_step"], _so_far=so_far)
     # Leaving out one number, the pairs before it cost what their signed values add up to and
     # the pairs after it the opposite of that.
     level_sum = F.sum("_signed")

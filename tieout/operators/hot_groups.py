@@ -98,10 +98,14 @@ class HotGroups:
 
     def _with_piece(self, rows: DataFrame) -> DataFrame:
         """A binary search in the group's cuts, with one projection for each bit of the piece."""
-        rows = rows.withColumns({PIECE: F.lit(0), "_sought": F.struct(*self.order)})
+        # Comparing a single column as it is saves building a struct for every row.
+        single = self.order[0] if len(self.order) == 1 else None
+        sought = F.col(single) if single else F.struct(*self.order)
+        rows = rows.withColumns({PIECE: F.lit(0), "_sought": sought})
         for bit in reversed(range(self.most_cuts.bit_length())):
             step = 1 << bit
-            beyond = F.get("_cuts", F.col(PIECE) + (step - 1)) < F.col("_sought")
+            cut = F.get("_cuts", F.col(PIECE) + (step - 1))
+            beyond = (cut[single] if single else cut) < F.col("_sought")
             rows = rows.withColumn(PIECE, F.col(PIECE) + F.when(beyond, step).otherwise(0))
         return rows
 

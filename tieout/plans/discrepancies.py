@@ -14,7 +14,8 @@ from tieout.operators.joins import lookup
 from tieout.operators.nearest import nearest_offer
 from tieout.operators.pairing import none_null
 from tieout.operators.reach import pair_within_reach
-from tieout.plans.items import CELL, is_system, leftovers, open_items, paired, partnered
+from tieout.operators.sizes import reusable
+from tieout.plans.items import CELL, cell_sizes, is_system, leftovers, open_items, paired, partnered
 from tieout.schemas import DEBIT, DIFFERENCE, TOTAL
 from tieout.sources.scratch import materialize
 
@@ -76,13 +77,14 @@ def nearest_amounts(items: DataFrame) -> DataFrame:
 
 
 def least_totals(items: DataFrame) -> DataFrame:
-    """Per group, the smallest total difference at which its smaller open side can be paired off."""
+    """Per group, the smallest total difference at which its smaller open side can be paired off.
+
+    It doesn't matter which rows of a cell are open, only how many, so no id is read.
+    """
+    surplus = F.col("system_rows") - F.col("bank_rows")
+    uneven = reusable(cell_sizes(items.where(none_null(CELL))).where(surplus != 0))
     least = least_total_distance(
-        leftovers(items.select("side", "id", *CELL)),
-        GROUP,
-        is_left=is_system(),
-        value="amount",
-        tiebreak="id",
+        uneven, GROUP, is_left=surplus > 0, value="amount", copies=F.abs(surplus)
     )
     return least.select(
         *GROUP,

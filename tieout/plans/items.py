@@ -139,3 +139,8 @@ def cell_sizes(items: DataFrame) -> DataFrame:
     return items.groupBy(*CELL).agg(
         F.count_if(is_system()).alias("system_rows"), F.count_if(~is_system()).alias("bank_rows")
     )
+
+
+def pairs_in_cell() -> Column:
+    """For a row of `cell_sizes`: a cell pairs as many rows as its smaller side has."""
+    return F.when(none_null(CELL), F.least("system_rows", "bank_rows")).otherwise(0)

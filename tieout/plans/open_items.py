@@ -11,8 +11,18 @@ from tieout.operators.firsts import first_per_group
 from tieout.operators.joins import lookup
 from tieout.operators.pairing import none_null, with_partner
 from tieout.operators.sizes import reusable
-from tieout.plans.items import CELL, LOT, flagged, is_system, open_items, open_transactions
-from tieout.schemas import CREDIT, DEBIT, TOTAL
+from tieout.plans.items import (
+    CELL,
+    LOT,
+    cell_sizes,
+    flagged,
+    flagged_side,
+    is_system,
+    open_items,
+    open_transactions,
+    pairs_in_cell,
+)
+from tieout.schemas import BANK, CREDIT, DEBIT, SYSTEM, TOTAL
 from tieout.sources.scratch import materialize
 
 # The greatest age, in days, of each band but the last.
@@ -21,17 +31,24 @@ OLDEST_BAND = "61+"
 
 
 def aging(items: DataFrame, as_of: date) -> DataFrame:
-    """The open items' count, amount and oldest day per side, bank and age band."""
+    """The open items' count, amount and oldest day per side, bank and age band.
+
+    Open transactions are only counted. Statement rows are ranked, as that decides whose stay open.
+    """
+    surplus = (F.col("system_rows") - pairs_in_cell()).alias("rows")
+    ledger = cell_sizes(items).select(F.lit(SYSTEM).alias("side"), *CELL, surplus).where("rows > 0")
+    banks = flagged_side(items, BANK).where(~F.col("matched")).withColumn("rows", F.lit(1))
+
     age = F.datediff(F.lit(as_of), "day")
     band = F.when(age.isNull(), "undated")
     for name, oldest in AGE_BANDS.items():
         band = band.when(age <= oldest, name)
     return (
-        open_items(items)
+        banks.unionByName(ledger, allowMissingColumns=True)
         .groupBy("side", "bank", band.otherwise(OLDEST_BAND).alias("band"))
         .agg(
-            F.count("*").alias("open_rows"),
-            F.sum("amount").cast(TOTAL).alias("open_amount"),
+            F.sum("rows").alias("open_rows"),
+            F.sum(F.col("amount") * F.col("rows")).cast(TOTAL).alias("open_amount"),
             F.min("day").alias("oldest_day"),
         )
     )

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.times import parse_day
 from tieout.operators.joins import Touched
-from tieout.operators.pairing import none_null
-from tieout.plans.items import CELL, all_items, cell_sizes, is_system
+from tieout.plans.items import all_items, cell_sizes, is_system, pairs_in_cell
 from tieout.schemas import SUMMARY, TEXT, TOTAL
 from tieout.scope import latest_file
 
@@ -36,9 +35,8 @@ def summarize(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def summarize_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`summarize` from `cell_sizes`: a cell pairs as many rows as its smaller side has."""
-    amount, rows = F.col("amount"), F.col("system_rows")
-    pairs = F.when(none_null(CELL), F.least("system_rows", "bank_rows")).otherwise(0)
+    """`summarize` from `cell_sizes`."""
+    amount, rows, pairs = F.col("amount"), F.col("system_rows"), pairs_in_cell()
     figures = cells.where(rows > 0).select(
         F.col("file").alias("filename"),
         "day",
