@@ -1,7 +1,7 @@
 """The jobs that search among open rows, held to literal versions of their rules."""
 
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -9,7 +9,10 @@ import pytest
 from tests import brute_force
 from tests.brute_force import grouped
 from tests.support import bag, write_tables
+from tieout.plans import second_chance
+from tieout.plans.second_chance import Rule
 from tieout.queries import leftovers, map_upkeep
+from tieout.queries.inputs import history
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +43,17 @@ def test_waterfall(case, results):
     assert bag(results["match_waterfall"].result()) == bag(brute_force.waterfall(case.folder))
 
 
+def test_a_waterfall_follows_the_rules_it_is_given(spark, messy_tables):
+    rest = brute_force.complete_leftovers(messy_tables)
+    pairs = brute_force.pair_alike(
+        *rest,
+        lambda s: (s.day - timedelta(1), s.type, s.amount),
+        lambda b: (b.day, b.type, b.amount),
+    )
+    found = second_chance.waterfall(history(spark, messy_tables), (Rule("early", days_later=-1),))
+    assert pairs and bag(found.where("rule = 'early'").drop("rule")) == bag(pairs.items())
+
+
 def test_posting_lag(case, results):
     expected = brute_force.posted_later(case.folder, most_days=3)
     assert bag(results["match_posting_lag"].result()) == bag(expected)

@@ -114,6 +114,16 @@ def test_a_rejected_newest_file_still_sets_the_scope(run, books, reports):
     assert missing == {"missing_system_trx": [], "missing_bank_trx_beta": ["b7"]}
 
 
+def test_a_summary_takes_both_spellings_and_a_reversed_period(spark, messy_tables):
+    def summary(first, last):
+        return reconciliation.reconcile_summary(spark, messy_tables, first, last).collect()
+
+    assert summary("2025/03/05", "2025/03/05") == summary("2025-03-05", "2025-03-06")
+    assert summary("2025-03-29", "2025-03-04") == [(0, 0, 0, None, None, None)]
+    with pytest.raises(ValueError, match="to date is required"):
+        summary("2025-03-04", "")
+
+
 def test_one_banks_report_is_reissued_even_without_rows(spark, run, books, reports):
     run()
     reconciliation.reissue_bank_report(spark, str(books.folder), bank="DELTA")

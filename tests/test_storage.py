@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from tests.support import STOPPED, frame, stopping
 from tieout.schemas import COUNT, TEXT, schema
 from tieout.sources.paths import SharedPath
-from tieout.sources.scratch import materialize, scratch_scope
+from tieout.sources.scratch import materialize, scratch_scope, shared_folder
 from tieout.sources.table import ConcurrentCommit, Step, Table, TableSpec
 
 SPEC = TableSpec("numbers", schema(key=TEXT, value=COUNT), ["key"])
@@ -83,6 +84,20 @@ def test_the_slower_of_two_writers_is_refused(opened, rows):
     assert content(opened()) == [("a", 1)]
 
 
+def test_the_latest_of_many_versions_is_found(opened):
+    table = opened()
+    for number in range(1, 102):
+        table.publish({"note": str(number)})
+    (Path(str(table.folder)) / "_versions" / "000002").mkdir()
+    assert (opened().version, opened().note) == (101, "101")
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     with scratch_scope(spark):
         [uri] = materialize(spark.range(3, numPartitions=1)).inputFiles()
