@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tieout.operators.joins import lookup
 from tieout.operators.sizes import reusable
-from tieout.sources.scratch import materialize
+from tieout.sources.scratch import materialize, stores_only_result
 
 
+@stores_only_result
 def chain_ends(links: DataFrame) -> DataFrame:
     """For links (`node`, `target`) with unique nodes: each `node`, its `end` and `in_loop`.
 

@@ -27,6 +27,11 @@ class SharedPath:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def qualified(self) -> str:
+        """This path with its scheme, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def unique_child(self, prefix: str) -> "SharedPath":
         """A path in this folder that nothing else has used or will use."""
         return self / f"{prefix}-{uuid4().hex}"
@@ -63,20 +68,26 @@ class SharedPath:
     def _entries(self) -> list:
         return list(self._fs.listStatus(self._path)) if self.exists() else []
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def move_to(self, target: "SharedPath", editable: bool = False) -> None:
         """Rename to `target`, which must not exist yet.
 
@@ -105,6 +116,9 @@ class OwnFolder(SharedPath):
         return self
 
     def __exit__(self, *error: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> "OwnFolder":

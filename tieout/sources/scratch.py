@@ -1,9 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they outlive a lost executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     location = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not location:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tieout-"))
         location = context.getCheckpointDir()
@@ -44,9 +45,13 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     the planner knows the true size. The files go when the application or the enclosing
     `scratch_scope` ends.
     """
-    spark = session or rows.sparkSession
+    return save(rows, scratch_folder(session or rows.sparkSession))
+
+
+def scratch_folder(spark: SparkSession) -> SharedPath:
+    """A fresh path that goes when the application or the enclosing `scratch_scope` ends."""
     scratch = _scoped_scratch.get() or OwnFolder(shared_folder(spark), "scratch").remove_at_exit()
-    return save(rows, SharedPath(spark, scratch.unique_child("rows")))
+    return SharedPath(spark, scratch.unique_child("rows"))
 
 
 @contextmanager
@@ -58,3 +63,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             yield
         finally:
             _scoped_scratch.reset(token)
+
+
+def stores_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Materialize what `job` makes of a frame, and free all that it materialized on the way."""
+
+    @wraps(job)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        result = scratch_folder(rows.sparkSession)
+        with scratch_scope(rows.sparkSession):
+            return save(job(rows, *args, **kwargs), result)
+
+    return run
