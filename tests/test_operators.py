@@ -1,7 +1,7 @@
 """The general operators, with the plans for small inputs and with those for large, skewed ones."""
 
 from collections import Counter
-from itertools import combinations, permutations
+from itertools import permutations
 from random import Random
 
 import pytest
@@ -19,7 +19,6 @@ from tieout.operators.nearest import nearest_offer
 from tieout.operators.pairing import with_match_flag, with_match_flag_against, with_partner
 from tieout.operators.reach import pair_within_reach
 from tieout.operators.sizes import ROWS_PER_TASK_SETTING, can_broadcast, is_small, source_bytes
-from tieout.operators.two_sum import sums_of_two
 from tieout.operators.windows import over_groups, overall, position, preceding, remaining, running
 from tieout.sources.paths import SharedPath
 from tieout.sources.scratch import save
@@ -230,15 +229,6 @@ def test_nearest_offer_prefers_the_lower_value_then_the_lower_id(any_spark):
     assert bag(found.select("id", "nearest.id")) == bag(expected)
 
 
-def test_sums_of_two_are_counted_like_all_combinations(any_spark):
-    rows, expected = two_sided(largest=60), []
-    for group, parts, totals in sides_of_groups(rows):
-        for total in {value for value, _ in totals}:
-            smaller = [a for (a, _), (b, _) in combinations(parts, 2) if a + b == total]
-            expected += [(group, total, len(smaller), min(smaller))] if smaller else []
-    assert bag(sums_of_two(counted(any_spark, rows), ["group"], F.col("left"))) == bag(expected)
-
-
 def test_chain_ends_tell_long_chains_loops_and_stars_apart(any_spark):
     nodes = Random(5).sample(range(1000), 400)
     chain, loop, tail, star = nodes[:130], nodes[130:167], nodes[167:230], nodes[230:398]

@@ -1,108 +1,190 @@
 """Statement rows that settle several transactions at once.
 
 Among a busy day's amounts nearly any total is the sum of some subset, so a sum alone proves
-nothing. Two kinds of sum are rare enough by chance to be worth a clerk's time:
+nothing. A batch must also have been booked together. With the open transactions of a day and type
+lined up by time, the candidates are:
 
-* 'burst': all open transactions of a type that were booked in one go, however many they are;
-* 'only_pair': the one and only two open transactions of the day and type that give the total.
+* 'pair': two that are at most `reach` places apart;
+* 'run': three or more in a row, within that reach;
+* 'burst': a row of any greater length that longer pauses set off from its neighbours.
+
+That makes a fixed number of candidates per transaction. Their sums come from prefix sums and meet
+the totals in an equi-join. Some meet one by accident, round sums above all. How many can be told
+from how densely the day's totals lie, and a batch's `chance` is that number as a share of all
+matches of its kind that are as close in time.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.money import to_cents
-from tieout.functions.times import plus_seconds
+from tieout.functions.money import roundness
 from tieout.operators.joins import lookup
-from tieout.operators.sizes import reusable
-from tieout.operators.two_sum import sums_of_two
-from tieout.operators.windows import over_groups, preceding, running
-from tieout.plans.items import is_system, open_items, paired
-from tieout.schemas import MONEY, SYSTEM
-from tieout.sources.scratch import materialize
+from tieout.operators.windows import over_groups, overall, position, preceding, running
+from tieout.plans.items import LOT, is_system, open_items, paired
+from tieout.schemas import MONEY, SYSTEM, TIME, TOTAL
+from tieout.sources.scratch import materialize, stores_only_result
 
 GROUP = ["day", "type"]
-MEMBER = ["uniqueidentifier", "trxid", *GROUP, "bank_amount", "system_amount", "parts", "rule"]
+BAND = [*GROUP, "size_band", "roundness"]
+KIND = ["rule", "width", "roundness"]
+# The pauses that may set off a burst, in microseconds: from a millisecond to over four hours.
+PAUSES = [1000 * 4**step for step in range(13)]
+PLACES_PER_BLOCK = 4096
+# The density of totals is taken as even within a band of amounts that spans this factor.
+BAND_RATIO = 10**0.25
 
 
-def batch_settlements(items: DataFrame, pause_seconds: int) -> DataFrame:
+@stores_only_result
+def batch_settlements(items: DataFrame, reach: int, max_chance: float) -> DataFrame:
     """One row per transaction of a batch, with the statement row that is the batch's exact sum.
 
-    A burst ends at a pause of more than `pause_seconds`. Only positive amounts take part, and no
-    transaction or statement row is in two batches.
+    Only positive amounts take part, and only batches with a `chance` up to `max_chance` count.
+    Those that compete for a transaction, or outnumber the statement rows of their sum, drop out.
     """
+    if not 0 < reach <= PLACES_PER_BLOCK:
+        raise ValueError(f"the reach must be 1 to {PLACES_PER_BLOCK}")
     usable = items.where(F.col("amount") > 0).dropna(subset=GROUP)
     opened = materialize(open_items(usable).drop("file", "bank"))
-    bursts = materialize(_settled_bursts(opened, pause_seconds))
-    taken = bursts.select(F.col("uniqueidentifier").alias("id")).distinct()
-    rest = (
-        opened.where(is_system())
-        .join(bursts.select(F.col("trxid").alias("id")), "id", "left_anti")
-        .unionByName(opened.where(~is_system()).join(taken, "id", "left_anti"))
+    line, statements = _lined_up(opened.where(is_system())), opened.where(~is_system())
+
+    candidates = _within_reach(line, reach).union(_bursts(line, reach))
+    likely = _matches(candidates, statements).where(F.col("chance") <= max_chance)
+    batches = materialize(_with_statements(materialize(likely), statements))
+    members = materialize(_places(batches).join(line, [*GROUP, "place"]))
+    claimed = members.withColumn("claims", F.count("*").over(Window.partitionBy("id")))
+    contested = claimed.where("claims > 1").select("uniqueidentifier").distinct()
+    return lookup(members, contested, ["uniqueidentifier"], "left_anti").select(
+        "uniqueidentifier",
+        F.col("id").alias("trxid"),
+        *GROUP,
+        "bank_amount",
+        F.col("amount").alias("system_amount"),
+        "parts",
+        "rule",
+        "chance",
+    )
+
+
+def _lined_up(transactions: DataFrame) -> DataFrame:
+    """Each transaction's `place` in time, the sum `through` it, and the `pause` before it."""
+    time = F.timestamp_diff("microsecond", F.col("day").cast(TIME), "transactiontime").alias("time")
+    line = over_groups(
+        transactions.select(*GROUP, "id", "amount", time),
+        GROUP,
+        ["time", "id"],
+        place=position(),
+        places=overall(F.sum, F.lit(1)),
+        through=running(F.sum, F.col("amount")),
+        previous_time=preceding(F.max, F.col("time")),
     )
-    return bursts.unionByName(_only_pairs(rest))
+    return materialize(line.withColumn("pause", F.col("time") - F.col("previous_time")))
 
 
-def _settled_bursts(opened: DataFrame, pause_seconds: int) -> DataFrame:
-    time, in_time = F.col("transactiontime"), ["transactiontime", "id"]
-    spaced = over_groups(opened.where(is_system()), GROUP, in_time, last=preceding(F.max, time))
-    continues = time <= plus_seconds(F.col("last"), F.lit(pause_seconds))
-    start = running(F.max, F.when(continues, None).otherwise(time))
-    members = reusable(over_groups(reusable(spaced), GROUP, in_time, start=start))
+def _mark() -> Column:
+    return F.struct("place", "time", "amount", "through")
 
-    sums = members.groupBy(*GROUP, "start").agg(
-        F.lit(SYSTEM).alias("side"),
-        F.col("start").cast("string").alias("id"),
-        F.sum("amount").try_cast(MONEY).alias("amount"),
-        F.count("*").alias("parts"),
+
+def _candidate(rule: str, width: Column, start: Column, end: Column) -> Column:
+    """The candidate from one `_mark` to another."""
+    rest = end["amount"] if rule == "pair" else end["through"] - start["through"]
+    return F.struct(
+        F.lit(rule).alias("rule"),
+        width.cast("int").alias("width"),
+        start["place"].alias("first"),
+        end["place"].alias("last"),
+        (start["amount"] + rest).try_cast(MONEY).alias("amount"),
+        F.floor(F.log2(end["time"] - start["time"] + 1)).alias("looseness"),
+    )
+
+
+def _within_reach(line: DataFrame, reach: int) -> DataFrame:
+    """Pairs and runs. A block of the line also gets the first rows of the next, to look ahead."""
+    own_block, reaching_block = (F.floor((line.place - by) / PLACES_PER_BLOCK) for by in (0, reach))
+    blocks = line.withColumn("block", F.explode(F.sequence(reaching_block, own_block)))
+    ahead = Window.partitionBy(*GROUP, "block").orderBy("place").rowsBetween(1, reach)
+    width = F.col("end.place") - F.col("place")
+    both = F.array(*(_candidate(rule, width, _mark(), F.col("end")) for rule in ("pair", "run")))
+    return (
+        blocks.withColumn("ends", F.collect_list(_mark()).over(ahead))
+        .where(F.col("block") == own_block)
+        .withColumn("end", F.explode("ends"))
+        .select(*GROUP, F.inline(both))
+        .where("rule = 'pair' or width > 1")
     )
-    both = sums.where(F.col("parts") > 1).unionByName(
-        opened.where(~is_system()), allowMissingColumns=True
+
+
+def _bursts(line: DataFrame, reach: int) -> DataFrame:
+    """For each of PAUSES, a burst ends before a row with a longer one, or with the last row."""
+    breaks = {f"_{pause}": F.coalesce(F.col("pause") > pause, F.lit(True)) for pause in PAUSES}
+    starts = {name: preceding(F.max, F.when(cut, _mark())) for name, cut in breaks.items()}
+    previous = F.struct(
+        (F.col("place") - 1).alias("place"),
+        F.col("previous_time").alias("time"),
+        (F.col("through") - F.col("amount")).cast(TOTAL).alias("through"),
     )
-    settled = paired(reusable(both), keys=["amount", *GROUP]).select(
-        *GROUP, "start", "uniqueidentifier", F.col("amount").alias("bank_amount"), "parts"
+    last = F.when(F.col("place") == F.col("places"), F.struct("place", "time", "through"))
+    stretches = (
+        F.struct(F.col(name).alias("start"), F.when(cut, previous).otherwise(last).alias("end"))
+        for name, cut in breaks.items()
     )
     return (
-        lookup(members, reusable(settled), [*GROUP, "start"], "inner")
-        .withColumnsRenamed({"id": "trxid", "amount": "system_amount"})
-        .withColumn("rule", F.lit("burst"))
-        .select(MEMBER)
+        over_groups(line, GROUP, ["place"], **starts)
+        .select(*GROUP, F.inline(F.array_distinct(F.array(*stretches))))
+        .where(F.col("end.place") - F.col("start.place") > reach)
+        .withColumn("burst", _candidate("burst", F.lit(0), F.col("start"), F.col("end")))
+        .select(*GROUP, "burst.*")
     )
 
 
-def _only_pairs(opened: DataFrame) -> DataFrame:
-    """Totals that occur once and are a sum in one way; those that compete for a part drop out."""
-    values = materialize(
-        opened.groupBy("side", *GROUP, "amount", to_cents(F.col("amount")).alias("value")).agg(
-            F.count("*").alias("copies"),
-            F.array_distinct(F.array(F.min("id"), F.max("id"))).alias("ids"),
-        )
-    ).where(is_system() | (F.col("copies") == 1))
-    totals = values.where(~is_system()).select(
-        *GROUP,
-        "value",
-        F.get("ids", 0).alias("uniqueidentifier"),
-        F.col("amount").alias("bank_amount"),
-    )
-    parts = values.where(is_system()).select(
-        *GROUP, F.col("value").alias("part"), F.col("amount").alias("system_amount"), "ids"
+def _matches(candidates: DataFrame, statements: DataFrame) -> DataFrame:
+    """The candidates whose sum some number of `statements` have, with their `chance`."""
+    amount = F.col("amount")
+    band = {"size_band": F.floor(F.log(BAND_RATIO, amount)), "roundness": roundness(amount)}
+    totals = materialize(statements.groupBy(LOT).agg(F.count("*").alias("statements")))
+    step = F.when(F.col("roundness") == "thousands", 1000).when(F.col("roundness") == "units", 1)
+    values_in_band = (BAND_RATIO - 1) * F.pow(BAND_RATIO, "size_band") / step.otherwise(0.01)
+    odds = F.least(F.count("*") / values_in_band, F.lit(1.0)).cast("decimal(18,16)").alias("odds")
+    density = materialize(totals.withColumns(band).groupBy(BAND).agg(odds))
+
+    banded = materialize(candidates.where(amount.isNotNull()).withColumns(band))
+    met = materialize(lookup(banded, totals, LOT, "inner"))
+    tallies = (
+        lookup(banded, density, BAND, "inner")
+        .unionByName(met, allowMissingColumns=True)
+        .groupBy(*KIND, "looseness")
+        .agg(F.sum("odds").alias("by_accident"), F.count("statements").alias("found"))
     )
-    both_parts = F.array_distinct(F.array("smaller", F.col("value") - F.col("smaller")))
-    sole_claims = (
-        sums_of_two(values, GROUP, is_system())
-        .where(F.col("ways") == 1)
-        .select(*GROUP, "value", F.explode(both_parts).alias("part"))
-        .groupBy(*GROUP, "part")
-        .agg(F.count("*").alias("claims"), F.min("value").alias("value"))
-        .where(F.col("claims") == 1)
+    as_close = Window.partitionBy(KIND).orderBy("looseness")
+    sums = (F.sum(name).over(as_close).cast("double") for name in ("by_accident", "found"))
+    share = F.try_divide(*sums)
+    chances = tallies.select(*KIND, "looseness", F.least(share, F.lit(1.0)).alias("chance"))
+    return lookup(met, materialize(chances), [*KIND, "looseness"], "inner")
+
+
+def _with_statements(matches: DataFrame, statements: DataFrame) -> DataFrame:
+    """Give each batch a statement row of its sum, unless there are too few for all of them."""
+    rivals = over_groups(matches, LOT, ["first", "last"], batches=overall(F.sum, F.lit(1)))
+    batches = rivals.where("batches <= statements").withColumns(
+        {"side": F.lit(SYSTEM), "id": F.concat_ws(" ", "first", "last", "rule")}
     )
-    member = F.struct(F.col("trxid"), F.col("system_amount"))
-    return (
-        sole_claims.join(parts, [*GROUP, "part"])
-        .withColumn("trxid", F.explode("ids"))
-        .groupBy(*GROUP, "value")
-        .agg(F.count("*").alias("parts"), F.array(F.min(member), F.max(member)).alias("members"))
-        .where(F.col("parts") == 2)
-        .join(totals, [*GROUP, "value"])
-        .select("*", F.inline("members"), F.lit("only_pair").alias("rule"))
-        .select(MEMBER)
+    both = materialize(batches).unionByName(statements, allowMissingColumns=True)
+    parts = F.when(F.col("rule") == "pair", 2).otherwise(F.col("last") - F.col("first") + 1)
+    return paired(both, keys=LOT).select(
+        *GROUP,
+        "first",
+        "last",
+        "rule",
+        "chance",
+        "uniqueidentifier",
+        F.col("amount").alias("bank_amount"),
+        parts.alias("parts"),
     )
+
+
+def _places(batches: DataFrame) -> DataFrame:
+    """Each batch once for each `place` in it. A long one is listed block by block."""
+    first, last, start = F.col("first"), F.col("last"), F.col("start")
+    block_starts = F.sequence(first, last, F.lit(PLACES_PER_BLOCK))
+    starts = batches.withColumn("start", F.explode(block_starts))
+    place = F.explode(F.sequence(start, F.least(start + PLACES_PER_BLOCK - 1, last)))
+    return starts.withColumn("place", place).where("rule != 'pair' or place in (first, last)")

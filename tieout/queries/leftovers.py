@@ -82,6 +82,8 @@ def match_waterfall(spark: SparkSession, sf_dir: str) -> DataFrame:
     return second_chance.waterfall(history(spark, sf_dir))
 
 
-def match_batch_settlements(spark: SparkSession, sf_dir: str, pause_seconds: int = 60) -> DataFrame:
-    """Open statement rows that are the exact sum of several open transactions of their day."""
-    return settlements.batch_settlements(history(spark, sf_dir), pause_seconds)
+def match_batch_settlements(
+    spark: SparkSession, sf_dir: str, reach: int = 16, max_chance: float = 0.25
+) -> DataFrame:
+    """Open statement rows that are the exact sum of open transactions booked close together."""
+    return settlements.batch_settlements(history(spark, sf_dir), reach, max_chance)
