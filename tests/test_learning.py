@@ -1,15 +1,19 @@
 """The models are accurate on rows they never saw, and blind to everything after their cutoff."""
 
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from statistics import mean
 
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force, messy
 from tests.brute_force import grouped
-from tests.support import Case, bag, read_table, run_together, write_tables
+from tests.support import Case, bag, frame, read_table, run_together, write_tables
+from tieout.learning.pair_scores import pair_traits
 from tieout.queries import predictions
 from tieout.queries.defaults import FORECAST_CUTOFF, REVIEW_CUTOFF, RISK_CUTOFF
 
@@ -78,17 +82,35 @@ def test_the_volume_forecast_is_close(held_out, large):
     assert error <= 0.12 * sum(row["actual_rows"] for row in rows)
 
 
-def test_pairs_net_of_fees_are_open_rows_that_clerks_confirm(held_out, large):
+def test_pairs_net_of_fees_are_open_rows_that_unseen_verdicts_confirm(spark, large, tmp_path):
+    reviews = pq.read_table(f"{large}/pair_reviews.parquet")
+    taught = pc.field("review_id").isin(reviews["review_id"].to_pylist()[::4])
+    pq.write_table(reviews.filter(taught), tmp_path / "pair_reviews.parquet")
+    for name in ("system_trx.parquet", "bank_trx.parquet"):
+        shutil.copy(f"{large}/{name}", tmp_path)
+    found = predictions.match_net_of_fees(spark, str(tmp_path))
+    pairs = set(bag(found.select("trxid", "uniqueidentifier")))
+
     system, bank = ({item.id for item in side} for side in brute_force.complete_leftovers(large))
-    pairs = {(row["trxid"], row["uniqueidentifier"]) for row in held_out("match_net_of_fees")}
     for trxid, identifier in pairs:
         system.remove(trxid)
         bank.remove(identifier)
-    reviews = read_table(large, "pair_reviews")
-    verdicts = [r["same_payment"] for r in reviews if (r["trxid"], r["uniqueidentifier"]) in pairs]
+    unseen = pairs - set(bag(reviews.filter(taught).select(["trxid", "uniqueidentifier"])))
+    verdicts = [
+        review["same_payment"]
+        for review in reviews.to_pylist()
+        if (review["trxid"], review["uniqueidentifier"]) in unseen
+    ]
     assert verdicts.count(True) > max(1000, 15 * verdicts.count(False))
 
 
+def test_a_missing_date_is_no_lag_at_all(spark):
+    days = [(None,), (date(2025, 1, 1),), (date(2025, 3, 5),), (date(2025, 12, 1),)]
+    pairs = [((date(2025, 3, 4),), day) for day in days]
+    rows = frame(spark, pairs, "system struct<day: date>, statement struct<day: date>")
+    assert bag(rows.select(pair_traits()["lag"])) == bag([(None,), (-2,), (1,), (8,)])
+
+
 def test_predictions_are_defined_on_any_tables(case):
     for name, result in case.run(JOBS).items():
         predicted, key = PREDICTED[name]
@@ -104,8 +126,12 @@ def test_nothing_after_the_cutoff_changes_a_prediction(spark, messy_tables, tmp_
     def statements_before(cutoff):
         return {"bank_trx": [row for row in tables["bank_trx"] if row[4] and row[4] < cutoff]}
 
+    # Later confirmations, however many, must teach nothing about the fees.
+    confirmed = [r for r in tables["pair_reviews"] if r[3] >= REVIEW_CUTOFF and r[4]]
+    echoes = [(-1 - number, *review[1:]) for number, review in enumerate(confirmed * 20)]
     changes = {
         "learn_pair_scores": {"pair_reviews": doubted},
+        "learn_bank_fees": {"pair_reviews": tables["pair_reviews"] + echoes},
         "learn_open_risk": statements_before(RISK_CUTOFF),
         "learn_statement_volume": statements_before(FORECAST_CUTOFF),
     }
@@ -118,7 +144,9 @@ def test_nothing_after_the_cutoff_changes_a_prediction(spark, messy_tables, tmp_
 
     for name, outcome in run_together(with_and_without_change, changes).items():
         before, after = outcome.result()
-        assert before == after, name
+        if name == "learn_bank_fees":
+            after = bag(row for row in after.elements() if row[0] >= 0)
+        assert before and before == after, name
 
 
 def test_a_tariff_is_learned_despite_outliers_and_then_pairs_rows(spark, tmp_path):

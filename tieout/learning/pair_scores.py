@@ -26,7 +26,7 @@ def score_proposals(reviews: DataFrame, cutoff: datetime) -> DataFrame:
     priced = reviews.select("*", "statement.bank", F.col("system.amount").alias("system_amount"))
     described = with_expected_fee(priced, tariffs)
 
-    traits = _traits()
+    traits = pair_traits()
     decided = described.where(is_earlier & F.col("same_payment").isNotNull())
     model = logistic.fit(decided, traits, F.col("same_payment"))
     return described.where(~is_earlier).select(
@@ -34,7 +34,7 @@ def score_proposals(reviews: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def _traits() -> dict[str, Column]:
+def pair_traits() -> dict[str, Column]:
     """True pairs tend to differ in one respect only, so the pattern of agreement is one trait."""
     agrees = {
         name: F.col("system")[name] == F.col("statement")[name]
@@ -45,7 +45,9 @@ def _traits() -> dict[str, Column]:
     return {
         "agreement": F.array(agrees["amount"], agrees["type"], agrees["day"]),
         "same_file": agrees["file"],
-        "lag": F.least(F.greatest(lag, F.lit(EARLIEST_LAG)), F.lit(LATEST_LAG)),
+        "lag": F.when(lag < EARLIEST_LAG, EARLIEST_LAG)
+        .when(lag > LATEST_LAG, LATEST_LAG)
+        .otherwise(lag),
         "gap_share": size_band(F.try_divide(gap, F.col("system_amount"))),
         "gap_is_fee": F.abs(gap - F.col("expected_fee")) <= FEE_TOLERANCE * gap,
     }
