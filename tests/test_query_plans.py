@@ -44,6 +44,11 @@ def test_a_hot_cell_is_ranked_in_pieces(splitting, messy_tables, plan_of):
     assert by_id and all("_piece" in window for window in by_id)
 
 
+def test_pairing_a_hot_cell_scans_each_source_once_more_at_most(splitting, messy_tables, plan_of):
+    plan = plan_of(reconciliation.match_pairs(splitting, messy_tables))
+    assert "_piece" in plan and plan.count("system_trx.parquet") == 1
+
+
 def test_a_single_huge_group_needs_no_nested_loop(splitting, plan_of):
     plan = plan_of(over_groups(splitting.range(500), [], ["id"], place=position()))
     assert "_piece" in plan and not re.search("NestedLoop|Cartesian", plan)

@@ -20,6 +20,7 @@ from tieout.operators.windows import (
     overall,
     running,
 )
+from tieout.sources.scratch import materialize
 
 
 def none_null(columns: Sequence[str]) -> Column:
@@ -76,7 +77,8 @@ def with_partner(
     """Add the partner's `take` columns as `partner_<name>`; they are null for unpaired rows.
 
     Ordinary groups are shuffled once. Only the rows of hot groups, whose pieces were ranked
-    apart, are shuffled again to meet their partners.
+    apart, are shuffled again to meet their partners. They are set aside first, so that the input
+    is read once for them and once for the rest.
     """
     couple = Window.partitionBy(KEY_HASH, *keys, "_rank").orderBy("_is_left")
     other = F.coalesce(F.lag("_own").over(couple), F.lead("_own").over(couple))
@@ -93,7 +95,7 @@ def with_partner(
     if hot is None:
         return meet(over_whole_groups(rows, keys, order, ranks))
     ordinary = over_whole_groups(hot.ordinary_rows(rows), keys, order, ranks)
-    hot_rows = hot.hot_rows(rows)
+    hot_rows = materialize(hot.hot_rows(rows))
     by_couple = over_pieces(hot_rows, hot_rows, keys, order, ranks).withColumn(
         KEY_HASH, F.xxhash64(key_hash(keys), _rank(is_left))
     )
