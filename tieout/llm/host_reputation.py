@@ -7,13 +7,15 @@ record, and one with many is judged by its own.
 """
 
 from collections.abc import Sequence
-from statistics import NormalDist
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.llm.beta import beta_quantile
 from tieout.llm.urls import PUBLIC_SUFFIXES, bare_host, suffix_and_domain, url_host
 from tieout.operators.joins import lookup
+from tieout.shipping import ship_library
 from tieout.sources.scratch import materialize, stores_only_result
 
 LEVELS = ["suffix", "domain", "site"]
@@ -31,6 +33,8 @@ def host_reputation(
     which the true rate exceeds with the given `confidence`. A null `bad` adds no evidence but gets
     the host its row, and so does any outcome of a url without a host. Repeated rows count again.
     """
+    if not 0 < confidence < 1:
+        raise ValueError("the confidence must lie between 0 and 1")
     bad = F.when(F.col("site") != "", F.col("bad").cast("boolean"))
     sites = materialize(
         outcomes.select(bare_host(url_host()).alias("site"), "bad")
@@ -38,39 +42,40 @@ def host_reputation(
         .agg(F.count(bad).alias("labelled"), F.count_if(bad).alias("bad"))
         .select("*", *suffix_and_domain(F.col("site"), suffixes))
     )
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("labelled", "bad")]
-    everything = sites.agg(*totals).first()
-    root = {"alpha": 1.0 + everything.bad, "beta": 1.0 + everything.labelled - everything.bad}
-
-    nodes = sites.groupBy("suffix").agg(*totals)
-    posterior = _posterior(nodes.withColumns({name: F.lit(count) for name, count in root.items()}))
-    for depth in range(1, len(LEVELS)):
-        nodes = sites.groupBy(LEVELS[: depth + 1]).agg(*totals)
+    levels = [sites]
+    for depth in reversed(range(len(LEVELS))):
+        totals = (_exact_sum(_passed_up(name)).alias(name) for name in ("labelled", "bad"))
+        levels.insert(0, levels[0].groupBy(LEVELS[:depth]).agg(*totals))
+    labelled, bad_pages = levels[0].first()
+    root = {"alpha": F.lit(1 + bad_pages), "beta": F.lit(1 + labelled - bad_pages)}
+
+    posterior = _posterior(levels[1].withColumns(root))
+    for depth, nodes in enumerate(levels[2:], start=1):
         parents = posterior.select(*LEVELS[:depth], "alpha", "beta")
         posterior = _posterior(lookup(nodes, parents, LEVELS[:depth], "inner"))
-    alpha, beta = F.col("alpha"), F.col("beta")
+
+    @F.arrow_udf("double")
+    def lower_bound(alpha: pa.Array, beta: pa.Array) -> pa.Array:
+        return pa.array(beta_quantile(alpha.to_numpy(), beta.to_numpy(), 1 - confidence))
+
+    ship_library(outcomes.sparkSession)
     return posterior.select(
         *reversed(LEVELS),
         "labelled",
         "bad",
-        (alpha / (alpha + beta)).alias("bad_rate"),
-        beta_lower_bound(alpha, beta, confidence).alias("bad_rate_bound"),
+        (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("bad_rate"),
+        lower_bound("alpha", "beta").alias("bad_rate_bound"),
     )
 
 
-def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The value that a Beta(alpha, beta) variable exceeds with probability `confidence`.
+def _passed_up(count: str) -> Column:
+    """What a node's count tells its parent. Its pages are alike, so even very many say little."""
+    return F.col(count) * (DEFAULT_STRENGTH + 1) / (DEFAULT_STRENGTH + F.col("labelled"))
 
-    The variable's odds are a ratio of two gamma variables, whose cube roots are nearly normal
-    (Paulson, 1942). That fails for a beta below 1, which is raised; the bound only falls by it.
-    """
-    if not 0.5 <= confidence < 1:
-        raise ValueError("the confidence must be at least 0.5 and below 1")
-    z, beta = NormalDist().inv_cdf(confidence), F.greatest(beta, F.lit(1.0))
-    a, b = 1 / (9 * alpha), 1 / (9 * beta)
-    spread = F.sqrt((1 - a) ** 2 * b + (1 - b) ** 2 * a - z * z * a * b)
-    odds = alpha / beta * (((1 - a) ** 2 - z * z * a) / ((1 - a) * (1 - b) + z * spread)) ** 3
-    return F.when(1 - a > z * F.sqrt(a), odds / (1 + odds)).otherwise(0.0)
+
+def _exact_sum(value: Column) -> Column:
+    """Decimals add up exactly, so the result doesn't depend on the order in which tasks finish."""
+    return F.coalesce(F.sum(value.cast("decimal(24,14)")).cast("double"), F.lit(0.0))
 
 
 def _posterior(nodes: DataFrame) -> DataFrame:
@@ -79,7 +84,8 @@ def _posterior(nodes: DataFrame) -> DataFrame:
     The prior's mean is the parent's without the node's pages, so that they don't count twice.
     """
     pages, bad = F.col("labelled"), F.col("bad")
-    others = (F.col("alpha") - bad) / (F.col("alpha") + F.col("beta") - pages)
+    other_pages = F.col("alpha") + F.col("beta") - _passed_up("labelled")
+    others = (F.col("alpha") - _passed_up("bad")) / other_pages
     mean = F.greatest(F.least(others, F.lit(1 - 1e-6)), F.lit(1e-6))
     nodes = materialize(nodes.withColumn("mean", mean))
     strength = _prior_strength(nodes)
@@ -100,8 +106,7 @@ def _prior_strength(nodes: DataFrame) -> float:
     products = (bad - pages * mean) ** 2 - bad * (1 - mean) ** 2 - (pages - bad) * mean**2
     weight = (pages - 1) / (pages + DEFAULT_STRENGTH)
     moments = products / (pages * (pages - 1)), mean * (1 - mean)
-    # Decimals add up exactly, so the result doesn't depend on the order in which tasks finish.
-    sums = (F.sum((weight * moment).cast("decimal(24,14)")).cast("double") for moment in moments)
+    sums = (_exact_sum(weight * moment) for moment in moments)
     covariance, variance = nodes.where(pages > 1).agg(*sums).first()
     if not variance:
         return DEFAULT_STRENGTH
