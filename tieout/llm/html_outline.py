@@ -49,6 +49,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|\S*))?""")
+# Classes like `has-sidebar` or `category-social` don't say what the element itself is.
+_DESCRIBING = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _WHITE_SPACE = re.compile(r"[\t-\r][\t-\r ]*| [\t-\r ]+")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
@@ -70,11 +72,16 @@ class Element:
     parts: list["str | Element"] = field(default_factory=list)
     subtree: int = 0
     chars: int = 0
+    has_title: bool = False
 
     def seal(self) -> None:
+        """Sum up the finished element. Its children are sealed already."""
         content = [part if type(part) is str else f"<{part.subtree}" for part in self.parts]
         self.subtree = hash_of(self.tag, *content)
         self.chars = sum(len(part) if type(part) is str else part.chars for part in self.parts)
+        self.has_title |= self.tag == "h1"
+        if self.parent:
+            self.parent.has_title |= self.has_title
 
     def walk(self, skipped: Container["Element"] = ()) -> Iterator["str | Element"]:
         """All blocks and elements below this one, in page order, without the `skipped` subtrees."""
@@ -205,7 +212,7 @@ def _traits(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """An element's classes, whether its markup calls it furniture, and whether the main content."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     classes, role = values.get("class", ""), values.get("role", "")
-    names = re.findall("[a-z]+", f"{classes} {values.get('id', '')} {role}")
+    names = re.findall("[a-z]+", _DESCRIBING.sub("", f"{classes} {values.get('id', '')} {role}"))
     is_hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"

@@ -27,6 +27,8 @@ from tieout.sources.scratch import materialize, stores_only_result
 
 # Stands for any subtree of a slot. The page's root has this slot, too.
 WHOLE = 0
+# Elements that may hold a whole page, whatever their class says.
+WRAPPERS = {"article", "div", "form", "section"}
 
 _SIGHTINGS = """
     host long, content long,
@@ -120,7 +122,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
 
 def main_text(root: Element, deleted: Sequence[Element] = ()) -> str:
-    """The text without the `deleted` subtrees and the furniture; just the article if one is marked."""
+    """The text without `deleted` subtrees and furniture; just the article if one is marked."""
     skipped = {*deleted, *_furniture(root)}
     marked = [part for part in root.walk(skipped) if type(part) is Element and part.is_main]
     articles = [element for element in marked if element.tag == "article"]
@@ -130,40 +132,31 @@ def main_text(root: Element, deleted: Sequence[Element] = ()) -> str:
 
     everything = text_of(root)
     for candidates in (articles, marked):
-        texts = [text_of(element) for element in _outermost(root, candidates)]
-        longest = max(map(len, texts), default=0)
-        # Short articles beside a much longer one, or beside the bulk of the page, are teasers.
-        chosen = "\n".join(text for text in texts if text and 4 * len(text) >= longest)
-        if 4 * len(chosen) >= len(everything) or (chosen and _has_title(candidates[0])):
-            return chosen
+        texts = {element: text_of(element) for element in _outermost(root, candidates)}
+        longest = max(map(len, texts.values()), default=0)
+        # Untitled articles beside a much longer one, or beside the bulk of the page, are teasers.
+        chosen = [one for one, text in texts.items() if one.has_title or 4 * len(text) >= longest]
+        text = "\n".join(filter(None, map(texts.get, chosen)))
+        if 4 * len(text) >= len(everything) or any(one.has_title for one in chosen):
+            return text
     return everything
 
 
 def _furniture(root: Element) -> set[Element]:
-    """What the markup declares as such, unless it wraps the article or is the article's title."""
-    elements = [part for part in root.walk() if type(part) is Element]
-    declared = {element for element in elements if element.is_furniture}
-    marked = [element for element in elements if element.is_main] or elements
-    wrapper = max(marked, key=lambda element: element.chars, default=None)
-    if wrapper and (wrapper.tag == "main" or _is_titled_bulk(wrapper, root)):
-        while wrapper:
-            declared.discard(wrapper)
-            wrapper = wrapper.parent
-    for header in [element for element in declared if element.in_article]:
-        children = [part for part in header.parts if type(part) is Element]
-        if header.tag == "header" or any(child.tag == "h1" for child in children):
-            declared.remove(header)
-            declared.update(child for child in children if child.tag not in HEADINGS)
-    return declared
-
-
-def _is_titled_bulk(element: Element, root: Element) -> bool:
-    can_wrap = element.is_main or element.tag in ("div", "form")
-    return can_wrap and 2 * element.chars > root.chars and _has_title(element)
-
-
-def _has_title(element: Element) -> bool:
-    return any(type(part) is Element and part.tag == "h1" for part in element.walk())
+    """What the markup declares as such, unless it wraps the article or holds its title."""
+    declared = {part for part in root.walk() if type(part) is Element and part.is_furniture}
+    leaves_nothing = all(type(part) is Element for part in root.walk(declared))
+    furniture = set()
+    for element in declared:
+        is_bulk = element.tag in WRAPPERS and 2 * element.chars > root.chars
+        if element.tag == "main" or (is_bulk and (element.has_title or leaves_nothing)):
+            continue
+        if element.in_article and (element.has_title or element.tag == "header"):
+            children = (part for part in element.parts if type(part) is Element)
+            furniture.update(one for one in children if not (one.has_title or one.tag in HEADINGS))
+        else:
+            furniture.add(element)
+    return furniture
 
 
 def _outermost(root: Element, elements: Sequence[Element]) -> list[Element]:
