@@ -32,8 +32,14 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 MEMO_ENTRIES = 400_000
 LONGEST_MEMO_KEY = 48
 UNKNOWN_SURFACE = " ⁇ "
-# Ways to cut a text into units, finest first. The first that cuts no piece of the model is used.
-_UNIT_PATTERNS = (r" *[^ \n]+|\n| +", r"[^\n]+|\n", r"(?s).+")
+# Ways to cut a text into units that are encoded apart: around runs of Latin letters, before spaces,
+# at line ends, not at all. The first that cuts no piece of the model is used.
+_UNIT_PATTERNS = (
+    r" *[A-Za-zÀ-ÖØ-öø-ɏḀ-ỿ]+| *[^ \nA-Za-zÀ-ÖØ-öø-ɏḀ-ỿ]+|\n| +",
+    r" *[^ \n]+|\n| +",
+    r"[^\n]+|\n",
+    r"(?s).+",
+)
 
 
 def read_model(spark: SparkSession, path: Location | None = None) -> bytes:
@@ -96,7 +102,7 @@ class PieceCodec:
         self._unknown_id = next(id_ for id_, piece in numbered if piece.kind == UNKNOWN)
         self._unknown_score = min(self._scores.values()) - 10
         self._surfaces = self._surface_table()
-        self._rewriter = SentencePieceProcessor(model_proto=content) if model.rewrites_text else None
+        self._rewriter = model.rewrites_text and SentencePieceProcessor(model_proto=content)
         patterns = map(re.compile, _UNIT_PATTERNS)
         self._units = next(unit for unit in patterns if all(map(unit.fullmatch, self._ids)))
         self._automaton = ahocorasick.Automaton()
@@ -152,7 +158,7 @@ class PieceCodec:
                 known = unit[len(best) - 1] in self._ids
                 best.append(-math.inf if known else best[-1] + self._unknown_score)
             score = best[end + 1 - len(piece)] + self._scores[piece]
-            if score > best[end + 1]:
+            if score > best[end + 1] or (score == best[end + 1] and last[end] is None):
                 best[end + 1], last[end] = score, piece
         return last
 
@@ -168,7 +174,7 @@ class PieceCodec:
         return last
 
     def _merging_stops_at(self, pair: tuple[str | None, str]) -> bool:
-        """Whether merging the characters of two pieces, best and leftmost first, gives just them."""
+        """Whether merging two pieces' characters, best and leftmost first, gives just them."""
         wanted = [piece for piece in pair if piece]
         parts = list("".join(wanted))
         while len(parts) > 1:
