@@ -82,7 +82,8 @@ def _convert(
     revisits = (
         lookup(captures, originals, ["payload_hash"], "inner")
         .where(F.col("place") != F.col("original"))
-        .select("place.file", "place.offset", F.col("original").dropFields("rank").alias("original"))
+        .withColumn("original", F.col("original").dropFields("rank"))
+        .select("place.file", "place.offset", "original")
     )
     # A task's work is its files' bytes, which Spark can't see from these few rows.
     tasks = max(files.count(), 1)

@@ -5,13 +5,12 @@ import io
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
 from uuid import uuid4
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from tieout.sources.paths import SharedPath
+from tieout.sources.task_files import resolve
 
 BUFFER_BYTES = 1 << 20
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -27,7 +26,7 @@ def list_archives(folder: SharedPath, extension: str) -> DataFrame:
 @contextmanager
 def reading(uri: str) -> Iterator[BinaryIO]:
     """The file's content, unzipped if need be."""
-    system, path = _resolve(uri)
+    system, path = resolve(uri)
     with io.BufferedReader(system.open_input_stream(path, compression=None), BUFFER_BYTES) as file:
         yield gzip.GzipFile(fileobj=file) if file.peek(2)[:2] == _GZIP_MAGIC else file
 
@@ -38,7 +37,7 @@ def writing(uri: str) -> Iterator[BinaryIO]:
 
     A task that is run again after a lost executor writes the same name, so no record is doubled.
     """
-    system, path = _resolve(uri)
+    system, path = resolve(uri)
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
     try:
         with system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as file:
@@ -47,8 +46,3 @@ def writing(uri: str) -> Iterator[BinaryIO]:
         system.delete_file(draft)
         raise
     system.move(draft, path)
-
-
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")

@@ -23,11 +23,12 @@ def component_roots(links: DataFrame) -> DataFrame:
     ever a key of a partial minimum or of a salted join, so no task gathers its members.
     """
     spark = links.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     links, passes, earlier = materialize(links), scratch_folder(spark), None
     while True:
         progress, folder = Observation(), OwnFolder(passes, "pass")
         moved = _moved_down(links).observe(progress, F.count_if("moved").alias("moves"))
-        tasks = estimated_rows(links) // rows_per_task(spark) + spark.sparkContext.defaultParallelism
+        tasks = cores + estimated_rows(links) // rows_per_task(spark)
         distinct = moved.select("node", "root").distinct().coalesce(tasks)
         merged = map_slices(distinct.sortWithinPartitions("root"), _merge_batch, LINKS)
         links = save(merged, folder / "links")

@@ -12,12 +12,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tieout.llm.batches import Columns, map_slices
 from tieout.llm.cuckoo import CuckooFilter, FilterFull
 from tieout.llm.documents import WHITE_SPACE, doc_id, survivors, text_hash, whole_text
 from tieout.operators.joins import lookup
 from tieout.operators.sizes import rows_per_task
+from tieout.schemas import no_rows
 from tieout.shipping import ship_library
 from tieout.sources.paths import Location, SharedPath
 from tieout.sources.scratch import materialize
@@ -42,8 +44,8 @@ class DigestIndex:
 
     @classmethod
     def empty(cls, spark: SparkSession, buckets: int = MIN_BUCKETS) -> "DigestIndex":
-        filters, entries = (spark.read.schema(schema).parquet() for schema in (_FILTERS, _ENTRIES))
-        return cls(buckets, filters, entries)
+        shapes = map(StructType.fromDDL, (_FILTERS, _ENTRIES))
+        return cls(buckets, *(no_rows(spark, shape) for shape in shapes))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: Location) -> "DigestIndex":
@@ -63,8 +65,7 @@ class DigestIndex:
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """The verdicts of `exact_duplicates`, where a live text outranks all rows of `docs`."""
-        digests = self._located(docs).drop("content")
-        arrivals = materialize(digests)
+        arrivals = materialize(self._located(docs).drop("content"))
         hits = materialize(self._probe(arrivals))
         suspects = lookup(arrivals, hits, ["key"], "left_semi").select("text_hash").distinct()
         texts = docs.select(doc_id(), whole_text(), text_hash())
@@ -88,7 +89,6 @@ class DigestIndex:
 
     def _located(self, docs: DataFrame) -> DataFrame:
         content = reduce(F.replace, map(F.lit, WHITE_SPACE), whole_text())
-        hexadecimal = F.sha2("content", 256)
 
         def digits(first: int, count: int) -> Column:
             return F.conv(F.substring("digest", first, count), 16, -10).cast("long")
@@ -96,7 +96,7 @@ class DigestIndex:
         length = F.length(whole_text()).alias("n_chars")
         return (
             docs.select(doc_id(), text_hash(), length, content.alias("content"))
-            .withColumn("digest", hexadecimal)
+            .withColumn("digest", F.sha2("content", 256))
             .withColumn("bucket", (digits(1, 8) % self.buckets).cast("int"))
             .withColumns({"key": digits(9, 16), "digest": F.unhex("digest")})
         )

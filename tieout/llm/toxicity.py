@@ -97,8 +97,8 @@ def fit_toxicity(
         counts = dict(examples.groupBy("label").count().collect())
         clean, toxic = counts.get(0, 0), counts.get(1, 0)
         if not (clean and toxic):
-            odds = (toxic + 1) / (clean + 1)
-            return ToxicityModel(training.patterns, np.zeros(0, np.int64), np.zeros(0), np.log(odds))
+            bias = np.log((toxic + 1) / (clean + 1))
+            return ToxicityModel(training.patterns, np.zeros(0, np.int64), np.zeros(0), bias)
         features = _admitted_features(examples, clean, toxic, training)
         encoded = materialize(_encoded(examples, features, training.patterns))
         weights = training.learner.fit(encoded, clean + toxic, len(features) + 1)
