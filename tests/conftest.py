@@ -21,6 +21,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Tasks this short never repay large memory pages.
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
+        # Spark forgets skipped stages first, and `counting_work` asks for them.
+        "spark.ui.retainedStages": "100000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone whose clocks change within the test data, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/New_York",

@@ -2,8 +2,9 @@
 
 import csv
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -15,8 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tieout import schemas
-from tieout.sources.books import Books
-from tieout.sources.table import Table, TableSpec
+from tieout.sources.books import Books, Step
+from tieout.sources.table import Table
 
 STOPPED = "stopped for the test"
 TABLES = {
@@ -62,10 +63,12 @@ def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
 
 
 def read_csv(*paths: Path) -> list[dict]:
+    """The rows of CSV files, each of which may be a folder of parts."""
     rows = []
     for path in paths:
-        with path.open(newline="", encoding="utf-8") as lines:
-            rows += csv.DictReader(lines)
+        for part in sorted(path.glob("part-*")) if path.is_dir() else [path]:
+            with part.open(newline="", encoding="utf-8") as lines:
+                rows += csv.DictReader(lines)
     return rows
 
 
@@ -93,26 +96,45 @@ def assert_same_table(got: pa.Table, expected: pa.Table) -> None:
         assert (list(ours - theirs), list(theirs - ours)) == ([], [])
 
 
-def stopping(table: Table) -> Table:
-    """The table, whose commits now fail after their rows are written, as in a crash."""
-
-    def stop(update: dict) -> None:
-        raise RuntimeError(STOPPED)
-
-    table.publish = stop
-    return table
-
-
 class StoppingBooks(Books):
-    """The same `books` with one `stopping` table."""
+    """`books` in which commits of a table fail after its rows are written, as in a crash."""
 
     def __init__(self, books: Books, table_name: str):
         super().__init__(books.spark, books.folder, books.start_from)
         self.table_name = table_name
 
-    def table(self, spec: TableSpec) -> Table:
-        table = super().table(spec)
-        return stopping(table) if spec.name == self.table_name else table
+    def commit(self, *tables: Table, step: Step | None = None) -> None:
+        if any(table.spec.name == self.table_name for table in tables):
+            raise RuntimeError(STOPPED)
+        super().commit(*tables, step=step)
+
+
+def versions(books: Books) -> dict[str, int]:
+    return {name: table.version for name, table in books.tables().items()}
+
+
+@dataclass
+class Work:
+    jobs: int = 0
+    rows_scanned: int = 0
+    rows_shuffled: int = 0
+    rows_written: int = 0
+
+
+@contextmanager
+def counting_work(spark: SparkSession) -> Iterator[Work]:
+    """What Spark did within the block, by its own records. Nothing else may run meanwhile."""
+    context = spark.sparkContext._jsc.sc()
+    first_job, work = context.dagScheduler().numTotalJobs(), Work()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    work.jobs, tracker = len(jobs), spark.sparkContext.statusTracker()
+    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        stage = context.statusStore().lastStageAttempt(number)
+        work.rows_scanned += stage.inputRecords()
+        work.rows_shuffled += stage.shuffleWriteRecords()
+        work.rows_written += stage.outputRecords()
 
 
 def run_together(action: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:

@@ -34,11 +34,16 @@ def test_a_trial_from_samples_to_further_jobs(tieout, tmp_path):
     assert len(read_csv(*delivered)) == matched + len(read_csv(*missing))
 
     assert tieout("compact --books ~/b")[0] == 0
-    assert "reconciliation_map: version 2" in tieout("show --books ~/b")[1]
+    assert "reconciliation_map: version 1" in tieout("show --books ~/b")[1]
     assert tieout(f"reconcile --books ~/b {days}") == (0, output)
     assert tieout("job largest_open_items --tables ~/b --set count=3 --out ~/top")[0] == 0
     assert pq.read_table(tmp_path / "top").num_rows == 3 * 5
 
+    [system_file] = tmp_path.glob("in/system_trx/*.csv")
+    output = tieout(f"compare --system {system_file} --bank ~/in/bank_trx {days} --reports ~/r")[1]
+    figures = {name: int(count) for name, count in re.findall(r"(\w+) +(\d+)\n", output)}
+    assert figures["matched"] - figures["inexact_pairs"] == matched
+
     assert tieout("watch system-files --books ~/live --system ~/in/system_trx")[0] == 0
     assert "2025-03-29" in tieout("show --books ~/live system_trx")[1]
 

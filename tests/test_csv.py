@@ -8,15 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import messy
-from tests.support import bag, frame, read_csv, write_files
+from tests.support import bag, frame, read_csv, write_files, write_tables
 from tieout import schemas
 from tieout.functions.csv_fields import field_text, split_fields
-from tieout.operators.sizes import ROWS_PER_TASK_SETTING
-from tieout.plans.importing import import_bank_files
+from tieout.plans.importing import import_bank_files, import_system_files
+from tieout.queries.intake import import_file_log
 from tieout.sources.books import Books
 from tieout.sources.csv_in import BANK_LAYOUT, SYSTEM_LAYOUT, Delivery, good_rows, parse_lines
 from tieout.sources.csv_out import ReportNames, publish_csv
 from tieout.sources.paths import SharedPath
+from tieout.streaming.imports import SystemFileImport
 
 
 def as_lines(spark, lines):
@@ -92,7 +93,7 @@ def test_lines_keep_their_numbers_when_files_are_split_over_tasks(spark, tmp_pat
     sizes = {"1.csv": 900, "2.csv": 1, "3.csv": 300}
     numbers = {name: range(2, last + 1) for name, last in sizes.items()}
     write_files(tmp_path, {name: [f"{name}/{n},1,," for n in ns] for name, ns in numbers.items()})
-    parsed = Delivery(session, tmp_path).lines(SYSTEM_LAYOUT)
+    parsed = Delivery(session, tmp_path).lines(SYSTEM_LAYOUT).rows
     expected = [(name, n, f"{name}/{n}") for name, ns in numbers.items() for n in ns]
     assert bag(parsed.select("filename", "line_no", "trxid")) == bag(expected)
 
@@ -100,11 +101,11 @@ def test_lines_keep_their_numbers_when_files_are_split_over_tasks(spark, tmp_pat
 def test_line_ends_encodings_parts_and_other_names(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes(b"header\r\na,1,X,\r\n\r\nb,2,Y,")
     (tmp_path / "2.csv").mkdir()
-    (tmp_path / "2.csv" / "part-0").write_text("header\nc,3,,\n")
-    (tmp_path / "2.csv" / "part-1").write_bytes(b"d,4,,\nlatin-\xe9,5,,\n")
+    (tmp_path / "2.csv" / "part-9").write_text("header\nc,3,,\n")
+    (tmp_path / "2.csv" / "part-10").write_bytes(b"header\nd,4,,\nlatin-\xe9,5,,\n")
     (tmp_path / "3.csv").touch()
     write_files(tmp_path, {"4.csv.tmp": ["e,5,,"], "5.CSV": ["f,6,,"]})
-    parsed = Delivery(spark, tmp_path).lines(SYSTEM_LAYOUT)
+    parsed = Delivery(spark, tmp_path).lines(SYSTEM_LAYOUT).rows
     assert bag(parsed.select("filename", "line_no", "trxid", "reason")) == bag(
         [
             ("1.csv", 2, "a", None),
@@ -117,35 +118,63 @@ def test_line_ends_encodings_parts_and_other_names(spark, tmp_path):
     )
 
 
-def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path):
-    write_files(tmp_path, {"_1.csv": ["a,1,"]})
-    with pytest.raises(ValueError, match="_1.csv"):
-        Delivery(spark, tmp_path)
-
-
-def test_a_report_of_many_parts_is_ordered_across_them(spark, tmp_path):
+def test_import_stream_and_log_agree_on_names_that_spark_would_skip(spark, tmp_path):
+    names = ["1.csv", "_2.csv", ".2.csv", "b_10:00.csv", "%5F2.csv", "_%41+.csv", "part-1.csv"]
+    files = {name: [f"{name},1,,", "shared,2,,"] for name in names} | {"_bad.csv": ["lost,1,,", ""]}
+    folder = tmp_path / "in"
+    write_files(folder, files)
+    write_files(folder / "_parts.csv", {"part-0.csv": ["_parts.csv,1,,"]})
+    files["_parts.csv"] = ["_parts.csv,1,,"]
+    expected = [(name, name) for name in [*names, "_parts.csv"]] + [("shared", "%5F2.csv")]
+
+    batch, stream = Books(spark, tmp_path / "batch"), Books(spark, tmp_path / "stream")
+    import_system_files(batch, Delivery(spark, folder))
+    SystemFileImport(stream, SharedPath(spark, folder)).catch_up()
+    for books in (batch, stream):
+        assert bag(books.system.select("trxid", "filename")) == bag(expected)
+        assert books.rejected_files.collect() == [("system", "_bad.csv", 1, 3, "fields")]
+
+    lines = [(name, n, line) for name in files for n, line in enumerate(["h", *files[name]], 1)]
+    log = import_file_log(spark, write_tables(tmp_path, {"system_csv_lines": lines}))
+    logged = log.where("inserted > 0").select("filename", "inserted")
+    assert bag(logged) == bag(batch.system.groupBy("filename").count())
+
+
+def test_single_files_can_be_delivered_but_not_two_of_one_name(spark, tmp_path):
+    here = write_files(tmp_path / "here", {"1.csv": ["a,1,,"], "2.csv": ["b,1,,"], "3.txt": []})
+    there = write_files(tmp_path / "there", {"1.csv": ["c,1,,"]})
+    lines = Delivery(spark, f"{here}/2.csv", there).lines(SYSTEM_LAYOUT).rows
+    assert bag(lines.select("filename", "trxid")) == bag([("1.csv", "c"), ("2.csv", "b")])
+    with pytest.raises(ValueError, match="two delivered files are called 1.csv"):
+        Delivery(spark, here, there)
+    with pytest.raises(ValueError, match="neither a folder nor"):
+        Delivery(spark, f"{here}/3.txt")
+
+
+def test_a_report_of_many_parts_keeps_its_name_and_is_ordered_across_them(spark, tmp_path):
     session = spark.newSession()
-    session.conf.set(ROWS_PER_TASK_SETTING, 20)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.files.maxRecordsPerFile", 20)
-    values = [(n * 37 % 400, "A/B") for n in range(400)] + [(None, "A/B"), (1, "_C")]
+    values = [(n * 37 % 400, "A/B") for n in range(400)] + [(None, "A/B"), (1, "_C"), (2, "_c")]
     rows, names = frame(session, values, "n int, bank string"), ReportNames("list")
     folder = SharedPath(session, tmp_path)
-    publish_csv(rows, folder, rows.columns, names, order=["n"], per="bank", groups=["D"])
-    parts = sorted(tmp_path.glob("list_a%2Fb.part-*.csv"))
-    assert len(parts) > 8
-    assert [row["n"] for row in read_csv(*parts)] == [*map(str, range(400)), ""]
+    held = publish_csv(rows, folder, rows.columns, names, order=["n"], per="bank", groups=["D"])
+    assert bag(held) == bag(values)
+    large = tmp_path / "list_a%2Fb.csv"
+    assert len(list(large.glob("part-*"))) > 8
+    assert [row["n"] for row in read_csv(large)] == [*map(str, range(400)), ""]
     assert read_csv(tmp_path / "list_%5Fc.csv") == [{"n": "1", "bank": "_C"}]
-    assert (tmp_path / "list_d.csv").read_text() == "n,bank\n"
+    assert read_csv(tmp_path / "list_%5Fc~2.csv") == [{"n": "2", "bank": "_c"}]
+    assert [part.read_text() for part in tmp_path.glob("list_d.csv/part-*")] == ["n,bank\n"]
 
 
 def test_publishing_supersedes_only_its_own_earlier_files(spark, tmp_path):
     write_files(tmp_path, {"list_a.csv": ["old"], "list_ab.csv": ["other"], "notes.csv": ["mine"]})
     rows = frame(spark, [(1, "A")], "n int, bank string")
     publish_csv(rows, SharedPath(spark, tmp_path), ["n"], ReportNames("list", "A"), per="bank")
-    assert {path.name: path.read_text() for path in tmp_path.iterdir() if path.is_file()} == {
-        "list_a.csv": "n\n1\n",
-        "list_ab.csv": "header\nother\n",
-        "notes.csv": "header\nmine\n",
+    assert {path.name: read_csv(path) for path in tmp_path.glob("*.csv")} == {
+        "list_a.csv": [{"n": "1"}],
+        "list_ab.csv": [{"header": "other"}],
+        "notes.csv": [{"header": "mine"}],
     }
     assert read_csv(*tmp_path.glob("_superseded/*/list_a.csv")) == [{"header": "old"}]

@@ -4,21 +4,24 @@ from collections import Counter
 from datetime import datetime
 from uuid import UUID
 
+import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.support import bag, read_csv, read_table, write_files
+from tests.support import bag, frame, read_csv, read_table, write_files
 from tieout import schemas
 from tieout.functions.money import signed_amount
 from tieout.functions.names import draw
 from tieout.operators.sampling import exact_sample
-from tieout.plans.exports import SAMPLE_BANKS, invented_transactions
+from tieout.plans.exports import SAMPLE_BANKS, export_bank, export_system, invented_transactions
 from tieout.plans.importing import import_bank_files, import_system_files
+from tieout.plans.run import import_and_reconcile
 from tieout.queries import exports
 from tieout.queries.defaults import WEEK_END, WEEK_START
 from tieout.sources.books import Books
 from tieout.sources.csv_in import Delivery
 from tieout.sources.dataset import Dataset
+from tieout.sources.paths import SharedPath
 
 
 def test_the_ledger_survives_export_and_import(case, tmp_path):
@@ -28,7 +31,43 @@ def test_the_ledger_survives_export_and_import(case, tmp_path):
 
     books = Books(case.spark, tmp_path / "books")
     import_system_files(books, Delivery(case.spark, tmp_path / "out"))
-    assert bag(books.system.drop("filename")) == ledger
+    [file] = (tmp_path / "out").glob("*.csv")
+    assert bag(books.system) == bag((*row, file.name) for row in ledger.elements())
+
+
+def test_an_export_reconciles_alike_however_many_tasks_wrote_it(spark, messy_tables, tmp_path):
+    data, summaries = Dataset(spark, messy_tables), []
+    for tasks in (1, 8):
+        system, bank, books = (SharedPath(spark, tmp_path / f"{n}{tasks}") for n in "abc")
+        export_system(data.system.repartition(tasks), system, 100)
+        export_bank(data.bank.repartition(tasks), bank, 100)
+        assert system.names() == ["100.csv"] and len((system / "100.csv").names()) == tasks
+        run = import_and_reconcile(Books(spark, books), system, bank, "2000-01-01", "2100-01-01")
+        summaries.append(run.summary.first())
+    assert summaries[0] == summaries[1] and summaries[0].matched > 0
+    assert summaries[0].processed == data.system.dropna(subset="transactiontime").count()
+
+
+def test_a_line_break_is_refused_and_the_earlier_export_stays(spark, tmp_path):
+    def export(key, unix_time):
+        rows = frame(spark, [(key, None, None, None)], schemas.SYSTEM_CSV)
+        return export_system(rows, SharedPath(spark, tmp_path), unix_time)
+
+    earlier = export("a\rb", 1)
+    with pytest.raises(ValueError, match="line break"):
+        export("a\nb", 2)
+    assert [path.name for path in tmp_path.iterdir()] == ["1.csv"]
+    assert earlier.first().trxid == "a\rb"
+
+
+def test_an_exported_file_can_be_corrected_by_hand(spark, tmp_path):
+    rows = frame(spark, [("typo", None, None, None)], schemas.SYSTEM_CSV)
+    export_system(rows, SharedPath(spark, tmp_path / "out"), 1)
+    [part] = tmp_path.glob("out/1.csv/part-*")
+    part.write_text(part.read_text().replace("typo", "fine"))
+    books = Books(spark, tmp_path / "books")
+    import_system_files(books, Delivery(spark, tmp_path / "out/1.csv"))
+    assert books.system.collect() == [("fine", None, None, None, "1.csv")]
 
 
 def test_statements_survive_export_and_import(case, tmp_path):

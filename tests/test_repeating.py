@@ -21,7 +21,7 @@ def data(spark, messy_tables):
 
 
 def test_merging_feeds(data):
-    books = data.working_books()
+    books = data.books
     system = bag(importing.merge_system_feed(books, data.system_feed))
     bank = bag(importing.merge_bank_feed(books, data.bank_feed))
     assert system and importing.merge_system_feed(books, data.system_feed).isEmpty()
@@ -32,9 +32,9 @@ def test_merging_feeds(data):
 
 @pytest.mark.parametrize("update", [pair_map.upsert_pairs, pair_map.rebuild])
 def test_updating_the_map(data, update):
-    books, items = data.working_books(), latest_run(data, FROM_DATE, TO_DATE)
-    once = bag(update(books, items))
-    assert bag(data.pair_map) != once == bag(update(books, items)) == bag(books.pair_map)
+    books, items = data.books, latest_run(data, FROM_DATE, TO_DATE)
+    once, twice = (bag(update(books, items).select(pair_map.ENTRY)) for _ in range(2))
+    assert bag(data.pair_map) != once == twice == bag(books.pair_map)
     assert books.table(PAIR_MAP).version == 1
 
 

@@ -5,9 +5,9 @@ from decimal import Decimal
 import pytest
 
 from tests.brute_force import grouped
-from tests.support import STOPPED, StoppingBooks, bag, read_csv, run_sql, write_files
+from tests.support import STOPPED, StoppingBooks, bag, read_csv, run_sql, versions, write_files
 from tieout.plans.backfill import backfill
-from tieout.plans.items import items_in
+from tieout.plans.items import all_items
 from tieout.plans.pair_map import fresh_entries
 from tieout.plans.run import import_and_reconcile, reconcile
 from tieout.queries import reconciliation, reference_sql
@@ -79,9 +79,9 @@ def test_a_run_and_its_repetition(run, books, reports):
     assert bag(books.pair_map) == bag(PAIRS)
     assert reports() == REPORTS
 
-    versions = {name: table.version for name, table in books.tables().items()}
+    before = versions(books)
     run()
-    assert {name: table.version for name, table in books.tables().items()} == versions
+    assert versions(books) == before
     assert reports() == REPORTS
 
 
@@ -105,6 +105,28 @@ def test_a_corrected_file_is_imported_and_may_shift_pairs(run, books, reports):
     assert reports()["missing_system_trx"] == ["t4"]
 
 
+def test_a_run_of_single_files_reports_only_its_own_rejections(run, books, reports, tmp_path):
+    run()
+    files = tmp_path / "system/200.csv", [tmp_path / "bank/alpha_200.csv"]
+    outcome = import_and_reconcile(books, *files, "2025-03-04", "2025-03-05")
+    assert outcome.rejected_files.isEmpty() and books.rejected_files.count() == 2
+    assert reports() == REPORTS | {"rejected_files": []}
+
+
+@pytest.mark.parametrize(
+    ("job", "report"),
+    [
+        (reconciliation.report_missing_system, "missing_system_trx.csv"),
+        (reconciliation.report_missing_bank, "missing_bank_trx_*.csv"),
+        (reconciliation.reissue_bank_report, "missing_bank_trx_zintara.csv"),
+    ],
+)
+def test_a_report_goes_to_the_given_folder(spark, messy_tables, tmp_path, job, report):
+    ids = [row[0] for row in job(spark, messy_tables, folder=str(tmp_path)).collect()]
+    written = [next(iter(row.values())) for row in read_csv(*tmp_path.glob(report))]
+    assert ids and sorted(written) == sorted(ids)
+
+
 def test_a_rejected_newest_file_still_sets_the_scope(run, books, reports):
     run()
     outcome = run({"400.csv": ["broken"]}, {"beta_400.csv": ["b7,10,2025-03-04"]})
@@ -138,8 +160,8 @@ def test_report_files_hold_their_rows_in_order_with_nulls_last(any_spark, messy_
     def written(name, key):
         return [row[key] for row in read_csv(*sorted(tmp_path.glob(f"{name}*.csv")))]
 
-    books = Dataset(any_spark, messy_tables).working_books()
-    scope = Scope.latest(books.system, Period.parse("2025-01-01", "2025-12-31"))
+    books = Dataset(any_spark, messy_tables).books
+    scope = Scope(books.latest_file(), Period.parse("2025-01-01", "2025-12-31"))
     outcome = reconcile(books, scope, str(tmp_path))
     expected = in_order(outcome.missing_system.collect(), "trxid", "transactiontime")
     assert written("missing_system_trx", "trxid") == expected and len(expected) > 30
@@ -171,7 +193,7 @@ def test_faulty_parameters_are_refused_before_anything_is_written(books, tmp_pat
 @pytest.mark.parametrize("table", ["bank_trx", "reconciliation_map"])
 def test_a_backfill_resumes_after_a_stop(spark, messy_tables, table):
     data, period = Dataset(spark, messy_tables), Period.parse("2025-03-01", "2025-04-30")
-    books = data.working_books()
+    books = data.books
     with pytest.raises(RuntimeError, match=STOPPED):
         backfill(StoppingBooks(books, table), data.system_feed, data.bank_feed, period)
     summaries = backfill(books, data.system_feed, data.bank_feed, period)
@@ -184,6 +206,6 @@ def test_a_backfill_resumes_after_a_stop(spark, messy_tables, table):
     assert bag(books.system) == bag(data.system) + expected("merge_system_feed")
     assert bag(books.bank) == bag(data.bank) + expected("merge_bank_feed")
     runs = [row.filename for row in summaries.collect()]
-    fresh = (fresh_entries(items_in(Scope(r, period), books.system, books.bank)) for r in runs)
+    fresh = (fresh_entries(all_items(*books.rows_in(Scope(r, period)))) for r in runs)
     entries = {t: b for part in (data.pair_map, *fresh) for t, b in part.collect()}
     assert bag(books.pair_map) == bag(entries.items())

@@ -1,5 +1,6 @@
 """The lasting tables and the shared scratch folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,89 +8,123 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import STOPPED, frame, stopping
+from tests.support import STOPPED, StoppingBooks, bag, frame
 from tieout.schemas import COUNT, TEXT, schema
-from tieout.sources.paths import SharedPath
-from tieout.sources.scratch import materialize, scratch_scope, shared_folder
-from tieout.sources.table import ConcurrentCommit, Step, Table, TableSpec
+from tieout.sources.books import Books, ConcurrentCommit, Step
+from tieout.sources.scratch import materialize, scratch_scope, shared_folder, stores_only_result
+from tieout.sources.table import TableSpec
 
-SPEC = TableSpec("numbers", schema(key=TEXT, value=COUNT), ["key"])
+# Partitioned by the first letter of the key.
+SPEC = TableSpec("numbers", schema(key=TEXT, value=COUNT), ["key"], "left(key, 1)", ["value"])
+OTHER = replace(SPEC, name="others")
 
 
 @pytest.fixture
-def opened(spark, tmp_path):
-    return lambda base=None: Table(SharedPath(spark, tmp_path / "[a] b" / SPEC.name), SPEC, base)
+def books(spark, tmp_path):
+    return Books(spark, tmp_path / "[a] b")
 
 
 @pytest.fixture
 def rows(spark):
-    return lambda **values: frame(spark, values.items(), SPEC.schema)
+    return lambda **values: frame(spark, values.items(), SPEC.schema).coalesce(1)
 
 
-def content(table):
-    return sorted(map(tuple, table.read().collect()))
+@pytest.fixture
+def based(books, rows, tmp_path):
+    """A table that starts from outside data."""
+    rows(a0=1, b0=2).write.parquet(str(tmp_path / "base"))
+    return replace(books.table(SPEC), base=str(tmp_path / "base"))
+
+
+def content(books, spec=SPEC):
+    return sorted(map(tuple, books.table(spec).read().collect()))
+
+
+def test_changes_add_up_and_survive_compaction(books, rows):
+    books.commit(books.table(SPEC).appended(rows(a=1, b=2, c=3)))
+    first = books.table(SPEC).read()
+    books.commit(books.table(SPEC).upserted(rows(a=1, b=None, d=4)))
+    books.commit(books.table(SPEC).restated(before=rows(c=3, d=4), after=rows(d=4, dd=5)))
+    books.commit(books.table(SPEC).upserted(rows(b=2, c=3)))
+    expected = [("a", 1), ("b", 2), ("c", 3), ("d", 4), ("dd", 5)]
+    assert content(books) == expected and len(books.table(SPEC).parts) == 5
+    books.commit(books.tables()[SPEC.name].compacted(at_least=2))
+    assert content(books) == expected and len(books.table(SPEC).parts) == 4
+    assert sorted(first.collect()) == expected[:3]
 
 
-def test_changes_add_up_and_survive_compaction(opened, rows):
-    table = opened()
-    table.append(rows(a=1, b=2, c=3))
-    first = table.read()
-    table.upsert(rows(a=1, b=None, d=4))
-    table.restate(before=rows(c=3, d=4), after=rows(d=4, e=5))
-    table.upsert(rows(b=2, c=3))
-    expected = [("a", 1), ("b", 2), ("c", 3), ("d", 4), ("e", 5)]
-    assert content(opened()) == expected
-    Table.found_at(table.folder).compact()
-    assert content(opened()) == expected
-    assert sorted(first.collect()) == expected[:3]
+def test_an_update_swaps_only_its_partition_and_reading_needs_no_join(based, rows):
+    before = based.appended(rows(a1=1, a2=2, b1=3))
+    after = before.upserted(rows(a1=9))
+    assert before.apart_from(after).partitions == {"a"} and after.base
+    assert dict(after.read().collect()) == {"a0": 1, "b0": 2, "a1": 9, "a2": 2, "b1": 3}
+    assert "Join" not in after.read()._jdf.queryExecution().toString()
+
+
+def test_compaction_leaves_the_base_and_other_partitions_and_writers_alone(based, rows):
+    start = table = based.appended(rows(a1=1)).appended(rows(a2=2)).appended(rows(b1=3), "stream")
+    merges = []
+    for number in range(4):
+        table = table.appended(rows(**{f"a{number}s": number}), "stream").compacted(2, "stream")
+        merges.append(sorted(part.merges for part in table.apart_from(start).parts))
+    assert merges == [[0], [1], [0, 1], [1, 1]]
+    assert table.base and set(start.parts) < set(table.parts) and table.read().count() == 9
+
 
+def test_a_table_starts_from_a_base_without_touching_it(books, based, rows):
+    files = {path: path.read_bytes() for path in Path(based.base).iterdir()}
+    books.commit(based.upserted(rows(a0=9)))
+    assert content(books) == [("a0", 9), ("b0", 2)]
+    assert {path: path.read_bytes() for path in Path(based.base).iterdir()} == files
 
-def test_a_table_starts_from_a_base_without_touching_it(opened, rows, tmp_path):
-    base = tmp_path / "base"
-    rows(a=1, b=2).write.parquet(str(base))
-    files = {path: path.read_bytes() for path in base.iterdir()}
-    opened(str(base)).upsert(rows(a=9))
-    assert content(opened()) == [("a", 9), ("b", 2)]
-    assert {path: path.read_bytes() for path in base.iterdir()} == files
 
+def test_any_text_and_null_can_be_a_partition(spark, books):
+    values = [None, "", "007", "7", "a", "A", " a/b:%20é", "x" * 400]
+    given = [(value, number) for number, value in enumerate(values)]
+    by_key = replace(SPEC, partition_by="key")
+    table = books.table(by_key).appended(frame(spark, given, SPEC.schema))
+    assert [table.holding([value]).read().collect() for value in values] == [[row] for row in given]
 
-def test_files_are_sorted_by_the_clustering_columns(spark, rows, tmp_path):
-    table = Table(SharedPath(spark, tmp_path), replace(SPEC, cluster_by=["value"]))
-    table.append(rows(**{f"k{n}": n * 37 % 100 for n in range(100)}).coalesce(1))
-    [file] = tmp_path.glob("data-*/*/*.parquet")
+
+def test_files_are_sorted_by_the_clustering_columns(books, rows):
+    books.table(SPEC).appended(rows(**{f"k{n}": n * 37 % 100 for n in range(100)}))
+    [file] = Path(str(books.folder)).glob("numbers/data-*/*/*.parquet")
     assert pq.read_table(file)["value"].to_pylist() == list(range(100))
 
 
-def test_a_stopped_change_has_no_effect(opened, rows):
-    opened().append(rows(a=1))
+def test_a_stopped_change_has_no_effect_on_any_table(books, rows):
+    books.commit(books.table(SPEC).appended(rows(a=1)))
+    changed = books.table(OTHER).appended(rows(z=1)), books.table(SPEC).appended(rows(b=2))
     with pytest.raises(RuntimeError, match=STOPPED):
-        stopping(opened()).upsert(rows(a=2, b=2))
-    assert content(opened()) == [("a", 1)]
-    [abandoned] = opened().unused_folders()
-    assert not any(abandoned.name in file for file in opened().read().inputFiles())
+        StoppingBooks(books, SPEC.name).commit(*changed)
+    assert (content(books), content(books, OTHER)) == ([("a", 1)], [])
+    [abandoned] = books.unused_folders()
+    assert not any(abandoned.name in file for file in books.table(SPEC).read().inputFiles())
 
 
-def test_a_repeated_step_counts_once(opened, rows):
-    for _ in range(2):
-        opened().append(rows(a=1), Step("job", 0))
-    assert content(opened()) == [("a", 1)]
-    assert opened().last_changes("job").collect() == [("a", 1, 1)]
+def test_the_books_know_which_steps_they_have(books, rows):
+    books.commit(books.table(SPEC).appended(rows(a=1)), step=Step("job", 1))
+    steps = [Step("job", 0), Step("job", 1), Step("job", 2), Step("other job", 0)]
+    assert list(map(books.has_committed, steps)) == [True, True, False, False]
 
 
-def test_the_slower_of_two_writers_is_refused(opened, rows):
-    fast, slow = opened(), opened()
-    fast.append(rows(a=1))
+def test_the_slower_of_two_writers_is_refused(books, rows):
+    fast, slow = books.table(SPEC), books.table(SPEC)
+    books.commit(fast.appended(rows(a=1)))
     with pytest.raises(ConcurrentCommit):
-        slow.append(rows(a=2))
-    assert content(opened()) == [("a", 1)]
+        books.commit(books.table(OTHER).appended(rows(z=1)), slow.appended(rows(a=2)))
+    assert (content(books), content(books, OTHER)) == ([("a", 1)], [])
+
 
+def test_writers_of_different_tables_lose_none_of_many_versions(books):
+    def count_up(name):
+        for number in range(1, 27):
+            books.commit(replace(books.table(replace(SPEC, name=name)), note=str(number)))
 
-def test_the_latest_of_many_versions_is_found(opened):
-    table = opened()
-    for number in range(1, 102):
-        table.publish({"note": str(number)})
-    (Path(str(table.folder)) / "_versions" / "000002").mkdir()
-    assert (opened().version, opened().note) == (101, "101")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(count_up, "abcd"))
+    (Path(str(books.folder)) / "_versions" / "000002").mkdir()
+    assert bag((t.version, t.note) for t in books.tables().values()) == {(26, "26"): 4}
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -104,3 +139,15 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
         file = Path(uri.removeprefix("file:"))
         assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()
+
+
+def test_a_job_leaves_only_its_result_behind(spark):
+    steps = []
+
+    @stores_only_result
+    def doubled(numbers):
+        steps.append(materialize(numbers))
+        return steps[0].selectExpr("2 * id")
+
+    assert bag(doubled(spark.range(2))) == bag([(0,), (2,)])
+    assert not any(Path(uri.removeprefix("file:")).exists() for uri in steps[0].inputFiles())

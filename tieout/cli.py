@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout import schemas
 from tieout.plans import exports
+from tieout.plans.named_files import reconcile_files
 from tieout.plans.reports import REJECTED_REPORT
 from tieout.plans.run import Outcome, import_and_reconcile, reconcile
 from tieout.plans.summary import LABELS
@@ -65,13 +66,18 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     run, again = command("run", _run), command("reconcile", _reconcile)
-    run.add_argument("--system", required=True, help="folder of <unix time>.csv files")
-    run.add_argument("--bank", required=True, help="folder of <bank>_<unix time>.csv files")
+    compare = command("compare", _compare, books=False)
+    run.add_argument("--system", required=True, help="a <unix time>.csv file or a folder of them")
+    compare.add_argument("--system", required=True, help="a CSV file of transactions")
     again.add_argument("--file", help="system file to reconcile (default: the newest)")
-    for options in (run, again):
+    for options in (run, compare):
+        options.add_argument("--bank", required=True, nargs="+", help="statement files or folders")
+    for options in (run, again, compare):
         options.add_argument("--from", dest="first", required=True, help="yyyy-MM-dd or yyyy/MM/dd")
         options.add_argument("--to", dest="last", required=True, help="last day, included")
+    for options in (run, again):
         options.add_argument("--reports", help="folder for the reports (default: <books>/reports)")
+    compare.add_argument("--reports", required=True, help="folder for the reports")
 
     sample = command("sample", _sample, books=False)
     sample.add_argument("--out", required=True, help="folder for system_trx/ and bank_trx/")
@@ -110,8 +116,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reconcile rows that are already stored and write the reports."""
     period, books = Period.parse(args.first, args.last), _existing_books(spark, args.books)
-    scope = Scope(args.file, period) if args.file else Scope.latest(books.system, period)
-    _tell(reconcile(books, scope, args.reports))
+    _tell(reconcile(books, Scope(args.file or books.latest_file(), period), args.reports))
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Reconcile named files without any books, also pairing rows that differ only in amount."""
+    result = reconcile_files(spark, args.system, args.bank, args.first, args.last, args.reports)
+    for name, value in result.first().asDict().items():
+        print(f"{name:<40}{value:>24}")
+    print(f"\nReports: {args.reports}")
 
 
 def _tell(outcome: Outcome) -> None:
@@ -189,15 +202,15 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite each table in order for faster reading, and list the folders no longer used."""
-    for table in _existing_books(spark, args.books).tables().values():
-        table.compact()
-        for folder in table.unused_folders():
-            print(folder)
+    """Merge the small folders of each partition, and list the folders no longer used."""
+    books = _existing_books(spark, args.books)
+    books.commit(*(table.compacted(at_least=2) for table in books.tables().values()))
+    for folder in books.unused_folders():
+        print(folder)
 
 
 def _existing_books(spark: SparkSession, folder: str) -> Books:
     books = Books(spark, folder)
-    if not books.tables():
+    if not books.exist():
         raise FileNotFoundError(f"no books in {folder}")
     return books

@@ -17,7 +17,7 @@ from tieout.plans.summary import summarize
 from tieout.scope import Period
 from tieout.session import side_by_side
 from tieout.sources.books import LEDGER, STATEMENTS, Books
-from tieout.sources.scratch import materialize
+from tieout.sources.scratch import materialize, materialize_measured
 from tieout.sources.table import TableSpec
 
 RUN_SUMMARIES = TableSpec("run_summaries", schemas.RUN_SUMMARIES, ["filename"])
@@ -38,10 +38,10 @@ def backfill(
         lambda: merge_system_feed(books, system_feed, WRITER),
         lambda: merge_bank_feed(books, bank_feed, WRITER),
     )
-    signed = (books.table(spec).read(with_writer=True) for spec in (LEDGER, STATEMENTS))
-    added = all_items(*(rows.where(F.col("writer") == WRITER) for rows in signed))
+    tables = [books.table(spec) for spec in (LEDGER, STATEMENTS)]
+    added = all_items(*(table.written_by(WRITER).read() for table in tables))
     delivered = system_feed.select("filename").union(bank_feed.select("reconcilefile")).toDF("file")
-    runs = materialize(
+    runs, measured = materialize_measured(
         delivered.unionByName(added, allowMissingColumns=True)
         .groupBy("file")
         .agg(
@@ -50,9 +50,11 @@ def backfill(
             F.count_if(F.col("side") == schemas.BANK).alias("bank_added"),
         )
         .where("delivered")
-        .drop("delivered")
+        .drop("delivered"),
+        F.collect_set("file").alias("files"),
     )
-    in_period = all_items(period.system_rows(books.system), period.bank_rows(books.bank))
+    system, bank = (table.holding(set(measured["files"])).read() for table in tables)
+    in_period = all_items(period.system_rows(system), period.bank_rows(bank))
     items = Touched(runs, ["file"]).rows_of(in_period)
     summaries = (
         runs.withColumnRenamed("file", "filename")
@@ -62,7 +64,7 @@ def backfill(
     _, summaries = side_by_side(
         books.spark, lambda: upsert_pairs(books, items), lambda: materialize(summaries)
     )
-    books.table(RUN_SUMMARIES).upsert(summaries)
+    books.commit(books.table(RUN_SUMMARIES).upserted(summaries))
     return summaries
 
 

@@ -15,7 +15,7 @@ from tieout.operators.nearest import nearest_offer
 from tieout.operators.pairing import none_null
 from tieout.operators.reach import pair_within_reach
 from tieout.operators.sizes import reusable
-from tieout.plans.items import CELL, cell_sizes, is_system, leftovers, open_items, paired, partnered
+from tieout.plans.items import CELL, cell_sizes, is_system, leftovers, open_items, partnered
 from tieout.schemas import DEBIT, DIFFERENCE, TOTAL
 from tieout.sources.scratch import materialize
 
@@ -25,9 +25,20 @@ BY_AMOUNT = ["amount", "id"]
 
 def pairs_by_rank(items: DataFrame) -> DataFrame:
     """The i-th smallest open transaction of a group beside its i-th smallest open statement row."""
-    return paired(leftovers(items), ["bank", "amount"], GROUP, BY_AMOUNT).select(
-        "trxid",
-        "uniqueidentifier",
+    return with_differences(partnered_by_rank(leftovers(items)))
+
+
+def partnered_by_rank(opened: DataFrame) -> DataFrame:
+    """Open items with the partners that `pairs_by_rank` gives them. A null amount gets none."""
+    priced = opened.withColumn("has_amount", F.when(F.isnotnull("amount"), True))
+    return partnered(priced, ["id", "bank", "amount"], [*GROUP, "has_amount"], BY_AMOUNT)
+
+
+def with_differences(partnered_items: DataFrame) -> DataFrame:
+    """One row for each pair of `partnered_by_rank`, with both amounts and their difference."""
+    return partnered_items.where(is_system() & F.isnotnull("partner_id")).select(
+        F.col("id").alias("trxid"),
+        F.col("partner_id").alias("uniqueidentifier"),
         F.col("partner_bank").alias("bank"),
         "day",
         "type",

@@ -12,7 +12,7 @@ from tieout.functions.names import draw, draw_from, draw_uuid
 from tieout.functions.times import plus_seconds, time_literal
 from tieout.operators.sampling import exact_sample
 from tieout.session import side_by_side
-from tieout.sources.csv_out import DeliveryNames, publish_csv, read_published
+from tieout.sources.csv_out import DeliveryNames, publish_csv
 from tieout.sources.paths import SharedPath
 from tieout.sources.scratch import materialize
 
@@ -24,9 +24,8 @@ SYSTEM_SAMPLES, BANK_SAMPLES = "system_trx", "bank_trx"
 
 
 def export_system(system: DataFrame, folder: SharedPath, unix_time: int) -> DataFrame:
-    """Replace the folder's CSV files by the transactions, and return what the files hold."""
-    files = publish_csv(system, folder, schemas.SYSTEM_CSV.names, DeliveryNames(unix_time))
-    return read_published(folder, files, schemas.SYSTEM_CSV).drop("group")
+    """Replace the folder's CSV files by one file of the transactions; return what it holds."""
+    return publish_csv(system, folder, schemas.SYSTEM_CSV.names, DeliveryNames(unix_time))
 
 
 def export_bank(
@@ -38,8 +37,7 @@ def export_bank(
     """
     signed = bank.withColumn("amount", signed_amount(F.col("amount"), F.col("type")))
     names = DeliveryNames(unix_time)
-    files = publish_csv(signed, folder, schemas.BANK_CSV.names, names, per="bank", groups=always)
-    return read_published(folder, files, schemas.BANK_CSV).withColumnRenamed("group", "bank")
+    return publish_csv(signed, folder, schemas.BANK_CSV.names, names, per="bank", groups=always)
 
 
 def export_samples(
@@ -66,8 +64,7 @@ def export_samples(
 
     def system_side() -> DataFrame:
         rows = drawn(schemas.SYSTEM)
-        # A run reconciles one system file; the sample's size bounds the task that writes it.
-        export_system(rows.coalesce(1), folder / SYSTEM_SAMPLES, unix_time)
+        export_system(rows, folder / SYSTEM_SAMPLES, unix_time)
         return rows
 
     def bank_side() -> DataFrame:

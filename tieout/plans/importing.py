@@ -13,10 +13,10 @@ from tieout import schemas
 from tieout.functions.money import type_from_sign
 from tieout.functions.names import bank_of_file
 from tieout.operators.firsts import first_per_key
-from tieout.operators.joins import lookup, narrowed
+from tieout.operators.joins import narrowed
 from tieout.session import side_by_side
 from tieout.sources.books import LEDGER, QUARANTINE, STATEMENTS, Books
-from tieout.sources.csv_in import BANK_LAYOUT, SYSTEM_LAYOUT, Delivery, Layout, bad_lines
+from tieout.sources.csv_in import BANK_LAYOUT, SYSTEM_LAYOUT, Delivery, Layout, Lines, bad_lines
 from tieout.sources.scratch import scratch_scope
 from tieout.sources.table import Table
 
@@ -52,9 +52,9 @@ def unknown_firsts(rows: DataFrame, stored: DataFrame, key: str, order: list[str
     return first_per_key(rows, key, order).join(known, key, "left_anti")
 
 
-def sound_rows(lines: DataFrame) -> DataFrame:
+def sound_rows(lines: Lines) -> DataFrame:
     """The typed rows of the files that have no bad line."""
-    return lines.where("sound").drop("line", "reason", "sound")
+    return lines.rows.where("sound").drop("line", "reason", "sound")
 
 
 def run_file(system_files: Delivery) -> str:
@@ -64,59 +64,67 @@ def run_file(system_files: Delivery) -> str:
     older file.
     """
     if not system_files.names:
-        raise FileNotFoundError(f"no system CSV file in {system_files.folder}")
+        raise FileNotFoundError(f"no system CSV file in {system_files}")
     return system_files.names[-1]
 
 
-def import_system_files(books: Books, files: Delivery) -> None:
-    """Add the sound files to the ledger and quarantine the bad lines of the others."""
+def import_system_files(books: Books, files: Delivery) -> DataFrame:
+    """Add the sound files to the ledger; quarantine and return the bad lines of the others."""
     ledger = books.table(LEDGER)
 
-    def store(rows: DataFrame) -> None:
-        ledger.append(new_system_rows(rows, ledger.read()))
+    def with_rows(rows: DataFrame) -> Table:
+        return ledger.appended(new_system_rows(rows, ledger.read()))
 
-    _import_files(books, files, SYSTEM_LAYOUT, store)
+    return _import_files(books, files, SYSTEM_LAYOUT, with_rows)
 
 
-def import_bank_files(books: Books, files: Delivery, reconcilefile: str) -> None:
+def import_bank_files(books: Books, files: Delivery, reconcilefile: str) -> DataFrame:
     """`import_system_files` for statement files, whose rows are tagged with the run's file."""
     statements = books.table(STATEMENTS)
 
-    def store(rows: DataFrame) -> None:
+    def with_rows(rows: DataFrame) -> Table:
         tagged = rows.withColumn("reconcilefile", F.lit(reconcilefile))
-        statements.append(new_bank_rows(tagged, statements.read()))
+        return statements.appended(new_bank_rows(tagged, statements.read()))
 
-    _import_files(books, files, BANK_LAYOUT, store)
+    return _import_files(books, files, BANK_LAYOUT, with_rows)
 
 
 def _import_files(
-    books: Books, files: Delivery, layout: Layout, store: Callable[[DataFrame], None]
-) -> None:
-    """A file that is delivered again replaces what the quarantine holds of it."""
-    spark, quarantine = books.spark, books.table(QUARANTINE[layout.side])
+    books: Books, files: Delivery, layout: Layout, with_rows: Callable[[DataFrame], Table]
+) -> DataFrame:
+    with scratch_scope(books.spark):
+        lines = files.lines(layout)
+        table, quarantine = side_by_side(
+            books.spark,
+            lambda: with_rows(sound_rows(lines)),
+            lambda: quarantined(books, files, lines),
+        )
+    books.commit(table, quarantine)
+    return quarantine.holding(set(files.names)).read()
 
-    def set_aside(lines: DataFrame) -> None:
-        delivered = schemas.texts(spark, filename=files.names)
-        earlier = lookup(quarantine.read(), delivered, ["filename"], "left_semi")
-        quarantine.restate(earlier, bad_lines(lines, layout))
 
-    with scratch_scope(spark):
-        lines = files.lines(layout)
-        side_by_side(spark, lambda: store(sound_rows(lines)), lambda: set_aside(lines))
+def quarantined(books: Books, files: Delivery, lines: Lines) -> Table:
+    """The quarantine with the bad `lines` in place of what it held of these files."""
+    quarantine = books.table(QUARANTINE[lines.layout.side])
+    earlier = quarantine.holding(set(files.names))
+    if not lines.any_bad:
+        return quarantine.apart_from(earlier)
+    return quarantine.restated(earlier.read(), bad_lines(lines.rows, lines.layout))
 
 
-def merge_system_feed(books: Books, feed: DataFrame, writer: str = "merge") -> DataFrame:
+def merge_system_feed(books: Books, feed: DataFrame, writer: str = "") -> DataFrame:
     """Add a feed's unknown transactions to the ledger, signed by `writer`, and return them."""
     ledger = books.table(LEDGER)
-    return _append(ledger, new_system_rows(feed, ledger.read()), writer)
+    return _append(books, ledger, new_system_rows(feed, ledger.read()), writer)
 
 
-def merge_bank_feed(books: Books, feed: DataFrame, writer: str = "merge") -> DataFrame:
+def merge_bank_feed(books: Books, feed: DataFrame, writer: str = "") -> DataFrame:
     """`merge_system_feed` for signed statement rows and the bank table."""
     statements = books.table(STATEMENTS)
-    return _append(statements, new_bank_rows(feed, statements.read()), writer)
+    return _append(books, statements, new_bank_rows(feed, statements.read()), writer)
 
 
-def _append(table: Table, rows: DataFrame, writer: str) -> DataFrame:
-    table.append(rows, table.next_step(writer))
-    return table.last_changes(writer).select(table.schema.names)
+def _append(books: Books, table: Table, rows: DataFrame, writer: str) -> DataFrame:
+    grown = table.appended(rows, writer)
+    books.commit(grown)
+    return grown.apart_from(table).read()

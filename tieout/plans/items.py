@@ -18,7 +18,6 @@ from tieout.operators.pairing import (
 )
 from tieout.operators.sizes import reusable
 from tieout.schemas import BANK, BANK_TRX, CELLS, DAY, SYSTEM, SYSTEM_TRX, TEXT, TIME
-from tieout.scope import Scope
 
 CELL = CELLS.names
 # Items that look alike once their file is ignored.
@@ -73,10 +72,6 @@ def all_items(system: DataFrame, bank: DataFrame) -> DataFrame:
     return system_items(system).unionByName(bank_items(bank))
 
 
-def items_in(scope: Scope, system: DataFrame, bank: DataFrame) -> DataFrame:
-    return all_items(scope.system_rows(system), scope.bank_rows(bank))
-
-
 def flagged(items: DataFrame) -> DataFrame:
     """The items with `matched`, their `rank` in their cell, and its `opposite_rows`."""
     return with_match_flag(items, CELL, ["id"], is_system())

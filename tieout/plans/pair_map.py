@@ -23,7 +23,7 @@ from tieout.plans.items import (
 )
 from tieout.schemas import TOTAL
 from tieout.sources.books import PAIR_MAP, Books
-from tieout.sources.scratch import materialize
+from tieout.sources.scratch import materialize, scratch_scope
 
 ENTRY = ["trxid", "uniqueidentifier"]
 
@@ -34,36 +34,48 @@ def fresh_entries(items: DataFrame) -> DataFrame:
 
 
 def upsert_pairs(books: Books, items: DataFrame) -> DataFrame:
-    """Store the items' pairs, overwriting those of known transactions, and return the whole map."""
+    """`upsert_entries` for the items' exact pairs."""
+    return upsert_entries(books, materialize(paired(items).select(PAIR_MAP.schema.names)))
+
+
+def upsert_entries(books: Books, entries: DataFrame) -> DataFrame:
+    """Store materialized `entries` with their `file`, overwriting those of known transactions.
+
+    Returns the whole map with each entry's `change`: 'inserted', 'updated' or 'kept'. The map is
+    scanned but not shuffled, and only partitions with an updated entry are written again.
+    """
     pair_map = books.table(PAIR_MAP)
-    pair_map.upsert(fresh_entries(items))
-    return pair_map.read()
+    stored = narrowed(pair_map.read(), entries, ["trxid"]).withColumn("is_known", F.lit(True))
+    both = entries.select("trxid", F.struct("*").alias("new")).join(stored, "trxid", "left")
+    differs = ~F.col("uniqueidentifier").eqNullSafe(F.col("new.uniqueidentifier"))
+    changes, losing = pair_map.located(both.where(differs), where=F.col("is_known"))
+    kept = pair_map.without(changes.where("is_known"), losing)
+    books.commit(kept.appended(changes.select("new.*")))
+
+    change = F.when(F.col("is_known"), "updated").otherwise("inserted").alias("change")
+    unchanged = kept.read().withColumn("change", F.lit("kept"))
+    return changes.select("new.*", change).unionByName(unchanged).drop("file")
 
 
 def rebuild(books: Books, items: DataFrame) -> DataFrame:
     """Replace every entry that names one of the items by their pairs, and return the whole map."""
     pair_map = books.table(PAIR_MAP)
-    ids = items.select("side", "id", F.lit(True))
-    statements = ids.where(~is_system()).drop("side").toDF("uniqueidentifier", "names_statement")
-    ledger = ids.where(is_system()).drop("side").toDF("trxid", "names_transaction")
-    touched = (
-        lookup(pair_map.read(), statements, ["uniqueidentifier"])
-        .join(ledger, "trxid", "left")
-        .where(F.col("names_statement") | F.col("names_transaction"))
-    )
-    pair_map.restate(touched, fresh_entries(items))
-    return pair_map.read()
-
-
-def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The entries of `after`, each 'inserted', 'updated' or 'kept' compared with `before`."""
-    old = before.select("trxid", F.struct("uniqueidentifier").alias("old"))
-    change = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("old.uniqueidentifier").eqNullSafe(F.col("uniqueidentifier")), "kept")
-        .otherwise("updated")
+    with scratch_scope(books.spark):
+        rows = materialize(partnered(items).select("side", "id", "partner_id", "file"))
+        pairs = rows.where(is_system()).drop("side").dropna().toDF(*PAIR_MAP.schema.names)
+        books.commit(pair_map.restated(entries_naming(rows, pair_map.read()), pairs))
+    return books.pair_map
+
+
+def entries_naming(items: DataFrame, pair_map: DataFrame) -> DataFrame:
+    """The entries that name one of the materialized `items`. The others are only scanned."""
+    ledger = items.where(is_system()).select(F.col("id").alias("trxid"))
+    statements = items.where(~is_system()).select(F.col("id").alias("uniqueidentifier"))
+    by_transaction, by_statement = (
+        lookup(narrowed(pair_map, ids, ids.columns), ids, ids.columns, "left_semi")
+        for ids in (ledger, statements)
     )
-    return after.join(old, "trxid", "left").select(*ENTRY, change.alias("change"))
+    return by_transaction.union(by_statement).distinct()
 
 
 def stale_entries(items: DataFrame, pair_map: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The detail reports: rows in scope that no entry of the map covers.
 
 The reports go by the map while the summary goes by this run's pairs. A stale entry can therefore
-hide a row that the summary counts as unmatched; `pair_map.stale_entries` lists those.
+hide a row that the summary counts as unmatched; `pair_map.stale_entries` lists those. Each function
+here replaces its earlier report and returns the rows of the new one, as read from its files.
 """
 
 from collections.abc import Sequence
@@ -10,68 +11,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import narrowed
-from tieout.schemas import BANK_TRX, REJECTED_FILES, SUMMARY, SYSTEM_TRX
+from tieout.operators.sizes import can_broadcast
+from tieout.schemas import BANK_TRX, REJECTED_FILES, SYSTEM_TRX
 from tieout.sources.csv_out import ReportNames, publish_csv
 from tieout.sources.paths import SharedPath
-from tieout.sources.scratch import materialize
 
 SYSTEM_REPORT = "missing_system_trx"
 BANK_REPORT = "missing_bank_trx"
+INEXACT_REPORT = "inexact_pairs"
 REJECTED_REPORT = "rejected_files"
 SUMMARY_REPORT = "summary"
 
 
 def uncovered(rows: DataFrame, pair_map: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` is in no entry. One id may fill much of the map, so repeats go first."""
-    covered = narrowed(pair_map.select(key), rows, [key]).distinct()
-    return materialize(rows.join(covered, key, "left_anti"))
+    covered = pair_map.select(key)
+    if can_broadcast(covered):
+        return rows.join(F.broadcast(covered), key, "left_anti")
+    return rows.join(narrowed(covered, rows, [key]).distinct(), key, "left_anti")
 
 
-def report_missing_system(system: DataFrame, pair_map: DataFrame, folder: SharedPath) -> DataFrame:
-    """Replace the report of uncovered transactions, ordered by time and amount; return its rows."""
-    missing, order = uncovered(system, pair_map, "trxid"), ["transactiontime", "amount", "trxid"]
-    publish_csv(missing, folder, SYSTEM_TRX.names, ReportNames(SYSTEM_REPORT), order=order)
-    return missing
+def report_missing_system(missing: DataFrame, folder: SharedPath) -> DataFrame:
+    """The report of these transactions, ordered by time and amount."""
+    order = ["transactiontime", "amount", "trxid"]
+    return publish_csv(missing, folder, SYSTEM_TRX.names, ReportNames(SYSTEM_REPORT), order=order)
 
 
-def report_missing_bank(
-    bank: DataFrame, pair_map: DataFrame, folder: SharedPath, banks: Sequence[str]
-) -> DataFrame:
-    """Replace all banks' reports of uncovered rows, ordered by date and amount; return the rows.
+def report_missing_bank(missing: DataFrame, folder: SharedPath, banks: Sequence[str]) -> DataFrame:
+    """One report per bank of these statement rows, ordered by date and amount.
 
-    Each of `banks` gets a report, with only the header if all its rows are covered.
+    Each of `banks` gets a report, with only the header if it has no rows.
     """
-    return _report_per_bank(bank, pair_map, folder, ReportNames(BANK_REPORT), banks)
+    return _report_per_bank(missing, folder, ReportNames(BANK_REPORT), banks)
 
 
-def report_one_bank(
-    bank: DataFrame, pair_map: DataFrame, folder: SharedPath, name: str
-) -> DataFrame:
+def report_one_bank(missing: DataFrame, folder: SharedPath, name: str) -> DataFrame:
     """`report_missing_bank` for the bank of that `name`. The other banks' reports stay."""
-    rows = bank.where(F.col("bank") == name)
-    return _report_per_bank(rows, pair_map, folder, ReportNames(BANK_REPORT, name), [name])
+    rows = missing.where(F.col("bank") == name)
+    return _report_per_bank(rows, folder, ReportNames(BANK_REPORT, name), [name])
 
 
 def _report_per_bank(
-    rows: DataFrame,
-    pair_map: DataFrame,
-    folder: SharedPath,
-    names: ReportNames,
-    banks: Sequence[str],
+    rows: DataFrame, folder: SharedPath, names: ReportNames, banks: Sequence[str]
 ) -> DataFrame:
-    missing = uncovered(rows, pair_map, "uniqueidentifier")
     order = ["date", "amount", "uniqueidentifier"]
-    publish_csv(missing, folder, BANK_TRX.names, names, order=order, per="bank", groups=banks)
-    return missing
+    return publish_csv(rows, folder, BANK_TRX.names, names, order=order, per="bank", groups=banks)
+
+
+def report_inexact_pairs(pairs: DataFrame, folder: SharedPath) -> DataFrame:
+    order = ["day", "type", "system_amount", "trxid"]
+    return publish_csv(pairs, folder, pairs.columns, ReportNames(INEXACT_REPORT), order=order)
 
 
 def report_rejected_files(rejected: DataFrame, folder: SharedPath) -> DataFrame:
-    names = ReportNames(REJECTED_REPORT)
-    publish_csv(rejected, folder, REJECTED_FILES.names, names, order=["side", "filename"])
-    return rejected
+    """The report has at most a row for each file of one delivery, so a single task sorts it."""
+    listed = rejected.coalesce(1).sortWithinPartitions("side", "filename")
+    return publish_csv(listed, folder, REJECTED_FILES.names, ReportNames(REJECTED_REPORT))
 
 
 def report_summary(summary: DataFrame, folder: SharedPath) -> DataFrame:
-    stored = materialize(summary)
-    publish_csv(stored, folder, SUMMARY.names, ReportNames(SUMMARY_REPORT))
-    return stored
+    return publish_csv(summary, folder, summary.columns, ReportNames(SUMMARY_REPORT))

@@ -4,27 +4,30 @@ Every step commits atomically and changes nothing when repeated. A run that stop
 stopped, is therefore finished by starting it again with the same parameters.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout import schemas
 from tieout.plans import reports
 from tieout.plans.importing import import_bank_files, import_system_files, run_file
-from tieout.plans.items import as_statements, as_transactions, items_in, pairs_and_rest
-from tieout.plans.summary import summarize_partnered
+from tieout.plans.items import all_items, as_statements, as_transactions, pairs_and_rest
+from tieout.plans.pair_map import upsert_entries
+from tieout.plans.summary import figures_of_partnered
 from tieout.scope import Period, Scope
 from tieout.session import side_by_side
-from tieout.sources.books import PAIR_MAP, Books
-from tieout.sources.csv_in import Delivery
+from tieout.sources.books import PAIR_MAP, QUARANTINE, Books
+from tieout.sources.csv_in import Delivery, rejected_files
 from tieout.sources.paths import Location, SharedPath
-from tieout.sources.scratch import materialize
+from tieout.sources.scratch import materialize_measured, scratch_scope
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a run found. Each frame holds the rows of the report of that name."""
+    """What a run found. Apart from the summary, the frames read the reports of their names."""
 
     scope: Scope
     reports_folder: SharedPath
@@ -37,74 +40,90 @@ class Outcome:
 def import_and_reconcile(
     books: Books,
     system_folder: Location,
-    bank_folder: Location,
+    bank_folder: Location | Sequence[Location],
     from_date: str | date,
     to_date: str | date,
     reports_folder: Location | None = None,
 ) -> Outcome:
     """Import both folders and reconcile the newest system file from one day through another.
 
-    All parameters are checked before anything is written.
+    A single CSV file may stand for a folder, and the statements may come in several. All
+    parameters are checked before anything is written.
     """
     period = Period.parse(from_date, to_date)
-    system_files = _delivery(books, system_folder, "the system folder")
-    bank_files = _delivery(books, bank_folder, "the bank folder")
+    system_files = Delivery.required(books.spark, system_folder, "the system folder")
+    bank_files = Delivery.required(books.spark, bank_folder, "the bank folder")
     scope = Scope(run_file(system_files), period)
-    side_by_side(
+    bad_system_lines, bad_bank_lines = side_by_side(
         books.spark,
         lambda: import_system_files(books, system_files),
         lambda: import_bank_files(books, bank_files, scope.file),
     )
-    return reconcile(books, scope, reports_folder)
+    return reconcile(books, scope, reports_folder, bad_system_lines.union(bad_bank_lines))
 
 
-def reconcile(books: Books, scope: Scope, reports_folder: Location | None = None) -> Outcome:
-    """Pair the stored rows in scope, store the pairs and replace the reports."""
-    pairing = StoredPairing.of(books, scope)
+def reconcile(
+    books: Books,
+    scope: Scope,
+    reports_folder: Location | None = None,
+    bad_lines: DataFrame | None = None,
+) -> Outcome:
+    """Pair the stored rows in scope, store the pairs and replace the reports.
+
+    `bad_lines` are those of the run's own deliveries; by default, of the scope's system file.
+    """
     folder = SharedPath(books.spark, reports_folder or books.reports)
-    written = side_by_side(
-        books.spark,
-        lambda: pairing.report_summary(folder),
-        lambda: pairing.report_missing_system(folder),
-        lambda: pairing.report_missing_bank(folder),
-        lambda: reports.report_rejected_files(books.rejected_files, folder),
-    )
-    return Outcome(scope, folder, *written)
+    if bad_lines is None:
+        bad_lines = books.table(QUARANTINE[schemas.SYSTEM]).holding([scope.file]).read()
+
+    def pair_and_report() -> list[DataFrame]:
+        pairing = StoredPairing.of(books, scope)
+        *missing, _ = side_by_side(
+            books.spark,
+            lambda: pairing.report_missing_system(folder),
+            lambda: pairing.report_missing_bank(folder),
+            lambda: reports.report_summary(pairing.summary, folder),
+        )
+        return [pairing.summary, *missing]
+
+    with scratch_scope(books.spark):
+        found, rejected = side_by_side(
+            books.spark,
+            pair_and_report,
+            lambda: reports.report_rejected_files(rejected_files(bad_lines), folder),
+        )
+    return Outcome(scope, folder, *found, rejected)
 
 
 @dataclass(frozen=True)
 class StoredPairing:
-    """A scope's `pairs_and_rest`, and the map once it has these pairs.
+    """A scope's open items, summary and banks, and the map once it has the scope's pairs.
 
     A paired row is in the map by then, so the reports only have to look up the open ones.
     """
 
-    rows: DataFrame
+    open_items: DataFrame
+    summary: DataFrame
+    banks: list[str]
     pair_map: DataFrame
 
     @classmethod
     def of(cls, books: Books, scope: Scope) -> "StoredPairing":
-        items, pair_map = items_in(scope, books.system, books.bank), books.table(PAIR_MAP)
-        rows = materialize(pairs_and_rest(items, ["id", "bank"]))
-        pair_map.upsert(rows.select("id", "partner_id").dropna().toDF(*pair_map.schema.names))
-        return cls(rows, pair_map.read())
-
-    def report_summary(self, folder: SharedPath) -> DataFrame:
-        return reports.report_summary(summarize_partnered(self.rows), folder)
+        rows, measured = materialize_measured(
+            pairs_and_rest(all_items(*books.rows_in(scope)), ["id", "bank"]),
+            *figures_of_partnered(),
+            F.collect_set(F.coalesce("bank", "partner_bank")).alias("banks"),
+        )
+        entries = rows.select("id", "partner_id", "file").dropna().toDF(*PAIR_MAP.schema.names)
+        upsert_entries(books, entries)
+        summary = schemas.one_row(books.spark, schemas.SUMMARY, measured)
+        return cls(rows.where(F.isnull("partner_id")), summary, measured["banks"], books.pair_map)
 
     def report_missing_system(self, folder: SharedPath) -> DataFrame:
-        return reports.report_missing_system(as_transactions(self._open()), self.pair_map, folder)
+        missing = reports.uncovered(as_transactions(self.open_items), self.pair_map, "trxid")
+        return reports.report_missing_system(missing, folder)
 
     def report_missing_bank(self, folder: SharedPath) -> DataFrame:
-        banks = self.rows.select(F.coalesce("bank", "partner_bank")).dropna().distinct().collect()
-        opened = as_statements(self._open())
-        return reports.report_missing_bank(opened, self.pair_map, folder, [b for (b,) in banks])
-
-    def _open(self) -> DataFrame:
-        return self.rows.where(F.isnull("partner_id"))
-
-
-def _delivery(books: Books, folder: Location | None, name: str) -> Delivery:
-    if not folder:
-        raise ValueError(f"{name} is required")
-    return Delivery(books.spark, folder)
+        opened = as_statements(self.open_items)
+        missing = reports.uncovered(opened, self.pair_map, "uniqueidentifier")
+        return reports.report_missing_bank(missing, folder, self.banks)

@@ -49,21 +49,21 @@ def summarize_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     return figures.groupBy(*by).agg(*_added_up())
 
 
-def summarize_partnered(items: DataFrame) -> DataFrame:
-    """`summarize` for items that have their `partner_id` already."""
-    is_paired = F.isnotnull("partner_id")
-    figures = items.where(is_system()).select(
-        F.lit(1).alias("processed"),
-        is_paired.cast("int").alias("matched"),
-        F.col("amount").alias("sum_all"),
-        F.when(is_paired, F.col("amount")).alias("sum_matched"),
-    )
-    return figures.agg(*_added_up())
+def figures_of_partnered() -> list[Column]:
+    """The six numbers as aggregates over items that have their `partner_id` already."""
+    is_paired = is_system() & F.isnotnull("partner_id")
+    sums = (F.sum(F.when(counted, F.col("amount"))) for counted in (is_system(), is_paired))
+    return _figures(F.count_if(is_system()), F.count_if(is_paired), *sums)
 
 
 def _added_up() -> list[Column]:
     processed, matched = (F.coalesce(F.sum(name), F.lit(0)) for name in ("processed", "matched"))
-    sum_all, sum_matched = F.sum("sum_all"), F.sum("sum_matched")
+    return _figures(processed, matched, F.sum("sum_all"), F.sum("sum_matched"))
+
+
+def _figures(
+    processed: Column, matched: Column, sum_all: Column, sum_matched: Column
+) -> list[Column]:
     values = [processed, matched, processed - matched, sum_all, sum_matched, sum_all - sum_matched]
     return [value.cast(field.dataType).alias(field.name) for value, field in zip(values, SUMMARY)]
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tieout.queries import (
+    bookkeeping,
     exports,
     intake,
     leftovers,
@@ -16,7 +17,17 @@ from tieout.queries import (
     streams,
 )
 
-_TOPICS = (intake, reconciliation, map_upkeep, leftovers, monitoring, exports, streams, predictions)
+_TOPICS = (
+    intake,
+    reconciliation,
+    map_upkeep,
+    bookkeeping,
+    leftovers,
+    monitoring,
+    exports,
+    streams,
+    predictions,
+)
 
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.plans.items import all_items, items_in
+from tieout.plans.items import all_items
 from tieout.scope import Period, Scope
 from tieout.sources.dataset import Dataset
 
@@ -14,9 +14,9 @@ def history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def latest_scope(data: Dataset, from_date: str, to_date: str) -> Scope:
-    return Scope.latest(data.system, Period.parse(from_date, to_date))
+    return Scope(data.books.latest_file(), Period.parse(from_date, to_date))
 
 
 def latest_run(data: Dataset, from_date: str, to_date: str) -> DataFrame:
     """The items of the newest system file from one day through another."""
-    return items_in(latest_scope(data, from_date, to_date), data.system, data.bank)
+    return all_items(*data.books.rows_in(latest_scope(data, from_date, to_date)))

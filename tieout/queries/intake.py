@@ -53,13 +53,13 @@ def import_file_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merge_system_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the staged transactions whose ids the ledger lacks, and return those that are added."""
     data = Dataset(spark, sf_dir)
-    return importing.merge_system_feed(data.working_books(), data.system_feed)
+    return importing.merge_system_feed(data.books, data.system_feed)
 
 
 def merge_bank_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the staged statement rows whose ids are unknown, and return those that are added."""
     data = Dataset(spark, sf_dir)
-    return importing.merge_bank_feed(data.working_books(), data.bank_feed)
+    return importing.merge_bank_feed(data.books, data.bank_feed)
 
 
 def system_key_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,9 +13,7 @@ def reconcile_map_upsert(
 ) -> DataFrame:
     """Store the newest run's pairs; return the map, each entry 'inserted', 'updated' or 'kept'."""
     data = Dataset(spark, sf_dir)
-    before = data.pair_map
-    after = pair_map.upsert_pairs(data.working_books(), latest_run(data, from_date, to_date))
-    return pair_map.describe_changes(before, after)
+    return pair_map.upsert_pairs(data.books, latest_run(data, from_date, to_date))
 
 
 def map_rebuild_scope(
@@ -23,7 +21,7 @@ def map_rebuild_scope(
 ) -> DataFrame:
     """Restate a period: its fresh pairs replace all entries for its rows, stale and doubled too."""
     data = Dataset(spark, sf_dir)
-    return pair_map.rebuild(data.working_books(), latest_run(data, from_date, to_date))
+    return pair_map.rebuild(data.books, latest_run(data, from_date, to_date))
 
 
 def match_keep_stored_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from tieout.queries.defaults import FROM_DATE, SEED, TO_DATE
 from tieout.queries.inputs import history, latest_run, latest_scope
 from tieout.scope import Period
 from tieout.sources.dataset import Dataset
-from tieout.sources.scratch import save, work_folder
+from tieout.sources.paths import SharedPath
+from tieout.sources.scratch import save, scratch_scope, work_folder
 
 
 def reconcile_summary(
@@ -41,7 +42,7 @@ def reconcile_backfill(
 ) -> DataFrame:
     """Catch up on all runs in the staged feeds: store their rows and pairs, and summarize each."""
     data, period = Dataset(spark, sf_dir), Period.parse(from_date, to_date)
-    return backfill.backfill(data.working_books(), data.system_feed, data.bank_feed, period)
+    return backfill.backfill(data.books, data.system_feed, data.bank_feed, period)
 
 
 def rematch_after_import(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,21 +91,31 @@ def missing_bank_totals(
 
 
 def report_missing_system(
-    spark: SparkSession, sf_dir: str, from_date: str = FROM_DATE, to_date: str = TO_DATE
+    spark: SparkSession,
+    sf_dir: str,
+    from_date: str = FROM_DATE,
+    to_date: str = TO_DATE,
+    folder: str | None = None,
 ) -> DataFrame:
     """Update the map, then write the report of transactions that no statement row covers."""
     data = Dataset(spark, sf_dir)
-    books, scope = data.working_books(), latest_scope(data, from_date, to_date)
-    return StoredPairing.of(books, scope).report_missing_system(books.reports)
+    with scratch_scope(spark):
+        pairing = StoredPairing.of(data.books, latest_scope(data, from_date, to_date))
+        return pairing.report_missing_system(_reports_folder(data, folder))
 
 
 def report_missing_bank(
-    spark: SparkSession, sf_dir: str, from_date: str = FROM_DATE, to_date: str = TO_DATE
+    spark: SparkSession,
+    sf_dir: str,
+    from_date: str = FROM_DATE,
+    to_date: str = TO_DATE,
+    folder: str | None = None,
 ) -> DataFrame:
     """Update the map, then write each bank's report of rows that no transaction covers."""
     data = Dataset(spark, sf_dir)
-    books, scope = data.working_books(), latest_scope(data, from_date, to_date)
-    return StoredPairing.of(books, scope).report_missing_bank(books.reports)
+    with scratch_scope(spark):
+        pairing = StoredPairing.of(data.books, latest_scope(data, from_date, to_date))
+        return pairing.report_missing_bank(_reports_folder(data, folder))
 
 
 def reissue_bank_report(
@@ -113,8 +124,14 @@ def reissue_bank_report(
     bank: str = "ZINTARA",
     from_date: str = FROM_DATE,
     to_date: str = TO_DATE,
+    folder: str | None = None,
 ) -> DataFrame:
     """Write one bank's report again from the map as it is stored, without pairing anything."""
     data = Dataset(spark, sf_dir)
-    rows = latest_scope(data, from_date, to_date).bank_rows(data.bank)
-    return reports.report_one_bank(rows, data.pair_map, data.working_books().reports, bank)
+    _, rows = data.books.rows_in(latest_scope(data, from_date, to_date))
+    missing = reports.uncovered(rows, data.pair_map, "uniqueidentifier")
+    return reports.report_one_bank(missing, _reports_folder(data, folder), bank)
+
+
+def _reports_folder(data: Dataset, given: str | None) -> SharedPath:
+    return SharedPath(data.spark, given) if given else data.books.reports

@@ -12,31 +12,31 @@ from tieout.streaming.totals import DailySummary, HourlyTotals
 def stream_import_bank_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add arriving statement rows with unknown ids to the bank table, and return that table."""
     data = Dataset(spark, sf_dir)
-    return BankFeedImport(data.working_books(), data.bank_stream).catch_up()
+    return BankFeedImport(data.books, data.bank_stream).catch_up()
 
 
 def stream_match_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the pairs current while transactions and statement rows arrive on two streams."""
     data = Dataset(spark, sf_dir)
-    return LivePairs(data.working_books(), data.system_stream, data.bank_stream).catch_up()
+    return LivePairs(data.books, data.system_stream, data.bank_stream).catch_up()
 
 
 def stream_daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the six numbers per system file and day current while both feeds arrive."""
     data = Dataset(spark, sf_dir)
-    return DailySummary(data.working_books(), data.system_stream, data.bank_stream).catch_up()
+    return DailySummary(data.books, data.system_stream, data.bank_stream).catch_up()
 
 
 def stream_hourly_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep hourly control totals of arriving transactions, counting a resent one only once."""
     data = Dataset(spark, sf_dir)
-    return HourlyTotals(data.working_books(), data.system_stream).catch_up()
+    return HourlyTotals(data.books, data.system_stream).catch_up()
 
 
 def stream_clear_open_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clear the ledger's open transactions as late statement rows arrive."""
     data = Dataset(spark, sf_dir)
-    return OpenItemClearing(data.working_books(), data.bank_stream).catch_up()
+    return OpenItemClearing(data.books, data.bank_stream).catch_up()
 
 
 def stream_overdue_alerts(
@@ -44,5 +44,5 @@ def stream_overdue_alerts(
 ) -> DataFrame:
     """Alert on transactions that no statement covers in time, and withdraw when one does."""
     data = Dataset(spark, sf_dir)
-    job = OverdueAlerts(data.working_books(), data.system_stream, data.bank_stream, grace_days)
+    job = OverdueAlerts(data.books, data.system_stream, data.bank_stream, grace_days)
     return job.catch_up()

@@ -1,9 +1,10 @@
 """Column types and the schemas of every table the library reads or keeps."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -41,6 +42,12 @@ def no_rows(spark: SparkSession, shape: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).where("false")
 
 
+def one_row(spark: SparkSession, shape: StructType, values: Mapping[str, object]) -> DataFrame:
+    """A frame of the `values` that `shape` names."""
+    columns = (F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in shape)
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def texts(spark: SparkSession, **columns: Sequence[str | None]) -> DataFrame:
     """A frame of text `columns` from a listing. Sent through Arrow, it needs no Python worker."""
     arrays = {name: pa.array(values, pa.string()) for name, values in columns.items()}

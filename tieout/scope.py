@@ -52,11 +52,6 @@ class Scope:
     file: str | None
     period: Period
 
-    @classmethod
-    def latest(cls, system: DataFrame, period: Period) -> "Scope":
-        """The scope of the ledger's greatest file name; empty if the ledger is."""
-        return cls(latest_file(system), period)
-
     def system_rows(self, system: DataFrame) -> DataFrame:
         return self.period.system_rows(system.where(F.col("filename") == self.file))
 

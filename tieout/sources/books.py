@@ -1,21 +1,53 @@
-"""The books: the tables that last from run to run, together in one folder."""
+"""The books: the tables that last from run to run, together in one folder.
+
+Plain Parquet can't make a many-file write visible at once. So new folders count only once a small
+numbered manifest names them, and one manifest covers all tables. A stopped job leaves at worst
+folders that nobody reads. Nothing is overwritten or deleted.
+
+    <books>/<table>/data-<id>/part=<hash>/    rows of one partition
+    <books>/_versions/000000/00000007.json    the folders that make up version 7
+"""
+
+import json
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tieout import schemas
+from tieout.scope import Scope, latest_file
 from tieout.sources.csv_in import rejected_files
 from tieout.sources.paths import Location, SharedPath
-from tieout.sources.table import Table, TableSpec
+from tieout.sources.table import Part, Table, TableSpec
 
-LEDGER = TableSpec("system_trx", schemas.SYSTEM_TRX, ["trxid"], ["filename", "transactiontime"])
+LEDGER = TableSpec("system_trx", schemas.SYSTEM_TRX, ["trxid"], "filename", ["transactiontime"])
 STATEMENTS = TableSpec(
-    "bank_trx", schemas.BANK_TRX, ["uniqueidentifier"], ["reconcilefile", "date"]
+    "bank_trx", schemas.BANK_TRX, ["uniqueidentifier"], "reconcilefile", ["date"]
+)
+# An entry lies with the run `file` that made it. Entries that the books started with have none.
+PAIR_MAP = TableSpec(
+    "reconciliation_map",
+    schemas.schema(*schemas.RECONCILIATION_MAP, file=schemas.TEXT),
+    ["trxid"],
+    "file",
 )
-PAIR_MAP = TableSpec("reconciliation_map", schemas.RECONCILIATION_MAP, ["trxid"])
 QUARANTINE = {
-    side: TableSpec(f"bad_{side}_lines", schemas.BAD_LINES, ["filename", "line_no"])
+    side: TableSpec(f"bad_{side}_lines", schemas.BAD_LINES, ["filename", "line_no"], "filename")
     for side in (schemas.SYSTEM, schemas.BANK)
 }
+_VERSIONS = "_versions"
+
+
+class ConcurrentCommit(RuntimeError):
+    """Another job changed a table after this one opened it; repeat the job."""
+
+
+class Step(NamedTuple):
+    """Names a change that may be attempted again after a stop, such as one batch of a stream."""
+
+    writer: str
+    number: int
 
 
 class Books:
@@ -31,18 +63,59 @@ class Books:
         self.start_from = SharedPath(spark, start_from) if start_from else None
 
     def table(self, spec: TableSpec) -> Table:
-        """Open a table at its latest version."""
-        has_base = self.start_from and spec in (LEDGER, STATEMENTS, PAIR_MAP)
-        base = self.start_from.glob(f"{spec.name}.parquet") if has_base else None
-        return Table(self.folder / spec.name, spec, base)
+        """A table's latest state. It keeps showing the same rows whatever is committed later."""
+        stored = self._manifest()["tables"].get(spec.name)
+        return self._table(spec.name, stored) if stored else Table(self.folder / spec.name, spec)
 
     def tables(self) -> dict[str, Table]:
         """Every table that some job has created here, by name."""
-        found = {name: Table.found_at(self.folder / name) for name in self.folder.folder_names()}
-        return {name: table for name, table in found.items() if table}
+        stored = self._manifest()["tables"]
+        return {name: self._table(name, stored[name]) for name in sorted(stored)}
 
     def exist(self) -> bool:
-        return any((self.folder / spec.name).exists() for spec in (LEDGER, STATEMENTS))
+        return (self.folder / _VERSIONS).exists()
+
+    def commit(self, *tables: Table, step: Step | None = None) -> None:
+        """Make new states of tables count, all or none. Other jobs may commit other tables."""
+        while True:
+            manifest = self._manifest()
+            changed = {}
+            for table in tables:
+                stored = manifest["tables"].get(table.spec.name, {"version": 0})
+                if stored["version"] != table.version:
+                    raise ConcurrentCommit(f"{table.folder} has changed since it was opened")
+                if stored != (entry := _entry(table)):
+                    changed[table.spec.name] = entry | {"version": table.version + 1}
+            following = {
+                "version": manifest["version"] + 1,
+                "tables": manifest["tables"] | changed,
+                "steps": manifest["steps"] | ({step.writer: step.number} if step else {}),
+            }
+            if not (changed or step) or self._publish(following):
+                return
+
+    def has_committed(self, step: Step) -> bool:
+        return self._manifest()["steps"].get(step.writer, -1) >= step.number
+
+    def unused_folders(self) -> Iterator[SharedPath]:
+        """What only older versions or stopped jobs refer to. Ask while no job writes."""
+        tables = self.tables()
+        used = {part.path.split("/")[0] for table in tables.values() for part in table.parts}
+        for table in tables.values():
+            yield from (table.folder / name for name in table.folder.names() if name not in used)
+        versions = self.folder / _VERSIONS
+        yield from (versions / hundred for hundred in versions.folder_names()[:-2])
+
+    def latest_file(self) -> str | None:
+        """The ledger's greatest file name. Only opening rows have to be read to find it."""
+        ledger = self.table(LEDGER)
+        opening = latest_file(ledger.holding([]).read()) if ledger.base else None
+        return max({opening, *ledger.partitions} - {None}, default=None)
+
+    def rows_in(self, scope: Scope) -> tuple[DataFrame, DataFrame]:
+        """The transactions and statement rows in scope, without opening another run's folders."""
+        system, bank = (self.table(spec).holding([scope.file]) for spec in (LEDGER, STATEMENTS))
+        return scope.system_rows(system.read()), scope.bank_rows(bank.read())
 
     @property
     def reports(self) -> SharedPath:
@@ -62,7 +135,7 @@ class Books:
     @property
     def pair_map(self) -> DataFrame:
         """Which statement row each transaction was last paired with."""
-        return self.table(PAIR_MAP).read()
+        return self.table(PAIR_MAP).read().drop("file")
 
     @property
     def bad_lines(self) -> DataFrame:
@@ -74,3 +147,38 @@ class Books:
     def rejected_files(self) -> DataFrame:
         """The files that these lines kept out."""
         return rejected_files(self.bad_lines)
+
+    def _table(self, name: str, entry: dict) -> Table:
+        spec = TableSpec(name, StructType.fromJson(entry["schema"]), *entry["layout"])
+        parts = tuple(Part(*part) for part in entry["parts"])
+        state = entry["base"], parts, entry["note"], entry["version"]
+        return Table(self.folder / name, spec, *state)
+
+    def _manifest(self) -> dict:
+        """Manifests are filed by the hundred, so that finding the latest lists few names."""
+        versions = self.folder / _VERSIONS
+        for hundred in reversed(versions.folder_names()):
+            if names := [name for name in (versions / hundred).names() if name.endswith(".json")]:
+                return json.loads((versions / f"{hundred}/{names[-1]}").read_text())
+        opening = {}
+        for spec in (LEDGER, STATEMENTS, PAIR_MAP) if self.start_from else ():
+            base = self.start_from.glob(f"{spec.name}.parquet")
+            opening[spec.name] = _entry(Table(self.folder, spec, base))
+        return {"version": 0, "tables": opening, "steps": {}}
+
+    def _publish(self, manifest: dict) -> bool:
+        """Whether this manifest got its number before that of another job did."""
+        version = manifest["version"]
+        path = self.folder / f"{_VERSIONS}/{version // 100:06d}/{version:08d}.json"
+        return path.create_once(json.dumps(manifest))
+
+
+def _entry(table: Table) -> dict:
+    return {
+        "schema": table.spec.schema.jsonValue(),
+        "layout": [list(table.spec.key), table.spec.partition_by, list(table.spec.cluster_by)],
+        "base": table.base,
+        "parts": list(map(list, table.parts)),
+        "note": table.note,
+        "version": table.version,
+    }

@@ -2,29 +2,34 @@
 
 Every line after the header stands alone. Files are read as text, so a large one is split over
 many tasks, and are checked against the format strictly: a bad line is kept with its reason.
-A file too large to be written in one go may come as a folder of its name, whose `part-*` files,
-joined in the order of their names, are its text.
+A file that many tasks wrote may come as a folder of its name. Its `part-*` files each start with a
+header and, in the order of their numbers, hold its lines.
 """
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow.fs import copy_files
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
 
 from tieout.functions.csv_fields import field_text, split_fields
 from tieout.functions.money import parse_amount
 from tieout.functions.names import CSV_SUFFIX, decoded_file_name, is_csv
 from tieout.functions.times import parse_day, parse_time
 from tieout.operators.joins import lookup
-from tieout.schemas import BAD_LINES, BANK, CSV_LINES, SYSTEM, no_rows
+from tieout.schemas import BAD_LINES, BANK, CSV_LINES, SYSTEM, no_rows, texts
+from tieout.shipping import ship_library
 from tieout.sources.paths import Location, SharedPath
-from tieout.sources.scratch import materialize
+from tieout.sources.scratch import materialize, materialize_measured, scratch_folder
+from tieout.sources.task_files import resolve
 
 HEADER_LINE = 1
-_FILE_IN_PATH = r"([^/]+\.csv)(?:/part-[^/]*)?$"
+PART_PREFIX = "part-"
+# Spark passes over names that start with `_` or `.`, and Hadoop can't open one with a colon.
+_OUT_OF_REACH = re.compile(r"^[_.]|:")
 
 
 @dataclass(frozen=True)
@@ -96,7 +101,7 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 def _with_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     # Exploding a one-element array keeps Spark from copying the split into every later filter.
     split = lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("line")))))
-    texts = split.withColumns(
+    fields = split.withColumns(
         {f"_{name}": field_text(F.get("_fields", i)) for i, name in enumerate(layout.columns)}
     )
     values = {name: F.col(f"_{name}") for name in layout.columns}
@@ -106,74 +111,161 @@ def _with_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     reason = F.when(~complete, "fields").when(F.col(layout.key).isNull(), "key")
     for name, field in layout.typed.items():
         reason = reason.when(F.col(f"_{name}").isNotNull() & F.col(name).isNull(), field.reason)
-    return texts.withColumns(values).select(*lines.columns, *layout.columns, reason.alias("reason"))
+    typed = fields.withColumns(values)
+    return typed.select(*lines.columns, *layout.columns, reason.alias("reason"))
 
 
-class Delivery:
-    """The CSV files that a folder holds at this moment, empty ones included, in import order."""
-
-    def __init__(self, spark: SparkSession, folder: Location):
-        self.folder = SharedPath(spark, folder)
-        if not self.folder.exists():
-            raise FileNotFoundError(f"no such folder: {folder}")
-        visible = (name for name in self.folder.names() if not name.startswith("."))
-        self.names = [name for name in visible if name.endswith(CSV_SUFFIX)]
-        if hidden := [name for name in self.names if name.startswith("_")]:
-            raise ValueError(f"Spark skips names that start with '_'; rename {hidden} in {folder}")
-
-    def lines(self, layout: Layout) -> DataFrame:
-        """The files' lines; see `parse_scanned`."""
-        spark = self.folder.spark
-        if not self.names:
-            return parse_lines(no_rows(spark, CSV_LINES), layout).withColumn("sound", F.lit(True))
-        return parse_scanned(spark, scan_text(spark.read, self.folder.exactly(self.names)), layout)
-
-
-def scan_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    """Each line of the files with its path and the byte at which its split starts."""
-    text = reader.option("lineSep", "\n").format("text").load(paths)
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return text.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        line.alias("line"),
-    )
+@dataclass(frozen=True)
+class Lines:
+    """A delivery's lines, and whether any of them is bad.
 
+    `rows` are like those of `parse_lines`, but `line` is kept for bad lines only, and `sound` tells
+    whether the line's file is free of them.
+    """
+
+    layout: Layout
+    rows: DataFrame
+    any_bad: bool
 
-def parse_scanned(spark: SparkSession, scanned: DataFrame, layout: Layout) -> DataFrame:
-    """Parse and number the lines of `scan_text`, reading the files once and sorting no line.
 
-    The result is like that of `parse_lines`, but `line` is kept for bad lines only, and `sound`
-    tells whether the line's file is free of them.
+class Delivery:
+    """The CSV files at some places at this moment, empty ones included.
 
-    A task numbers its lines consecutively. Once these numbers are stored, a line's place in its
-    file is its distance from its split's first line plus the sizes of the file's earlier splits.
+    A place is one file, or a folder of which every name that ends in `.csv` counts, or `only` some.
     """
-    split = ["_path", "_split"]
-    parsed = _with_fields(scanned.withColumn("_ordinal", F.monotonically_increasing_id()), layout)
-    bad_line = F.when(F.col("reason").isNotNull(), F.make_valid_utf8("line"))
-    staged = materialize(parsed.withColumn("line", bad_line), spark)
-    splits = (
-        staged.groupBy(*split)
-        .agg(
-            F.min("_ordinal").alias("_first"),
-            F.count("*").alias("_lines"),
-            F.max(F.when(F.isnotnull("reason"), F.col("_ordinal"))).alias("_last_bad"),
+
+    def __init__(self, spark: SparkSession, *places: Location, only: Container[str] | None = None):
+        self.spark, self._places, self._folders = spark, places, {}
+        for place in (SharedPath(spark, location) for location in places):
+            folder, names = _csv_files(place)
+            for name in names:
+                if only is None or name in only:
+                    if self._folders.setdefault(name, folder).location != folder.location:
+                        raise ValueError(f"two delivered files are called {name}")
+
+    def __str__(self) -> str:
+        return ", ".join(map(str, self._places))
+
+    @classmethod
+    def required(
+        cls, spark: SparkSession, places: Location | Sequence[Location] | None, what: str
+    ) -> "Delivery":
+        """The files at one place or several; `what` tells the user which ones are missing."""
+        places = places if isinstance(places, list | tuple) else [places]
+        if not (places and all(places)):
+            raise ValueError(f"{what} is required")
+        return cls(spark, *places)
+
+    @property
+    def names(self) -> list[str]:
+        """The files' names in import order."""
+        return sorted(self._folders)
+
+    def lines(self, layout: Layout) -> Lines:
+        """Parse and number the lines, reading the files once and sorting no line.
+
+        A task numbers its lines consecutively. Once these numbers are stored, a line's place in its
+        file is its distance from its split's first line plus the sizes of the earlier splits.
+        """
+        if not self._folders:
+            none = parse_lines(no_rows(self.spark, CSV_LINES), layout)
+            return Lines(layout, none.withColumn("sound", F.lit(True)), any_bad=False)
+        copies = scratch_folder(self.spark)
+        parsed = _with_fields(self._scan(copies), layout)
+        bad_line = F.when(F.col("reason").isNotNull(), F.make_valid_utf8("line"))
+        staged = materialize(parsed.withColumn("line", bad_line))
+        splits, measured = materialize_measured(
+            _split_offsets(staged, self._filename(copies)), F.bool_and("sound").alias("sound")
         )
-        .withColumn("filename", decoded_file_name(F.regexp_extract("_path", _FILE_IN_PATH, 1)))
+        numbered = (
+            lookup(staged, splits, ["_path", "_split"], "inner")
+            .where(F.col("_ordinal") >= F.col("_first"))
+            .withColumn("line_no", F.col("_ordinal") + F.col("_offset"))
+            .select("filename", "line_no", "line", *layout.columns, "reason", "sound")
+        )
+        return Lines(layout, numbered, any_bad=measured["sound"] is False)
+
+    def _scan(self, copies: SharedPath) -> DataFrame:
+        """Each line with its path, the byte at which its split starts, and its task's number."""
+        paths, moves = [], {}
+        for name, folder in self._folders.items():
+            if _OUT_OF_REACH.search(name):
+                escaped = re.sub(r"^[_.]|[:%]", lambda found: f"%{ord(found[0]):02X}", name)
+                moves |= _file_by_file(folder / name, copies / escaped)
+                folder, name = copies, escaped
+            paths += folder.exactly([name])
+        if moves:
+            _copy_on_executors(self.spark, moves)
+        value = F.col("value")
+        line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+        return self.spark.read.text(paths, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_ordinal"),
+            line.alias("line"),
+        )
+
+    def _filename(self, copies: SharedPath) -> Column:
+        """The true name of the file at `_path`, which may be a part of it or one of `copies`."""
+        path = F.regexp_replace(decoded_file_name(F.col("_path")), "^file:/+", "file:/")
+        folders = {folder.qualified for folder in {copies, *self._folders.values()}}
+        is_whole = F.regexp_extract(path, "(?s)(.*)/", 1).isin(*folders)
+        name = F.split_part(path, F.lit("/"), F.when(is_whole, -1).otherwise(-2))
+        return F.when(path.contains(copies.name), decoded_file_name(name)).otherwise(name)
+
+
+def _csv_files(place: SharedPath) -> tuple[SharedPath, list[str]]:
+    """The folder that holds the CSV files at `place`, and their names."""
+    if not place.exists():
+        raise FileNotFoundError(f"no such folder or file: {place}")
+    names, named_csv = place.names(), place.name.endswith(CSV_SUFFIX)
+    if named_csv and (place.is_file() or any(name.startswith(PART_PREFIX) for name in names)):
+        return place.parent, [place.name]
+    if place.is_file():
+        raise ValueError(f"{place} is neither a folder nor a {CSV_SUFFIX} file")
+    return place, [name for name in names if name.endswith(CSV_SUFFIX)]
+
+
+def _file_by_file(source: SharedPath, target: SharedPath) -> dict[str, str]:
+    """Where a file goes, or each of its parts."""
+    if source.is_file():
+        return {source.qualified: target.qualified}
+    parts = (name for name in source.names() if name.startswith(PART_PREFIX))
+    return {(source / name).qualified: (target / name).qualified for name in parts}
+
+
+def _copy_on_executors(spark: SparkSession, moves: Mapping[str, str]) -> None:
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for move in batch.to_pylist():
+                (here, source), (there, target) = map(resolve, move.values())
+                there.create_dir(target.rpartition("/")[0])
+                copy_files(source, target, here, there)
+            yield batch
+
+    ship_library(spark)
+    listed = texts(spark, source=list(moves), target=list(moves.values()))
+    copied = listed.repartition(len(moves)).mapInArrow(copy, listed.schema)
+    copied.write.format("noop").mode("overwrite").save()
+
+
+def _split_offsets(staged: DataFrame, filename: Column) -> DataFrame:
+    """Per split: its `filename`, `_first` line after any header, `_offset`, and `sound`."""
+    first = F.min("_ordinal") + (F.col("_split") == 0).cast("int")
+    splits = staged.groupBy("_path", "_split").agg(
+        first.alias("_first"),
+        (F.max("_ordinal") + 1 - first).alias("_lines"),
+        (F.max(F.when(F.isnotnull("reason"), F.col("_ordinal"))) >= first).alias("_has_bad"),
     )
     file = Window.partitionBy("filename")
-    offset = F.sum("_lines").over(file.orderBy(*split)) - F.col("_lines") + 1 - F.col("_first")
-    last_bad_line = F.max(F.col("_last_bad") + F.col("_offset")).over(file)
-    sound = F.coalesce(last_bad_line == HEADER_LINE, F.lit(True)).alias("sound")
-    offsets = splits.withColumn("_offset", offset).select(*split, "filename", "_offset", sound)
-    numbered = lookup(staged, materialize(offsets), split, "inner").select(
+    earlier = F.sum("_lines").over(file.orderBy(F.length("_path"), "_path", "_split"))
+    # There is a row for each task that read the files, which is little for one more task.
+    named = splits.coalesce(1).withColumn("filename", filename)
+    return named.select(
+        "_path",
+        "_split",
         "filename",
-        (F.col("_ordinal") + F.col("_offset")).alias("line_no"),
-        "line",
-        *layout.columns,
-        "reason",
-        "sound",
+        "_first",
+        (earlier - F.col("_lines") + HEADER_LINE + 1 - F.col("_first")).alias("_offset"),
+        (~F.max("_has_bad").over(file).eqNullSafe(True)).alias("sound"),
     )
-    return _data_lines(numbered)

@@ -1,26 +1,24 @@
 """Publishing rows as named CSV files that the import reads back without loss.
 
-Tasks write the files in parallel into a staging folder, a large group as several of them. Only when
-all are complete does the earlier edition leave the folder and the new one move in. The earlier
-files are not destroyed: they are kept in `_superseded/`, which no import reads.
+At any size a published file is a folder of its name. Its `part-*` files each start with the header
+and, in the order of their numbers, hold the rows. Tasks write the parts in parallel into a staging
+folder, and each file then takes its place by one rename. What it replaces is not destroyed but kept
+in `_superseded/`, which no import reads.
 """
 
-import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import NamedTuple
+from typing import ClassVar
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout import schemas
 from tieout.functions.names import CSV_SUFFIX, decoded_file_name
-from tieout.operators.joins import lookup
-from tieout.operators.sizes import is_small
 from tieout.sources.paths import OwnFolder, SharedPath
 
 SUPERSEDED = "_superseded"
@@ -38,32 +36,21 @@ _WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 # The reader only tells empty text from null if its `nullValue` is a text that never occurs.
-_READ_OPTIONS = _WRITE_OPTIONS | {
-    "nullValue": "\0null\0",
-    "emptyValue": "",
-    "multiLine": True,
-    "mode": "FAILFAST",
-}
+_READ_OPTIONS = _WRITE_OPTIONS | {"nullValue": "\0null\0", "emptyValue": "", "mode": "FAILFAST"}
 
 _UNSAFE_IN_NAMES = set('/\\:%*?[]{}"<>|') | set(map(chr, range(32)))
 
 
-class Published(NamedTuple):
-    """A file in the folder and the group whose rows it holds (None without groups)."""
-
-    name: str
-    group: str | None
-
-
 @dataclass(frozen=True)
 class DeliveryNames:
     """`<group>_<unix time>.csv`, or just the time without groups. They replace every CSV file."""
 
     unix_time: int
+    # An import takes every line on its own.
+    allows_line_breaks: ClassVar[bool] = False
 
-    def name(self, stem: str, index: int, count: int) -> str:
-        """A group's further files take the following seconds."""
-        return _joined(stem, str(self.unix_time + index)) + CSV_SUFFIX
+    def title(self, group: str | None) -> str:
+        return _joined(_stem(group), str(self.unix_time))
 
     def replaces(self, name: str) -> bool:
         return name.endswith(CSV_SUFFIX)
@@ -71,20 +58,19 @@ class DeliveryNames:
 
 @dataclass(frozen=True)
 class ReportNames:
-    """`<title>_<group>.csv`. They replace the reports of that title, or those of `only_group`."""
+    """`<report>_<group>.csv`. They replace all files of that report, or that of `only_group`."""
 
-    title: str
+    report: str
     only_group: str | None = None
+    allows_line_breaks: ClassVar[bool] = True
 
-    def name(self, stem: str, index: int, count: int) -> str:
-        """A group's several files are told apart by `.part-<index>` before the suffix."""
-        return _joined(self.title, stem) + (f".part-{index:06d}" if count > 1 else "") + CSV_SUFFIX
+    def title(self, group: str | None) -> str:
+        return _joined(self.report, _stem(group))
 
     def replaces(self, name: str) -> bool:
         if self.only_group is None:
-            return name.startswith(self.title) and name.endswith(CSV_SUFFIX)
-        start = re.escape(_joined(self.title, _stem(self.only_group)))
-        return bool(re.fullmatch(rf"{start}(\.part-\d+)?\.csv", name))
+            return name.startswith(self.report) and name.endswith(CSV_SUFFIX)
+        return name == self.title(self.only_group) + CSV_SUFFIX
 
 
 def publish_csv(
@@ -96,80 +82,89 @@ def publish_csv(
     order: Sequence[str] = (),
     per: str | None = None,
     groups: Iterable[str] = (),
-) -> list[Published]:
-    """Write `columns` as files with a header each, in place of the folder's earlier edition.
+) -> DataFrame:
+    """Write `columns` in place of the folder's earlier edition, and return what the files hold.
 
-    With `per`, no file mixes values of that column, and the lower-cased value is part of the
-    name. Each of `groups` gets a file even if it has no rows. Taken in the order of their names, a
-    group's files are sorted by `order`, nulls last.
+    With `per`, each value of that column has its own file, named after it in lower case. Each of
+    `groups` gets one even if it has no rows. Files are sorted by `order`, nulls last; without an
+    order nothing is shuffled. A value that an import couldn't read is refused, and then the
+    earlier edition stays.
     """
     with OwnFolder(folder, "_staging") as staging:
-        parts = _write_parts(rows, staging / "parts", columns, order, per)
+        staged = _write_groups(rows, staging / "groups", columns, names, order, per)
         for group in groups if per else [None]:
-            if not parts.get(group):
-                parts[group] = [staging.unique_child("header")]
-                parts[group][0].write_text(",".join(columns) + "\n")
-
-        by_stem = defaultdict(list)
-        for group in sorted(parts):
-            by_stem[_stem(group)] += [(group, part) for part in parts[group]]
+            if group not in staged:
+                staged[group] = staging.unique_child("header")
+                (staged[group] / f"part-00000{CSV_SUFFIX}").write_text(",".join(columns) + "\n")
 
         archive = (folder / SUPERSEDED).unique_child(f"{datetime.now(UTC):%Y%m%dT%H%M%S}")
-        for name in filter(names.replaces, folder.file_names()):
+        for name in filter(names.replaces, folder.names()):
             (folder / name).move_to(archive / name)
-        published = []
-        for stem, files in by_stem.items():
-            for index, (group, part) in enumerate(files):
-                published.append(Published(names.name(stem, index, len(files)), group))
-                part.move_to(folder / published[-1].name, editable=True)
-        return published
-
-
-def read_published(folder: SharedPath, files: list[Published], shape: StructType) -> DataFrame:
-    """The rows that `publish_csv` wrote, each with the `group` of its file."""
-    spark = folder.spark
-    if not files:
-        return schemas.no_rows(spark, schemas.schema(*shape, group=schemas.TEXT))
-    names, groups = zip(*files, strict=True)
-    rows = spark.read.schema(shape).options(**_READ_OPTIONS).csv(folder.exactly(names))
-    named = rows.withColumn("name", decoded_file_name(F.col("_metadata.file_name")))
-    listing = schemas.texts(spark, name=names, group=groups)
-    return lookup(named, listing, ["name"], "inner").drop("name")
-
-
-def _write_parts(
+        published, uses = {}, Counter()
+        for group in sorted(staged):
+            # Groups that differ only in case would share a name.
+            uses[title := names.title(group)] += 1
+            name = title + (f"~{uses[title]}" if uses[title] > 1 else "") + CSV_SUFFIX
+            staged[group].move_to(folder / name)
+            published[name] = group
+    held = _read_files(folder, list(published), rows.select(columns).schema, names)
+    if per is None or per in columns:
+        return held.select(columns)
+    # The listing has one row for each rename above.
+    listing = schemas.texts(folder.spark, _file=list(published), **{per: list(published.values())})
+    return held.join(F.broadcast(listing), "_file").select(*columns, per)
+
+
+def _write_groups(
     rows: DataFrame,
     target: SharedPath,
     columns: Sequence[str],
+    names: DeliveryNames | ReportNames,
     order: Sequence[str],
     per: str | None,
-) -> dict[str | None, list[SharedPath]]:
-    """Each group's files. Without an order, nothing is shuffled."""
+) -> dict[str | None, SharedPath]:
+    """The folder of each group that has rows."""
     # Spelled in hex, every value makes a folder name; as it is never null, Spark keeps our order.
     label = F.concat_ws("", F.lit("x"), F.hex(per)) if per else F.lit("x")
-    labelled = rows.withColumn("group", label)
+    labelled, seen = rows.withColumn("group", label), Observation()
     if order:
-        labelled = sorted_for_files(labelled, "group", *map(F.asc_nulls_last, order))
+        labelled = labelled.orderBy("group", *map(F.asc_nulls_last, order))
+    if not names.allows_line_breaks:
+        texts = (name for name in columns if rows.schema[name].dataType == schemas.TEXT)
+        text = F.concat_ws(",", *texts)
+        labelled = labelled.observe(seen, F.min(F.when(text.contains("\n"), text)).alias("broken"))
     writer = labelled.select(*columns, "group").write.options(**_WRITE_OPTIONS)
-    writer.partitionBy("group").csv(str(target))
+    writer.options(**_unchecked(target)).partitionBy("group").csv(str(target))
 
     def group_of(name: str) -> str | None:
         return bytes.fromhex(name.removeprefix("group=x")).decode() if per else None
 
-    return {group_of(name): part_files(target / name) for name in target.folder_names()}
+    written = {group_of(name): target / name for name in target.folder_names()}
+    if written and not names.allows_line_breaks and (broken := seen.get["broken"]):
+        raise ValueError(f"a delivered file can't hold the line break in {broken!r}")
+    return written
 
 
-def sorted_for_files(rows: DataFrame, group: str, *order: Column) -> DataFrame:
-    """A small input gives one file per group. A large one is spread over tasks by range."""
-    if is_small(rows):
-        return rows.repartition(group).sortWithinPartitions(group, *order)
-    return rows.orderBy(group, *order)
+def _unchecked(target: SharedPath) -> dict[str, str]:
+    """On a local disk, omit the hidden checksums that would stop Spark reading a corrected file."""
+    if not target.qualified.startswith("file:"):
+        return {}
+    return {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
 
 
-def part_files(folder: SharedPath) -> list[SharedPath]:
-    """The files that Spark wrote to a folder, in the order of its tasks."""
-    names = [name for name in folder.file_names() if name.startswith("part-")]
-    return [folder / name for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
+def _read_files(
+    folder: SharedPath, files: list[str], shape: StructType, names: DeliveryNames | ReportNames
+) -> DataFrame:
+    """The rows of published files, each with the name of its `_file`."""
+    if not files:
+        return schemas.no_rows(folder.spark, schemas.schema(*shape, _file=schemas.TEXT))
+    reader = folder.spark.read.schema(shape).options(**_READ_OPTIONS)
+    rows = reader.csv(folder.exactly(files), multiLine=names.allows_line_breaks)
+    parent = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+    return rows.withColumn("_file", decoded_file_name(parent))
 
 
 def _stem(group: str | None) -> str:

@@ -25,17 +25,18 @@ class Dataset:
         self.spark = spark
         self.folder = SharedPath(spark, folder)
         books = Books(spark, folder)
-        self._books = books if books.exist() else None
-
-    def working_books(self) -> Books:
-        """The folder's books or else new ones that start from its tables, which never change."""
-        return self._books or Books(self.spark, work_folder(self.spark, "books"), self.folder)
+        self._holds_books = books.exist()
+        # Without books of its own, the folder's tables are the opening rows of new ones.
+        fresh = None if self._holds_books else Books(spark, work_folder(spark, "books"), folder)
+        self.books = fresh or books
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.folder.glob(f"{name}.parquet"))
 
     def _stored(self, spec: TableSpec) -> DataFrame:
-        return self._books.table(spec).read() if self._books else self._read(spec.name, spec.schema)
+        if self._holds_books:
+            return self.books.table(spec).read()
+        return self._read(spec.name, spec.schema)
 
     @property
     def system(self) -> DataFrame:
@@ -47,7 +48,7 @@ class Dataset:
 
     @property
     def pair_map(self) -> DataFrame:
-        return self._stored(PAIR_MAP)
+        return self._stored(PAIR_MAP).select(schemas.RECONCILIATION_MAP.names)
 
     @property
     def system_lines(self) -> DataFrame:

@@ -1,8 +1,8 @@
 """Names and small control files on any file system Spark can reach. No rows pass through here."""
 
+import os
 import re
 from collections.abc import Iterable
-from os import PathLike
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -27,6 +27,10 @@ class SharedPath:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def parent(self) -> "SharedPath":
+        return SharedPath(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+
     @property
     def qualified(self) -> str:
         """This path with its scheme, so that it means the same on every machine."""
@@ -39,6 +43,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -55,11 +62,8 @@ class SharedPath:
         """Paths for Spark's readers that match just these names within this folder."""
         return [self.glob(_literal(name)) for name in names]
 
-    def file_names(self) -> list[str]:
-        """The files directly in this folder, in byte order; none if it doesn't exist."""
-        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isFile())
-
     def names(self) -> list[str]:
+        """What lies directly in this folder, in byte order; nothing if it doesn't exist."""
         return sorted(entry.getPath().getName() for entry in self._entries())
 
     def folder_names(self) -> list[str]:
@@ -88,21 +92,33 @@ class SharedPath:
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 
-    def move_to(self, target: "SharedPath", editable: bool = False) -> None:
-        """Rename to `target`, which must not exist yet.
-
-        On a local disk an `editable` file leaves behind the hidden checksum that would make it
-        unreadable to Spark once someone has corrected it.
-        """
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename to `target`, which must not exist yet."""
         if target.exists():
             raise FileExistsError(str(target))
         self._fs.mkdirs(target._path.getParent())
-        bare = editable and self._fs.getUri().getScheme() == "file"
-        if not (self._fs.getRawFileSystem() if bare else self._fs).rename(self._path, target._path):
+        if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
-
-Location = str | PathLike | SharedPath
+    def create_once(self, text: str) -> bool:
+        """Make this file appear whole. Of several jobs that try, only one is told it succeeded."""
+        with OwnFolder(self.parent, "_draft") as own:
+            draft = own / self.name
+            draft.write_text(text)
+            try:
+                if self.qualified.startswith("file:"):
+                    # On a local disk a rename would replace the winner's file; a link doesn't.
+                    os.link(*(path.qualified.removeprefix("file:") for path in (draft, self)))
+                else:
+                    draft.move_to(self)
+            except OSError:
+                if self.exists():
+                    return False
+                raise
+        return True
+
+
+Location = str | os.PathLike | SharedPath
 
 
 class OwnFolder(SharedPath):

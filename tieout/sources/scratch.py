@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tieout.sources.paths import OwnFolder, SharedPath
 
@@ -48,6 +48,12 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     return save(rows, scratch_folder(session or rows.sparkSession))
 
 
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, and the named aggregates of the rows, which are taken as they are written."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *measures)), observation.get
+
+
 def scratch_folder(spark: SparkSession) -> SharedPath:
     """A fresh path that goes when the application or the enclosing `scratch_scope` ends."""
     scratch = _scoped_scratch.get() or OwnFolder(shared_folder(spark), "scratch").remove_at_exit()

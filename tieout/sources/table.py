@@ -1,223 +1,167 @@
-"""A keyed Parquet table whose changes take effect wholly or not at all.
+"""A Parquet table as a list of folders, each with rows of a single partition.
 
-Plain Parquet can neither update rows nor make a many-file write visible at once. So each change is
-written to a folder of its own and counts only once a small numbered manifest names that folder.
-A stopped job leaves at worst a folder nobody reads, and a change costs its own size, not the
-table's. Nothing is overwritten or deleted.
-
-    <table>/data-<id>/change=added/          new rows
-    <table>/data-<id>/change=withdrawn/      rows that no longer hold
-    <table>/_versions/000000/00000007.json   the folders that make up version 7
+Folders never change. Adding rows writes new ones, and removing rows swaps the folders of just the
+partitions concerned. Either gives a new `Table`, which counts once the books commit it.
 """
 
-import json
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import chain
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout import schemas
-from tieout.operators.joins import narrowed
+from tieout.operators.joins import join_null_safe, lookup, narrowed
+from tieout.operators.sizes import source_bytes
 from tieout.sources.paths import SharedPath
+from tieout.sources.scratch import materialize_measured
 
 WEIGHT = "weight"
-_ADDED, _WITHDRAWN = "change=added", "change=withdrawn"
-_VERSIONS = "_versions"
-
-
-class ConcurrentCommit(RuntimeError):
-    """Another job changed the table after this one opened it; open it again and repeat the job."""
-
-
-class Step(NamedTuple):
-    """Names a change that may be attempted again after a stop, such as one batch of a stream."""
-
-    writer: str
-    number: int
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and shape. Files are sorted by `cluster_by`, so filters on it skip data."""
+    """A table's name and shape.
+
+    `partition_by` is an SQL expression with a value per run, day or month. Files are sorted by
+    `cluster_by`, so that filters on it skip data.
+    """
 
     name: str
     schema: StructType
     key: Sequence[str]
+    partition_by: str = "null"
     cluster_by: Sequence[str] = ()
 
 
-class Table:
-    """The table at `folder` as of its opening, plus this object's own commits.
+class Part(NamedTuple):
+    """A folder of the table, the job that wrote it, and how often its rows have been merged."""
 
-    `base` names existing Parquet data that a new table starts from without copying or changing
-    it. Every method that changes the table does nothing if its `step` has been committed before.
-    """
+    path: str
+    partition: str | None
+    writer: str
+    merges: int
 
-    def __init__(self, folder: SharedPath, spec: TableSpec, base: str | None = None):
-        self.folder, self.schema = folder, spec.schema
-        self.key, self.cluster_by = list(spec.key), list(spec.cluster_by)
-        self._manifest = _latest_manifest(folder) or {
-            "version": 0,
-            "schema": self.schema.jsonValue(),
-            "key": self.key,
-            "cluster_by": self.cluster_by,
-            "base": base,
-            "folders": [],
-            "steps": {},
-            "note": None,
-        }
-
-    @classmethod
-    def found_at(cls, folder: SharedPath) -> "Table | None":
-        """The table that was committed to `folder`, whatever its shape."""
-        if not (manifest := _latest_manifest(folder)):
-            return None
-        schema = StructType.fromJson(manifest["schema"])
-        return cls(folder, TableSpec(folder.name, schema, manifest["key"], manifest["cluster_by"]))
 
-    @property
-    def version(self) -> int:
-        return self._manifest["version"]
+@dataclass(frozen=True)
+class Table:
+    """One state of a table. `base` names outside Parquet data that it started from, uncopied."""
 
-    @property
-    def note(self) -> str | None:
-        """The latest text a job committed along with its rows."""
-        return self._manifest["note"]
+    folder: SharedPath
+    spec: TableSpec
+    base: str | None = None
+    parts: tuple[Part, ...] = ()
+    note: str | None = None
+    version: int = 0
 
-    def read(self, with_writer: bool = False) -> DataFrame:
-        """The current rows. The result keeps showing this version whatever is committed later.
+    @property
+    def partitions(self) -> set[str | None]:
+        """The partition values, as text, that have rows apart from those in the base."""
+        return {part.partition for part in self.parts}
 
-        `with_writer` adds `writer`: that of the step which added the row, else empty text.
-        """
-        folders = self._manifest["folders"]
-        rows = self._scan(folders, _ADDED)
-        if self._manifest["base"]:
-            base = self.folder.spark.read.schema(self.schema).parquet(self._manifest["base"])
-            rows = base.withColumns({"_version": F.lit(0), "writer": F.lit("")}).unionByName(rows)
-        if any(folder.endswith(_WITHDRAWN) for folder in folders):
-            gone = self._scan(folders, _WITHDRAWN).alias("gone")
-            same_key = [F.col(f"kept.{key}").eqNullSafe(F.col(f"gone.{key}")) for key in self.key]
-            later = F.col("gone._version") > F.col("kept._version")
-            rows = rows.alias("kept").join(gone, [*same_key, later], "left_anti")
-        return rows.select(*self.schema.names, *(["writer"] if with_writer else []))
-
-    def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add rows whose keys the table lacks."""
-        self.commit(rows.withColumn(WEIGHT, F.lit(1)), step)
-
-    def upsert(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add rows, each in place of the stored row of its key, which must not be null.
-
-        Unchanged rows aren't written.
-        """
-        new, row = self._typed(rows), F.struct(*self.schema.names)
-        stored = narrowed(self.read(), new, self.key).select(*self.key, row.alias("_old"))
-        both = new.select(*self.key, row.alias("_new")).join(stored, self.key, "left")
-        changes = F.array(
-            F.col("_new").withField(WEIGHT, F.lit(1)), F.col("_old").withField(WEIGHT, F.lit(-1))
-        )
-        changed = both.where(~F.col("_new").eqNullSafe(F.col("_old")))
-        self.commit(changed.select(F.inline(changes)), step)
+    @property
+    def partition(self) -> Column:
+        return F.expr(self.spec.partition_by).cast("string")
 
-    def restate(
-        self, before: DataFrame, after: DataFrame, step: Step | None = None, note: str | None = None
-    ) -> None:
-        """Replace the table's rows `before` by `after`. Rows that are in both aren't written."""
-        added = self._typed(after).withColumn(WEIGHT, F.lit(1))
-        withdrawn = self._typed(before).withColumn(WEIGHT, F.lit(-1))
-        both = added.unionByName(withdrawn).groupBy(*self.schema.names)
-        self.commit(both.agg(F.sum(WEIGHT).alias(WEIGHT)), step, note)
-
-    def commit(self, changes: DataFrame, step: Step | None = None, note: str | None = None) -> None:
-        """Add the rows of `weight` 1 and withdraw those of weight -1, all at once."""
-        if step and self.has_committed(step):
-            return
-        writer = F.lit(step.writer if step else "").alias("writer")
-        written = self._write(self._typed(changes.where(F.col(WEIGHT) != 0), WEIGHT, writer))
-        update = {"folders": self._manifest["folders"] + written, "note": note or self.note}
-        if step:
-            done = {"number": step.number, "folders": written}
-            update["steps"] = self._manifest["steps"] | {step.writer: done}
-        if written or step or note or self.version == 0:
-            self.publish(update)
-
-    def next_step(self, writer: str) -> Step:
-        """A step that was never committed, for a change that only needs its rows signed."""
-        return Step(writer, self.version + 1)
-
-    def has_committed(self, step: Step) -> bool:
-        done = self._manifest["steps"].get(step.writer)
-        return done is not None and done["number"] >= step.number
-
-    def last_changes(self, writer: str) -> DataFrame:
-        """The rows, with their `weight`, that the writer's latest step added and withdrew."""
-        folders = self._manifest["steps"][writer]["folders"]
-        added = self._scan(folders, _ADDED).withColumn(WEIGHT, F.lit(1))
-        withdrawn = self._scan(folders, _WITHDRAWN).withColumn(WEIGHT, F.lit(-1))
-        return added.unionByName(withdrawn).select(*self.schema.names, WEIGHT)
-
-    def compact(self) -> None:
-        """Write the current rows anew, so that reading no longer combines many changes."""
-        rows = self.read(with_writer=True).withColumn(WEIGHT, F.lit(1))
-        written = self._write(rows.repartitionByRange(*self.cluster_by, *self.key))
-        self.publish({"base": None, "folders": written})
-
-    def unused_folders(self) -> list[SharedPath]:
-        """The data that only older versions or stopped jobs refer to. Ask while no job writes."""
-        steps = (done["folders"] for done in self._manifest["steps"].values())
-        used = {folder.split("/")[0] for folder in chain(self._manifest["folders"], *steps)}
-        names = set(self.folder.folder_names()) - used
-        return [self.folder / name for name in sorted(names) if name.startswith("data-")]
-
-    def publish(self, update: dict) -> None:
-        """Make written folders count, by the single rename that creates the next manifest."""
-        manifest = self._manifest | update | {"version": self.version + 1}
-        draft = self.folder.unique_child("_draft")
-        draft.write_text(json.dumps(manifest, indent=1))
-        try:
-            draft.move_to(_manifest_path(self.folder, manifest["version"]))
-        except FileExistsError:
-            raise ConcurrentCommit(f"{self.folder} has changed since it was opened") from None
-        self._manifest = manifest
-
-    def _typed(self, rows: DataFrame, *extra: str | Column) -> DataFrame:
-        return rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema), *extra)
-
-    def _scan(self, folders: Sequence[str], change: str) -> DataFrame:
-        stored = schemas.schema(*self.schema, writer=schemas.TEXT, _version=schemas.COUNT)
-        paths = self.folder.exactly(folder for folder in folders if folder.endswith(change))
+    def read(self) -> DataFrame:
+        paths = [*filter(None, [self.base]), *self.folder.exactly(part.path for part in self.parts)]
         if not paths:
-            return schemas.no_rows(self.folder.spark, stored)
-        return self.folder.spark.read.schema(stored).parquet(*paths)
-
-    def _write(self, changes: DataFrame) -> list[str]:
-        target = self.folder.unique_child("data")
+            return schemas.no_rows(self.folder.spark, self.spec.schema)
+        return self.folder.spark.read.schema(self.spec.schema).parquet(*paths)
+
+    def holding(self, partitions: Collection[str | None]) -> "Table":
+        """Only the folders that can hold rows of these partitions. The base can hold any."""
+        return replace(self, parts=tuple(p for p in self.parts if p.partition in partitions))
+
+    def written_by(self, writer: str) -> "Table":
+        return replace(self, base=None, parts=tuple(p for p in self.parts if p.writer == writer))
+
+    def apart_from(self, other: "Table") -> "Table":
+        """Only the folders that `other`, a selection or another state of this table, lacks."""
+        theirs, base = set(other.parts), None if other.base else self.base
+        return replace(self, base=base, parts=tuple(p for p in self.parts if p not in theirs))
+
+    def rows_like(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the key of one of `rows`, whose keys must differ."""
+        key = self.spec.key
+        return join_null_safe(narrowed(self.read(), rows, key), rows.select(key), key, "left_semi")
+
+    def appended(self, rows: DataFrame, writer: str = "", merges: int = 0) -> "Table":
+        """The table with `rows` too, whose keys it must lack."""
+        target, seen = self.folder.unique_child("data"), Observation()
+        # A hash makes a folder name of any value.
+        label = F.concat_ws("", F.md5(self.partition)).alias("part")
         (
-            changes.select(
-                *self.schema.names,
-                "writer",
-                F.lit(self.version + 1).cast(schemas.COUNT).alias("_version"),
-                F.when(F.col(WEIGHT) > 0, "added").otherwise("withdrawn").alias("change"),
-            )
-            .sortWithinPartitions("change", *self.cluster_by)
-            .write.partitionBy("change")
+            self._typed(rows)
+            .withColumn("part", label)
+            .observe(seen, F.collect_set(F.struct("part", self.partition)).alias("labels"))
+            .sortWithinPartitions("part", *self.spec.cluster_by)
+            .write.partitionBy("part")
             .parquet(str(target))
         )
-        return [f"{target.name}/{name}" for name in target.folder_names()]
-
+        names = target.folder_names()
+        values = {f"part={label}": value for label, value in seen.get["labels"]} if names else {}
+        added = (Part(f"{target.name}/{name}", values.get(name), writer, merges) for name in names)
+        return replace(self, parts=(*self.parts, *added))
+
+    def swapped(self, old: "Table", change: Callable[[DataFrame], DataFrame]) -> "Table":
+        """The table with the folders of its selection `old` replaced by a `change` of them."""
+        table = self.apart_from(old)
+        for writer in sorted({part.writer for part in old.parts}):
+            table = table.appended(change(old.written_by(writer).read()), writer)
+        return table.appended(change(replace(old, parts=()).read())) if old.base else table
+
+    def without(
+        self, rows: DataFrame, partitions: Collection[str | None], writer: str | None = None
+    ) -> "Table":
+        """The table without these `rows` of it, which `writer` put into these `partitions`."""
+        if not partitions:
+            return self
+        key = self.spec.key
+        touched = (self.written_by(writer) if writer else self).holding(partitions)
+        if touched.base and touched.parts and self.holding([]).rows_like(rows).isEmpty():
+            touched = replace(touched, base=None)
+        return self.swapped(touched, lambda old: lookup(old, rows.select(key), key, "left_anti"))
+
+    def located(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, set]:
+        """`rows`, materialized, and the partitions of all of them or of those `where` it holds."""
+        value = F.struct(self.partition)
+        found = F.collect_set(value if where is None else F.when(where, value)).alias("found")
+        stored, measured = materialize_measured(rows, found)
+        return stored, {partition for (partition,) in measured["found"]}
+
+    def restated(self, before: DataFrame, after: DataFrame, writer: str = "") -> "Table":
+        """The table with its rows `before` replaced by `after`. Rows in both aren't touched."""
+        if not source_bytes(before):
+            return self.appended(after, writer)
+        added = self._typed(after).withColumn(WEIGHT, F.lit(1))
+        both = added.union(self._typed(before).withColumn(WEIGHT, F.lit(-1)))
+        weighed = both.groupBy(self.spec.schema.names).agg(F.sum(WEIGHT).alias(WEIGHT))
+        goes = F.col(WEIGHT) < 0
+        changes, losing = self.located(weighed.where(F.col(WEIGHT) != 0), where=goes)
+        return self.without(changes.where(goes), losing).appended(changes.where(~goes), writer)
 
-def _manifest_path(folder: SharedPath, version: int) -> SharedPath:
-    """Manifests are filed by the hundred, so that finding a stream's latest lists few names."""
-    return folder / f"{_VERSIONS}/{version // 100:06d}/{version:08d}.json"
+    def upserted(self, rows: DataFrame) -> "Table":
+        """The table with `rows`, each in place of the stored row of its key."""
+        return self.restated(self.rows_like(rows), rows)
 
+    def compacted(self, at_least: int, writer: str | None = None) -> "Table":
+        """Merge wherever `at_least` folders agree in partition, writer and number of merges.
 
-def _latest_manifest(folder: SharedPath) -> dict | None:
-    for hundred in reversed((folder / _VERSIONS).folder_names()):
-        filed = folder / f"{_VERSIONS}/{hundred}"
-        if names := filed.file_names():
-            return json.loads((filed / names[-1]).read_text())
-    return None
+        A row is so copied once each time its partition grows by that factor. The base stays.
+        """
+        alike, table = defaultdict(list), self
+        for part in self.parts if writer is None else self.written_by(writer).parts:
+            alike[part._replace(path="")].append(part)
+        for kind, parts in alike.items():
+            if len(parts) >= at_least:
+                old = replace(self, base=None, parts=tuple(parts))
+                rows = old.read().hint("rebalance")
+                table = table.apart_from(old).appended(rows, kind.writer, kind.merges + 1)
+        return table
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.spec.schema))

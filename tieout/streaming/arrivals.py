@@ -15,14 +15,13 @@ from tieout import schemas
 from tieout.plans.importing import BANK_ORDER, normalized
 from tieout.plans.items import bank_items, is_system, system_items
 from tieout.sources.books import Books
-from tieout.sources.scratch import materialize
-from tieout.sources.table import Step, Table, TableSpec
+from tieout.sources.table import WEIGHT, Table, TableSpec
 from tieout.streaming.runner import StreamJob
 
 KEY = ["side", "id"]
 TURN = schemas.schema(*(schemas.BANK_FEED[name] for name in BANK_ORDER))
 ARRIVAL = schemas.schema(*schemas.ITEMS, turn=TURN)
-KEPT_ITEMS = TableSpec("items", ARRIVAL, KEY, ["day", "file"])
+KEPT_ITEMS = TableSpec("items", ARRIVAL, KEY, "day", ["file"])
 
 
 def system_arrivals(feed: DataFrame) -> DataFrame:
@@ -66,17 +65,26 @@ class Winners:
     last_statement_day: date | None
 
     @classmethod
-    def of(cls, books: Books, batch: DataFrame) -> "Winners":
-        """Read a batch of `first_arrivals` exactly once, as its state update requires."""
-        stored = materialize(batch, books.spark)
-        displace, last_day = stored.agg(
+    def of(cls, batch: DataFrame) -> "Winners":
+        """Those of a batch of `first_arrivals`."""
+        displace, last_day = batch.agg(
             F.bool_or(F.col("won") & F.col("known")), F.max(F.when(~is_system(), F.col("last_day")))
         ).first()
-        return cls(stored.where("won").select(ARRIVAL.names), bool(displace), last_day)
+        return cls(batch.where("won").select(ARRIVAL.names), bool(displace), last_day)
 
-    def store(self, rows: DataFrame, table: Table, step: Step) -> None:
-        """Commit `rows` made from the items to a table that holds the earlier winners."""
-        (table.upsert if self.displace_others else table.append)(rows, step)
+
+@dataclass(frozen=True)
+class Changes:
+    """What a batch does to a view's items.
+
+    `items` now count (`weight` 1) or no longer do (-1), and lie on `days`. `kept` has all that
+    count from now on.
+    """
+
+    items: DataFrame
+    days: set[str | None]
+    kept: Table
+    last_statement_day: date | None
 
 
 class LiveView(StreamJob):
@@ -87,8 +95,8 @@ class LiveView(StreamJob):
     def __init__(self, books: Books, arrivals: DataFrame):
         super().__init__(books, first_arrivals(arrivals))
 
-    def update(self, changes: DataFrame, winners: Winners, step: Step) -> None:
-        """Follow the `changes`: items that now count (`weight` 1) and that no longer do (-1)."""
+    def follow(self, changes: Changes) -> list[Table]:
+        """The new states of the derived tables."""
         raise NotImplementedError
 
     def admit(self, items: DataFrame) -> DataFrame:
@@ -98,10 +106,18 @@ class LiveView(StreamJob):
     def own_table(self, spec: TableSpec) -> Table:
         return self.books.table(replace(spec, name=f"{self.name}_{spec.name}"))
 
-    def process(self, batch: DataFrame, step: Step) -> None:
-        winners, kept = Winners.of(self.books, batch), self.own_table(KEPT_ITEMS)
-        winners.store(self.admit(winners.items), kept, step)
-        self.update(kept.last_changes(self.name), winners, step)
+    def process(self, batch: DataFrame) -> list[Table]:
+        winners, before = Winners.of(batch), self.own_table(KEPT_ITEMS)
+        displaced, days = schemas.no_rows(self.books.spark, ARRIVAL), set()
+        if winners.displace_others:
+            displaced, days = before.located(before.rows_like(winners.items))
+        rest = before.without(displaced, days)
+        kept = rest.appended(self.admit(winners.items).hint("rebalance", "day"), self.name)
+        added = kept.apart_from(rest)
+        items = added.read().withColumn(WEIGHT, F.lit(1))
+        items = items.unionByName(displaced.withColumn(WEIGHT, F.lit(-1)))
+        changes = Changes(items, days | added.partitions, kept, winners.last_statement_day)
+        return [kept, *self.follow(changes)]
 
     def result(self) -> DataFrame:
         return self.books.table(self.output).read()

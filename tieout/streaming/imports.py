@@ -1,24 +1,25 @@
 """Continuous imports into the ledger and the bank table.
 
 A row that some other job stored never changes. A row that the stream itself stored gives way when
-an earlier delivery of its key turns up, as if the two had arrived in order.
+an earlier delivery of its key turns up, as if the two had arrived in order. Only then is anything
+rewritten; otherwise a batch scans the stored keys once and appends.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.names import CSV_SUFFIX
 from tieout.operators.firsts import first_per_key
 from tieout.operators.joins import narrowed
-from tieout.plans.importing import SYSTEM_ORDER, sound_rows
+from tieout.plans.importing import SYSTEM_ORDER, quarantined, sound_rows
 from tieout.plans.items import as_statements
-from tieout.schemas import SYSTEM
-from tieout.sources.books import LEDGER, QUARANTINE, STATEMENTS, Books
-from tieout.sources.csv_in import SYSTEM_LAYOUT, bad_lines, parse_scanned, scan_text
-from tieout.sources.dataset import NEVER_TOO_OLD
+from tieout.schemas import TEXT, schema
+from tieout.sources.books import LEDGER, STATEMENTS, Books
+from tieout.sources.csv_in import SYSTEM_LAYOUT, Delivery
 from tieout.sources.paths import SharedPath
-from tieout.sources.table import Step
+from tieout.sources.scratch import materialize_measured
+from tieout.sources.table import Table, TableSpec
 from tieout.streaming.arrivals import Winners, bank_arrivals, first_arrivals
+from tieout.streaming.csv_folder import csv_names
 from tieout.streaming.runner import StreamJob
 
 
@@ -26,23 +27,35 @@ class SystemFileImport(StreamJob):
     """Watches a folder of system CSV files. Each must appear whole, and is read only once."""
 
     name = "system_file_import"
+    seen = TableSpec(f"{name}_seen", schema(filename=TEXT), ["filename"])
 
     def __init__(self, books: Books, folder: SharedPath):
-        reader = books.spark.readStream.option("maxFileAge", NEVER_TOO_OLD)
-        super().__init__(books, scan_text(reader, folder.glob(f"*{CSV_SUFFIX}")))
-
-    def process(self, batch: DataFrame, step: Step) -> None:
-        lines = parse_scanned(self.books.spark, batch, SYSTEM_LAYOUT)
-        self.books.table(QUARANTINE[SYSTEM]).upsert(bad_lines(lines, SYSTEM_LAYOUT), step)
-
-        rows, ledger = sound_rows(lines), self.books.table(LEDGER)
-        firsts = first_per_key(rows, "trxid", SYSTEM_ORDER)
-        holders = narrowed(ledger.read(with_writer=True), rows, ledger.key).select(
-            "trxid", "writer", F.col("filename").alias("held_by")
+        super().__init__(books, csv_names(folder))
+        self.folder = folder
+
+    def process(self, batch: DataFrame) -> list[Table]:
+        seen = self.books.table(self.seen)
+        new = batch.join(seen.read(), "filename", "left_anti")
+        files = Delivery(self.books.spark, self.folder, only={name for (name,) in new.collect()})
+        lines = files.lines(SYSTEM_LAYOUT)
+        return [
+            self._with_rows(self.books.table(LEDGER), sound_rows(lines)),
+            quarantined(self.books, files, lines),
+            seen.appended(new, self.name),
+        ]
+
+    def _with_rows(self, ledger: Table, rows: DataFrame) -> Table:
+        own = ledger.written_by(self.name)
+        own_keys = own.read().select("trxid", F.col("filename").alias("own_file"))
+        stored = ledger.apart_from(own).read().select("trxid").unionByName(own_keys, True)
+        holders = narrowed(stored, rows, ["trxid"]).withColumn("is_held", F.lit(True))
+        firsts = first_per_key(rows, "trxid", SYSTEM_ORDER).join(holders, "trxid", "left")
+        winners, measured = materialize_measured(
+            firsts.where(F.isnull("is_held") | (F.col("filename") < F.col("own_file"))),
+            F.collect_set("own_file").alias("losing"),
         )
-        earlier = (F.col("writer") == self.name) & (F.col("filename") < F.col("held_by"))
-        winners = firsts.join(holders, "trxid", "left").where(F.isnull("writer") | earlier)
-        ledger.upsert(winners, step)
+        rest = ledger.without(winners.where("is_held"), measured["losing"], writer=self.name)
+        return rest.appended(winners, self.name)
 
     def result(self) -> DataFrame:
         return self.books.system
@@ -56,12 +69,13 @@ class BankFeedImport(StreamJob):
     def __init__(self, books: Books, feed: DataFrame):
         super().__init__(books, first_arrivals(bank_arrivals(feed)))
 
-    def process(self, batch: DataFrame, step: Step) -> None:
-        winners, statements = Winners.of(self.books, batch), self.books.table(STATEMENTS)
-        rows = as_statements(winners.items)
-        others = statements.read(with_writer=True).where(F.col("writer") != self.name)
-        settled = narrowed(others, rows, statements.key)
-        winners.store(rows.join(settled, statements.key, "left_anti"), statements, step)
+    def process(self, batch: DataFrame) -> list[Table]:
+        winners, statements = Winners.of(batch), self.books.table(STATEMENTS)
+        rows, own = as_statements(winners.items), statements.written_by(self.name)
+        settled = narrowed(statements.apart_from(own).read(), rows, STATEMENTS.key)
+        if winners.displace_others:
+            statements = statements.without(*own.located(own.rows_like(rows)), writer=self.name)
+        return [statements.appended(rows.join(settled, STATEMENTS.key, "left_anti"), self.name)]
 
     def result(self) -> DataFrame:
         return self.books.bank

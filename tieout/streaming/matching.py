@@ -1,7 +1,10 @@
 """Live pairing. A new row can shift every pair of its cell but no other, so each batch pairs the
-cells it touches again and stores only the difference.
+cells it touches again. It opens only their days, and rewrites a day only if that loses a row.
 """
 
+from dataclasses import replace
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,28 +12,28 @@ from tieout.operators.joins import Touched, narrowed
 from tieout.plans.items import LOT, all_items, open_transactions, paired
 from tieout.schemas import CELLS, DAY, ITEMS, MONEY, RECONCILIATION_MAP, TEXT, schema
 from tieout.sources.books import Books
-from tieout.sources.table import Step, TableSpec
-from tieout.streaming.arrivals import KEPT_ITEMS, LiveView, Winners, bank_arrivals, system_arrivals
+from tieout.sources.table import Table, TableSpec
+from tieout.streaming.arrivals import Changes, LiveView, bank_arrivals, system_arrivals
 
 
-def _touched_cells(changes: DataFrame) -> Touched:
-    """The tables are clustered by day, so it leads the keys by which they are searched."""
-    return Touched(changes, ["day", "file"], finer=["type", "amount"])
+def _touched_cells(changes: Changes) -> Touched:
+    return Touched(changes.items, ["day", "file"], finer=["type", "amount"])
 
 
 class LivePairs(LiveView):
     """The exact pairs of everything that has arrived on both feeds."""
 
     name = "live_pairs"
-    output = TableSpec(name, schema(*RECONCILIATION_MAP, *CELLS), ["trxid"], ["day"])
+    output = TableSpec(name, schema(*RECONCILIATION_MAP, *CELLS), ["trxid"], "day")
 
     def __init__(self, books: Books, system_feed: DataFrame, bank_feed: DataFrame):
         super().__init__(books, system_arrivals(system_feed).unionByName(bank_arrivals(bank_feed)))
 
-    def update(self, changes: DataFrame, winners: Winners, step: Step) -> None:
+    def follow(self, changes: Changes) -> list[Table]:
         pairs, touched = self.books.table(self.output), _touched_cells(changes)
-        items = touched.rows_of(self.own_table(KEPT_ITEMS).read())
-        pairs.restate(touched.rows_of(pairs.read()), paired(items), step)
+        items = touched.rows_of(changes.kept.holding(changes.days).read())
+        before = touched.rows_of(pairs.holding(changes.days).read())
+        return [pairs.restated(before, paired(items), self.name)]
 
 
 class OverdueAlerts(LiveView):
@@ -40,7 +43,7 @@ class OverdueAlerts(LiveView):
     """
 
     name = "overdue_alerts"
-    output = TableSpec(name, schema(*schema(trxid=TEXT), *CELLS), ["trxid"], ["day"])
+    output = TableSpec(name, schema(*schema(trxid=TEXT), *CELLS), ["trxid"], "day")
 
     def __init__(
         self, books: Books, system_feed: DataFrame, bank_feed: DataFrame, grace_days: int = 3
@@ -48,19 +51,24 @@ class OverdueAlerts(LiveView):
         super().__init__(books, system_arrivals(system_feed).unionByName(bank_arrivals(bank_feed)))
         self.grace_days = grace_days
 
-    def update(self, changes: DataFrame, winners: Winners, step: Step) -> None:
-        alerts, kept = self.books.table(self.output), self.own_table(KEPT_ITEMS).read()
-        latest = winners.last_statement_day and winners.last_statement_day.isoformat()
+    def follow(self, changes: Changes) -> list[Table]:
+        alerts, kept = self.books.table(self.output), changes.kept
+        latest = changes.last_statement_day and changes.last_statement_day.isoformat()
         clock = max(filter(None, [alerts.note, latest]), default=None)
-        if clock is None:
-            return
-        due = kept.where(F.col("day") < F.date_sub(F.lit(clock), self.grace_days))
-        was_due = F.col("day") < F.date_sub(F.lit(alerts.note), self.grace_days)
-        fallen_due = due.where(~was_due) if alerts.note else due
+        days = kept.partitions | changes.days
+        were_due = self._due(days, alerts.note)
+        fallen_due = kept.holding(self._due(days, clock) - were_due).read()
         touched = _touched_cells(changes)
-        items = touched.rows_of(due.where(was_due)).unionByName(fallen_due)
+        items = touched.rows_of(kept.holding(were_due & changes.days).read()).union(fallen_due)
         raised = open_transactions(items).withColumnRenamed("id", "trxid")
-        alerts.restate(touched.rows_of(alerts.read()), raised, step, note=clock)
+        before = touched.rows_of(alerts.holding(changes.days).read())
+        return [replace(alerts.restated(before, raised, self.name), note=clock)]
+
+    def _due(self, days: set[str | None], clock: str | None) -> set[str]:
+        if clock is None:
+            return set()
+        first_in_grace = date.fromisoformat(clock) - timedelta(days=self.grace_days)
+        return {day for day in days if day and day < first_in_grace.isoformat()}
 
     def result(self) -> DataFrame:
         alerts = self.books.table(self.output)
@@ -80,9 +88,9 @@ class OpenItemClearing(LiveView):
         name,
         schema(*RECONCILIATION_MAP, day=DAY, type=TEXT, amount=MONEY, reconcilefile=TEXT),
         ["trxid"],
-        ["day"],
+        "day",
     )
-    waiting = TableSpec("waiting", ITEMS, ["id"], ["day"])
+    waiting = TableSpec("waiting", ITEMS, ["id"], "day")
 
     def __init__(self, books: Books, bank_feed: DataFrame):
         super().__init__(books, bank_arrivals(bank_feed))
@@ -92,16 +100,19 @@ class OpenItemClearing(LiveView):
         stored = self.bank.select(F.col("uniqueidentifier").alias("id"))
         return items.join(narrowed(stored, items, ["id"]), "id", "left_anti")
 
-    def update(self, changes: DataFrame, winners: Winners, step: Step) -> None:
+    def follow(self, changes: Changes) -> list[Table]:
         waiting, cleared = self.own_table(self.waiting), self.books.table(self.output)
         if waiting.version == 0:
-            waiting.append(open_transactions(all_items(self.system, self.bank)))
-        touched = Touched(changes, ["day"], finer=["type", "amount"])
-        arrived = self.own_table(KEPT_ITEMS).read()
-        both = arrived.unionByName(waiting.read(), allowMissingColumns=True)
+            opened = open_transactions(all_items(self.system, self.bank))
+            waiting = waiting.appended(opened.hint("rebalance", "day"))
+        touched = Touched(changes.items, ["day"], finer=["type", "amount"])
+        arrived, waited, before = (
+            table.holding(changes.days).read() for table in (changes.kept, waiting, cleared)
+        )
+        both = arrived.unionByName(waited, allowMissingColumns=True)
         pairs = paired(touched.rows_of(both), ["file"], LOT, ["turn", "id"])
         after = pairs.withColumnRenamed("partner_file", "reconcilefile")
-        cleared.restate(touched.rows_of(cleared.read()), after, step)
+        return [waiting, cleared.restated(touched.rows_of(before), after, self.name)]
 
     def result(self) -> DataFrame:
         return super().result().drop("type")

@@ -1,4 +1,4 @@
-"""Running a job over a stream so that each batch changes each table exactly once."""
+"""Running a job over a stream so that each batch changes the books exactly once."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,9 +7,9 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.sources.books import Books
-from tieout.sources.scratch import scratch_scope
-from tieout.sources.table import Step
+from tieout.sources.books import Books, Step
+from tieout.sources.scratch import materialize, scratch_scope
+from tieout.sources.table import Table
 
 # Every key ever seen stays in the state, so it belongs on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -24,17 +24,18 @@ class StreamJob:
     """A stream and what to do with each of its batches.
 
     The checkpoint lies in the books under the job's `name` and belongs with their tables. After a
-    stop Spark repeats the last batch, and tables that already have its `Step` ignore it.
+    stop Spark repeats the last batch, which is skipped if the books already have its `Step`.
     """
 
     name: ClassVar[str]
-    # Each batch adds small files to the job's tables; after this many, they are merged.
-    compact_every = 250
+    # Each batch adds small folders to the partitions it touches; so many of them are merged.
+    compact_every = 16
 
     def __init__(self, books: Books, stream: DataFrame):
         self.books, self.stream = books, stream
 
-    def process(self, batch: DataFrame, step: Step) -> None:
+    def process(self, batch: DataFrame) -> list[Table]:
+        """The new states of the tables that a materialized batch changes."""
         raise NotImplementedError
 
     def result(self) -> DataFrame:
@@ -47,11 +48,12 @@ class StreamJob:
         def on_batch(batch: DataFrame, number: int) -> None:
             step = Step(self.name, number)
             with scratch_scope(self.books.spark):
-                self.process(batch, step)
-            if (number + 1) % self.compact_every == 0:
-                for table in self.books.tables().values():
-                    if table.has_committed(step):
-                        table.compact()
+                # The state store needs every batch read exactly once, a repeated one too.
+                rows = materialize(batch, self.books.spark)
+                if not self.books.has_committed(step):
+                    changed = self.process(rows)
+                    merged = (table.compacted(self.compact_every, self.name) for table in changed)
+                    self.books.commit(*merged, step=step)
 
         writer = (
             self.stream.writeStream.outputMode("update")

@@ -1,6 +1,6 @@
 """Live totals. A batch adds its own sums to the stored ones and never rereads earlier items."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.money import sum_or_zero
@@ -10,8 +10,8 @@ from tieout.plans.items import CELL, is_system
 from tieout.plans.summary import summarize_cells
 from tieout.schemas import CELLS, COUNT, CREDIT, DAY, DEBIT, SUMMARY, TEXT, TIME, TOTAL, schema
 from tieout.sources.books import Books
-from tieout.sources.table import WEIGHT, Step, Table, TableSpec
-from tieout.streaming.arrivals import LiveView, Winners, bank_arrivals, system_arrivals
+from tieout.sources.table import WEIGHT, Table, TableSpec
+from tieout.streaming.arrivals import Changes, LiveView, bank_arrivals, system_arrivals
 
 
 class HourlyTotals(LiveView):
@@ -28,55 +28,70 @@ class HourlyTotals(LiveView):
             other_rows=COUNT,
         ),
         key=["hour_start"],
+        partition_by="trunc(hour_start, 'month')",
     )
 
     def __init__(self, books: Books, system_feed: DataFrame):
         super().__init__(books, system_arrivals(system_feed))
 
-    def update(self, changes: DataFrame, winners: Winners, step: Step) -> None:
+    def follow(self, changes: Changes) -> list[Table]:
         kind, weight = F.col("type"), F.col(WEIGHT)
-        effects = changes.where(F.col("transactiontime").isNotNull()).select(
+        effects = changes.items.where(F.col("transactiontime").isNotNull()).select(
             hour_start(F.col("transactiontime")).alias("hour_start"),
             weight.alias("transactions"),
             F.when(kind == DEBIT, F.col("amount") * weight).alias("debit_amount"),
             F.when(kind == CREDIT, F.col("amount") * weight).alias("credit_amount"),
             F.when(kind.isin(DEBIT, CREDIT), 0).otherwise(weight).alias("other_rows"),
         )
-        _add_up(self.books.table(self.output), effects, F.col("transactions") > 0, step)
+        totals = self.books.table(self.output)
+        touched = totals.holding(_months(changes.days))
+        return [totals.restated(*_added_up(touched, effects, "transactions > 0"), self.name)]
 
 
 class DailySummary(LiveView):
     """The six numbers per system file and day, kept from running counts of each cell's rows."""
 
     name = "daily_summary"
-    output = TableSpec(name, schema(*schema(filename=TEXT, day=DAY), *SUMMARY), ["day", "filename"])
+    output = TableSpec(
+        name,
+        schema(*schema(filename=TEXT, day=DAY), *SUMMARY),
+        key=["day", "filename"],
+        partition_by="trunc(day, 'month')",
+    )
     cells = TableSpec(
         "cells",
         schema(*CELLS, system_rows=COUNT, bank_rows=COUNT),
         key=["day", "file", "type", "amount"],
-        cluster_by=["day"],
+        partition_by="day",
     )
 
     def __init__(self, books: Books, system_feed: DataFrame, bank_feed: DataFrame):
         super().__init__(books, system_arrivals(system_feed).unionByName(bank_arrivals(bank_feed)))
 
-    def update(self, changes: DataFrame, winners: Winners, step: Step) -> None:
+    def follow(self, changes: Changes) -> list[Table]:
         cells, summary = self.own_table(self.cells), self.books.table(self.output)
-        effects = changes.where(F.col("day").isNotNull()).select(
+        effects = changes.items.where(F.col("day").isNotNull()).select(
             *CELL,
             F.when(is_system(), F.col(WEIGHT)).alias("system_rows"),
             F.when(~is_system(), F.col(WEIGHT)).alias("bank_rows"),
         )
-        _add_up(cells, effects, F.col("system_rows") + F.col("bank_rows") > 0, step)
+        counts = _added_up(cells.holding(changes.days), effects, "system_rows + bank_rows > 0")
+        cells = cells.restated(*counts, self.name)
+
+        touched, stored = Touched(effects, ["day", "file"]), summary.holding(_months(changes.days))
+        before = touched.rows_of(stored.read().withColumn("file", F.col("filename")))
+        counted = touched.rows_of(cells.holding(changes.days).read())
+        after = summarize_cells(counted, self.output.key)
+        return [cells, summary.restated(before, after, self.name)]
+
 
-        touched = Touched(effects, ["day", "file"])
-        before = touched.rows_of(summary.read().withColumn("file", F.col("filename")))
-        summary.restate(before, summarize_cells(touched.rows_of(cells.read()), summary.key), step)
+def _months(days: set[str | None]) -> set[str]:
+    return {f"{day[:-2]}01" for day in days if day}
 
 
-def _add_up(table: Table, effects: DataFrame, is_used: Column, step: Step) -> None:
-    """Add `effects` to the table's other columns by key, and drop rows that are no longer used."""
-    sums = [sum_or_zero(F.col(n)).alias(n) for n in table.schema.names if n not in table.key]
-    before = Touched(effects, table.key[:1], finer=table.key[1:]).rows_of(table.read())
-    after = before.unionByName(effects).groupBy(*table.key).agg(*sums)
-    table.restate(before, after.where(is_used), step)
+def _added_up(table: Table, effects: DataFrame, is_used: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that `effects` touch, and those still used once it is added to them by key."""
+    key, names = table.spec.key, table.spec.schema.names
+    sums = [sum_or_zero(F.col(name)).alias(name) for name in names if name not in key]
+    before = Touched(effects, key[:1], finer=key[1:]).rows_of(table.read())
+    return before, before.unionByName(effects).groupBy(*key).agg(*sums).where(is_used)
