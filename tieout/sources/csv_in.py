@@ -175,7 +175,7 @@ class Delivery:
         bad_line = F.when(F.col("reason").isNotNull(), F.make_valid_utf8("line"))
         staged = materialize(parsed.withColumn("line", bad_line))
         splits, measured = materialize_measured(
-            _split_offsets(staged, self._filename(copies)), F.bool_and("sound").alias("sound")
+            _split_offsets(staged, _filename(copies)), F.bool_and("sound").alias("sound")
         )
         numbered = (
             lookup(staged, splits, ["_path", "_split"], "inner")
@@ -205,13 +205,13 @@ class Delivery:
             line.alias("line"),
         )
 
-    def _filename(self, copies: SharedPath) -> Column:
-        """The true name of the file at `_path`, which may be a part of it or one of `copies`."""
-        path = F.regexp_replace(decoded_file_name(F.col("_path")), "^file:/+", "file:/")
-        folders = {folder.qualified for folder in {copies, *self._folders.values()}}
-        is_whole = F.regexp_extract(path, "(?s)(.*)/", 1).isin(*folders)
-        name = F.split_part(path, F.lit("/"), F.when(is_whole, -1).otherwise(-2))
-        return F.when(path.contains(copies.name), decoded_file_name(name)).otherwise(name)
+
+def _filename(copies: SharedPath) -> Column:
+    """The true name of the file at `_path`, which may be a part of it or one of `copies`."""
+    own, parent = (F.split_part("_path", F.lit("/"), F.lit(place)) for place in (-1, -2))
+    is_part = own.startswith(PART_PREFIX) & is_csv(parent)
+    name = decoded_file_name(F.when(is_part, parent).otherwise(own))
+    return F.when(F.col("_path").contains(copies.name), decoded_file_name(name)).otherwise(name)
 
 
 def _csv_files(place: SharedPath) -> tuple[SharedPath, list[str]]:
@@ -260,7 +260,7 @@ def _split_offsets(staged: DataFrame, filename: Column) -> DataFrame:
     file = Window.partitionBy("filename")
     earlier = F.sum("_lines").over(file.orderBy(F.length("_path"), "_path", "_split"))
     # There is a row for each task that read the files, which is little for one more task.
-    named = splits.coalesce(1).withColumn("filename", filename)
+    named = splits.coalesce(1).withColumn("filename", filename).where(is_csv(F.col("filename")))
     return named.select(
         "_path",
         "_split",
