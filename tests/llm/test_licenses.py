@@ -35,7 +35,8 @@ def test_the_filters_lose_no_match(spark, threshold):
     for number, text in enumerate(texts):
         expected = every_block_against_every_template(text, catalog)
         assert list(map(tuple, scanned[number].matches)) == sorted(expected)
-        assert scanned[number].score == max((match[3] for match in expected), default=0)
+        best = max((match[3] for match in expected), default=0)
+        assert scanned[number].score == (1 if scanned[number].n_base else best)
     assert sum(row.score > 0 for row in scanned.values()) > 100
 
 

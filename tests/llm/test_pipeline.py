@@ -7,7 +7,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, documents, odd_documents, prose, table
-from tieout.llm.sentence_pieces import read_model
+from tieout.llm.sentence_pieces import decode, read_model
 from tieout.sources.scratch import materialize
 
 CLEAN = {number: prose(number, 40 if number >= 10 else 8000) for number in range(150)}
@@ -62,5 +62,12 @@ def test_every_stage_takes_odd_rows(spark, folder, name, stage):
         assert len(result) == len(set(result)) == 8
 
 
+def test_broken_utf8_passes_through_every_stage(spark, folder):
+    docs = spark.sql("select 1L as doc_id, string(x'61ff62') as text, 'web' as source")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, folder))
+    assert decode(docs, read_model(spark)).collect() == [(1, "a\ufffdb")]
+
+
 def test_no_rows_pass_through_every_stage(spark, folder):
     assert stage_results(spark, documents(spark, []), folder) == [[]] * 5

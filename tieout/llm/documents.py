@@ -19,8 +19,8 @@ def doc_id() -> Column:
 
 
 def whole_text(name: str = "text") -> Column:
-    """The named column, with null read as the empty text."""
-    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+    """The named column, with null read as the empty text and broken UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
 def text_hash() -> Column:

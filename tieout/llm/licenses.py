@@ -76,8 +76,8 @@ def scan_licenses(docs: DataFrame, catalog: Catalog | None = None) -> DataFrame:
 
     Returns `doc_id`, `n_words`; for the exact phrases `n_base` places, their `first_word` and
     `last_word` (from 0, else null) and `base_labels`; then `labels` with the templates' too, the
-    greatest containment of a match as `score` (0 without one), and the `matches` as blocks of
-    words (`start`, `end`, `label`, `containment`). Labels are sorted and joined by commas.
+    greatest containment as `score` (1 for a phrase, 0 without any label), and the `matches` as
+    blocks of words (`start`, `end`, `label`, `containment`). Labels are sorted and comma-joined.
 
     A null or empty text has no words and no labels. Long texts are scanned whole. Rows that repeat
     or have no id each get their row, templates that tie are all listed, and no rows give no rows.
@@ -101,7 +101,7 @@ def scan_licenses(docs: DataFrame, catalog: Catalog | None = None) -> DataFrame:
         F.array_max("places.word").alias("last_word"),
         _listed(F.col("places.label")).alias("base_labels"),
         _listed(F.concat("places.label", matches["label"])).alias("labels"),
-        F.coalesce(F.array_max("found.containment"), F.lit(0.0)).alias("score"),
+        F.greatest(F.array_max("found.containment"), F.sign(F.size("places"))).alias("score"),
         matches.alias("matches"),
     )
 

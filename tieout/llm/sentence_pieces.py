@@ -60,7 +60,7 @@ def encode(
     A null or empty text has no ids. Every row stands alone, so repeats and null ids need no care.
     Of paths that tie, the one with the longer last piece wins. No rows give no rows.
     """
-    texts = docs.select(*keep, whole_text())
+    texts = docs.select(*keep, whole_text().alias("_text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     added = "ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
 
@@ -81,7 +81,7 @@ def decode(tokens: DataFrame, model: bytes, keep: Sequence[str] = ("doc_id",)) -
     A null list gives the empty text and control ids give nothing. A null id or one outside the
     vocabulary reads as the unknown piece, and bytes that are no UTF-8 as U+FFFD.
     """
-    ids = tokens.select(*keep, F.coalesce(F.col("ids").cast("array<int>"), F.array()))
+    ids = tokens.select(*keep, F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("_ids"))
     shared = tokens.sparkSession.sparkContext.broadcast(model)
 
     def compute(batch: pa.RecordBatch) -> Columns:

@@ -19,7 +19,8 @@ from tieout.llm.batches import Columns, map_partitions, map_slices, run_starts
 from tieout.llm.components import LINKS, component_roots, spanning_stars
 from tieout.llm.documents import ROW_KEY, doc_id, survivors, text_hash, whole_text
 from tieout.operators.joins import lookup
-from tieout.sources.scratch import materialize
+from tieout.operators.sizes import reusable
+from tieout.sources.scratch import materialize, stores_only_result
 
 HASH_SEED = 42
 SHINGLES_PER_STEP = 1 << 15
@@ -56,18 +57,11 @@ def near_duplicates(
     texts = docs.select(doc_id(), text_hash(), whole_text())
     prints = map_slices(texts, fingerprint_batch, "doc_id long, text_hash long, node long")
     prints = materialize(prints)
-    rank = F.struct(F.isnull("doc_id").alias("nameless"), *ROW_KEY)
-    nodes = materialize(prints.groupBy("node").agg(F.min(rank).alias("first")))
-
-    roots = component_roots(hamming_links(nodes.select("node"), radius, max_bucket))
-    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    groups = lookup(rooted.drop("first"), firsts, ["root"], "inner")
-    return lookup(prints, groups, ["node"], "inner").select(
+    return lookup(prints, _first_of_group(prints, radius, max_bucket), ["node"], "inner").select(
         "doc_id",
         F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"),
         F.col("first.doc_id").alias("component_id"),
-        rank.eqNullSafe(F.col("first")).alias("kept"),
+        _rank().eqNullSafe(F.col("first")).alias("kept"),
         "text_hash",
     )
 
@@ -128,6 +122,21 @@ def hamming_links(nodes: DataFrame, radius: int, max_bucket: int = MAX_BUCKET) -
     return map_partitions(gathered, lambda batches: _link_sorted(batches, radius), LINKS).distinct()
 
 
+def _rank() -> Column:
+    return F.struct(F.isnull("doc_id").alias("nameless"), *ROW_KEY)
+
+
+@stores_only_result
+def _first_of_group(prints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
+    """For each distinct fingerprint (`node`), the `_rank` of the `first` row of its group."""
+    nodes = materialize(prints.groupBy("node").agg(F.min(_rank()).alias("first")))
+    roots = component_roots(hamming_links(nodes.select("node"), radius, max_bucket))
+    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = reusable(rooted)
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    return lookup(rooted.drop("first"), firsts, ["root"], "inner").drop("root")
+
+
 def _longs(values: list[int]) -> Column:
     return F.lit(np.array(values, np.int64))
 

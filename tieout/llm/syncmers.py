@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from tieout.llm.batches import Columns, lists_by_row, map_slices, run_starts
@@ -150,7 +150,7 @@ def fingerprint_texts(
     texts count whole. Every row stands alone, so repeats and null ids need no care; where an
     anchor repeats, its occurrences match in order. No rows give no rows.
     """
-    texts = rows.select(*keep, *map(whole_text, ["text", *against]))
+    texts = rows.select(*keep, *_inputs("text", *against))
     compared = StructType.fromDDL(f"fingerprint string, likeness double, spans {_SPANS}")
     schema = texts.schema[: len(keep)].add("fingerprint", "string")
     for name in against:
@@ -174,7 +174,7 @@ def compare_fingerprints(
     pairs: DataFrame, some: str, other: str, keep: Sequence[str], syncmers: Syncmers = Syncmers()
 ) -> DataFrame:
     """`keep`, `likeness` and `spans` from two columns of stored fingerprints; null is like none."""
-    prints = pairs.select(*keep, whole_text(some), whole_text(other))
+    prints = pairs.select(*keep, *_inputs(some, other))
     compared = StructType.fromDDL(f"likeness double, spans {_SPANS}")
 
     def compute(batch: pa.RecordBatch) -> Columns:
@@ -184,6 +184,11 @@ def compare_fingerprints(
     return map_slices(prints, compute, StructType([*prints.schema[:-2], *compared]))
 
 
+def _inputs(*names: str) -> list[Column]:
+    """The named texts under names of their own, since the caller may keep them as well."""
+    return [whole_text(name).alias(f"_input_{place}") for place, name in enumerate(names)]
+
+
 @cache
 def _powers(base: int) -> np.ndarray:
     return np.cumprod(np.full(PLACES_PER_STEP + 256, base, np.uint64))
