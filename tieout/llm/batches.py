@@ -6,25 +6,36 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tieout.shipping import ship_library
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 
+def prepare_python_tasks(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has its own limit, keep Arrow batches small.
+
+    Batches live outside the heap, once in the executor and again in its Python worker.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 3 // 4)
+
+
 def map_partitions(
     rows: DataFrame,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]],
     schema: StructType | str,
 ) -> DataFrame:
     """Give `compute` the `slices` of each partition; it yields columns in the order of `schema`."""
-    ship_library(rows.sparkSession)
+    prepare_python_tasks(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

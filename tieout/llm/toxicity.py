@@ -23,12 +23,12 @@ from tieout.llm.batches import (
     lists_by_row,
     map_partitions,
     map_slices,
+    prepare_python_tasks,
     slices,
 )
 from tieout.llm.documents import doc_id, whole_text
 from tieout.llm.ftrl import BIAS, Ftrl, sigmoid
 from tieout.llm.words import Words
-from tieout.shipping import ship_library
 from tieout.sources.scratch import materialize, scratch_scope
 
 # Which words a feature joins, counted from its first: a word, a pair, and a pair that skips one.
@@ -65,7 +65,7 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The probability that `text`, which must not be null, is toxic."""
-        ship_library(spark)
+        prepare_python_tasks(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
