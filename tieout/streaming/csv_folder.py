@@ -4,25 +4,29 @@ Spark's own file stream passes over names that start with `_` or `.`, and fails
 one goes by the same rule as a batch import: every name that ends in `.csv`.
 """
 
+import sys
 from collections.abc import Iterator
 from hashlib import sha256
 
 from pyarrow.fs import FileSelector
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
 from tieout.functions.names import CSV_SUFFIX
-from tieout.shipping import ship_library
 from tieout.sources.paths import SharedPath
 from tieout.sources.task_files import resolve
 
+# Spark polls a Python source in a process that gets no shipped code, so the source carries its own.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(sys.modules[resolve.__module__])
+
 
 def csv_names(folder: SharedPath) -> DataFrame:
     """A stream with a batch of every `filename` in the folder, each time that set changes."""
     if not folder.exists():
         raise FileNotFoundError(f"no such folder: {folder}")
-    ship_library(folder.spark)
     folder.spark.dataSource.register(CsvFolder)
     return folder.spark.readStream.load(format=CsvFolder.name(), folder=folder.qualified)
 
