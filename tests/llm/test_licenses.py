@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -17,9 +18,10 @@ def every_block_against_every_template(text: str, catalog: Catalog) -> set[tuple
     words, found = words_of(text), set()
     for start in range(0, len(words), catalog.stride):
         block = words[start : start + 2 * catalog.stride]
+        tokens = {*block, *pairwise(words[start : start + len(block) + 1])}
         for label, template in catalog.templates:
-            wanted = set(words_of(template))
-            if (containment := len(wanted & set(block)) / len(wanted)) >= catalog.threshold:
+            wanted = {*words_of(template), *pairwise(words_of(template))}
+            if (containment := len(wanted & tokens) / len(wanted)) >= catalog.threshold:
                 found.add((start, start + len(block), label, containment))
     return found
 
@@ -59,6 +61,12 @@ def test_phrases_count_wherever_their_words_stand_in_a_row(spark):
     ]
 
 
+def test_scattered_words_and_similar_notices_give_no_label(spark):
+    texts = ["Rights of way are reserved for all.", "nd sa. Licensed under CC BY-NC 4.0."]
+    scanned = by_id(scan_licenses(documents(spark, texts)))
+    assert [scanned[number].labels for number in range(2)] == ["", "cc-by-nc"]
+
+
 def test_odd_rows(spark):
     scanned = scan_licenses(odd_documents(spark)).collect()
     expected = Counter((id_, len(words_of(text))) for id_, text, _ in ODD_DOCUMENTS)

@@ -9,7 +9,6 @@ BASE_PHRASES = (
 
 # Customary one-line notices and opening sentences of public licenses, with their labels.
 NOTICES = (
-    ("agpl", "under the terms of the GNU Affero General Public License (AGPL)"),
     ("agpl", "GNU Affero General Public License"),
     ("all-rights-reserved", "All rights reserved."),
     ("apache", "Licensed under the Apache License, Version 2.0"),
@@ -19,15 +18,16 @@ NOTICES = (
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
     ),
-    ("bsd", "SPDX-License-Identifier: BSD Clause"),
-    ("cc-by", "Creative Commons Attribution License"),
+    ("bsd", "SPDX-License-Identifier: BSD"),
+    ("cc-by", "Creative Commons Attribution 4.0 International"),
+    ("cc-by", "CC BY 4.0"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     ("cc-by-nc", "Licensed under CC BY-NC"),
     ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
     ("cc-by-nd", "Licensed under CC BY-ND"),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     ("cc-by-sa", "Licensed under CC BY-SA"),
-    ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
+    ("cc0", "CC0 1.0 Universal"),
     (
         "gpl",
         "This program is free software: you can redistribute it and/or modify it under the terms "

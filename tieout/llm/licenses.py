@@ -1,11 +1,13 @@
 """Finding license notices by an exact set-similarity join of text blocks with templates.
 
 Words are runs of digits, letters and characters beyond ASCII, with A-Z in lower case. A text is cut
-into blocks that overlap by half, so however a notice is wrapped it lies whole in one of them. A
-block matches a template if it contains at least `threshold` of the template's different words.
+into blocks that overlap by half, so however a notice is wrapped it lies whole in one of them. The
+tokens of a block are the words and the pairs of neighbouring words that start in it; the pairs keep
+scattered words from passing for a notice. A block matches a template if it contains at least
+`threshold` of the template's different tokens.
 
-Words are ordered by the number of blocks they occur in, rarest first. A match must share one of
-the first few words of the template (prefix filter), have enough known words (length filter), and
+Tokens are ordered by the number of blocks they occur in, rarest first. A match must share one of
+the first few tokens of the template (prefix filter), have enough known tokens (length filter), and
 have enough left after the shared one (positional filter). What passes is counted exactly, so no
 match is missed. Texts are read once and never shuffled.
 """
@@ -14,6 +16,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -63,13 +66,23 @@ class Catalog:
         words = {word for _, text in self._entries for word in _split(text)}
         return {word: token for token, word in enumerate(sorted(words))}
 
+    @cached_property
+    def pairs(self) -> dict[tuple[int, int], int]:
+        """A further token for each two word tokens that are neighbours in a template."""
+        pairs = {pair for _, text in self.templates for pair in pairwise(self.word_tokens(text))}
+        return {pair: token for token, pair in enumerate(sorted(pairs), len(self.vocabulary))}
+
     @cached_property
     def stride(self) -> int:
         return max(len(_split(text)) for _, text in self.templates)
 
-    def tokens(self, text: str) -> list[int]:
+    def word_tokens(self, text: str) -> list[int]:
         return [self.vocabulary[word] for word in _split(text)]
 
+    def tokens(self, template: str) -> set[int]:
+        words = self.word_tokens(template)
+        return {*words, *map(self.pairs.get, pairwise(words))}
+
 
 def scan_licenses(docs: DataFrame, catalog: Catalog | None = None) -> DataFrame:
     """What licenses each row of `docs` names.
@@ -108,7 +121,7 @@ def scan_licenses(docs: DataFrame, catalog: Catalog | None = None) -> DataFrame:
 
 def _similarity_join(blocks: DataFrame, catalog: Catalog) -> DataFrame:
     """Each block with the `label` and `containment` of every template that it matches."""
-    rank = _rank_by_frequency(blocks, len(catalog.vocabulary))
+    rank = _rank_by_frequency(blocks, len(catalog.vocabulary) + len(catalog.pairs))
     prefixes = []
     for number, (label, text) in enumerate(catalog.templates):
         wanted = sorted({rank[token] for token in catalog.tokens(text)})
@@ -128,7 +141,7 @@ def _similarity_join(blocks: DataFrame, catalog: Catalog) -> DataFrame:
         .where(length >= F.col("needed"))
         .where(length - F.col("position") >= F.col("needed"))
     )
-    # A pair that shares several words of the prefix counts at the first of them.
+    # A block that shares several tokens of the prefix counts at the first of them.
     verified = candidates.where(
         (F.array_min(shared) == F.col("token")) & (F.size(shared) >= F.col("needed"))
     )
@@ -136,7 +149,7 @@ def _similarity_join(blocks: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def _rank_by_frequency(blocks: DataFrame, token_count: int) -> list[int]:
-    """Each token's place, rarest first. One count per word of the catalog is collected."""
+    """Each token's place, rarest first. One count per token of the catalog is collected."""
     counted = blocks.select(F.explode("tokens").alias("token")).groupBy("token").count()
     frequency = np.zeros(token_count, np.int64)
     for token, count in counted.collect():
@@ -148,14 +161,14 @@ def _read(batch: pa.RecordBatch, catalog: Catalog) -> Columns:
     words = Words.of(pc.ascii_lower(batch["text"]))
     known = pa.array(list(catalog.vocabulary), words.values.type)
     tokens = pc.index_in(words.values, known).fill_null(-1).to_numpy()
-    places, blocks = _phrase_places(words, tokens, catalog), _blocks(words, tokens, catalog.stride)
+    places, blocks = _phrase_places(words, tokens, catalog), _blocks(words, tokens, catalog)
     return batch["doc_id"], batch["text_hash"], words.counts, places, blocks
 
 
 def _phrase_places(words: Words, tokens: np.ndarray, catalog: Catalog) -> list[list[tuple]]:
     places = [[] for _ in words.counts]
     for label, phrase in catalog.phrases:
-        first, *rest = catalog.tokens(phrase)
+        first, *rest = catalog.word_tokens(phrase)
         at = np.flatnonzero(tokens == first)
         at = at[at + len(rest) < words.firsts[words.text_of(at) + 1]]
         for distance, token in enumerate(rest, 1):
@@ -165,14 +178,25 @@ def _phrase_places(words: Words, tokens: np.ndarray, catalog: Catalog) -> list[l
     return places
 
 
-def _blocks(words: Words, tokens: np.ndarray, stride: int) -> pa.ListArray:
-    """Per text, the blocks that have known words: their first word's number and their tokens."""
+def _known_tokens(words: Words, tokens: np.ndarray, catalog: Catalog) -> Columns:
+    """The number of the word at which each known word or pair starts, and its token."""
     at = np.flatnonzero(tokens >= 0)
+    first = at[:-1][(np.diff(at) == 1) & (np.diff(words.text_of(at)) == 0)]
+    known = pa.array([some << 32 | other for some, other in catalog.pairs], pa.int64())
+    found = tokens[first].astype(np.int64) << 32 | tokens[first + 1]
+    pair = pc.index_in(found, known).fill_null(-1).to_numpy()
+    pair_tokens = pair[pair >= 0] + len(catalog.vocabulary)
+    return np.append(at, first[pair >= 0]), np.append(tokens[at], pair_tokens)
+
+
+def _blocks(words: Words, word_tokens: np.ndarray, catalog: Catalog) -> pa.ListArray:
+    """Per text, the blocks that have known tokens: their first word's number and those tokens."""
+    at, token = _known_tokens(words, word_tokens, catalog)
     place = at - words.firsts[words.text_of(at)]
-    latest_start, in_two = at - place % stride, place >= stride
+    latest_start, in_two = at - place % catalog.stride, place >= catalog.stride
     start, token = distinct_pairs(
-        np.concatenate([latest_start, latest_start[in_two] - stride]),
-        tokens[np.concatenate([at, at[in_two]])],
+        np.append(latest_start, latest_start[in_two] - catalog.stride),
+        np.append(token, token[in_two]),
     )
     bounds = run_starts(start)
     text = words.text_of(start[bounds])
