@@ -10,6 +10,7 @@ from tests.llm.corpus import ODD_DOCUMENTS, by_id, documents, odd_documents, pro
 from tieout.llm.components import LINKS, component_roots
 from tieout.llm.simhash import (
     ALL_BITS,
+    MAX_RADIUS,
     covering_masks,
     drop_near_duplicates,
     hamming_links,
@@ -53,6 +54,13 @@ def test_every_choice_of_differing_bits_escapes_some_mask(radius):
     assert np.bitwise_count(masks).min() >= 32
 
 
+@pytest.mark.parametrize("radius", range(4, MAX_RADIUS + 1))
+def test_every_mask_and_every_finer_mask_splits_its_buckets(radius):
+    masks = covering_masks(ALL_BITS, radius)
+    assert min(distance(mask, 0) for mask in masks) >= 16
+    assert min(distance(more, 0) for more in covering_masks(~masks[0], radius)) >= 4
+
+
 @pytest.mark.parametrize("max_bucket", [20, 10_000])
 def test_links_connect_what_all_pairs_would(spark, max_bucket):
     draw = random.Random(0)

@@ -87,7 +87,8 @@ def simhash(text: bytes, shingle_words: int) -> int:
 def covering_masks(free_bits: int, radius: int) -> list[int]:
     """Masks within `free_bits`, such that any `radius` bits lie outside one of them."""
     positions = [position for position in range(64) if free_bits >> position & 1]
-    vectors = range(1, 2 << radius)
+    # In counting order, the few vectors that get a bit would leave some masks empty.
+    vectors = sorted(range(1, 2 << radius), key=lambda vector: xxh64_digest(bytes(vector)))
     masks = {
         sum(
             1 << position
