@@ -50,6 +50,16 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, folder):
     assert all(row.ids == library.encode(TEXTS[row.doc_id]) for row in whole_run)
 
 
+def test_the_plans_for_large_data_keep_the_same_rows(spark, splitting, folder):
+    copies = [(500 + number, CLEAN[20], "source0") for number in range(200)]
+    rows = [(number, text, f"source{number % 3}") for number, text in TEXTS.items()] + copies
+    small, large = (
+        list(map(sorted, stage_results(session, table(session, DOCUMENTS, rows), folder)))
+        for session in (spark, splitting)
+    )
+    assert small == large
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows(spark, folder, name, stage):
     docs = odd_documents(spark)

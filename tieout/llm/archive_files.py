@@ -17,7 +17,10 @@ _GZIP_MAGIC = b"\x1f\x8b"
 
 
 def list_archives(folder: SharedPath, extension: str) -> DataFrame:
-    """The `path` of every such file below `folder`, plain or gzipped, dealt to tasks by size."""
+    """The `path` of every such file below `folder`, plain or gzipped, dealt to tasks by size.
+
+    Names that start with `_` or `.` count as unfinished, like the drafts of `writing`.
+    """
     reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.option("pathGlobFilter", f"*.{{{extension},{extension}.gz}}")
     return files.load(folder.escaped).select("path")
