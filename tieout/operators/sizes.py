@@ -46,3 +46,8 @@ def can_broadcast(rows: DataFrame) -> bool:
 def reusable(rows: DataFrame) -> DataFrame:
     """`rows`, fit to be read repeatedly: stored first unless computing them again is cheaper."""
     return rows if is_small(rows) else materialize(rows)
+
+
+def gathered_if_small(rows: DataFrame) -> DataFrame:
+    """`rows`, fit to be counted by group: in one task if that is cheaper than a shuffle."""
+    return rows.coalesce(1) if is_small(rows) else rows

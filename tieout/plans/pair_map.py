@@ -5,7 +5,9 @@ stale, and one statement row can end up credited to several transactions. Any st
 that popular, so every join from the map's `uniqueidentifier` is guarded against skew.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tieout.operators.chains import chain_ends
@@ -34,27 +36,34 @@ def fresh_entries(items: DataFrame) -> DataFrame:
 
 
 def upsert_pairs(books: Books, items: DataFrame) -> DataFrame:
-    """`upsert_entries` for the items' exact pairs."""
-    return upsert_entries(books, materialize(paired(items).select(PAIR_MAP.schema.names)))
+    """Store the items' exact pairs, and return the whole map with each entry's `change`.
+
+    It is 'inserted', 'updated' or 'kept'. Only the entries that were written are looked up.
+    """
+    before = books.pair_map
+    kept, written = upsert_entries(books, materialize(paired(items).select(PAIR_MAP.schema.names)))
+    known = narrowed(before, written, ["trxid"]).select("trxid", F.lit("updated").alias("change"))
+    changed = written.join(known, "trxid", "left").fillna("inserted", "change")
+    return changed.unionByName(kept.withColumn("change", F.lit("kept"))).drop("file")
 
 
-def upsert_entries(books: Books, entries: DataFrame) -> DataFrame:
+def upsert_entries(books: Books, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store materialized `entries` with their `file`, overwriting those of known transactions.
 
-    Returns the whole map with each entry's `change`: 'inserted', 'updated' or 'kept'. The map is
-    scanned but not shuffled, and only partitions with an updated entry are written again.
+    Returns the map's entries that were kept and those that were written. The map is scanned but
+    not shuffled, and only partitions with an overwritten entry are copied.
     """
-    pair_map = books.table(PAIR_MAP)
-    stored = narrowed(pair_map.read(), entries, ["trxid"]).withColumn("is_known", F.lit(True))
-    both = entries.select("trxid", F.struct("*").alias("new")).join(stored, "trxid", "left")
-    differs = ~F.col("uniqueidentifier").eqNullSafe(F.col("new.uniqueidentifier"))
-    changes, losing = pair_map.located(both.where(differs), where=F.col("is_known"))
-    kept = pair_map.without(changes.where("is_known"), losing)
-    books.commit(kept.appended(changes.select("new.*")))
-
-    change = F.when(F.col("is_known"), "updated").otherwise("inserted").alias("change")
-    unchanged = kept.read().withColumn("change", F.lit("kept"))
-    return changes.select("new.*", change).unionByName(unchanged).drop("file")
+    pair_map, seen = books.table(PAIR_MAP), Observation()
+    stored = narrowed(pair_map.read(), entries, ["trxid"])
+    both = entries.join(stored.select("trxid", F.struct("*").alias("old")), "trxid", "left")
+    changes = both.where(~F.col("uniqueidentifier").eqNullSafe(F.col("old.uniqueidentifier")))
+    losing = F.collect_set(F.when(F.isnotnull("old"), F.struct("old.file"))).alias("losing")
+    written = pair_map.appended(changes.observe(seen, losing)).apart_from(pair_map)
+    files = {file for (file,) in seen.get["losing"]} if written.parts else set()
+    rows = written.read()
+    kept = pair_map.without(rows, files)
+    books.commit(replace(kept, parts=kept.parts + written.parts))
+    return kept.read(), rows
 
 
 def rebuild(books: Books, items: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tieout.functions.money import parse_amount
 from tieout.functions.names import CSV_SUFFIX, decoded_file_name, is_csv
 from tieout.functions.times import parse_day, parse_time
 from tieout.operators.joins import lookup
+from tieout.operators.sizes import gathered_if_small
 from tieout.schemas import BAD_LINES, BANK, CSV_LINES, SYSTEM, no_rows, texts
 from tieout.shipping import ship_library
 from tieout.sources.paths import Location, SharedPath
@@ -87,7 +88,8 @@ def bad_lines(parsed: DataFrame, layout: Layout) -> DataFrame:
 
 def rejected_files(bad: DataFrame) -> DataFrame:
     """Per file of some `bad_lines`: how many it has, and where and what the first one is."""
-    return bad.groupBy("side", "filename").agg(
+    by_file = gathered_if_small(bad).groupBy("side", "filename")
+    return by_file.agg(
         F.count("*").alias("bad_lines"),
         F.min("line_no").alias("first_bad_line"),
         F.min_by("reason", "line_no").alias("first_reason"),
@@ -252,7 +254,8 @@ def _copy_on_executors(spark: SparkSession, moves: Mapping[str, str]) -> None:
 def _split_offsets(staged: DataFrame, filename: Column) -> DataFrame:
     """Per split: its `filename`, `_first` line after any header, `_offset`, and `sound`."""
     first = F.min("_ordinal") + (F.col("_split") == 0).cast("int")
-    splits = staged.groupBy("_path", "_split").agg(
+    by_split = gathered_if_small(staged).groupBy("_path", "_split")
+    splits = by_split.agg(
         first.alias("_first"),
         (F.max("_ordinal") + 1 - first).alias("_lines"),
         (F.max(F.when(F.isnotnull("reason"), F.col("_ordinal"))) >= first).alias("_has_bad"),
