@@ -67,7 +67,8 @@ def test_within_a_marked_article_only_what_is_nearly_everywhere_goes(spark):
         (f"<article>{STORY}</article><article>teaser</article>", STORY),
         (f"<article>a story</article><div class=comments><article>{STORY}</article>", "a story"),
         (f"<form><div class='has-sidebar'><h1>T</h1>{STORY}<aside>b</aside>", f"T\n{STORY}"),
-        (f"<nav>a</nav><div class='sidebar-left'><p>{STORY}</p><aside>b</aside></div>", STORY),
+        ("<nav>a</nav><div class='sidebar-left'><main>b</main><aside>c</aside></div>", "b"),
+        (f"<nav>a</nav><div class='comments'><p>{STORY}</p></div>", ""),
         (f"<article><h1>Brief</h1></article><div id=comments>{STORY}</div>", "Brief"),
         ("<p>cut off <a href='", "cut off"),
     ],

@@ -144,12 +144,14 @@ def main_text(root: Element, deleted: Sequence[Element] = ()) -> str:
 
 def _furniture(root: Element) -> set[Element]:
     """What the markup declares as such, unless it wraps the article or holds its title."""
-    declared = {part for part in root.walk() if type(part) is Element and part.is_furniture}
-    leaves_nothing = all(type(part) is Element for part in root.walk(declared))
-    furniture = set()
+    elements = [part for part in root.walk() if type(part) is Element]
+    declared, furniture = {element for element in elements if element.is_furniture}, set()
+    around_main = next((element for element in elements if element.tag == "main"), None)
+    while around_main:
+        declared.discard(around_main)
+        around_main = around_main.parent
     for element in declared:
-        is_bulk = element.tag in WRAPPERS and 2 * element.chars > root.chars
-        if element.tag == "main" or (is_bulk and (element.has_title or leaves_nothing)):
+        if element.has_title and element.tag in WRAPPERS and 2 * element.chars > root.chars:
             continue
         if element.in_article and (element.has_title or element.tag == "header"):
             children = (part for part in element.parts if type(part) is Element)
