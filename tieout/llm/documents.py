@@ -7,7 +7,8 @@ so rows that share an id or have none still each get their own decision.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import lookup
+from tieout.operators.joins import join_null_safe
+from tieout.operators.sizes import can_broadcast
 from tieout.sources.scratch import materialize
 
 ROW_KEY = ["doc_id", "text_hash"]
@@ -32,6 +33,15 @@ def keyed(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(doc_id(), text_hash(), *more, F.struct("*").alias("row"))
 
 
+def with_decisions(rows: DataFrame, decisions: DataFrame, key: list[str], how: str) -> DataFrame:
+    """Join materialized `decisions`, one per key: broadcast if measured small, else shuffled.
+
+    Both sides are plain scans, so adaptive execution can split a key that many rows share.
+    """
+    sent = F.broadcast(decisions) if can_broadcast(decisions) else decisions
+    return join_null_safe(rows, sent, key, how)
+
+
 def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs` that stay, given ROW_KEY and `kept` for each of them.
 
@@ -40,9 +50,9 @@ def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     fates = verdicts.groupBy(ROW_KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = materialize(fates.where(~F.col("kept") | (F.col("rows") > 1)))
-    staying = lookup(keyed(docs), exceptions, ROW_KEY, "left_anti")
+    staying = with_decisions(keyed(docs), exceptions, ROW_KEY, "left_anti")
     repeated = exceptions.where("kept")
     if not repeated.isEmpty():
-        repeats = lookup(keyed(docs), repeated, ROW_KEY, "left_semi")
+        repeats = with_decisions(keyed(docs), repeated, ROW_KEY, "left_semi")
         staying = staying.union(repeats.groupBy(ROW_KEY).agg(F.min_by("row", F.to_json("row"))))
     return staying.select("row.*")

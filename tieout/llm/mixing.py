@@ -10,8 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.llm.documents import ROW_KEY, WHITE_SPACE, doc_id, keyed, text_hash, whole_text
-from tieout.operators.joins import join_null_safe, lookup
+from tieout.llm.documents import (
+    ROW_KEY,
+    WHITE_SPACE,
+    doc_id,
+    keyed,
+    text_hash,
+    whole_text,
+    with_decisions,
+)
+from tieout.operators.joins import join_null_safe
 from tieout.sources.scratch import materialize
 
 # Documents of one source and size are cut into this many stretches, which are summed apart.
@@ -49,7 +57,7 @@ def plan_mix(
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0))
     salt = F.pmod(F.xxhash64(F.lit(seed), *ROW_KEY), F.lit(SALTS))
-    line = lookup(sized, targets, ["source"]).withColumns(
+    line = with_decisions(sized, targets, ["source"], "inner").withColumns(
         {"expected": rate.cast(COPIES), "salt": salt}
     )
     placed = _prefix_sums(line, ["source", "size", "salt"], ROW_KEY)
@@ -76,7 +84,7 @@ def mix(
     plan = plan_mix(docs, weights, share, max_copies, seed)
     drawn = plan.groupBy(key).agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
     drawn = materialize(drawn.where("copies > 0"))
-    chosen = lookup(keyed(docs, _source()), drawn, key, "inner").withColumn("place", F.lit(0))
+    chosen = with_decisions(keyed(docs, _source(), F.lit(0).alias("place")), drawn, key, "inner")
     if not drawn.where("rows > 1").isEmpty():
         # Rows that can't be told apart take their copies in turn.
         turn = F.row_number().over(Window.partitionBy(key).orderBy(F.to_json("row"))) - 1
