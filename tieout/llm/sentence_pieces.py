@@ -29,7 +29,7 @@ from tieout.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, P
 from tieout.sources.paths import Location, SharedPath
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 250_000
 LONGEST_MEMO_KEY = 48
 UNKNOWN_SURFACE = " ⁇ "
 # Ways to cut a text into units that are encoded apart: around runs of Latin letters, before spaces,
