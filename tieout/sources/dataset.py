@@ -4,6 +4,8 @@ The folder may also be that of some `Books`. The ledger, the statement rows and
 the books' own, and jobs that store something store it there.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,11 +26,14 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: Location):
         self.spark = spark
         self.folder = SharedPath(spark, folder)
-        books = Books(spark, folder)
-        self._holds_books = books.exist()
-        # Without books of its own, the folder's tables are the opening rows of new ones.
-        fresh = None if self._holds_books else Books(spark, work_folder(spark, "books"), folder)
-        self.books = fresh or books
+        self._holds_books = Books(spark, folder).exist()
+
+    @cached_property
+    def books(self) -> Books:
+        """The folder's books or else new ones that start from its tables, which never change."""
+        if self._holds_books:
+            return Books(self.spark, self.folder)
+        return Books(self.spark, work_folder(self.spark, "books"), self.folder)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.folder.glob(f"{name}.parquet"))
