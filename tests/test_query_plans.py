@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import counting_work, frame
+from tieout.operators.reach import pair_within_reach
+from tieout.operators.sizes import ROWS_PER_TASK_SETTING
 from tieout.operators.windows import over_groups, position
 from tieout.plans.importing import new_system_rows
 from tieout.queries import leftovers, reconciliation
@@ -54,6 +57,18 @@ def test_a_single_huge_group_needs_no_nested_loop(splitting, plan_of):
     assert "_piece" in plan and not re.search("NestedLoop|Cartesian", plan)
 
 
+def test_pairing_within_reach_samples_and_shuffles_ordinary_groups_once(spark, plan_of):
+    session, count, at = spark.newSession(), 100_000, F.col("id")
+    session.conf.set(ROWS_PER_TASK_SETTING, 2000)
+    rows = materialize(session.range(count).withColumn("key", at % 1001))
+    sides = {"is_seeker": at % 2 == 0, "low": at, "high": at + 1001, "point": at}
+    with counting_work(session) as work:
+        pairs = pair_within_reach(rows, ["key"], **sides, tiebreak="id", take=["id"])
+    assert (work.rows_scanned, work.rows_written) == (count, 0)
+    assert steps(plan_of(pairs), "Exchange") == 1
+    assert pairs.where("partner_id = id + 1001").count() == (count - 1000) // 2
+
+
 def test_a_small_delivery_does_not_shuffle_a_large_ledger(spark, plan_of):
     ledger = spark.range(5_000_000).selectExpr("string(id) AS trxid")
     delivery = materialize(frame(spark, [("7", None, None, None, "1.csv", 2)], SYSTEM_FEED))

@@ -80,6 +80,18 @@ def with_partner(
     apart, are shuffled again to meet their partners. They are set aside first, so that the input
     is read once for them and once for the rest.
     """
+    return pair_known_groups(rows, HotGroups.find(rows, keys, order), keys, order, is_left, take)
+
+
+def pair_known_groups(
+    rows: DataFrame,
+    hot: HotGroups | None,
+    keys: Sequence[str],
+    order: Sequence[str],
+    is_left: Column,
+    take: Sequence[str],
+) -> DataFrame:
+    """`with_partner` without its search, given the `hot` groups as cut along the same order."""
     couple = Window.partitionBy(KEY_HASH, *keys, "_rank").orderBy("_is_left")
     other = F.coalesce(F.lag("_own").over(couple), F.lead("_own").over(couple))
     own, ranks = F.when(none_null(keys), F.struct(*take)), _rows_so_far(is_left)
@@ -91,7 +103,6 @@ def with_partner(
             .select(*rows.columns, *(F.col("_other")[n].alias(f"partner_{n}") for n in take))
         )
 
-    hot = HotGroups.find(rows, keys, order)
     if hot is None:
         return meet(over_whole_groups(rows, keys, order, ranks))
     ordinary = over_whole_groups(hot.ordinary_rows(rows), keys, order, ranks)

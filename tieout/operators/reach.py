@@ -20,9 +20,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.pairing import with_partner
+from tieout.operators.hot_groups import HotGroups
+from tieout.operators.pairing import pair_known_groups
 from tieout.operators.sizes import reusable
-from tieout.operators.windows import over_groups, position, preceding, running
+from tieout.operators.windows import over_known_groups, position, preceding, running
 
 # At one point of the line, ranges open before offers are made and close after.
 _OPENING, _OFFER, _CLOSING = range(3)
@@ -43,6 +44,8 @@ def pair_within_reach(
 
     A seeker reaches offers of equal `keys` whose `point` lies from its `low` through its `high`.
     None of these may be null. `tiebreak` orders rows that lie alike.
+
+    Every pass stays within a group, so unless one is hot they all share a single shuffle.
     """
 
     def event(kind: int, at: Column) -> Column:
@@ -54,10 +57,13 @@ def pair_within_reach(
     own_events = F.when(is_seeker, F.array(event(_OPENING, low), event(_CLOSING, high))).otherwise(
         F.array(event(_OFFER, point))
     )
-    walked = over_groups(
-        rows.select("*", F.inline(own_events)),
+    events, line = rows.select("*", F.inline(own_events)), ["_at", "_kind", tiebreak]
+    hot = HotGroups.find(events, keys, line)
+    walked = over_known_groups(
+        events if hot else events.repartition(*keys),
+        hot,
         keys,
-        ["_at", "_kind", tiebreak],
+        line,
         _step=position(),
         _opened=running(F.sum, happened(_OPENING)),
         _offered=running(F.sum, happened(_OFFER)),
@@ -65,19 +71,25 @@ def pair_within_reach(
     )
     level = F.when(is_seeker, F.col("_closed")).otherwise(F.col("_opened") + 1) - F.col("_offered")
     levelled = walked.where(F.col("_kind") != _OPENING).select(
-        *rows.columns, "_step", level.alias("_level")
+        *events.columns, "_step", level.alias("_level")
     )
 
-    traced = over_groups(
-        reusable(levelled),
-        [*keys, "_level"],
+    levels, hot_levels = [*keys, "_level"], None
+    if hot:
+        levelled = reusable(levelled)
+        hot_levels = HotGroups.find(levelled, levels, ["_step"])
+    traced = over_known_groups(
+        levelled,
+        hot_levels,
+        levels,
         ["_step"],
         _last_offer=preceding(F.max, F.when(~is_seeker, F.col("_step"))),
         _last_closing=preceding(F.max, F.when(is_seeker, F.col("_step"))),
     )
     start = F.when(F.col("_level") > 0, 0).otherwise(-1)
     after_offer = F.coalesce("_last_offer", start) >= F.coalesce("_last_closing", F.lit(0))
-    served = traced.where(after_offer != is_seeker).select(*rows.columns, "_step")
+    served = traced.where(after_offer != is_seeker).select(events.columns)
 
-    paired = with_partner(reusable(served), keys, ["_step"], is_seeker, take)
-    return paired.where(is_seeker).drop("_step")
+    served = reusable(served) if hot else served
+    paired = pair_known_groups(served, hot, keys, line, is_seeker, take)
+    return paired.where(is_seeker).drop("_at", "_kind")

@@ -84,6 +84,17 @@ def over_groups(
     a group hot, pass it as `bulk` and the rest isn't sampled.
     """
     hot = HotGroups.find(rows if bulk is None else bulk, keys, order)
+    return over_known_groups(rows, hot, keys, order, **measures)
+
+
+def over_known_groups(
+    rows: DataFrame,
+    hot: HotGroups | None,
+    keys: Sequence[str],
+    order: Sequence[str],
+    **measures: Measure,
+) -> DataFrame:
+    """`over_groups` without its search, given the `hot` groups as cut along the same order."""
     if hot is None:
         return over_whole_groups(rows, keys, order, measures).drop(KEY_HASH)
     return over_pieces(hot.all_rows(rows), hot.hot_rows(rows), keys, order, measures)
