@@ -4,7 +4,16 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, by_id, documents, odd_documents, prose, table
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_DOCUMENTS,
+    by_id,
+    documents,
+    odd_documents,
+    plan_of,
+    prose,
+    table,
+)
 from tieout.llm.cuckoo import CuckooFilter, FilterFull
 from tieout.llm.exact_dedup import DigestIndex, drop_exact_duplicates, exact_duplicates
 
@@ -53,6 +62,13 @@ def test_verdicts_equal_those_of_comparing_all_texts(any_spark):
     assert Counter(row[:5] for row in found.collect()) == by_comparing_all(rows)
 
 
+def test_a_row_that_fills_a_third_of_the_table_stays_once_and_meets_no_window(any_spark):
+    rows = [(n, prose(n, 12), "web") if n % 3 else (None, "the same", "web") for n in range(900)]
+    found = exact_duplicates(table(any_spark, DOCUMENTS, rows))
+    assert Counter(row[:5] for row in found.collect()) == by_comparing_all(rows)
+    assert "Window" not in plan_of(found)
+
+
 def test_false_hits_are_cleared_by_their_content(spark):
     docs = spark.range(60_000).selectExpr("id as doc_id", "string(id) as text")
     index = DigestIndex.empty(spark, buckets=1)

@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,13 +65,16 @@ class DigestIndex:
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """The verdicts of `exact_duplicates`, where a live text outranks all rows of `docs`."""
-        arrivals = materialize(self._located(docs).drop("content"))
+        # Once stored, these numbers tell apart even rows that are equal in every column.
+        numbered = self._located(docs).withColumn("serial", F.monotonically_increasing_id())
+        arrivals = _ranked(materialize(numbered.drop("content")), is_new=True)
         hits = materialize(self._probe(arrivals))
-        suspects = lookup(arrivals, hits, ["key"], "left_semi").select("text_hash").distinct()
+        suspects = lookup(arrivals, hits, ["key"], "left_semi")
+        spellings = materialize(suspects.select("text_hash").distinct())
         texts = docs.select(doc_id(), whole_text(), text_hash())
-        suspect_texts = lookup(texts, materialize(suspects), ["text_hash"], "left_semi")
-        live = lookup(self.entries, hits, ["key"], "left_semi")
-        groups = materialize(_verified_groups(self._located(suspect_texts), live))
+        suspect_texts = self._located(lookup(texts, spellings, ["text_hash"], "left_semi"))
+        live = _ranked(lookup(self.entries, hits, ["key"], "left_semi"), is_new=False)
+        groups = materialize(_verified_groups(suspects, suspect_texts, live))
         return _verdicts(lookup(arrivals, groups, ["digest"]))
 
     def insert(self, docs: DataFrame) -> "DigestIndex":
@@ -190,41 +193,46 @@ def _by_bucket(entries: DataFrame) -> DataFrame:
     return entries.repartition("bucket").sortWithinPartitions("bucket", "key")
 
 
-def _verified_groups(suspects: DataFrame, live: DataFrame) -> DataFrame:
-    """One row per digest among the hits, after comparing the contents themselves."""
+def _ranked(rows: DataFrame, is_new: bool) -> DataFrame:
+    """Add a `rank`, of which the least stays. No two arrivals have the same."""
+    length, spelling, serial = (
+        F.col(name) if is_new else F.lit(0) for name in ("n_chars", "text_hash", "serial")
+    )
+    rank = F.struct(
+        F.lit(is_new).alias("is_new"),
+        (-length).alias("shortness"),
+        F.isnull("doc_id").alias("nameless"),
+        "doc_id",
+        spelling.alias("text_hash"),
+        serial.alias("serial"),
+    )
+    return rows.withColumn("rank", rank)
 
-    def ranked(rows: DataFrame, is_new: bool, length: Column) -> DataFrame:
-        rank = F.struct(
-            F.lit(is_new).alias("is_new"),
-            (-length).alias("shortness"),
-            F.isnull("doc_id").alias("nameless"),
-            "doc_id",
-        )
-        return rows.select("bucket", "digest", "content", rank.alias("rank"))
 
-    contents = (
-        ranked(suspects, True, F.col("n_chars"))
-        .union(ranked(live, False, F.lit(0)))
-        .groupBy("digest", "bucket", "content")
-        .agg(F.count("*").alias("rows"), F.min("rank").alias("winner"))
-    )
+def _verified_groups(suspects: DataFrame, texts: DataFrame, live: DataFrame) -> DataFrame:
+    """One row per digest among the hits, after comparing the contents themselves."""
+    stored = ["digest", "bucket", "content"]
+    contents = texts.select(stored).union(live.select(stored)).distinct().select("digest")
+    members = suspects.select("digest", "rank").union(live.select("digest", "rank"))
+    one_content = F.count_if(F.isnull("rank")) == 1
     collision = F.raise_error(F.concat(F.lit("different texts share the digest "), F.hex("digest")))
-    return contents.groupBy("digest").agg(
-        F.when(F.count("*") == 1, F.sum("rows")).otherwise(collision).alias("group_size"),
-        F.min("winner").alias("winner"),
+    size = F.when(one_content, F.count("rank")).otherwise(collision)
+    return (
+        members.unionByName(contents, allowMissingColumns=True)
+        .groupBy("digest")
+        .agg(size.alias("group_size"), F.min("rank").alias("winner"))
+        .where(F.isnotnull("winner"))
     )
 
 
 def _verdicts(rows: DataFrame) -> DataFrame:
-    missed = F.isnull("winner")
-    keep_id = F.when(missed, F.col("doc_id")).otherwise(F.col("winner.doc_id"))
-    same_row = Window.partitionBy("doc_id", "digest").orderBy(F.desc("n_chars"), "text_hash")
-    wins = F.col("winner.is_new") & keep_id.eqNullSafe(F.col("doc_id"))
+    """A row that missed the filter has no `winner` above it, and is a group of its own."""
+    winner = F.coalesce("winner", "rank")
     return rows.select(
         "doc_id",
-        keep_id.alias("keep_id"),
+        winner["doc_id"].alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (missed | (wins & (F.row_number().over(same_row) == 1))).alias("kept"),
+        (F.col("rank") == winner).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
         "text_hash",
     )
