@@ -4,7 +4,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, odd_documents, plan_of, prose, table
-from tieout.llm.mixing import cyclic_weights, mix, plan_mix
+from tests.support import counting_work
+from tieout.llm.mixing import LOT_ROWS, cyclic_weights, mix, plan_mix
 
 # The small sources reach their cap, one of them only after the other's excess is shared out.
 DOCUMENT_COUNTS = {"Z": 600, "a": 4, "b": 95, "é": 300, None: 150}
@@ -78,6 +79,26 @@ def test_equal_rows_are_each_drawn_and_a_source_without_weight_is_left_out(spark
     assert [row.doc_id for row in mix(docs, weights, share=0.75).collect()] == [1] * 15
 
 
+def test_a_much_repeated_row_is_counted_before_any_shuffle(spark):
+    repeats = 2 * LOT_ROWS + 500
+    docs = table(spark, DOCUMENTS, [(None, "failed", "a")] * repeats + [(1, "b " * repeats, "b")])
+    weights = cyclic_weights(docs, (3, 1))
+    with counting_work(spark) as work:
+        plan = plan_mix(docs, weights).where("source = 'a'").collect()
+    assert Counter(row.copies for row in plan) == {1: repeats // 2, 2: repeats // 2}
+    assert work.rows_shuffled < 100
+    assert mix(docs, weights).where("source = 'a'").count() == 1.5 * repeats
+
+
+def test_rows_that_differ_only_in_further_columns_fare_alike_in_any_partitions(spark, splitting):
+    rows = [(1, "a b", "x", number // 3) for number in range(90)]
+    mixes = []
+    for session, parts in ((spark, 2), (splitting, 7)):
+        docs = table(session, f"{DOCUMENTS}, further int", rows, parts)
+        mixes.append(Counter(mix(docs, cyclic_weights(docs, (1,)), share=1.5).collect()))
+    assert mixes[0] == mixes[1] and Counter(mixes[0].values()) == {3: 15, 6: 15}
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     weights = cyclic_weights(docs, (1, 2, 3))

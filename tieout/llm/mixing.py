@@ -24,6 +24,9 @@ from tieout.sources.scratch import materialize
 
 # Documents of one source and size are cut into this many stretches, which are summed apart.
 SALTS = 1024
+# Rows that agree in id, text and source enter the line together, this many at a time.
+LOT_ROWS = 10_000
+DRAW_KEY = [*ROW_KEY, "source"]
 # Decimals add up exactly, so no result depends on the order in which tasks finish.
 COPIES = "decimal(18,12)"
 COPY_SUM = "decimal(28,12)"
@@ -50,29 +53,24 @@ def plan_mix(
     are each drawn on their own, ties in size fall by a hash, and no rows give no rows. The same
     rows and `seed` give the same mix however they are partitioned.
     """
-    size = F.regexp_count(whole_text(), F.lit(f"[^{WHITE_SPACE}]+")).cast("long")
-    sized = materialize(docs.select(doc_id(), text_hash(), _source(), size.alias("size")))
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    lots = materialize(_lots(docs))
+    sources = lots.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
     targets = materialize(_capped_targets(sources, weights, share, max_copies))
 
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0))
-    salt = F.pmod(F.xxhash64(F.lit(seed), *ROW_KEY), F.lit(SALTS))
-    line = with_decisions(sized, targets, ["source"], "inner").withColumns(
-        {"expected": rate.cast(COPIES), "salt": salt}
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(COPIES)
+    salt = F.pmod(F.xxhash64(F.lit(seed), *ROW_KEY) % SALTS + F.col("lot"), F.lit(SALTS))
+    line = with_decisions(lots, targets, ["source"], "inner").withColumns(
+        {"expected": (rate * F.col("rows")).cast(COPY_SUM), "salt": salt}
     )
-    placed = _prefix_sums(line, ["source", "size", "salt"], ROW_KEY)
+    placed = _prefix_sums(line, ["source", "size", "salt"], [*ROW_KEY, "lot"])
 
     draw = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 30))
     start = F.col("before") + (draw / (1 << 30)).cast(COPIES)
-    copies = (F.floor(start + F.col("expected")) - F.floor(start)).cast("int")
-    return placed.select(
-        *ROW_KEY,
-        "source",
-        "size",
-        "source_size",
-        "target",
-        copies.alias("copies"),
-        (copies * F.col("size")).alias("taken"),
+    return (
+        placed.withColumn("copies", F.floor(start + F.col("expected")) - F.floor(start))
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
+        .select(*DRAW_KEY, "size", "source_size", "target", _own_copies().alias("copies"))
+        .withColumn("taken", F.col("copies") * F.col("size"))
     )
 
 
@@ -80,23 +78,51 @@ def mix(
     docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3, seed: int = 0
 ) -> DataFrame:
     """The rows of `docs` with all their columns, each as often as `plan_mix` takes it."""
-    key = [*ROW_KEY, "source"]
     plan = plan_mix(docs, weights, share, max_copies, seed)
-    drawn = plan.groupBy(key).agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+    drawn = plan.groupBy(DRAW_KEY).agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
     drawn = materialize(drawn.where("copies > 0"))
-    chosen = with_decisions(keyed(docs, _source(), F.lit(0).alias("place")), drawn, key, "inner")
+    chosen = with_decisions(keyed(docs, _source()), drawn, DRAW_KEY, "inner")
+    dealt = chosen.where("rows = 1").withColumn("turn", F.lit(0))
     if not drawn.where("rows > 1").isEmpty():
-        # Rows that can't be told apart take their copies in turn.
-        turn = F.row_number().over(Window.partitionBy(key).orderBy(F.to_json("row"))) - 1
-        chosen = chosen.where("rows = 1").union(chosen.where("rows > 1").withColumn("place", turn))
-    own_copies = F.ceil((F.col("copies") - F.col("place")) / F.col("rows")).cast("int")
-    return chosen.select("row", F.explode(F.array_repeat(F.lit(0), own_copies))).select("row.*")
+        dealt = dealt.unionByName(_in_turn(chosen.where("rows > 1")))
+    return dealt.select("row", F.explode(F.array_repeat(F.lit(0), _own_copies()))).select("row.*")
 
 
 def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
+def _lots(docs: DataFrame) -> DataFrame:
+    """DRAW_KEY and `size`, once for each `lot` of the `rows` that share them."""
+    size = F.regexp_count(whole_text(), F.lit(f"[^{WHITE_SPACE}]+")).cast("long").alias("size")
+    counted = docs.select(doc_id(), text_hash(), _source(), size).groupBy(*DRAW_KEY, "size").count()
+    lot = F.explode(F.sequence(F.lit(0), F.floor((F.col("count") - 1) / LOT_ROWS)))
+    rows = F.least(F.col("count") - F.col("lot") * LOT_ROWS, F.lit(LOT_ROWS)).cast("int")
+    return counted.withColumn("lot", lot).withColumn("rows", rows).drop("count")
+
+
+def _own_copies() -> Column:
+    """What the row at some `turn` gets when `copies` are dealt out among `rows`."""
+    return F.ceil((F.col("copies") - F.col("turn")) / F.col("rows")).cast("int")
+
+
+def _in_turn(repeats: DataFrame) -> DataFrame:
+    """Add each row's `turn` among those of its DRAW_KEY, from 0 and in the order of a hash.
+
+    Rows equal in every column are counted apart by the task that stored them.
+    """
+    variant = F.xxhash64(F.to_json("row"))
+    levels = {
+        "draw": F.struct(*DRAW_KEY),
+        "salt": variant % SALTS,
+        "variant": variant,
+        "task": F.spark_partition_id(),
+    }
+    stored = materialize(repeats.withColumns(levels)).withColumn("expected", F.lit(1))
+    counted = _prefix_sums(stored, list(levels), ["task"])
+    return counted.select(*repeats.columns, F.col("before").cast("long").alias("turn"))
+
+
 def _capped_targets(
     sources: DataFrame, weights: DataFrame, share: float, max_copies: int
 ) -> DataFrame:
