@@ -49,6 +49,26 @@ def test_targets_equal_those_of_repeated_resharing(plan):
     assert [s for s in DOCUMENT_COUNTS if expected[s] == 3 * sizes[s]] == ["a", "b"]
 
 
+def test_many_sources_are_ranked_and_capped_across_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = [*sorted(f"host{number}" for number in range(2000)), None]
+    sizes = {name: 2000 // (1 + place * 7 % 2001) for place, name in enumerate(names)}
+    docs = table(session, DOCUMENTS, [(0, "w " * size, name) for name, size in sizes.items()])
+    weights = cyclic_weights(docs, (1, 2, 3))
+    in_turn = {name: 1 + place % 3 for place, name in enumerate(names)}
+    assert dict(weights.collect()) == in_turn
+    assert "SinglePartition" not in plan_of(weights)
+    targets = {row.source: row.target for row in plan_mix(docs, weights).collect()}
+    assert targets == pytest.approx(reshared_targets(sizes, in_turn))
+
+
+def test_a_mix_larger_than_the_caps_allow_fills_every_source(spark):
+    docs = table(spark, DOCUMENTS, [(1, "a b c", "x"), (2, "d " * 7, "y")])
+    plan = plan_mix(docs, cyclic_weights(docs, (0.3, 0.1)), share=5)
+    assert {(row.target, row.copies) for row in plan.collect()} == {(9, 3), (21, 3)}
+
+
 def test_every_stretch_of_a_source_gets_its_expected_copies(plan):
     for rows in per_source(plan).values():
         rate, longest = rows[0].target / rows[0].source_size, max(row.size for row in rows)

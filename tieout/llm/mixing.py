@@ -30,13 +30,17 @@ DRAW_KEY = [*ROW_KEY, "source"]
 # Decimals add up exactly, so no result depends on the order in which tasks finish.
 COPIES = "decimal(18,12)"
 COPY_SUM = "decimal(28,12)"
+WEIGHT = "decimal(38,18)"
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """`source` and `weight`: the sources in code point order, null last, take `cycle` in turn."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.get(F.lit([float(step) for step in cycle]), place % len(cycle))
-    return docs.select(_source()).distinct().withColumn("weight", weight)
+    sources = docs.select(_source()).distinct().withColumn("nameless", F.isnull("source"))
+    order, levels = ["nameless", "source"], {"corpus": F.lit(0), "range": F.spark_partition_id()}
+    stored = materialize(sources.repartitionByRange(*order).withColumns(levels))
+    counted = _prefix_sums(stored.withColumn("expected", F.lit(1)), list(levels), order)
+    weight = F.get(F.lit(list(map(float, cycle))), (F.col("before") % len(cycle)).cast("int"))
+    return counted.select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -55,7 +59,7 @@ def plan_mix(
     """
     lots = materialize(_lots(docs))
     sources = lots.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
-    targets = materialize(_capped_targets(sources, weights, share, max_copies))
+    targets = _capped_targets(sources, weights, share, max_copies)
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(COPIES)
     salt = F.pmod(F.xxhash64(F.lit(seed), *ROW_KEY) % SALTS + F.col("lot"), F.lit(SALTS))
@@ -126,27 +130,25 @@ def _in_turn(repeats: DataFrame) -> DataFrame:
 def _capped_targets(
     sources: DataFrame, weights: DataFrame, share: float, max_copies: int
 ) -> DataFrame:
-    """Each source's `target`, from one row per source and without iterating.
+    """Each source's `target`: its weight times a common level of words, or its cap if less.
 
-    Sources reach their caps in the order of cap per weight. Supposing that just those before some
-    source are full gives a lower bound on the words per unit of weight; the greatest is exact.
+    A pass sums over the sources and raises the level by what the full ones can't take. It halves
+    either those words or the weight that still has room, so even very many sources need few passes.
     """
-    given = weights.groupBy(_source()).agg(F.max("weight").cast("double").alias("weight"))
-    cap, weight = F.col("source_size") * float(max_copies), F.greatest("weight", F.lit(0.0))
-    filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def left_of(total: Column, used: Column) -> Column:
-        return F.sum(total).over(everyone) - F.coalesce(F.sum(used).over(earlier), F.lit(0.0))
-
-    bound = F.try_divide(left_of(F.col("source_size") * share, cap), left_of(weight, weight))
-    level = F.coalesce(F.max("bound").over(everyone), F.lit(0.0))
-    return (
-        join_null_safe(sources, given, ["source"], "left")
-        .withColumn("bound", F.when(weight > 0, bound))
-        .select("source", "source_size", F.least(cap, level * weight).alias("target"))
-    )
+    given = weights.groupBy(_source()).agg(F.max("weight").cast(WEIGHT).alias("weight"))
+    cap, weight = F.col("source_size") * max_copies, F.greatest("weight", F.lit(0).cast(WEIGHT))
+    sources = materialize(join_null_safe(sources, given, ["source"], "left"))
+
+    def raised(level: float) -> float:
+        full = cap <= level * weight
+        words = F.sum("source_size") * share - F.sum(F.when(full, cap).otherwise(0))
+        room = F.sum(F.when(~full, weight))
+        return sources.agg(F.try_divide(words.cast("double"), room)).first()[0] or 0.0
+
+    level = 0.0
+    while (higher := raised(level)) > level:
+        level = higher
+    return sources.select("source", "source_size", F.least(cap, level * weight).alias("target"))
 
 
 def _prefix_sums(rows: DataFrame, levels: list[str], order: list[str]) -> DataFrame:
