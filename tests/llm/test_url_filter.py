@@ -7,6 +7,7 @@ from tests.llm.corpus import PAGES, by_id, table, with_clashes
 from tieout.llm.beta import beta_quantile
 from tieout.llm.host_reputation import host_reputation
 from tieout.llm.url_filter import ALLOW, BLOCK, judge_urls
+from tieout.llm.urls import suffix_and_domain, suffix_rules
 
 OUTCOMES = "url string, bad boolean"
 
@@ -39,6 +40,25 @@ def test_the_longest_rule_that_fits_decides(spark):
     assert [row[1:5] for row in judged(spark, list(cases), rules=rules)] == list(cases.values())
 
 
+def test_a_suffix_list_may_hold_wildcards_and_exceptions(spark):
+    listing = "// a comment\n\nuk\nCo.uk and a remark\n*.ck\n!www.ck\n*.kobe.jp\n!city.kobe.jp\n"
+    expected = {
+        "a.b.co.uk": ("co.uk", "b.co.uk"),
+        "a.b.uk": ("uk", "b.uk"),
+        "a.b.c.ck": ("c.ck", "b.c.ck"),
+        "a.www.ck": ("ck", "www.ck"),
+        "a.b.c.kobe.jp": ("c.kobe.jp", "b.c.kobe.jp"),
+        "a.city.kobe.jp": ("kobe.jp", "city.kobe.jp"),
+        "kobe.jp": ("jp", "kobe.jp"),
+        "a.b.unlisted": ("unlisted", "b.unlisted"),
+        "192.0.2.1": ("", "192.0.2.1"),
+        "": ("", ""),
+    }
+    hosts = table(spark, "host string", [(host,) for host in expected])
+    split = hosts.select("host", *suffix_and_domain(hosts.host, suffix_rules(listing)))
+    assert {row.host: row[1:] for row in split.collect()} == expected
+
+
 def test_hosts_inherit_their_domains_record_until_they_have_their_own(any_spark):
     outcomes = [(None, True), ("https://fine0.com/", None)]
     for number in range(12):

@@ -1,5 +1,7 @@
 """The parts of a page's address."""
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -15,6 +17,7 @@ PUBLIC_SUFFIXES = tuple(
 )
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_SUFFIX_RULE = re.compile(r"(!|\*\.|)(.*)")
 
 
 def page_id() -> Column:
@@ -40,15 +43,36 @@ def bare_host(host: Column) -> Column:
 def suffix_and_domain(host: Column, suffixes: Sequence[str]) -> tuple[Column, Column]:
     """A bare host's longest public suffix, and that with one more label.
 
-    A numeric address is its own domain and has the empty suffix.
+    `suffixes` are written as in the Public Suffix List: `*.ck` stands for any one label before
+    `ck`, and `!www.ck` takes that name out again. A numeric address is its own domain and has the
+    empty suffix.
     """
-    numeric = host.rlike(r"^(\[.*\]|[0-9.]+)\z")
-    suffix, domain = F.when(numeric, ""), F.when(numeric, host)
-    for labels in sorted({name.count(".") + 1 for name in suffixes}, reverse=True):
+    names = defaultdict(list)
+    for rule in suffixes:
+        mark, name = _SUFFIX_RULE.fullmatch(rule.lower()).groups()
+        names[mark, name.count(".") + 1].append(name)
+    excepted, listed = [], []
+    for (mark, labels), alike in names.items():
         ending = F.substring_index(host, ".", -labels)
-        suffix = suffix.when(ending.isin(*suffixes), ending)
-        domain = domain.when(ending.isin(*suffixes), F.substring_index(host, ".", -labels - 1))
+        if mark == "!":
+            excepted.append(F.when(ending.isin(alike), labels - 1))
+        elif mark == "*.":
+            listed.append(F.when(ending.isin(alike) & (ending != host), labels + 1))
+        else:
+            listed.append(F.when(ending.isin(alike), labels))
+    length = F.coalesce(*excepted, F.array_max(F.array(F.lit(1), *listed)))
+
+    def last(labels: Column) -> Column:
+        return F.call_function("substring_index", host, F.lit("."), -labels)
+
+    numeric = host.rlike(r"^(\[.*\]|[0-9.]+)\z")
     return (
-        suffix.otherwise(F.substring_index(host, ".", -1)).alias("suffix"),
-        domain.otherwise(F.substring_index(host, ".", -2)).alias("domain"),
+        F.when(numeric, "").otherwise(last(length)).alias("suffix"),
+        F.when(numeric, host).otherwise(last(length + 1)).alias("domain"),
     )
+
+
+def suffix_rules(listing: str) -> list[str]:
+    """The rules in the text of a Public Suffix List, without its comments and blank lines."""
+    firsts = (word for line in listing.splitlines() for word in line.split()[:1])
+    return [word for word in firsts if not word.startswith("//")]
