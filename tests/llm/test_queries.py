@@ -15,11 +15,25 @@ def folder(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
-def test_exact_duplicates_match_their_sql(spark, folder):
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (queries.exact_duplicates, "exact_duplicates"),
+        (queries.license_labels, "license_phrases"),
+        (queries.source_mix, "source_targets"),
+    ],
+)
+def test_jobs_match_their_sql(spark, folder, job, statement):
     with duckdb.connect() as database:
         database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
-        expected = database.sql(queries.reference_sql("exact_duplicates")).fetchall()
-    assert sorted(map(tuple, queries.exact_duplicates(spark, folder).collect())) == sorted(expected)
+        stated = database.sql(queries.reference_sql(statement))
+        columns, expected = stated.columns, sorted(stated.fetchall())
+    result = job(spark, folder)
+    assert result.columns[: len(columns)] == columns
+    assert sorted(map(list, result.select(columns).collect())) == [
+        [pytest.approx(value, rel=1e-12) if type(value) is float else value for value in row]
+        for row in expected
+    ]
 
 
 def test_toxicity_on_held_out_documents(spark, data_dir):
