@@ -7,12 +7,22 @@ All stages read a null text as empty, take texts of any length whole, and turn n
 rows. All but the last return their input's columns, whatever their names and values.
 """
 
+import argparse
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.llm import exact_dedup, mixing, queries, sentence_pieces, simhash, toxicity
-from tieout.sources.paths import OwnFolder
+from tieout.session import build_session
+from tieout.sources.paths import Location, OwnFolder, SharedPath
 from tieout.sources.scratch import save, scratch_scope, shared_folder
 
+INPUT_TABLES = ("documents.parquet", "labels.parquet")
+# The file in an output folder that tells which input its stages were made from.
+INPUT_MARK = "_input"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labels finds toxic. Equal texts fare alike."""
@@ -60,3 +70,56 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.remove()
         earlier = folder
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: Location) -> dict[str, DataFrame]:
+    """Like `run`, but keep each stage's rows in the folder of its name within `output`.
+
+    A stage's folder appears only when it is complete, so a run that lost its whole application
+    goes on from there when it is started again. `output` must be new, empty, or that of an earlier
+    run over the very same input files. Returns the rows of every stage by its name.
+    """
+    home = SharedPath(spark, output)
+    _claim(home, _input_version(SharedPath(spark, sf_dir)))
+    docs, results = queries.read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        if not (home / name).exists():
+            with scratch_scope(spark), OwnFolder(home, "_draft") as draft:
+                stage(spark, docs, sf_dir).write.parquet(str(draft / name))
+                (draft / name).move_to(home / name)
+        docs = results[name] = spark.read.parquet((home / name).escaped)
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help=f"the folder with {' and '.join(INPUT_TABLES)}")
+    parser.add_argument("output", help="a new folder, or that of a stopped run to finish")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    try:
+        results = run_into(spark, args.tables, args.output)
+    except (FileExistsError, AnalysisException) as error:
+        parser.error(str(error))
+    for name, rows in results.items():
+        print(f"{name}: {rows.count()} rows")
+
+
+def _input_version(tables: SharedPath) -> str:
+    """A hash of the input files' names, sizes and times. Their content isn't read."""
+    reader = tables.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(tables.exactly(INPUT_TABLES))
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
+def _claim(home: SharedPath, version: str) -> None:
+    """Refuse a folder whose stages may have been made from other input."""
+    mark = home / INPUT_MARK
+    if all(name.startswith(("_", ".")) for name in home.names()):
+        mark.create_once(version)
+    if not mark.exists() or mark.read_text() != version:
+        raise FileExistsError(f"{home} is neither empty nor the output of these input files")
+
+
+if __name__ == "__main__":
+    main()
