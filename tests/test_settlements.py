@@ -39,6 +39,19 @@ def busy_day(size: int) -> tuple[dict, set[frozenset[int]]]:
     return tables(booked, totals), set(map(frozenset, batches))
 
 
+def day_with_timed_pairs(size: int) -> tuple[dict, set[frozenset[int]]]:
+    """Thirty pairs a minute, half an hour or six hours apart, among `size` unrelated rows."""
+    draw = Random(size)
+    booked = []
+    for gap in [60, 1800, 21_600] * 10:
+        start = draw.uniform(0, 86_399 - gap)
+        booked += [(second, draw.randrange(100, 10**11)) for second in (start, start + gap)]
+    batches = [(at, at + 1) for at in range(0, len(booked), 2)]
+    totals = [sum(booked[at][1] for at in batch) for batch in batches]
+    booked += [(draw.uniform(0, 86_399), draw.randrange(100, 10**11)) for _ in range(size)]
+    return tables(booked, totals), set(map(frozenset, batches))
+
+
 def found_batches(spark, folder, rows, **parameters) -> dict[frozenset[int], float]:
     folder.mkdir(exist_ok=True)
     members = match_batch_settlements(spark, write_tables(folder, rows), **parameters).collect()
@@ -54,6 +67,19 @@ def test_planted_batches_are_found_and_little_else(spark, tmp_path, size, least)
     assert len(found & planted) >= least * len(found)
 
 
+@pytest.mark.parametrize("size", [200, 2000, 8000])
+def test_pairs_are_found_however_many_rows_lie_between(spark, tmp_path, size):
+    rows, planted = day_with_timed_pairs(size)
+    assert found_batches(spark, tmp_path, rows).keys() == planted
+
+
+def test_a_long_run_needs_no_pause_around_it(spark, tmp_path):
+    draw = Random(2)
+    booked = [(60 * minute, draw.randrange(100, 10**7)) for minute in range(600)]
+    rows = tables(booked, [sum(cents for _, cents in booked[490:530])])
+    assert found_batches(spark, tmp_path, rows).keys() == {frozenset(range(490, 530))}
+
+
 def test_slow_runs_repeated_totals_and_long_bursts(any_spark, tmp_path):
     slow = [(3600 * hour, cents) for hour, cents in enumerate([10_001, 20_013, 40_107])]
     twins = [(second, 777_777) for second in (20_000, 20_001)]

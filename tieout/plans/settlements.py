@@ -4,34 +4,39 @@ Among a busy day's amounts nearly any total is the sum of some subset, so a sum
 nothing. A batch must also have been booked together. With the open transactions of a day and type
 lined up by time, the candidates are:
 
-* 'pair': two that are at most `reach` places apart;
-* 'run': three or more in a row, within that reach;
-* 'burst': a row of any greater length that longer pauses set off from its neighbours.
-
-That makes a fixed number of candidates per transaction. Their sums come from prefix sums and meet
-the totals in an equi-join. Some meet one by accident, round sums above all. How many can be told
-from how densely the day's totals lie, and a batch's `chance` is that number as a share of all
-matches of its kind that are as close in time.
+* 'pair': any two, however far apart;
+* 'run': three or more in a row, however many;
+* 'burst': a long run that longer pauses set off from its neighbours.
+
+All of them are held against the day's totals, so the work grows with the square of a day's open
+transactions. Some meet a total by accident, round sums above all. How many can be told from how
+densely the totals lie, and a batch's `chance` is that number as a share of all matches of its kind
+that are as close in time.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tieout.functions.money import roundness
 from tieout.operators.joins import lookup
+from tieout.operators.span_sums import span_sums
 from tieout.operators.windows import over_groups, overall, position, preceding, running
 from tieout.plans.items import LOT, is_system, open_items, paired
-from tieout.schemas import MONEY, SYSTEM, TIME, TOTAL
+from tieout.schemas import MONEY, SYSTEM, TIME
+from tieout.shipping import ship_library
 from tieout.sources.scratch import materialize, stores_only_result
 
 GROUP = ["day", "type"]
-BAND = [*GROUP, "size_band", "roundness"]
 KIND = ["rule", "width", "roundness"]
 # The pauses that may set off a burst, in microseconds: from a millisecond to over four hours.
 PAUSES = [1000 * 4**step for step in range(13)]
 PLACES_PER_BLOCK = 4096
-# The density of totals is taken as even within a band of amounts that spans this factor.
-BAND_RATIO = 10**0.25
+ROWS_PER_BATCH = 10_000
 
 
 @stores_only_result
@@ -39,21 +44,21 @@ def batch_settlements(items: DataFrame, reach: int, max_chance: float) -> DataFr
     """One row per transaction of a batch, with the statement row that is the batch's exact sum.
 
     Only positive amounts take part, and only batches with a `chance` up to `max_chance` count.
-    Those that compete for a transaction, or outnumber the statement rows of their sum, drop out.
+    Of those that compete for a transaction or a statement row the lower chance wins, and then the
+    shorter time. A total stays open if more batches than it has statement rows are equal in both.
+
+    `reach` doesn't limit the search. Up to so many places, each distance between a batch's ends is
+    a kind with its own chance; greater ones share a kind each time the distance doubles.
     """
-    if not 0 < reach <= PLACES_PER_BLOCK:
-        raise ValueError(f"the reach must be 1 to {PLACES_PER_BLOCK}")
+    if reach < 1:
+        raise ValueError("the reach must be at least 1")
     usable = items.where(F.col("amount") > 0).dropna(subset=GROUP)
     opened = materialize(open_items(usable).drop("file", "bank"))
     line, statements = _lined_up(opened.where(is_system())), opened.where(~is_system())
 
-    candidates = _within_reach(line, reach).union(_bursts(line, reach))
-    likely = _matches(candidates, statements).where(F.col("chance") <= max_chance)
-    batches = materialize(_with_statements(materialize(likely), statements))
-    members = materialize(_places(batches).join(line, [*GROUP, "place"]))
-    claimed = members.withColumn("claims", F.count("*").over(Window.partitionBy("id")))
-    contested = claimed.where("claims > 1").select("uniqueidentifier").distinct()
-    return lookup(members, contested, ["uniqueidentifier"], "left_anti").select(
+    likely = _matches(line, statements, reach).where(F.col("chance") <= max_chance)
+    batches = materialize(_with_statements(materialize(_winners(likely)), statements))
+    return _places(batches).join(line, [*GROUP, "place"]).select(
         "uniqueidentifier",
         F.col("id").alias("trxid"),
         *GROUP,
@@ -80,94 +85,89 @@ def _lined_up(transactions: DataFrame) -> DataFrame:
     return materialize(line.withColumn("pause", F.col("time") - F.col("previous_time")))
 
 
-def _mark() -> Column:
-    return F.struct("place", "time", "amount", "through")
-
-
-def _candidate(rule: str, width: Column, start: Column, end: Column) -> Column:
-    """The candidate from one `_mark` to another."""
-    rest = end["amount"] if rule == "pair" else end["through"] - start["through"]
-    return F.struct(
-        F.lit(rule).alias("rule"),
-        width.cast("int").alias("width"),
-        start["place"].alias("first"),
-        end["place"].alias("last"),
-        (start["amount"] + rest).try_cast(MONEY).alias("amount"),
-        F.floor(F.log2(end["time"] - start["time"] + 1)).alias("looseness"),
-    )
-
-
-def _within_reach(line: DataFrame, reach: int) -> DataFrame:
-    """Pairs and runs. A block of the line also gets the first rows of the next, to look ahead."""
-    own_block, reaching_block = (F.floor((line.place - by) / PLACES_PER_BLOCK) for by in (0, reach))
-    blocks = line.withColumn("block", F.explode(F.sequence(reaching_block, own_block)))
-    ahead = Window.partitionBy(*GROUP, "block").orderBy("place").rowsBetween(1, reach)
-    width = F.col("end.place") - F.col("place")
-    both = F.array(*(_candidate(rule, width, _mark(), F.col("end")) for rule in ("pair", "run")))
-    return (
-        blocks.withColumn("ends", F.collect_list(_mark()).over(ahead))
-        .where(F.col("block") == own_block)
-        .withColumn("end", F.explode("ends"))
-        .select(*GROUP, F.inline(both))
-        .where("rule = 'pair' or width > 1")
-    )
-
-
 def _bursts(line: DataFrame, reach: int) -> DataFrame:
     """For each of PAUSES, a burst ends before a row with a longer one, or with the last row."""
+    place = F.col("place")
     breaks = {f"_{pause}": F.coalesce(F.col("pause") > pause, F.lit(True)) for pause in PAUSES}
-    starts = {name: preceding(F.max, F.when(cut, _mark())) for name, cut in breaks.items()}
-    previous = F.struct(
-        (F.col("place") - 1).alias("place"),
-        F.col("previous_time").alias("time"),
-        (F.col("through") - F.col("amount")).cast(TOTAL).alias("through"),
-    )
-    last = F.when(F.col("place") == F.col("places"), F.struct("place", "time", "through"))
+    starts = {name: preceding(F.max, F.when(cut, place)) for name, cut in breaks.items()}
+    last = F.when(place == F.col("places"), place)
     stretches = (
-        F.struct(F.col(name).alias("start"), F.when(cut, previous).otherwise(last).alias("end"))
+        F.struct(F.col(name).alias("first"), F.when(cut, place - 1).otherwise(last).alias("last"))
         for name, cut in breaks.items()
     )
     return (
         over_groups(line, GROUP, ["place"], **starts)
         .select(*GROUP, F.inline(F.array_distinct(F.array(*stretches))))
-        .where(F.col("end.place") - F.col("start.place") > reach)
-        .withColumn("burst", _candidate("burst", F.lit(0), F.col("start"), F.col("end")))
-        .select(*GROUP, "burst.*")
+        .where(F.col("last") - F.col("first") > reach)
     )
 
 
-def _matches(candidates: DataFrame, statements: DataFrame) -> DataFrame:
+def _matches(line: DataFrame, statements: DataFrame, reach: int) -> DataFrame:
     """The candidates whose sum some number of `statements` have, with their `chance`."""
-    amount = F.col("amount")
-    band = {"size_band": F.floor(F.log(BAND_RATIO, amount)), "roundness": roundness(amount)}
     totals = materialize(statements.groupBy(LOT).agg(F.count("*").alias("statements")))
-    step = F.when(F.col("roundness") == "thousands", 1000).when(F.col("roundness") == "units", 1)
-    values_in_band = (BAND_RATIO - 1) * F.pow(BAND_RATIO, "size_band") / step.otherwise(0.01)
-    odds = F.least(F.count("*") / values_in_band, F.lit(1.0)).cast("decimal(18,16)").alias("odds")
-    density = materialize(totals.withColumns(band).groupBy(BAND).agg(odds))
-
-    banded = materialize(candidates.where(amount.isNotNull()).withColumns(band))
-    met = materialize(lookup(banded, totals, LOT, "inner"))
-    tallies = (
-        lookup(banded, density, BAND, "inner")
-        .unionByName(met, allowMissingColumns=True)
-        .groupBy(*KIND, "looseness")
-        .agg(F.sum("odds").alias("by_accident"), F.count("statements").alias("found"))
+    searched = materialize(span_sums(line, _bursts(line, reach), totals, GROUP, reach))
+    # Decimals add up alike in any order.
+    tallies = searched.groupBy(*KIND, "looseness").agg(
+        F.sum(F.col("by_accident").cast("decimal(28,16)")).alias("by_accident"),
+        F.count("cents").alias("found"),
     )
     as_close = Window.partitionBy(KIND).orderBy("looseness")
     sums = (F.sum(name).over(as_close).cast("double") for name in ("by_accident", "found"))
     share = F.try_divide(*sums)
     chances = tallies.select(*KIND, "looseness", F.least(share, F.lit(1.0)).alias("chance"))
-    return lookup(met, materialize(chances), [*KIND, "looseness"], "inner")
-
 
-def _with_statements(matches: DataFrame, statements: DataFrame) -> DataFrame:
-    """Give each batch a statement row of its sum, unless there are too few for all of them."""
-    rivals = over_groups(matches, LOT, ["first", "last"], batches=overall(F.sum, F.lit(1)))
-    batches = rivals.where("batches <= statements").withColumns(
+    amount = (F.col("cents").cast("decimal(19,0)") / 100).cast(MONEY)
+    met = searched.dropna(subset="cents").withColumn("amount", amount).drop("cents", "by_accident")
+    rated = lookup(met, materialize(chances), [*KIND, "looseness"], "inner")
+    return lookup(rated, totals, LOT, "inner")
+
+
+def _winners(matches: DataFrame) -> DataFrame:
+    """The matches that get their rows. Each group's matches stream through a task, best first."""
+    layout = to_arrow_schema(matches.schema)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        chosen = (row for _, group in groupby(rows, itemgetter(*GROUP)) for row in _in_turn(group))
+        for some in batched(chosen, ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, layout)
+
+    ship_library(matches.sparkSession)
+    order = [*GROUP, "chance", "duration", "amount", "first", "last", "rule"]
+    ranked = matches.repartition(*GROUP).sortWithinPartitions(order)
+    return ranked.mapInArrow(choose, matches.schema)
+
+
+def _in_turn(matches: Iterable[dict]) -> Iterator[dict]:
+    """Those of a group's ranked matches whose transactions and statement row are still free."""
+    taken, left = set(), {}
+
+    def places(match: dict) -> Iterable[int]:
+        first, last = match["first"], match["last"]
+        return (first, last) if match["rule"] == "pair" else range(first, last + 1)
+
+    evidence = itemgetter("amount", "statements", "chance", "duration")
+    for (amount, statements, *_), equals in groupby(matches, evidence):
+        if not left.setdefault(amount, statements):
+            continue
+        free = (match for match in equals if taken.isdisjoint(places(match)))
+        rivals = list(islice(free, left[amount] + 1))
+        if len(rivals) > left[amount]:
+            left[amount] = 0
+            continue
+        for match in rivals:
+            if taken.isdisjoint(places(match)):
+                taken.update(places(match))
+                left[amount] -= 1
+                yield match
+
+
+def _with_statements(winners: DataFrame, statements: DataFrame) -> DataFrame:
+    """Give each batch a statement row of its sum."""
+    batches = winners.withColumns(
         {"side": F.lit(SYSTEM), "id": F.concat_ws(" ", "first", "last", "rule")}
     )
-    both = materialize(batches).unionByName(statements, allowMissingColumns=True)
+    both = batches.unionByName(statements, allowMissingColumns=True)
     parts = F.when(F.col("rule") == "pair", 2).otherwise(F.col("last") - F.col("first") + 1)
     return paired(both, keys=LOT).select(
         *GROUP,
