@@ -52,9 +52,11 @@ def day_with_timed_pairs(size: int) -> tuple[dict, set[frozenset[int]]]:
     return tables(booked, totals), set(map(frozenset, batches))
 
 
-def found_batches(spark, folder, rows, **parameters) -> dict[frozenset[int], float]:
+def found_batches(spark, folder, rows, doubtful=False, **parameters) -> dict[frozenset[int], float]:
+    """The trusted batches, or else the `doubtful` ones, with their chance."""
     folder.mkdir(exist_ok=True)
-    members = match_batch_settlements(spark, write_tables(folder, rows), **parameters).collect()
+    found = match_batch_settlements(spark, write_tables(folder, rows), **parameters)
+    members = found.where(found.doubtful == doubtful).collect()
     batches = grouped(members, lambda member: member.uniqueidentifier).values()
     return {frozenset(int(row.trxid) for row in batch): batch[0].chance for batch in batches}
 
@@ -100,6 +102,17 @@ def test_round_sums_that_meet_by_accident_are_told_by_their_chance(spark, tmp_pa
     assert len(accidents) > 40 and sum(accidents.values()) > 0.8 * len(accidents)
 
 
+def test_a_doubtful_batch_is_returned_unless_a_likelier_one_needs_its_rows(spark, tmp_path):
+    booked = [(0, 1 * 10**5), (60, 2 * 10**5), (7200, 20 * 10**5), (7260, 30 * 10**5)]
+    booked.append((9000, 12_345_678))
+    batches = [3 * 10**5, 50 * 10**5, 30 * 10**5 + 12_345_678]
+    unrelated = [thousands * 10**5 for thousands in range(33, 50)]
+    rows = tables(booked, batches + unrelated)
+    assert found_batches(spark, tmp_path / "trusted", rows).keys() == {frozenset({3, 4})}
+    doubted = found_batches(spark, tmp_path / "doubted", rows, doubtful=True)
+    assert doubted.keys() == {frozenset({0, 1})} and min(doubted.values()) > 0.25
+
+
 def test_twice_the_rows_are_twice_the_work(spark, tmp_path):
     moved = []
     for size in (2000, 4000):

@@ -43,7 +43,7 @@ ROWS_PER_BATCH = 10_000
 def batch_settlements(items: DataFrame, reach: int, max_chance: float) -> DataFrame:
     """One row per transaction of a batch, with the statement row that is the batch's exact sum.
 
-    Only positive amounts take part, and only batches with a `chance` up to `max_chance` count.
+    Only positive amounts take part. Batches with a `chance` over `max_chance` are `doubtful`.
     Of those that compete for a transaction or a statement row the lower chance wins, and then the
     shorter time. A total stays open if more batches than it has statement rows are equal in both.
 
@@ -56,8 +56,8 @@ def batch_settlements(items: DataFrame, reach: int, max_chance: float) -> DataFr
     opened = materialize(open_items(usable).drop("file", "bank"))
     line, statements = _lined_up(opened.where(is_system())), opened.where(~is_system())
 
-    likely = _matches(line, statements, reach).where(F.col("chance") <= max_chance)
-    batches = materialize(_with_statements(materialize(_winners(likely)), statements))
+    winners = materialize(_winners(_matches(line, statements, reach)))
+    batches = materialize(_with_statements(winners, statements))
     return _places(batches).join(line, [*GROUP, "place"]).select(
         "uniqueidentifier",
         F.col("id").alias("trxid"),
@@ -67,6 +67,7 @@ def batch_settlements(items: DataFrame, reach: int, max_chance: float) -> DataFr
         "parts",
         "rule",
         "chance",
+        (F.col("chance") > max_chance).alias("doubtful"),
     )
 
 
