@@ -34,6 +34,31 @@ def test_what_recurs_on_a_host_goes_only_there(any_spark):
     assert small.startswith("Home Shop\n") and small.endswith("Thanks for reading\nImprint")
 
 
+def test_each_layout_of_a_host_loses_its_own_template(any_spark):
+    layouts = ["a"] * 12 + ["b"] * 12 + ["c"] * 3
+    stories = [prose(number, 60) for number in range(len(layouts))]
+    pages = [
+        f"<div class='{name}1'>Start of {name}</div><div><p>{story}</p></div>"
+        f"<div class='{name}2'>Imprint of {name}</div>"
+        for name, story in zip(layouts, stories)
+    ]
+    assert extracted(any_spark, [("a.test", page) for page in pages]) == stories
+
+
+def test_a_quotation_in_a_rare_slot_stays(spark):
+    articles = [[prose(n, 60), *["Well said"] * (n < 3)] for n in range(20)]
+    pages = [("a.test", f"<div><p>{'<blockquote>'.join(own)}</div>") for own in articles]
+    assert extracted(spark, pages) == ["\n".join(own) for own in articles]
+
+
+def test_a_story_in_a_slot_of_its_own_stays_on_each_of_its_pages(spark):
+    stories = [prose(n, 60) for n in range(20)]
+    pages = [f"<div>{story}</div>" for story in stories]
+    pages += [f"<div class='post-7'>{STORY}</div><p>Page {n}" for n in range(3)]
+    expected = stories + [f"{STORY}\nPage {n}" for n in range(3)]
+    assert extracted(spark, [("a.test", page) for page in pages]) == expected
+
+
 def test_copied_articles_and_common_lines_stay(spark):
     articles = [[STORY]] * 10 + [[prose(n, 60), "A common line"] for n in range(8)]
     articles += [[prose(-n, 60)] for n in range(1, 13)]

@@ -1,17 +1,18 @@
 """The main text of web pages, by removing each site's template.
 
 Every block element is hashed with all it contains, and Spark counts the hashes per host. Two
-things make a host's template: subtrees that recur on most of its pages, and slots of its layout
+things make a template: subtrees that recur on most of the pages that have their slot, and slots
 that are filled from a stock of recurring subtrees, like rotating menus and adverts. Those are
 deleted. Recurrence can't expose what differs on every page, like reader comments, nor anything on
 a host with a page or two, so what the markup itself declares as furniture goes as well.
 
-Only hashes are shuffled to learn the templates. Pages are parsed again to apply them, which costs
-less than storing their trees.
+A page's *layout* is the set of its slots, without those inside a marked article. A host has a
+template for each of its layouts. Only hashes are shuffled to learn them. Pages are parsed again to
+find and to apply theirs, which costs less than storing their trees.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ from tieout.llm.documents import whole_text
 from tieout.llm.html_outline import HEADINGS, Element, hash_of, outline
 from tieout.llm.urls import page_id, url_host
 from tieout.operators.joins import lookup
+from tieout.operators.sizes import can_broadcast, reusable
 from tieout.sources.scratch import materialize, stores_only_result
 
 # Stands for any subtree of a slot. The page's root has this slot, too.
@@ -31,9 +33,14 @@ WHOLE = 0
 WRAPPERS = {"article", "div", "form", "section"}
 
 _SIGHTINGS = """
-    host long, content long,
-    seen array<struct<slot: long, subtree: long, in_article: boolean, chars: long>>
+    host long, content long, layout long, page_chars long,
+    seen array<struct<
+        slot: long, subtree: long, frame: long, in_article: boolean, wrapper: boolean, chars: long
+    >>
 """
+_SIZES = ("chars", "page_chars")
+_TRAITS = ("frame", "in_article", "wrapper")
+_PLACED = "page_id long, url string, html string, host long, layout long"
 _EXTRACTS = "page_id long, url string, text string, n_chars long, template_chars long"
 
 
@@ -42,9 +49,13 @@ class Recurrence:
     """When something counts as template. Pages with the same main text count as one.
 
     A subtree recurs if it is in the same slot on `min_pages` of a host. It is template if those are
-    `page_share` of the host's pages, or `article_share` within a marked article, where repeated
-    lines are usually the author's own. A slot outside the article is template if it is on
-    `page_share` of the pages, holds less than half their text, and `stock_share` of that recurs.
+    `page_share` of the host's pages with that slot. Within a marked article, where repeated lines
+    are usually the author's own, it takes `article_min_pages` and `article_share` of the pages with
+    that article's slot. A slot outside the article is template if it holds less than half the text
+    of its pages, and `stock_share` of that recurs.
+
+    A quotation, list or table on fewer than `article_min_pages` may be an unmarked article's own,
+    and so may the bulk of those pages' text. These must be on `page_share` of all the host's pages.
     """
 
     min_pages: int = 3
@@ -56,51 +67,64 @@ class Recurrence:
 
 @stores_only_result
 def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """For each hashed `host` that has one, the hashes in its `template`.
+    """For each hashed `host` and `layout` that has one, the hashes in its `template`.
 
-    Each of them is on a fixed share of the host's pages, so a template is about the size of a page
-    however large the host is. Pages without a host belong to no site.
+    Each of them is on a fixed share of the pages with one of the layout's slots, so a template is
+    about the size of a page however large the host is. Pages without a host belong to no site.
     """
     hosted = pages.where(url_host() != "").select(F.xxhash64(url_host()), whole_text("html"))
+    sightings = materialize(map_slices(hosted, _sight, _SIGHTINGS))
     counts = materialize(
-        map_slices(hosted, _sight, _SIGHTINGS)
-        .groupBy("content", "host")
-        .agg(F.min("seen").alias("seen"))
-        .select("host", F.inline("seen"))
+        sightings.groupBy("content", "host", "layout")
+        .agg(F.min(F.struct("seen", "page_chars")).alias("page"))
+        .select("host", "content", "page.page_chars", F.inline("page.seen"))
+        .groupBy("host", "slot", "subtree", "content")
+        .agg(*(F.max(name).alias(name) for name in (*_SIZES, *_TRAITS)))
         .groupBy("host", "slot", "subtree")
         .agg(
             F.count("*").alias("pages"),
-            F.sum("chars").alias("chars"),
-            F.max("in_article").alias("in_article"),
+            *(F.sum(name).alias(name) for name in _SIZES),
+            *(F.max(name).alias(name) for name in _TRAITS),
         )
         .where(F.col("pages") >= recurrence.min_pages)
     )
     whole_slot = F.col("subtree") == WHOLE
-    hosts = counts.where(F.col("slot") == WHOLE).select(
-        "host", F.col("pages").alias("host_pages"), F.col("chars").alias("host_chars")
+    hosts = counts.where(F.col("slot") == WHOLE).select("host", F.col("pages").alias("host_pages"))
+    frames = counts.where(whole_slot).select(
+        "host", F.col("slot").alias("frame"), F.col("pages").alias("frame_pages")
+    )
+    share, host_share = (F.col("pages") / F.col(name) for name in ("frame_pages", "host_pages"))
+    many = F.col("pages") >= recurrence.article_min_pages
+    minor = 2 * F.col("chars") < F.col("page_chars")
+    of_layout = many | (F.col("wrapper") & minor)
+    common = F.when(F.col("in_article"), many & (share >= recurrence.article_share)).otherwise(
+        F.when(of_layout, share).otherwise(host_share) >= recurrence.page_share
     )
-    share = F.col("pages") / F.col("host_pages")
-    common = F.when(
-        F.col("in_article"),
-        (share >= recurrence.article_share) & (F.col("pages") >= recurrence.article_min_pages),
-    ).otherwise(share >= recurrence.page_share)
 
     slots = (
         counts.groupBy("host", "slot")
         .agg(
             F.lit(WHOLE).alias("subtree"),
-            *(F.max(name).alias(name) for name in ("pages", "chars", "in_article")),
+            *(F.max(name).alias(name) for name in ("pages", *_SIZES, *_TRAITS)),
             F.sum(F.when(~whole_slot, F.col("chars"))).alias("stock_chars"),
         )
         .where(F.col("stock_chars") >= recurrence.stock_share * F.col("chars"))
-        .where(~F.col("in_article"))
+        .where(~F.col("in_article") & minor)
     )
     recurring = counts.where(~whole_slot).unionByName(slots.drop("stock_chars"))
+    populations = materialize(lookup(frames, hosts, ["host"], "inner"))
+    by_frame = materialize(
+        lookup(recurring, populations, ["host", "frame"], "inner")
+        .where(common)
+        .groupBy("host", "frame")
+        .agg(F.collect_list(F.col("slot").bitwiseXOR(F.col("subtree"))).alias("hashes"))
+    )
+    frame = F.explode(F.array_distinct("seen.frame")).alias("frame")
+    layouts = materialize(sightings.select("host", "layout", frame).distinct())
     return (
-        lookup(recurring, hosts, ["host"], "inner")
-        .where(common & (~whole_slot | (2 * F.col("chars") < F.col("host_chars"))))
-        .groupBy("host")
-        .agg(F.collect_list(F.col("slot").bitwiseXOR(F.col("subtree"))).alias("template"))
+        lookup(layouts, by_frame, ["host", "frame"], "inner")
+        .groupBy("host", "layout")
+        .agg(F.flatten(F.collect_list("hashes")).alias("template"))
     )
 
 
@@ -118,7 +142,10 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     templates = site_templates(pages) if templates is None else templates
     host = F.xxhash64(url_host()).alias("host")
     hosted = pages.select(page_id(), F.col("url").cast("string"), whole_text("html"), host)
-    return map_slices(lookup(hosted, templates, ["host"]), _extract, _EXTRACTS)
+    placed = map_slices(hosted, _place, _PLACED)
+    # Without a broadcast the pages are searched for hot keys first, which would parse them again.
+    placed = placed if can_broadcast(templates) else reusable(placed)
+    return map_slices(lookup(placed, templates, ["host", "layout"]), _extract, _EXTRACTS)
 
 
 def main_text(root: Element, deleted: Sequence[Element] = ()) -> str:
@@ -167,18 +194,36 @@ def _outermost(root: Element, elements: Sequence[Element]) -> list[Element]:
     return [element for element in elements if outside is None or element.parent in outside]
 
 
+def _frames(root: Element) -> dict[Element, int]:
+    """Each element with text, and its slot in the layout: its own, or that of its article."""
+    frames = {}
+    for part in root.walk():
+        if type(part) is Element and part.chars:
+            frames[part] = frames[part.parent] if part.parent.in_article else part.slot
+    return frames
+
+
+def _layout(frames: Iterable[int]) -> int:
+    return hash_of(*map(str, sorted(set(frames))))
+
+
 def _sight(batch: pa.RecordBatch) -> Columns:
-    contents, sightings = [], []
+    rows = []
     for html in batch["html"].to_pylist():
         root = outline(html)
-        chars = Counter({(WHOLE, WHOLE, False): root.chars})
-        for part in root.walk():
-            if type(part) is Element and part.chars:
-                chars[part.slot, part.subtree, part.in_article] += part.chars
-                chars[part.slot, WHOLE, part.in_article] += part.chars
-        contents.append(hash_of(main_text(root)))
-        sightings.append([(*subtree, count) for subtree, count in chars.items()])
-    return batch.column(0), contents, sightings
+        frames, chars = _frames(root), Counter({(WHOLE, WHOLE, WHOLE, False, False): root.chars})
+        for part, frame in frames.items():
+            traits = frame, part.in_article, part.tag in WRAPPERS
+            chars[part.slot, part.subtree, *traits] += part.chars
+            chars[part.slot, WHOLE, *traits] += part.chars
+        seen = [(*subtree, count) for subtree, count in chars.items()]
+        rows.append((hash_of(main_text(root)), _layout(frames.values()), root.chars, seen))
+    return batch.column(0), *map(list, zip(*rows))
+
+
+def _place(batch: pa.RecordBatch) -> Columns:
+    roots = map(outline, batch["html"].to_pylist())
+    return *batch.columns, [_layout(_frames(root).values()) for root in roots]
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:
