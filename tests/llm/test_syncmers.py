@@ -66,6 +66,22 @@ def test_likeness_follows_the_shared_part():
     assert likeness == pytest.approx([1, 3 / 5, 1 / 3, 0], abs=0.04)
 
 
+def test_a_text_of_any_length_is_like_one_that_keeps_half_of_it(spark):
+    texts = [prose(length, 60)[:length] for length in range(2, 130)]
+    edits = [text[: (len(text) + 1) // 2].ljust(len(text), "#") for text in texts]
+    rows = [(text, edit, "#" * len(text)) for text, edit in zip(texts, edits)]
+    given = table(spark, "text string, edit string, other string", rows)
+    prints = fingerprint_texts(given, ["edit", "other"], keep=["text"])
+    stored = prints.withColumn("second", F.col("edit.fingerprint"))
+    found = compare_fingerprints(stored, "fingerprint", "second", prints.columns).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        assert 0 == row.other.likeness < row.edit.likeness == row.likeness
+        edit = edits[texts.index(row.text)]
+        for start, other_start, length in row.spans:
+            assert row.text[start : start + length] == edit[other_start : other_start + length]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark).withColumn("copy", F.coalesce("text", F.lit("")))
     prints = fingerprint_texts(docs, against=["copy"])

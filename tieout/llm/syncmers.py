@@ -6,11 +6,15 @@ at least one starts in every k - s places. Texts that share 2k - s - 1 code poin
 
 A fingerprint lists a text's anchors in order, each as a 32-bit hash and its distance from the one
 before, in base64. Two fingerprints tell how alike their texts are and where they agree.
+
+A text whose half is too short to be sure of an anchor also gets those of finer *scales*, with k and
+s halved each time. They follow in its fingerprint, each after a dot. Two texts are compared at the
+finest scale that both have.
 """
 
 from base64 import b64decode, b64encode
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from itertools import pairwise
 
@@ -81,8 +85,37 @@ class Syncmers:
     s: int = 8
 
     def __post_init__(self):
-        if not 0 < self.s < self.k <= 255:
-            raise ValueError("syncmers need 0 < s < k <= 255")
+        if not 0 < self.s <= self.k <= 255:
+            raise ValueError("syncmers need 0 < s <= k <= 255")
+
+    def scales(self) -> list["Syncmers"]:
+        """These lengths and their halves, down to single code points."""
+        finer = Syncmers(self.k // 2, max(self.s // 2, 1)).scales() if self.k > 1 else []
+        return [self, *finer]
+
+    def anchors_by_scale(self, texts: Sequence[str]) -> list[Anchors]:
+        """Each text's anchors, down to the scale at which either half of it must hold one."""
+        halves = np.array([(len(text) + 1) // 2 for text in texts])
+        rows, by_scale = np.arange(len(texts)), []
+        for scale in self.scales():
+            found = scale.anchors([texts[row] for row in rows])
+            by_scale.append(replace(found, text_count=len(texts), row=rows[found.row]))
+            rows = rows[halves[rows] < max(2 * scale.k - scale.s - 1, scale.k)]
+        return by_scale
+
+    def parse_by_scale(self, fingerprints: Sequence[str]) -> list[Anchors]:
+        count = len(self.scales())
+        parts = [(fingerprint + "." * count).split(".") for fingerprint in fingerprints]
+        return [Anchors.parse([part[scale] for part in parts]) for scale in range(count)]
+
+    def compare_by_scale(
+        self, some: Sequence[Anchors], others: Sequence[Anchors]
+    ) -> tuple[np.ndarray, pa.ListArray]:
+        """`compare`, for each row at the finest scale that both its texts have."""
+        likeness, spans = zip(*map(Syncmers.compare, self.scales(), some, others))
+        shared = sum((own.counts() > 0) & (other.counts() > 0) for own, other in zip(some, others))
+        finest = np.maximum(shared - 1, 0) * len(shared) + np.arange(len(shared))
+        return np.concatenate(likeness)[finest], pa.concat_arrays(spans).take(finest)
 
     def anchors(self, texts: Sequence[str]) -> Anchors:
         """A text too short to hold a syncmer is its own anchor, the empty text too."""
@@ -157,15 +190,15 @@ def fingerprint_texts(
         schema.add(name, compared)
 
     def compute(batch: pa.RecordBatch) -> Columns:
-        own, *others = (syncmers.anchors(text.to_pylist()) for text in batch.columns[len(keep) :])
+        columns = batch.columns[len(keep) :]
+        own, *others = (syncmers.anchors_by_scale(text.to_pylist()) for text in columns)
         comparisons = [
             pa.StructArray.from_arrays(
-                [pa.array(other.fingerprints(), pa.string()), *syncmers.compare(own, other)],
-                compared.names,
+                [_fingerprints(other), *syncmers.compare_by_scale(own, other)], compared.names
             )
             for other in others
         ]
-        return *batch.columns[: len(keep)], own.fingerprints(), *comparisons
+        return *batch.columns[: len(keep)], _fingerprints(own), *comparisons
 
     return map_slices(texts, compute, schema)
 
@@ -178,12 +211,17 @@ def compare_fingerprints(
     compared = StructType.fromDDL(f"likeness double, spans {_SPANS}")
 
     def compute(batch: pa.RecordBatch) -> Columns:
-        sides = (Anchors.parse(column.to_pylist()) for column in batch.columns[-2:])
-        return *batch.columns[:-2], *syncmers.compare(*sides)
+        sides = (syncmers.parse_by_scale(column.to_pylist()) for column in batch.columns[-2:])
+        return *batch.columns[:-2], *syncmers.compare_by_scale(*sides)
 
     return map_slices(prints, compute, StructType([*prints.schema[:-2], *compared]))
 
 
+def _fingerprints(by_scale: Sequence[Anchors]) -> pa.Array:
+    parts = zip(*(anchors.fingerprints() for anchors in by_scale))
+    return pa.array([b".".join(filter(None, part)) for part in parts], pa.string())
+
+
 def _inputs(*names: str) -> list[Column]:
     """The named texts under names of their own, since the caller may keep them as well."""
     return [whole_text(name).alias(f"_input_{place}") for place, name in enumerate(names)]
