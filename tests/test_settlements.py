@@ -120,3 +120,12 @@ def test_twice_the_rows_are_twice_the_work(spark, tmp_path):
             found_batches(spark, tmp_path / str(size), busy_day(size)[0])
         moved.append(work.rows_scanned + work.rows_shuffled + work.rows_written)
     assert moved[1] < 2.1 * moved[0]
+
+
+def test_matches_of_a_repeated_price_are_counted_instead_of_moved(spark, tmp_path):
+    size = 1500
+    booked = [(50 * n + n**2 / 1000, 4_999) for n in range(size)]
+    with counting_work(spark) as work:
+        found = found_batches(spark, tmp_path, tables(booked, [2 * 4_999] * 3))
+    assert sorted(map(len, found)) == [2, 2, 2]
+    assert work.rows_shuffled + work.rows_written < 20 * size

@@ -1,44 +1,42 @@
-"""Every pair and every run of a line of amounts, held against a set of totals.
+"""Every pair and every run of a line of amounts, held against a set of totals and counted.
 
 The line is cut into blocks. A *tile* is the spans that start in one block and end in another or
-the same, so a task's memory doesn't depend on the line's length. Only the spans that meet a total
-leave the task, with the number that would be expected to do so by accident.
+the same, so a task's memory doesn't depend on the line's length. A busy line has far more matches
+than rows, so only their number leaves the task, with the number to be expected by accident.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tieout.functions.money import to_cents
+from tieout.operators import spans
+from tieout.operators.spans import BURST, PAIR, RUN, STEPS, Line, Totals, bit_length, width_class
 from tieout.shipping import ship_library
 
-PLACES_PER_BLOCK = 512
+KIND = ["width", "rule", "roundness"]
+PLACES_PER_BLOCK = 4096
 # The density of totals is taken as even within a band of amounts that spans this factor.
 BAND_RATIO = 10**0.25
-# A sum's roundness is the last of these steps, in cents, that divides it.
-STEPS = np.array([1, 100, 100_000])
+# The odds of spans up to about this width are added one by one; wider spans are counted in bulk.
+LISTED_WIDTH = 32
+PLACES_PER_WORD = 48
 
-_LISTS = ("firsts", "lasts", "bursts", "totals")
-_FOUND = """
-    rule string, width long, roundness long, looseness long,
-    by_accident double, first long, last long, cents long, duration long
-"""
+_TALLIES = "width long, rule long, roundness long, looseness long, by_accident double, found long"
 
 
 def span_sums(
     line: DataFrame, bursts: DataFrame, totals: DataFrame, keys: Sequence[str], reach: int
 ) -> DataFrame:
-    """Per group of `keys`, the spans of `line` whose sum is an `amount` of `totals`.
+    """How many spans of `line` have an `amount` of `totals` as their sum, within groups of `keys`.
 
-    `line` has each row's `place`, `time`, positive `amount` and the sum `through` it. A match has
-    its `first` and `last` place, its `cents` and `duration`. The other rows tell how many matches
-    to expect `by_accident`. Both have a `rule`, `width`, `roundness` and `looseness`. Widths over
-    `reach` are rounded up to it times a power of two, and the runs named by `bursts` have width 0.
+    `line` has each row's `place`, `time`, positive `amount` and the sum `through` it, and `bursts`
+    names runs by their `first` and `last` place. The result has a row for each KIND and
+    `looseness`, with the matches `found` in all groups and the number to expect `by_accident`.
     """
     spark = line.sparkSession
     mark = F.array("place", "time", to_cents(F.col("amount")), to_cents(F.col("through")))
@@ -46,7 +44,7 @@ def span_sums(
     firsts, lasts = (blocks.toDF(*keys, f"{end}_block", f"{end}s") for end in ("first", "last"))
     wanted = totals.groupBy(*keys).agg(F.collect_set(to_cents(F.col("amount"))).alias("totals"))
     named = bursts.groupBy(*keys, _block("first"), _block("last")).agg(
-        F.collect_list(_cell(F.col("first"), F.col("last"))).alias("bursts")
+        F.flatten(F.collect_list(F.array("first", "last"))).alias("bursts")
     )
     tile = [*keys, "first_block", "last_block"]
     # Tiles are few bytes and much work, so Spark mustn't merge their partitions by size.
@@ -56,78 +54,173 @@ def span_sums(
         .join(wanted, list(keys))
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *tile)
         .join(named, tile, "left")
+        .select("firsts", "lasts", "bursts", "totals")
     )
-    schema = StructType([*line.select(*keys).schema, *StructType.fromDDL(_FOUND)])
-    layout = to_arrow_schema(schema)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                lists = (batch[name][row].values for name in _LISTS)
-                for found in _search(*(np.array(one or (), np.int64) for one in lists), reach):
-                    size = len(found["width"])
-                    found |= {key: pa.repeat(batch[key][row], size) for key in keys}
-                    columns = [found.get(one.name, pa.nulls(size, one.type)) for one in layout]
-                    yield pa.record_batch(columns, schema=layout)
+            for lists in zip(*batch.columns, strict=True):
+                yield _tally(*(np.array(one.values or (), np.int64) for one in lists), reach)
 
     ship_library(spark)
-    return tiles.mapInArrow(search, schema)
+    tallies = tiles.mapInArrow(search, _TALLIES)
+    # Decimals add up alike in any order.
+    return tallies.groupBy(*KIND, "looseness").agg(
+        F.sum(F.col("by_accident").cast("decimal(28,16)")).alias("by_accident"),
+        F.sum("found").alias("found"),
+    )
 
 
 def _block(place: str) -> Column:
     return F.floor(F.col(place) / PLACES_PER_BLOCK).alias(f"{place}_block")
 
 
-def _cell(first: Column | np.ndarray, last: Column | np.ndarray) -> Column | np.ndarray:
-    """A span's number within its tile."""
-    return first % PLACES_PER_BLOCK * PLACES_PER_BLOCK + last % PLACES_PER_BLOCK
-
-
-def _search(
-    firsts: np.ndarray, lasts: np.ndarray, bursts: np.ndarray, totals: np.ndarray, reach: int
-) -> Iterator[dict]:
-    """One tile's matches and expected accidents, as columns."""
-    totals = np.sort(totals)
-    counts = np.bincount(_band(totals), minlength=_band(totals[-1:])[0] + len(STEPS))
-    size_band, roundness = np.divmod(np.arange(len(counts)), len(STEPS))
-    odds = np.minimum(counts * STEPS[roundness] / ((BAND_RATIO - 1) * BAND_RATIO**size_band), 1)
-
-    first, start, first_amount, first_through = firsts.reshape(-1, 4).T[:, :, None]
-    last, end, last_amount, last_through = lasts.reshape(-1, 4).T[:, None, :]
-    widths, durations = last - first, end - start
-    runs = first_amount + last_through - first_through
-    is_burst = np.isin(_cell(first, last), bursts)
-    for rule, sums, allowed in (
-        ("pair", first_amount + last_amount, widths > 0),
-        ("run", runs, (widths > 1) & ~is_burst),
-        ("burst", runs, is_burst),
-    ):
-        spans = np.flatnonzero(allowed & (sums <= totals[-1] * BAND_RATIO))
-        cents, width, duration = (values.take(spans) for values in (sums, widths, durations))
-        wide = reach << _bit_length((width - 1) // reach)
-        width = np.where(width > reach, wide, width) * (rule != "burst")
-        band = _band(cents)
-        kinds = {"width": width, "roundness": band % len(STEPS), "looseness": _bit_length(duration)}
-        accidents = np.append(odds, 0).take(band, mode="clip")
-        tally = pa.table(kinds | {"odds": accidents}).group_by(list(kinds), use_threads=False)
-        tally = tally.aggregate([("odds", "sum")]).rename_columns({"odds_sum": "by_accident"})
-        expected = {name: tally[name].to_numpy() for name in tally.column_names}
-
-        met = np.flatnonzero(totals.take(np.searchsorted(totals, cents), mode="clip") == cents)
-        row, column = np.divmod(spans[met], last.size)
-        matches = {name: values[met] for name, values in kinds.items()}
-        matches |= {"first": first.take(row), "last": last.take(column)}
-        matches |= {"cents": cents[met], "duration": duration[met]}
-        for found in (expected, matches):
-            if size := len(found["width"]):
-                yield found | {"rule": pa.repeat(rule, size)}
+def _tally(
+    first_rows: np.ndarray, last_rows: np.ndarray, ends: np.ndarray, cents: np.ndarray, reach: int
+) -> pa.RecordBatch:
+    """One tile's matches and expected accidents, by kind and looseness."""
+    blocks = (rows.reshape(-1, 4) for rows in (first_rows, last_rows))
+    firsts, lasts = (Line(*rows.T)[rows[:, 0].argsort()] for rows in blocks)
+    bursts, totals = ends.reshape(-1, 2).T, Totals(np.sort(cents))
+    by_accident = _accidents(firsts, lasts, bursts, totals, reach)
+    found = _found(firsts, lasts, bursts, totals, reach)
+    kinds = np.nonzero((by_accident > 0) | (found > 0))
+    names = [*KIND, "looseness", "by_accident", "found"]
+    return pa.record_batch([*kinds, by_accident[kinds], found[kinds]], names)
+
+
+def _found(firsts: Line, lasts: Line, bursts: np.ndarray, totals: Totals, reach: int) -> np.ndarray:
+    """By kind and looseness, how many spans meet a total."""
+    found = np.zeros(spans.kinds_up_to(lasts.place[-1] - firsts.place[0], reach), np.int64)
+    for some, others, rule in product(firsts.patches(), lasts.patches(), (PAIR, RUN)):
+        widths, durations = spans.extremes(some, others)
+        if not widths.any() or not (hits := totals.hits(some, others, rule)).size:
+            continue
+        (narrow, wide), (tight, loose) = width_class(widths, reach), bit_length(durations)
+        if rule == PAIR and narrow == wide and tight == loose:
+            # Nothing tells these pairs apart, so those of equal amounts needn't be listed.
+            pairs = some.copies[hits[0]] * others.copies[hits[1]]
+            np.add.at(found[wide, PAIR, :, loose], totals.roundness[hits[2]], pairs)
+        else:
+            first, last, total, duration = spans.matches(some, others, rule, hits)
+            kind = spans.classify(rule, first, last, bursts, reach)
+            kind += totals.roundness[total], bit_length(duration)
+            np.add.at(found.ravel(), np.ravel_multi_index(kind, found.shape), 1)
+    return found
+
+
+def _accidents(
+    firsts: Line, lasts: Line, bursts: np.ndarray, totals: Totals, reach: int
+) -> np.ndarray:
+    """By kind and looseness, the sum of every span's odds of meeting a total by accident."""
+    edges, odds = _odds(totals)
+    nearest, widest = lasts.place[0] - firsts.place[-1], lasts.place[-1] - firsts.place[0]
+    listed = reach << int(bit_length((LISTED_WIDTH - 1) // reach))
+    expected = np.zeros(spans.kinds_up_to(widest, reach))
+
+    def rate(starts: Line, ends: Line, rule: int) -> tuple[tuple, np.ndarray]:
+        cents = starts.heads(rule) + ends.tails(rule)
+        roundness = spans.roundness(cents)
+        where = roundness, bit_length(ends.time - starts.time)
+        return where, odds[edges.searchsorted(cents, "right"), roundness]
+
+    for width in range(max(nearest, 1), min(listed, widest) + 1):
+        shift = firsts.place[0] + width - lasts.place[0]
+        low, high = max(-shift, 0), min(len(firsts), len(lasts) - shift)
+        for rule in (rule for rule in (PAIR, RUN) if width >= spans.least_width(rule)):
+            where, each = rate(firsts[low:high], lasts[low + shift : high + shift], rule)
+            np.add.at(expected[width_class(width, reach), rule], where, each)
+
+    stretches = list(_stretches(firsts, lasts, listed, reach))
+    for rule in (PAIR, RUN) if stretches else ():
+        heads, tails = firsts.heads(rule), lasts.tails(rule)
+        least, most = heads.min() + tails.min(), heads.max() + tails.max()
+        if rule == RUN:
+            least = min((heads[rows] + tails[start]).min() for _, _, rows, start, _ in stretches)
+        low, high = max(edges.searchsorted(least, "right"), 1), edges.searchsorted(most, "right")
+        if (reached := odds[:-1][low : high + 1]).any():
+            count = _counter(heads, tails, edges[low - 1 : high + 1])
+            for width, looseness, *stretch in stretches:
+                expected[width, rule, :, looseness] += (count(*stretch) * reached).sum(axis=0)
+
+    where, each = rate(firsts[bursts[0] - firsts.place[0]], lasts[bursts[1] - lasts.place[0]], RUN)
+    np.add.at(expected[0, BURST], where, each)
+    np.subtract.at(expected[:, RUN], (width_class(bursts[1] - bursts[0], reach), *where), each)
+    return expected
+
+
+def _odds(totals: Totals) -> tuple[np.ndarray, np.ndarray]:
+    """The edges of the bands that hold totals, and the odds around them that a sum is a total.
+
+    The odds have a row for the sums below each edge and one for the rest, by roundness.
+    """
+    own = _band(totals.cents)
+    bands = np.union1d(own, own + 1)[:, None]
+    counts = np.zeros((len(bands), len(STEPS)))
+    np.add.at(counts, (bands[:, 0].searchsorted(own), totals.roundness), 1)
+    odds = np.minimum(counts * STEPS / ((BAND_RATIO - 1) * BAND_RATIO**bands), 1)
+    edges = np.rint(BAND_RATIO**bands).astype(np.int64)
+    return (edges + (_band(edges) < bands))[:, 0], np.pad(odds, [(1, 0), (0, 0)])
 
 
 def _band(cents: np.ndarray) -> np.ndarray:
-    """A number for each combination of a band of amounts and a roundness."""
-    size_band = (np.log(cents) / np.log(BAND_RATIO)).astype(np.int64)
-    return size_band * len(STEPS) + sum(cents % step == 0 for step in STEPS[1:])
+    return (np.log(cents) / np.log(BAND_RATIO)).astype(np.int64)
 
 
-def _bit_length(values: np.ndarray) -> np.ndarray:
-    return np.frexp(values)[1].astype(np.int64)
+def _stretches(firsts: Line, lasts: Line, width: int, reach: int) -> Iterator[tuple]:
+    """The spans over `width`, a bound of a class, as stretches of one width class and looseness.
+
+    After these two come rows of `firsts`, and for each where its stretch of `lasts` starts and
+    stops.
+    """
+    limits = [0, *(1 << bits for bits in range(bit_length(lasts.time[-1] - firsts.time[0]) + 1))]
+    in_time = [lasts.time.searchsorted(firsts.time + limit) for limit in limits]
+    while width < lasts.place[-1] - firsts.place[0]:
+        near, far = (lasts.place.searchsorted(firsts.place + n * width, "right") for n in (1, 2))
+        width *= 2
+        for looseness, (early, late) in enumerate(pairwise(in_time)):
+            start, stop = np.maximum(near, early), np.minimum(far, late)
+            if len(rows := np.flatnonzero(start < stop)):
+                yield width_class(width, reach), looseness, rows, start[rows], stop[rows]
+
+
+def _counter(heads: np.ndarray, tails: np.ndarray, edges: np.ndarray) -> Callable[..., np.ndarray]:
+    """Counts the sums of heads with stretches of tails between `edges`, without forming them.
+
+    Ordered by remainder and size, the tails that bring a head to a multiple of a step within a
+    band are neighbours. So it is enough to know how many of the lowest tails lie before a place.
+    For any number of lowest tails, their places are kept as the low bits of words, whose high
+    bits tell how many lie in earlier words.
+    """
+    values, sizes = np.unique(tails, return_inverse=True)
+    heads, head_of_row = np.unique(heads, return_inverse=True)
+    wanted, columns = values.searchsorted(edges[:, None] - heads), len(tails) + 1
+    tables = []
+    for step in STEPS:
+        keys = tails % step * columns + sizes
+        order, remainders = keys.argsort(), -heads % step
+        # Bisection is several times faster when its questions come in order.
+        asked, lowest = remainders.argsort(kind="stable"), np.empty_like(wanted)
+        lowest[:, asked] = keys[order].searchsorted((remainders * columns + wanted).take(asked, 1))
+        word, bit = np.divmod(order, PLACES_PER_WORD)
+        words = np.zeros((len(tails) // PLACES_PER_WORD + 1, columns), np.int64)
+        np.multiply(np.arange(len(words))[:, None] > word, 1 << PLACES_PER_WORD, out=words[:, 1:])
+        words[word, np.arange(1, columns)] = 1 << bit
+        tables.append((lowest, words.cumsum(axis=1, out=words)))
+
+    def count(rows: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """By band and roundness."""
+        below = np.zeros((len(STEPS), len(edges)), np.int64)
+        for multiples, (lowest, words) in zip(below, tables, strict=True):
+            column = lowest.take(head_of_row[rows], axis=1)
+            for sign, places in ((1, stop), (-1, start)):
+                if places.min() == len(tails):
+                    multiples += sign * column.sum(axis=1)
+                elif places.any():
+                    word, bit = np.divmod(places, PLACES_PER_WORD)
+                    found = words.take(word * columns + column, mode="wrap")
+                    in_word = np.bitwise_count(found & (1 << bit) - 1)
+                    multiples += sign * ((found >> PLACES_PER_WORD) + in_word).sum(axis=1)
+        return -np.diff(np.diff(below), axis=0, append=0).T
+
+    return count

@@ -8,35 +8,27 @@ lined up by time, the candidates are:
 * 'run': three or more in a row, however many;
 * 'burst': a long run that longer pauses set off from its neighbours.
 
-All of them are held against the day's totals, so the work grows with the square of a day's open
-transactions. Some meet a total by accident, round sums above all. How many can be told from how
-densely the totals lie, and a batch's `chance` is that number as a share of all matches of its kind
-that are as close in time.
+All of them are held against the day's totals, so the search for pairs grows with the square of a
+day's open transactions. Some meet a total by accident, round sums above all. How many can be told
+from how densely the totals lie, and a batch's `chance` is that number as a share of all matches of
+its kind that are as close in time. The matches are first counted for that, and then searched best
+first; only the winners become rows.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, groupby, islice
-from operator import itemgetter
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from tieout.operators.joins import lookup
-from tieout.operators.span_sums import span_sums
+from tieout.operators.span_choice import best_spans
+from tieout.operators.span_sums import KIND, span_sums
 from tieout.operators.windows import over_groups, overall, position, preceding, running
 from tieout.plans.items import LOT, is_system, open_items, paired
 from tieout.schemas import MONEY, SYSTEM, TIME
-from tieout.shipping import ship_library
 from tieout.sources.scratch import materialize, stores_only_result
 
 GROUP = ["day", "type"]
-KIND = ["rule", "width", "roundness"]
 # The pauses that may set off a burst, in microseconds: from a millisecond to over four hours.
 PAUSES = [1000 * 4**step for step in range(13)]
 PLACES_PER_BLOCK = 4096
-ROWS_PER_BATCH = 10_000
 
 
 @stores_only_result
@@ -56,7 +48,7 @@ def batch_settlements(items: DataFrame, reach: int, max_chance: float) -> DataFr
     opened = materialize(open_items(usable).drop("file", "bank"))
     line, statements = _lined_up(opened.where(is_system())), opened.where(~is_system())
 
-    winners = materialize(_winners(_matches(line, statements, reach)))
+    winners = materialize(_winners(line, statements, reach))
     batches = materialize(_with_statements(winners, statements))
     return _places(batches).join(line, [*GROUP, "place"]).select(
         "uniqueidentifier",
@@ -103,64 +95,22 @@ def _bursts(line: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _matches(line: DataFrame, statements: DataFrame, reach: int) -> DataFrame:
-    """The candidates whose sum some number of `statements` have, with their `chance`."""
-    totals = materialize(statements.groupBy(LOT).agg(F.count("*").alias("statements")))
-    searched = materialize(span_sums(line, _bursts(line, reach), totals, GROUP, reach))
-    # Decimals add up alike in any order.
-    tallies = searched.groupBy(*KIND, "looseness").agg(
-        F.sum(F.col("by_accident").cast("decimal(28,16)")).alias("by_accident"),
-        F.count("cents").alias("found"),
-    )
+def _chances(tallies: DataFrame) -> DataFrame:
+    """The `chance` of each kind and looseness that has a match."""
     as_close = Window.partitionBy(KIND).orderBy("looseness")
     sums = (F.sum(name).over(as_close).cast("double") for name in ("by_accident", "found"))
-    share = F.try_divide(*sums)
-    chances = tallies.select(*KIND, "looseness", F.least(share, F.lit(1.0)).alias("chance"))
+    rated = tallies.withColumn("chance", F.least(F.try_divide(*sums), F.lit(1.0)))
+    return rated.where("found > 0").select(*KIND, "looseness", "chance")
 
+
+def _winners(line: DataFrame, statements: DataFrame, reach: int) -> DataFrame:
+    """The candidates whose sum some `statements` have and that get their rows, with a `chance`."""
+    totals = materialize(statements.groupBy(LOT).agg(F.count("*").alias("statements")))
+    bursts = materialize(_bursts(line, reach))
+    chances = _chances(span_sums(line, bursts, totals, GROUP, reach))
+    chosen = best_spans(line, bursts, totals, chances, GROUP, reach)
     amount = (F.col("cents").cast("decimal(19,0)") / 100).cast(MONEY)
-    met = searched.dropna(subset="cents").withColumn("amount", amount).drop("cents", "by_accident")
-    rated = lookup(met, materialize(chances), [*KIND, "looseness"], "inner")
-    return lookup(rated, totals, LOT, "inner")
-
-
-def _winners(matches: DataFrame) -> DataFrame:
-    """The matches that get their rows. Each group's matches stream through a task, best first."""
-    layout = to_arrow_schema(matches.schema)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        chosen = (row for _, group in groupby(rows, itemgetter(*GROUP)) for row in _in_turn(group))
-        for some in batched(chosen, ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(some, layout)
-
-    ship_library(matches.sparkSession)
-    order = [*GROUP, "chance", "duration", "amount", "first", "last", "rule"]
-    ranked = matches.repartition(*GROUP).sortWithinPartitions(order)
-    return ranked.mapInArrow(choose, matches.schema)
-
-
-def _in_turn(matches: Iterable[dict]) -> Iterator[dict]:
-    """Those of a group's ranked matches whose transactions and statement row are still free."""
-    taken, left = set(), {}
-
-    def places(match: dict) -> Iterable[int]:
-        first, last = match["first"], match["last"]
-        return (first, last) if match["rule"] == "pair" else range(first, last + 1)
-
-    evidence = itemgetter("amount", "statements", "chance", "duration")
-    for (amount, statements, *_), equals in groupby(matches, evidence):
-        if not left.setdefault(amount, statements):
-            continue
-        free = (match for match in equals if taken.isdisjoint(places(match)))
-        rivals = list(islice(free, left[amount] + 1))
-        if len(rivals) > left[amount]:
-            left[amount] = 0
-            continue
-        for match in rivals:
-            if taken.isdisjoint(places(match)):
-                taken.update(places(match))
-                left[amount] -= 1
-                yield match
+    return chosen.withColumn("amount", amount).drop("cents")
 
 
 def _with_statements(winners: DataFrame, statements: DataFrame) -> DataFrame:
@@ -183,9 +133,10 @@ def _with_statements(winners: DataFrame, statements: DataFrame) -> DataFrame:
 
 
 def _places(batches: DataFrame) -> DataFrame:
-    """Each batch once for each `place` in it. A long one is listed block by block."""
+    """Each batch once for each `place` in it: a pair's two ends, or a run block by block."""
     first, last, start = F.col("first"), F.col("last"), F.col("start")
-    block_starts = F.sequence(first, last, F.lit(PLACES_PER_BLOCK))
-    starts = batches.withColumn("start", F.explode(block_starts))
-    place = F.explode(F.sequence(start, F.least(start + PLACES_PER_BLOCK - 1, last)))
-    return starts.withColumn("place", place).where("rule != 'pair' or place in (first, last)")
+    is_pair = F.col("rule") == "pair"
+    step = F.when(is_pair, last - first).otherwise(PLACES_PER_BLOCK)
+    starts = batches.withColumn("start", F.explode(F.sequence(first, last, step)))
+    end = F.when(is_pair, start).otherwise(F.least(start + PLACES_PER_BLOCK - 1, last))
+    return starts.withColumn("place", F.explode(F.sequence(start, end)))
